@@ -1,0 +1,67 @@
+"""Folder listings and small marker files, on any file system that Spark can reach."""
+
+from pyspark.sql import SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def is_complete(spark: SparkSession, dataset: str) -> bool:
+    """Whether the Spark job that wrote ``dataset`` ran to its end."""
+    return exists(spark, f"{dataset}/_SUCCESS")
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files and folders directly inside ``folder``."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.isDirectory(location):
+        raise FileNotFoundError(f"{folder} is not a folder")
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it is there already."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small text file, or None if there is none."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

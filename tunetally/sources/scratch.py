@@ -1,0 +1,37 @@
+"""Working space that every executor can reach and that outlives any one of them."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tunetally.session import runs_in_one_process
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in the cluster's shared folder. All paths of one application lie under one parent."""
+    application = spark.conf.get("spark.app.id")
+    return f"{_shared_folder(spark)}/tunetally-{application}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into the shared folder, and return them as a table.
+
+    This cuts the lineage, survives lost executors and tells the optimizer the true size of the rows.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tunetally-"))
+    return spark.sparkContext.getCheckpointDir()
