@@ -7,6 +7,7 @@ import pytest
 
 from tests.helpers import AS_IF_LARGE, settings, write_store
 from tests.stores import odd_tables, skewed_tables
+from tunetally.plans.exports import export_database_to_csv
 from tunetally.session import start_session
 
 
@@ -50,6 +51,14 @@ def empty_store(tmp_path_factory):
     return write_store(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def odd_export(spark, odd_store, tmp_path_factory):
+    """The odd store as a folder of CSV datasets."""
+    folder = str(tmp_path_factory.mktemp("export"))
+    export_database_to_csv(spark, odd_store, folder)
+    return folder
+
+
 @pytest.fixture
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):

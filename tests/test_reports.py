@@ -4,6 +4,7 @@ import pytest
 
 from tests.helpers import assert_matches_sql
 from tunetally.expected import expected_sql
+from tunetally.plans.sql_views import REPORT_VIEWS, read_view, register_views, run_sql
 from tunetally.quality import accounts, invoices, tables
 from tunetally.reports import baskets, best_sellers, catalogue, countries, customers, playlists, segments, staff, trends
 
@@ -61,3 +62,23 @@ OTHER_REPORTS = [
 @pytest.mark.parametrize("report", ORDERED_REPORTS + OTHER_REPORTS)
 def test_report_matches_its_sql(spark, any_store, report):
     assert_matches_sql(report(spark, any_store), expected_sql(report), any_store, ordered=report in ORDERED_REPORTS)
+
+
+@pytest.mark.parametrize("report", ORDERED_REPORTS)
+def test_standing_report_is_the_same_from_csv_exports(spark, odd_store, odd_export, report):
+    assert_matches_sql(report(spark, odd_export), expected_sql(report), odd_store, ordered=True)
+
+
+@pytest.mark.parametrize("report", [report for report in ORDERED_REPORTS + OTHER_REPORTS if report.__name__ in REPORT_VIEWS])
+def test_sql_view_gives_the_same_report(spark, any_store, report):
+    view = read_view(spark, any_store, report.__name__)
+    assert_matches_sql(view, expected_sql(report), any_store, ordered=report in ORDERED_REPORTS)
+
+
+def test_sql_queries_see_the_views_that_they_name(spark, any_store):
+    assert_matches_sql(run_sql(spark, any_store), expected_sql(run_sql), any_store)
+
+
+def test_all_views_can_be_registered_over_csv_exports(spark, odd_export):
+    register_views(spark, odd_export)
+    assert spark.sql("SELECT count(*) FROM customer_segments JOIN employees ON customer_id = employee_id").first()[0] == 6

@@ -1,0 +1,3 @@
+SELECT * REPLACE (${title_case_names}, coalesce(email, 'Unknown') AS email, coalesce(country, 'Unknown') AS country)
+FROM (SELECT DISTINCT CASE WHEN COLUMNS(*)::VARCHAR <> '' THEN COLUMNS(*) END FROM employees)
+ORDER BY 2 NULLS FIRST, employee_id

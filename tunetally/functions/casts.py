@@ -13,7 +13,8 @@ _TIME_SHAPE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
 def lenient_cast(value: Column, data_type: DataType) -> Column:
     """Read a value as ``data_type``. Integers may come as float text, which is how many tools export nullable ids."""
     if isinstance(data_type, IntegralType):
-        return F.coalesce(value.try_cast(data_type), value.try_cast("decimal(38,10)").try_cast(data_type))
+        whole_part = F.regexp_extract(value.cast("string"), r"\A\s*([+-]?[0-9]+)[.][0-9]*\s*\z", 1)
+        return F.coalesce(value.try_cast(data_type), whole_part.try_cast(data_type))
     return value.try_cast(data_type)
 
 

@@ -1,11 +1,12 @@
 """The store's cleaning rules, for any table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tunetally.functions.draws import DEFAULT_SEED, draw_choice
+from tunetally.functions.draws import draw_choice
 from tunetally.functions.money import sum_or_zero
 from tunetally.functions.text import UNKNOWN, column, null_if_empty
 from tunetally.schema import TEXT
@@ -31,12 +32,20 @@ class CleaningRules:
     unknown_if_missing: tuple[str, ...] = ("email", "country")
     title_case: tuple[str, ...] = ("first_name", "last_name")
     order_by: str = "last_name"
+    customer_id: str = "customer_id"
     stand_in_companies: tuple[str, ...] = STAND_IN_COMPANIES
-    seed: int = DEFAULT_SEED
+    seed: int = 1
+
+    def stand_in_company(self, names: Sequence[str]) -> Column:
+        """A repeatable choice for a row with these columns: by its customer id, or without one by all of it."""
+        key = F.concat_ws("|", *[column(name).cast("string") for name in names])
+        if self.customer_id in names:
+            key = F.coalesce(column(self.customer_id).cast("string"), key)
+        return draw_choice(key, self.stand_in_companies, self.seed)
 
 
 STORE_RULES = CleaningRules()
-PASCAL_CASE_RULES = CleaningRules("Company", ("Email", "Country"), ("FirstName", "LastName"), "LastName")
+PASCAL_CASE_RULES = CleaningRules("Company", ("Email", "Country"), ("FirstName", "LastName"), "LastName", "CustomerId")
 
 
 def clean_table(rows: DataFrame, rules: CleaningRules = STORE_RULES, tally: Observation | None = None) -> DataFrame:
@@ -49,10 +58,9 @@ def clean_table(rows: DataFrame, rules: CleaningRules = STORE_RULES, tally: Obse
     values = [null_if_empty(field.name) if field.dataType == TEXT else column(field.name) for field in rows.schema]
     distinct = rows.groupBy(*values).agg(F.count("*").alias("_copies"))
 
-    whole_row = F.concat_ws("|", *[column(name).cast("string") for name in names])
     fills = {name: F.lit(UNKNOWN) for name in rules.unknown_if_missing if name in names}
     if rules.company in names:
-        fills[rules.company] = draw_choice(whole_row, rules.stand_in_companies, rules.seed)
+        fills[rules.company] = rules.stand_in_company(names)
     recased = {name: F.initcap(column(name)) for name in rules.title_case if name in names}
     changes = {name: F.coalesce(column(name), fill) for name, fill in fills.items()} | recased
 

@@ -17,6 +17,7 @@ from tunetally.sources import files
 from tunetally.sources.connect import open_database
 from tunetally.sources.csv_files import csv_path, write_csv
 from tunetally.sources.database import Database
+from tunetally.sources.literals import text_rows
 from tunetally.sources.parquet_files import write_parquet
 from tunetally.sources.scratch import scratch_path
 from tunetally.sources.store import Store
@@ -182,3 +183,14 @@ def run_all_reports(
     run = open_full_run(spark, source, output or scratch_path(spark, "run"), results)
     run.run()
     return run.summary()
+
+
+def run_stage(
+    spark: SparkSession, source: str | Database, output: str, stage: str, results: str | Database | None = None
+) -> DataFrame:
+    """Redo one phase of a run (export, clean, reports or load) or one stage, such as ``reports/top_genres``.
+
+    Fails if a stage that it reads from has not finished. The result lists the stages that ran.
+    """
+    ran = open_full_run(spark, source, output, results).run(only=stage)
+    return text_rows(spark, [[name] for name in ran], ["stage"], numbered="position")

@@ -30,6 +30,12 @@ REPORT_VIEWS = {
     "segment_report_single": ["segment_avg_purchases", "segment_top_genre"],
 }
 
+NON_BUYERS_BY_COUNTRY = """
+    SELECT coalesce(nullif(country, ''), 'Unknown') AS country, count(*) AS customer_count
+    FROM (SELECT DISTINCT customer_id, country FROM store_customers) ANTI JOIN customer_spend USING (customer_id)
+    GROUP BY ALL
+"""
+
 
 def register_views(spark: SparkSession, source: Source, names: Iterable[str] = (*STORE_TABLES, *REPORT_VIEWS)) -> None:
     """Create temporary views of the named tables and reports, and of everything that they read. No data moves."""
@@ -51,8 +57,17 @@ def register_views(spark: SparkSession, source: Source, names: Iterable[str] = (
         create(name)
 
 
-def run_sql(spark: SparkSession, source: Source, query: str) -> DataFrame:
-    """Answer a Spark SQL query over the tables and report views that it names."""
+def run_sql(spark: SparkSession, source: Source, query: str = NON_BUYERS_BY_COUNTRY) -> DataFrame:
+    """Answer a Spark SQL query over the tables and report views that it names.
+
+    The default query counts each home country's customers who never bought.
+    """
     words = set(re.findall(r"\w+", query.lower()))
     register_views(spark, source, [name for name in (*SCHEMAS, *REPORT_VIEWS) if name in words])
     return spark.sql(query)
+
+
+def read_view(spark: SparkSession, source: Source, view: str = "segment_report_single") -> DataFrame:
+    """One report view, in its order, computed through the chain of views below it."""
+    register_views(spark, source, [view])
+    return spark.table(view)

@@ -35,18 +35,14 @@ class CatalogDatabase(Database):
         return database
 
     def table_names(self) -> list[str]:
-        def listed(kind: str) -> set[str]:
-            shown = self.spark.sql(f"SHOW {kind} IN {self.name}").collect()
-            return {name for _, name, is_temporary in shown if not is_temporary}
-
-        return sorted(listed("TABLES") - listed("VIEWS"))
+        return sorted(self._listed("TABLES") - self._listed("VIEWS"))
 
     def read_table(self, name: str) -> DataFrame:
         return self.spark.table(self._qualified(name))
 
     def query(self, sql: str) -> DataFrame:
         # Naming the tables up front leaves the session's current database alone and hides its temporary views.
-        used = [name for name in self.table_names() if name.lower() in sql.lower()]
+        used = [name for name in sorted(self._listed("TABLES")) if name.lower() in sql.lower()]
         names = ", ".join(f"{quoted(name)} AS (SELECT * FROM {self._qualified(name)})" for name in used)
         return self.spark.sql(f"WITH {names} SELECT * FROM (\n{sql}\n)" if used else sql)
 
@@ -54,6 +50,11 @@ class CatalogDatabase(Database):
         place = {} if self.folder is None else {"path": self._path(name), "format": "parquet"}
         rows.write.saveAsTable(self._qualified(name), mode="overwrite", **place)
 
+    def _listed(self, kind: str) -> set[str]:
+        """The names that ``SHOW`` gives. Spark lists views among the tables too."""
+        shown = self.spark.sql(f"SHOW {kind} IN {self.name}").collect()
+        return {name for _, name, is_temporary in shown if not is_temporary}
+
     def _attach(self, name: str) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(name)}")
         self.spark.catalog.createTable(self._qualified(name), path=self._path(name), source="parquet")

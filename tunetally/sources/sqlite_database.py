@@ -40,7 +40,8 @@ class SqliteDatabase(Database):
 
     def __init__(self, spark: SparkSession, path: str, rows_per_task: int = 500_000):
         super().__init__(spark)
-        self._uri = Path(path).resolve().as_uri()
+        self._path = Path(path).resolve()
+        self._uri = self._path.as_uri()
         self._rows_per_task = rows_per_task
 
     def table_names(self) -> list[str]:
@@ -75,7 +76,7 @@ class SqliteDatabase(Database):
 
         def load(partition) -> None:
             # The partition's number is committed with its rows, so a retried task cannot load them again.
-            with closing(sqlite3.connect(uri, _SECONDS_TO_WAIT_FOR_LOCK, uri=True)) as task, task:
+            with closing(sqlite3.connect(uri, timeout=_SECONDS_TO_WAIT_FOR_LOCK, uri=True)) as task, task:
                 if task.execute(f"INSERT OR IGNORE INTO {done} VALUES (?)", [TaskContext.get().partitionId()]).rowcount:
                     task.executemany(insert, partition)
 
@@ -128,7 +129,9 @@ class SqliteDatabase(Database):
         return starts
 
     def _connect(self, mode: str = "ro") -> closing[sqlite3.Connection]:
-        return closing(sqlite3.connect(f"{self._uri}?mode={mode}", _SECONDS_TO_WAIT_FOR_LOCK, uri=True))
+        if mode == "ro" and not self._path.is_file():
+            raise FileNotFoundError(f"No SQLite database at {self._path}")
+        return closing(sqlite3.connect(f"{self._uri}?mode={mode}", timeout=_SECONDS_TO_WAIT_FOR_LOCK, uri=True))
 
 
 def _schema_of(connection: sqlite3.Connection, relation: str, values_in: str | None = None) -> T.StructType:
