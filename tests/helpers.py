@@ -23,7 +23,8 @@ def arrow_table(table: str, rows: Sequence[Mapping]) -> pa.Table:
     """Rows in a table's declared types. Money and times may be given as text; missing columns are null."""
     schema = to_arrow_schema(SCHEMAS[table])
     assert all(set(row) <= set(schema.names) for row in rows)
-    return pa.table([pa.array([row.get(field.name) for row in rows]).cast(field.type) for field in schema], schema=schema)
+    arrays = [pa.array([row.get(field.name) for row in rows]).cast(field.type) for field in schema]
+    return pa.table(arrays, schema=schema)
 
 
 def write_store(folder: Path, **tables: Sequence[Mapping]) -> str:

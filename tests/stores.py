@@ -161,15 +161,16 @@ def skewed_tables(size: int = 15_000) -> dict[str, list[dict]]:
         contact = f"{link(size)}@x.example", f"555{rng.randrange(size):06}"
         return n, word(), word(), f"c{link(30)}", f"0{link(900)}", *contact, link(40)
 
+    accounts = table(
+        "customer_id first_name last_name country postal_code email phone support_rep_id", customers, customer
+    )
     invoices = table(
         "invoice_id customer_id invoice_date billing_country total",
         size,
         lambda n: (n, link(customers), moment(), f"c{link(30)}", money()),
     )
     return {
-        "store_customers": with_copies(
-            table("customer_id first_name last_name country postal_code email phone support_rep_id", customers, customer)
-        ),
+        "store_customers": with_copies(accounts),
         "invoices": with_copies([row for row in invoices if row["invoice_id"] % 97 > 2 or row["invoice_id"] == 1]),
         "invoice_lines": with_copies(
             table(

@@ -19,7 +19,8 @@ from tunetally.sources.csv_types import read_csv_inferred
 from tunetally.sources.store import MissingTable, Store
 
 # Made up to trip CSV readers and writers.
-AWKWARD_TEXTS = ["a\rb", "a\r\nb", "\n", " x ", "#c", "\\", 'a\\"b', '"', '""', "\x00", "NA", "null", " ", 'a"\n",b', "é" * 9000]
+AWKWARD_TEXTS = ["a\rb", "a\r\nb", "\n", " x ", "#c", "\\", 'a\\"b', '"', '""', "\x00", "NA", "null", " "]
+AWKWARD_TEXTS += ['a"\n",b', "é" * 9000]
 
 
 def records_in(dataset: Path) -> list[list[str]]:
@@ -84,13 +85,14 @@ def test_one_value_decides_a_type_and_loading_loses_nothing(spark, tmp_path):
     texts, types, values = zip(*columns.values())
     with (tmp_path / "t.csv").open("w", newline="") as file:
         csv.writer(file).writerows([columns, *zip(*texts)])
-    assert tuple(row.inferred_type for row in infer_csv_types(spark, str(tmp_path)).orderBy("column_no").collect()) == types
+    inferred = infer_csv_types(spark, str(tmp_path)).orderBy("column_no").collect()
+    assert tuple(row.inferred_type for row in inferred) == types
     assert rows_of(read_csv_inferred(spark, str(tmp_path / "t.csv"))) == list(zip(*values))
 
 
 def test_rows_collapse_before_names_change_case(spark):
     rows = [("ann", "O'VENTOR", ""), ("ann", "O'VENTOR", None), ("ANN", "o'ventor", None), ("ǆo", None, "x")]
-    cleaned = clean_table(spark.createDataFrame(rows, "FirstName string, LastName string, Email string"), PASCAL_CASE_RULES)
+    cleaned = clean_table(spark.createDataFrame(rows, ["FirstName", "LastName", "Email"]), PASCAL_CASE_RULES)
     assert rows_of(cleaned) == [("ǅo", None, "x"), ("Ann", "O'ventor", "Unknown"), ("Ann", "O'ventor", "Unknown")]
 
 

@@ -45,7 +45,11 @@ def run_in_sqlite(path, script: str) -> None:
 def test_tables_are_replaced_and_read_back_unchanged(spark, address, odd_store):
     store, database = Store(spark, odd_store), open_database(spark, address)
     database.replace_table("invoices", store["genres"])
-    tables = {"invoices": store["invoices"], "nothing": store["albums"].limit(0), "tracks": store["tracks"].repartition(3)}
+    tables = {
+        "invoices": store["invoices"],
+        "nothing": store["albums"].limit(0),
+        "tracks": store["tracks"].repartition(3),
+    }
     for name, rows in tables.items():
         database.replace_table(name, rows)
 
@@ -87,13 +91,23 @@ def test_catalog_views_are_not_listed_and_temporary_views_do_not_shadow_tables(s
     assert rows_of(database.query("SELECT count(*) FROM named")) == [(4,)]
 
 
+def test_a_folder_database_recovers_from_a_load_that_failed(spark, tmp_path):
+    with pytest.raises(Exception, match="stopped"):
+        failing = spark.range(9).where(F.raise_error(F.lit("stopped")).isNull())
+        open_database(spark, str(tmp_path)).replace_table("numbers", failing)
+    database = open_database(spark, str(tmp_path))
+    assert database.table_names() == []
+    database.replace_table("numbers", spark.range(9))
+    assert database.read_table("numbers").count() == 9
+
+
 def test_jdbc_answers_queries_in_ranges_and_exports_no_views(spark, tmp_path):
     url = f"jdbc:derby:{tmp_path}/db;create=true"
     run_in_derby(
         spark,
         url,
         "CREATE TABLE invoices (invoice_id BIGINT, customer_id BIGINT, invoice_date TIMESTAMP, total DECIMAL(18, 2))",
-        "CREATE TABLE store_customers (customer_id BIGINT, email VARCHAR(9), country VARCHAR(9), support_rep_id BIGINT)",
+        "CREATE TABLE store_customers (customer_id BIGINT, email VARCHAR(9), country VARCHAR(9), support_rep_id INT)",
         "CREATE VIEW refunds AS SELECT * FROM invoices WHERE total < 0",
         "INSERT INTO invoices VALUES (1, 1, '2024-01-01 00:00:00', 1.5), (90, 2, NULL, -1), (NULL, 1, NULL, NULL)",
         "INSERT INTO store_customers VALUES (1, '', 'Brevia ', NULL), (1, '', 'Brevia ', NULL)",

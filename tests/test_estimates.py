@@ -24,8 +24,10 @@ def crowded_store(spark, tmp_path_factory):
     tables = {
         "store_customers": "id AS customer_id, string(id % 2) AS country",
         "invoices": """id AS invoice_id, id % 200000 AS customer_id, string(id % 2) AS billing_country,
-            make_timestamp_ntz(2024 + int(id % 3), 1, 1, 0, 0, 0) AS invoice_date, (hash(id) / 1e6)::DECIMAL(18, 2) AS total""",
-        "invoice_lines": "id AS invoice_id, bigint(pmod(hash(id), if(id % 5 = 0, 50000, 3))) AS track_id, 1 AS quantity",
+            make_timestamp_ntz(2024 + int(id % 3), 1, 1, 0, 0, 0) AS invoice_date,
+            (hash(id) / 1e6)::DECIMAL(18, 2) AS total""",
+        "invoice_lines": """id AS invoice_id, 1 AS quantity,
+            bigint(pmod(hash(id), if(id % 5 = 0, 50000, 3))) AS track_id""",
     }
     for table, columns in tables.items():
         write_parquet(spark.sql(f"SELECT {columns} FROM range(300000)"), f"{folder}/{table}.parquet")
@@ -61,7 +63,8 @@ def test_buyer_estimates_do_not_change_with_repeats_or_order(spark, crowded_stor
 def test_spend_quantiles_are_real_spends_near_their_rank(spark, store):
     buyers = f"""
         SELECT country, sum(total)::DOUBLE AS spend
-        FROM ({read_sql("reports", "home_countries")}) JOIN ({read_sql("reports", "distinct_invoices")}) USING (customer_id)
+        FROM ({read_sql("reports", "home_countries")})
+        JOIN ({read_sql("reports", "distinct_invoices")}) USING (customer_id)
         GROUP BY country, customer_id HAVING spend IS NOT NULL ORDER BY spend
     """
     spends = defaultdict(list)

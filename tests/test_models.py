@@ -43,14 +43,14 @@ def area_under_curve(scores: pd.Series, outcomes: pd.Series) -> float:
 
 def test_clusters_are_settled_ordered_and_no_worse_than_the_fixed_segments(spark, any_store):
     result = cluster_customers(spark, any_store)
-    profiles = f"SELECT * REPLACE (total_revenue::DOUBLE AS total_revenue) FROM ({read_sql('reports', 'buyer_profiles')})"
+    exact = read_sql("reports", "buyer_profiles")
+    profiles = f"SELECT * REPLACE (total_revenue::DOUBLE AS total_revenue) FROM ({exact})"
     assert_matches_sql(result.drop("cluster_id"), profiles, any_store)
     buyers = result.toPandas()
     if buyers.empty:
         return
-    points = pd.DataFrame(
-        {"a": np.log1p(buyers.total_revenue.clip(lower=0)), "b": np.log(buyers.purchase_count), "c": buyers.recency_days}
-    )
+    features = [np.log1p(buyers.total_revenue.clip(lower=0)), np.log(buyers.purchase_count), buyers.recency_days]
+    points = pd.concat(features, axis=1)
     points = ((points - points.mean()) / points.std(ddof=0)).fillna(0)
 
     def squared_error(labels):
@@ -97,7 +97,7 @@ def test_planted_scenes_are_found_despite_a_library_playlist_and_a_hit(spark, tm
 
 def test_every_artist_is_in_one_scene_named_by_its_first_member(spark, any_store):
     artists = artist_communities(spark, any_store).toPandas()
-    assert sorted(artists.artist_id) == [artist for (artist,) in run_sql("SELECT artist_id FROM artists ORDER BY 1", any_store)]
+    assert sorted(zip(artists.artist_id)) == run_sql("SELECT artist_id FROM artists ORDER BY 1", any_store)
     scenes = artists.groupby("community_id").artist_id
     assert (scenes.transform("min") == artists.community_id).all()
     assert (scenes.transform("size") == artists.community_size).all()
@@ -151,7 +151,8 @@ def test_offers_ignore_later_invoices(spark, sample_store):
 def test_repeat_purchase_histories_are_exact(spark, any_store):
     histories = f"""
         SELECT customer_id, count(*) FILTER (invoice_date < '2026-07-01') AS purchase_count,
-               (DATE '2026-07-01' - max(invoice_date::DATE) FILTER (invoice_date < '2026-07-01'))::INTEGER AS recency_days,
+               (DATE '2026-07-01' - max(invoice_date::DATE) FILTER (invoice_date < '2026-07-01'))::INTEGER
+                   AS recency_days,
                bool_or(invoice_date >= '2026-07-01' AND invoice_date < '2027-01-01') AS bought_again
         FROM ({read_sql("reports", "dated_purchases")}) GROUP BY 1 HAVING purchase_count > 0
     """

@@ -57,9 +57,9 @@ def close_pairs(rows, limit: int) -> list[tuple]:
 
 
 def test_hot_keys_are_found_null_included(facts):
-    assert set(HotKeys.of(facts, "key").values) == {7, None}
-    assert not HotKeys.of(facts, "id")
-    assert not HotKeys.of(facts.limit(0), "key")
+    assert set(HotKeys(facts, "key").values) == {7, None}
+    assert not HotKeys(facts, "id").values
+    assert not HotKeys(facts.limit(0), "key").values
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -89,7 +89,7 @@ def test_tiled_join_equals_a_plain_join_and_spreads_the_hot_key(facts):
 
 @pytest.mark.parametrize("within", [None, "key"])
 def test_ordered_steps_equal_window_functions(facts, within):
-    rows = facts.withColumns({"moment": F.nullif(F.hash("id") % 5, F.lit(0)), "amount": F.nullif(F.col("id") % 7, F.lit(3))})
+    rows = facts.selectExpr("*", "nullif(hash(id) % 5, 0) AS moment", "nullif(id % 7, 3) AS amount")
     is_kept = (F.col("id") % 1000 < 5) & ~F.col("moment").eqNullSafe(1)
     ordered = Ordered.by(rows, ["moment", "id"], within)
     result = ordered.running(total=F.col("amount")).previous("before", "amount").where(is_kept).following("after", "id")
@@ -107,8 +107,9 @@ def test_frequent_pairs_equal_counting_every_pair(spark, min_baskets, large_bask
     baskets = [sorted(rng.sample(range(60), size)) for size in [60, 45, 45, *rng.choices(range(1, 16), k=80)]]
     support = Counter(item for basket in baskets for item in basket)
     together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    expected = [(a, b, n, n * len(baskets) / support[a] / support[b]) for (a, b), n in together.items() if n >= min_baskets]
-    entries = spark.createDataFrame([(n, item) for n, basket in enumerate(baskets) for item in basket], "b long, i long")
+    lifts = [(a, b, n, n * len(baskets) / support[a] / support[b]) for (a, b), n in together.items()]
+    expected = [pair for pair in lifts if pair[2] >= min_baskets]
+    entries = spark.createDataFrame([(n, item) for n, basket in enumerate(baskets) for item in basket], ["b", "i"])
     assert_same_rows(rows_of(frequent_pairs(entries, "b", "i", min_baskets, large_basket)), expected)
 
 

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, rows_of
 from tunetally.expected import expected_sql
-from tunetally.plans import exports, full_run, invoice_feed, publishing, restatement, sales_fact
+from tunetally.plans import exports, full_run, invoice_feed, preparation, publishing, restatement, sales_fact
 from tunetally.sources.invoice_records import parse_records
 from tunetally.sources.store import Store
 
 STORING_JOBS = [
     exports.export_database_to_csv,
     exports.export_catalog_csv,
+    preparation.deduplicate_store,
     publishing.publish_top_countries,
     publishing.publish_revenue_by_country,
     publishing.publish_playlist_report,
@@ -63,7 +64,8 @@ def test_one_year_of_sales_is_read_without_the_others(spark, odd_store, tmp_path
     sales_fact.build_sales_fact(spark, odd_store, str(tmp_path))
     for part in (tmp_path / "sales_fact.parquet" / "sale_year=2026").glob("part-*"):
         part.write_text("not Parquet: made up so that reading this year would fail")
-    assert sorted(row.invoice_line_id for row in sales_fact.read_sales_year(spark, str(tmp_path), 2023).collect()) == [5, 6]
+    one_year = sales_fact.read_sales_year(spark, str(tmp_path), 2023)
+    assert sorted(row.invoice_line_id for row in one_year.collect()) == [5, 6]
 
 
 def test_very_long_records_are_parsed(spark):

@@ -69,7 +69,7 @@ def test_standing_report_is_the_same_from_csv_exports(spark, odd_store, odd_expo
     assert_matches_sql(report(spark, odd_export), expected_sql(report), odd_store, ordered=True)
 
 
-@pytest.mark.parametrize("report", [report for report in ORDERED_REPORTS + OTHER_REPORTS if report.__name__ in REPORT_VIEWS])
+@pytest.mark.parametrize("report", [job for job in ORDERED_REPORTS + OTHER_REPORTS if job.__name__ in REPORT_VIEWS])
 def test_sql_view_gives_the_same_report(spark, any_store, report):
     view = read_view(spark, any_store, report.__name__)
     assert_matches_sql(view, expected_sql(report), any_store, ordered=report in ORDERED_REPORTS)
@@ -81,4 +81,4 @@ def test_sql_queries_see_the_views_that_they_name(spark, any_store):
 
 def test_all_views_can_be_registered_over_csv_exports(spark, odd_export):
     register_views(spark, odd_export)
-    assert spark.sql("SELECT count(*) FROM customer_segments JOIN employees ON customer_id = employee_id").first()[0] == 6
+    assert spark.sql("SELECT * FROM customer_segments JOIN employees ON customer_id = employee_id").count() == 6

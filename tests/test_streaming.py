@@ -1,5 +1,6 @@
 """Streams end with the same table whatever the arrival order, the batch sizes and the restarts."""
 
+import os
 import random
 from pathlib import Path
 
@@ -104,6 +105,15 @@ def test_a_late_invoice_joins_two_visits(spark, tmp_path):
     assert visits_after((5, "01:20:00"), (6, "01:45:00"), (7, "03:00:00")) == [("01:20:00", "03:15:01", 7)]
 
 
+def test_a_file_that_was_written_long_before_it_arrives_still_counts(spark, tmp_path):
+    for number in range(2):
+        deliver(tmp_path, "invoices", [{"invoice_id": number, "total": "1.00"}])
+        if number:
+            os.utime(tmp_path / "invoices.parquet" / "1.parquet", (1, 1))
+        result = live_reports.stream_revenue_by_country(spark, str(tmp_path), str(tmp_path / "output"))
+    assert rows_of(result) == [(None, 2, 2.0)]
+
+
 def test_streams_leave_the_session_settings_as_they_were(spark, odd_store):
     before = spark.conf.getAll
     live_reports.stream_revenue_by_country(spark, odd_store)

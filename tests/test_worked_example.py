@@ -88,7 +88,8 @@ def test_cleaning_follows_pascal_case_names_when_asked(spark, export, tmp_path):
 def test_options_reach_the_job_and_the_result_can_be_saved(spark, export, tmp_path):
     cli.main(["top_genres", export, "--k", "1", "--save", f"{tmp_path}/best.csv"])
     assert rows_of(read_csv(spark, f"{tmp_path}/best.csv")) == [("Jazz", "10.0")]
-    options = cli.build_parser().parse_args(["stream_customer_segments", "x", "--bands", "5,9.5", "--every", "1 minute"])
+    arguments = ["stream_customer_segments", "arrivals", "--bands", "5,9.5", "--every", "1 minute"]
+    options = cli.build_parser().parse_args(arguments)
     assert (options.bands, options.pace.interval) == (SpendBands(5, 9.5), "1 minute")
 
 

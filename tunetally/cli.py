@@ -26,11 +26,8 @@ def find_jobs(packages: Sequence[str] = JOB_PACKAGES) -> dict[str, Callable[...,
     jobs = {}
     for package in (importlib.import_module(f"tunetally.{name}") for name in packages):
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                signature = inspect.signature(function)
-                is_job = list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation is DataFrame
-                if is_job and function.__module__ == found.name and not name.startswith("_"):
-                    jobs[name] = function
+            members = inspect.getmembers(importlib.import_module(found.name), _is_job)
+            jobs |= {name: job for name, job in members if job.__module__ == found.name}
     return jobs
 
 
@@ -40,7 +37,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
     for name, job in find_jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
         command.add_argument("source", help="a folder of tables, or jdbc:URL, sqlite:PATH or catalog:NAME")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
@@ -71,6 +69,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"tunetally: {error}\n")
 
 
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    return list(signature.parameters)[:2] == ["spark", "source"] and signature.return_annotation is DataFrame
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     name, default = parameter.name, parameter.default
     flag, shared = f"--{name.replace('_', '-')}", {"dest": name, "default": default}

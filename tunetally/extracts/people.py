@@ -1,4 +1,4 @@
-"""Lists of customers and staff."""
+"""Lists of customers."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,11 @@ def customer_contacts(spark: SparkSession, source: Source) -> DataFrame:
     return _customers(spark, source).select("customer_id", "first_name", "last_name", "email", "phone")
 
 
+def clean_contacts(spark: SparkSession, source: Source) -> DataFrame:
+    """The contact list under the store's cleaning rules. It has no company or country, so those rules are skipped."""
+    return clean_table(customer_contacts(spark, source))
+
+
 def distinct_customers(spark: SparkSession, source: Source) -> DataFrame:
     """The customer table without its repeated rows, and otherwise uncleaned."""
     return _customers(spark, source).distinct()
@@ -75,10 +80,5 @@ def customers_per_city(spark: SparkSession, source: Source) -> DataFrame:
     return _customers(spark, source).groupBy("country", "city").agg(F.count("*").alias("customer_count"))
 
 
-def clean_employees(spark: SparkSession, source: Source) -> DataFrame:
-    """The staff table under the store's cleaning rules. It has no company, so that rule is skipped."""
-    return clean_table(Store(spark, source)["employees"])
-
-
 def _customers(spark: SparkSession, source: Source) -> DataFrame:
     return Store(spark, source)["store_customers"]

@@ -12,13 +12,14 @@ from tunetally.functions.text import matches
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 
 
-def raw_fields(record: Column) -> Column:
-    """The record's fields as they are written, quotes included; null if the text is not exactly one record."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(matches(record, f"{_FIELD}(?:,{_FIELD})*+"), fields)
+def split_record(record: Column) -> Column:
+    """The record's fields without their quoting; null if the text is not exactly one well-formed record."""
+    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+    is_well_formed = matches(record, f"{_FIELD}(?:,{_FIELD})*+")
+    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(is_plain, F.split(record, ",")).when(is_well_formed, F.transform(as_written, _unquoted))
 
 
-def unquoted(field: Column) -> Column:
-    """The value of a raw field; null if it is empty."""
+def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)

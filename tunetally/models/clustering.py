@@ -26,8 +26,8 @@ def cluster_customers(spark: SparkSession, source: Source, bands: SpendBands = S
 
     fixed_segment = (spend >= bands.medium).cast("int") + (spend >= bands.high).cast("int")
     clustered = points.withColumn("cluster", refine_clusters(points, list(features), fixed_segment, k=3))
-    means = clustered.groupBy("cluster").agg(F.avg(spend).alias("spend")).collect()
-    by_spend = F.lit([row.cluster for row in sorted(means, key=lambda row: (row.spend, row.cluster))]).cast("array<int>")
+    means = clustered.groupBy("cluster").agg(F.avg(spend).alias("mean")).orderBy("mean", "cluster").take(3)
+    by_spend = F.lit([row.cluster for row in means]).cast("array<int>")
     cluster_id = F.array_position(by_spend, F.col("cluster")).cast("int").alias("cluster_id")
     return clustered.select("customer_id", reported("total_revenue"), "purchase_count", "recency_days", cluster_id)
 

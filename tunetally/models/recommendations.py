@@ -66,10 +66,7 @@ def _purchases(store: Store, period: Column) -> DataFrame:
 
 def _offers(history: DataFrame, store: Store, k: int, weights: Mapping[str, float]) -> DataFrame:
     tracks = lookup(store["tracks"], store["albums"], "album_id", "left").withColumn("store", F.lit(0))
-    shelves = [
-        F.when(F.col(kind).isNotNull(), F.struct(F.xxhash64(F.lit(kind), kind).alias("shelf"), F.lit(weight).alias("weight")))
-        for kind, weight in weights.items()
-    ]
+    shelves = [_shelf(kind, weight) for kind, weight in weights.items()]
     bought = history.groupBy("track_id").agg(F.count("*").alias("buyers")).join(tracks, "track_id")
     shelved = materialize(bought.select("track_id", "buyers", F.inline(F.array_compact(F.array(shelves)))))
     slots = materialize(_slots(shelved))
@@ -82,6 +79,12 @@ def _offers(history: DataFrame, store: Store, k: int, weights: Mapping[str, floa
     return offers.select("customer_id", "offer_rank", "track_id", "score")
 
 
+def _shelf(kind: str, weight: float) -> Column:
+    """A track's shelf of one kind, with that kind's weight; null if the track has none."""
+    shelf = F.struct(F.xxhash64(F.lit(kind), kind).alias("shelf"), F.lit(weight).alias("weight"))
+    return F.when(F.col(kind).isNotNull(), shelf)
+
+
 def _slots(shelved: DataFrame) -> DataFrame:
     """Each place on each shelf, best seller first: its ``slot`` key, its track and that track's ``appeal``."""
     rows = shelved.withColumn("descending", F.negative("buyers"))
@@ -111,7 +114,8 @@ def _candidates(tastes: DataFrame, slots: DataFrame, k: int) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))).alias("start")
     runs = promising.select("customer_id", "shelf", "owned", "floor", starts)
     runs = materialize(runs.repartition(shuffle_partitions(runs.sparkSession), "customer_id", "start"))
-    places = runs.withColumn("place", F.explode(F.sequence("start", F.least(F.col("start") + _PLACES_PER_ROW - 1, depth))))
+    end = F.least(F.col("start") + _PLACES_PER_ROW - 1, depth)
+    places = runs.withColumn("place", F.explode(F.sequence("start", end)))
     return scored(places, F.col("place")).where(reaches_floor)
 
 

@@ -61,5 +61,5 @@ def _learn(examples: DataFrame) -> Column:
     training = examples.withColumns({**features, "label": F.col("bought_again").cast("double")})
     training = VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
     model = LogisticRegression(regParam=0.001, tol=1e-4).fit(training)
-    margin = model.intercept + sum(float(weight) * value for weight, value in zip(model.coefficients, features.values()))
-    return 1 / (1 + F.exp(-margin))
+    terms = [float(weight) * value for weight, value in zip(model.coefficients, features.values())]
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))

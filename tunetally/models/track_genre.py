@@ -24,14 +24,24 @@ def predict_track_genre(spark: SparkSession, source: Source) -> DataFrame:
     tracks = lookup(store["tracks"], store["albums"], "album_id", "left")
     tracks = lookup(tracks, labels, "genre_id", "left", skew_of=store["tracks"])
     lead_composer = F.nullif(folded(F.regexp_extract("composer", "[^,/&]*", 0)), F.lit(""))
-    tracks = materialize(tracks.withColumn("lead_composer", lead_composer).select("track_id", "known_genre_id", *_RELATIONS))
+    tracks = tracks.withColumn("lead_composer", lead_composer)
+    tracks = materialize(tracks.select("track_id", "known_genre_id", *_RELATIONS))
 
     polled = tracks
     for relation in _RELATIONS:
-        polled = lookup(polled, _polls(tracks, relation).toDF(relation, f"{relation}_poll"), relation, "left", skew_of=tracks)
+        polls = _polls(tracks, relation).toDF(relation, f"{relation}_poll")
+        polled = lookup(polled, polls, relation, "left", skew_of=tracks)
     polled = polled.withColumn("catalogue_poll", _polls(tracks).scalar())
-    verdict = F.coalesce(*[_verdict(F.col(f"{voters}_poll")) for voters in (*_RELATIONS, "catalogue")])
-    return polled.withColumn("verdict", verdict).select("track_id", "known_genre_id", "verdict.*")
+    own_votes = F.col("known_genre_id").isNotNull().cast("int")
+    in_order = [F.col(f"{voters}_poll") for voters in (*_RELATIONS, "catalogue")]
+    polled = polled.withColumn("poll", F.coalesce(*[F.when(poll["votes"] > own_votes, poll) for poll in in_order]))
+    polled = polled.withColumn("winner", F.array_min(F.transform("poll.leading", _without_own_vote)))
+    return polled.select(
+        "track_id",
+        "known_genre_id",
+        F.col("winner.genre_id").alias("predicted_genre_id"),
+        (-F.col("winner.minus_votes") / (F.col("poll.votes") - own_votes + 1)).alias("confidence"),
+    )
 
 
 def _polls(tracks: DataFrame, *relation: str) -> DataFrame:
@@ -42,15 +52,6 @@ def _polls(tracks: DataFrame, *relation: str) -> DataFrame:
     return votes.groupBy(*relation).agg(F.struct(F.sum("count").alias("votes"), leading.alias("leading")).alias("poll"))
 
 
-def _verdict(poll: Column) -> Column:
-    """The poll's outcome without the track's own vote; null if nobody else voted."""
-    own = F.col("known_genre_id")
-
-    def without_own(standing: Column) -> Column:
-        minus_votes = standing["minus_votes"] + standing["genre_id"].eqNullSafe(own).cast("int")
-        return standing.withField("minus_votes", minus_votes)
-
-    winner = F.least(*[without_own(F.get(poll["leading"], place)) for place in (0, 1)])
-    votes = poll["votes"] - own.isNotNull().cast("int")
-    confidence = -winner["minus_votes"] / (votes + 1)
-    return F.when(votes > 0, F.struct(winner["genre_id"].alias("predicted_genre_id"), confidence.alias("confidence")))
+def _without_own_vote(standing: Column) -> Column:
+    own_vote = standing["genre_id"].eqNullSafe(F.col("known_genre_id")).cast("int")
+    return standing.withField("minus_votes", standing["minus_votes"] + own_vote)

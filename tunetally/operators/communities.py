@@ -15,7 +15,8 @@ from tunetally.sources.scratch import materialize
 def find_communities(links: DataFrame, member: str, group: str, weight: str, min_gain: float = 0.01) -> DataFrame:
     """``member``, its community's ``label`` and its ``loyalty``, the share of its weight inside that community.
 
-    ``links`` holds distinct (member, group) rows. The search stops when modularity grows by under ``min_gain`` of itself.
+    ``links`` holds distinct (member, group) rows. The search stops when a turn of each side raises modularity by
+    less than the share ``min_gain``.
     """
     links = materialize(links.select(member, group, weight).toDF("member", "group", "weight"))
     strengths = {side: links.groupBy(side).agg(F.sum("weight").alias("strength")) for side in ("member", "group")}

@@ -6,11 +6,12 @@ of its large baskets aside, pairs are found in what is left, and the set-aside b
 that can still reach ``s``. This is the prefix filter of Chaudhuri, Ganti and Kaushik (ICDE 2006).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.operators.joins import lookup, tiled_join
 from tunetally.operators.ranking import top_k_per_group
+from tunetally.operators.skew import HotKeys
 from tunetally.sources.scratch import materialize
 
 
@@ -19,41 +20,37 @@ def frequent_pairs(entries: DataFrame, basket: str, item: str, min_baskets: int,
 
     ``large_basket`` is the size above which a basket is worth setting aside. It does not change the result.
     """
-    entries = materialize(entries.select(F.col(basket).alias("basket"), F.col(item).alias("item")))
+    entries = materialize(entries.select(basket, item).toDF("basket", "item"))
+    hot_items = HotKeys(entries, "item")
     sizes = materialize(entries.groupBy("basket").agg(F.count("*").alias("size")))
     support = entries.groupBy("item").agg(F.count("*").alias("support"))
     support = materialize(support.where(F.col("support") >= min_baskets))
 
-    frequent = lookup(entries, support.select("item"), "item", "left_semi")
     in_large = lookup(entries, materialize(sizes.where(F.col("size") > large_basket)), "basket")
     aside = top_k_per_group(in_large, ["item"], "size", min_baskets - 1, ties=["basket"])
     aside = materialize(aside.groupBy("item").agg(F.collect_list("basket").alias("aside")))
-    kept = _with_aside(frequent, aside, entries, "item").where(~F.array_contains("item_aside", F.col("basket")))
-    kept = materialize(kept.select("basket", "item"))
 
+    def with_aside(rows: DataFrame, side: str) -> DataFrame:
+        joined = lookup(rows, aside.toDF(side, f"{side}_aside"), side, "left", skew_of=hot_items)
+        return joined.withColumn(f"{side}_aside", F.coalesce(f"{side}_aside", F.array()))
+
+    frequent = with_aside(lookup(entries, support, "item", "left_semi", skew_of=hot_items), "item")
+    kept = materialize(frequent.where(~F.array_contains("item_aside", F.col("basket"))).select("basket", "item"))
     pairs = tiled_join(kept.toDF("basket", "left"), kept.toDF("basket", "right"), "basket")
     pairs = pairs.where(F.col("left") < F.col("right")).groupBy("left", "right").agg(F.count("*").alias("counted"))
-    for side in ("left", "right"):
-        pairs = _with_aside(pairs, aside, entries, side)
-    pairs = _complete_counts(pairs, in_large, min_baskets)
+    pairs = _complete_counts(with_aside(with_aside(pairs, "left"), "right"), in_large, min_baskets)
 
     for side in ("left", "right"):
-        pairs = lookup(pairs, support.toDF(side, f"{side}_support"), side, skew_of=entries.toDF("basket", side))
-    expected = F.col("left_support").cast("double") * F.col("right_support")
-    lift = F.col("basket_count").cast("double") * sizes.count() / expected
+        pairs = lookup(pairs, support.toDF(side, f"{side}_support"), side, skew_of=hot_items)
+    by_chance = F.col("left_support").cast("double") * F.col("right_support")
+    lift = F.col("basket_count").cast("double") * sizes.count() / by_chance
     return pairs.select("left", "right", "basket_count", lift.alias("lift"))
 
 
-def _with_aside(rows: DataFrame, aside: DataFrame, entries: DataFrame, item: str) -> DataFrame:
-    name = f"{item}_aside"
-    joined = lookup(rows, aside.toDF(item, name), item, "left", skew_of=entries.toDF("basket", item))
-    return joined.withColumn(name, F.coalesce(name, F.array()))
-
-
 def _complete_counts(pairs: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
     """Add the set-aside baskets. One that both items set aside is shared; any other is probed for the other item."""
 
-    def probes(owner: str, other: str):
+    def probes(owner: str, other: str) -> Column:
         only_owner = F.array_except(f"{owner}_aside", f"{other}_aside")
         return F.transform(only_owner, lambda basket: F.struct(basket.alias("basket"), F.col(other).alias("item")))
 

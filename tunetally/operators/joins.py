@@ -13,20 +13,20 @@ from tunetally.sources.scratch import materialize
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", *, skew_of: DataFrame | None = None
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", *, skew_of: DataFrame | HotKeys | None = None
 ) -> DataFrame:
     """Join many facts to a dimension that has one row, or a few, per key.
 
     A dimension within the session's broadcast limit is left for Spark to broadcast. Beyond the limit both sides
-    are shuffled, with the facts' hot keys salted. These are found in a sample of ``skew_of``: pass the stored
-    table that the key comes from if ``facts`` is costly to compute.
+    are shuffled, with the facts' hot keys salted. If ``facts`` is costly to sample, pass as ``skew_of`` the stored
+    table that the key comes from, or hot keys that several joins share.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join")
-    hot = None if fits_broadcast(dimension) else HotKeys.of(facts if skew_of is None else skew_of, key)
-    if not hot:
+    hot = skew_of if isinstance(skew_of, HotKeys) else HotKeys(facts if skew_of is None else skew_of, key)
+    if fits_broadcast(dimension) or not hot.values:
         return facts.join(dimension, key, how)
-    return hot.spread(facts).join(hot.replicate(dimension), [key, SALT], how).drop(SALT)
+    return hot.spread(facts, key).join(hot.replicate(dimension, key), [key, SALT], how).drop(SALT)
 
 
 @contextmanager
@@ -36,11 +36,11 @@ def repeated_lookup(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame]
     The facts are salted, partitioned, sorted and cached once, so each iteration shuffles only the dimension.
     They should be a stored table, from which a lost executor's share is cheap to rebuild.
     """
-    hot = HotKeys.of(facts, key)
-    placed = hot.spread(facts).repartition(shuffle_partitions(facts.sparkSession), key, SALT)
+    hot = HotKeys(facts, key)
+    placed = hot.spread(facts, key).repartition(shuffle_partitions(facts.sparkSession), key, SALT)
     placed = placed.sortWithinPartitions(key, SALT).persist()
     try:
-        yield lambda dimension: placed.join(hot.replicate(dimension), [key, SALT]).drop(SALT)
+        yield lambda dimension: placed.join(hot.replicate(dimension, key), [key, SALT]).drop(SALT)
     finally:
         placed.unpersist()
 
@@ -58,11 +58,13 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile: int = 500) ->
     rows, which go to different tasks. Both inputs are read twice and should have no identical rows.
     """
     sides = left.select(key, F.lit(True).alias("_is_left")).union(right.select(key, F.lit(False)))
+    height, width = F.count_if(F.col("_is_left")), F.count_if(~F.col("_is_left"))
     grids = sides.groupBy(key).agg(
-        F.ceil(F.count_if(F.col("_is_left")) / tile).alias("_rows"),
-        F.ceil(F.count_if(~F.col("_is_left")) / tile).alias("_columns"),
+        F.ceil(height / tile).alias("_rows"),
+        F.ceil(width / tile).alias("_columns"),
+        (F.greatest(height, F.lit(1.0)) * F.greatest(width, F.lit(1.0)) > tile * tile).alias("_is_large"),
     )
-    grids = grids.where(F.col("_rows") * F.col("_columns") > 1)
+    grids = grids.where("_is_large").drop("_is_large")
     if grids.isEmpty():
         return left.join(right, key)
     grids = materialize(grids)
@@ -71,6 +73,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile: int = 500) ->
         tiles = (
             lookup(rows, grids, key, "left")
             .fillna(1, ["_rows", "_columns"])
+            .where(F.col(other_axis) > 0)
             .withColumn(own_axis, F.pmod(F.xxhash64(*rows.columns), own_axis))
             .withColumn(other_axis, F.explode(F.sequence(F.lit(0), F.col(other_axis) - 1)))
         )

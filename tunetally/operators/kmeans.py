@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Centres = dict[int, Sequence[float]]
+
 # Squared distances below this are floating-point noise in the mean of identical points.
 _SAME_POINT = 1e-20
 
@@ -19,32 +21,43 @@ def standardized(rows: DataFrame, features: Sequence[Column]) -> list[Column]:
     return [(feature - mean) / spread if spread else F.lit(0.0) for feature, (mean, spread) in zip(features, moments)]
 
 
-def refine_clusters(points: DataFrame, features: Sequence[str], start: Column, k: int, settled: float = 0.005) -> Column:
+def refine_clusters(
+    points: DataFrame, features: Sequence[str], start: Column, k: int, settled: float = 0.005
+) -> Column:
     """An expression that puts each point in a cluster from 0 to ``k - 1``, refined from ``start``.
 
     At most the share ``settled`` of the points is nearer to another cluster's mean than to its own. All clusters are
     used if there are ``k`` different points. Each step is one scan of ``points`` that returns ``k`` rows.
     """
+    summary = [
+        F.array([F.avg(name) for name in features]).alias("mean"),
+        F.count_if(F.col("cluster") != F.col("earlier")).alias("moved"),
+    ]
+    few_moves = settled * points.count()
     current = earlier = start
-    is_plain_step = False
+    follows_means = False
     while True:
-        mean = F.array([F.avg(name) for name in features]).alias("mean")
         marked = points.select(*features, current.alias("cluster"), earlier.alias("earlier"))
-        moved = F.count_if(F.col("cluster") != F.col("earlier")).alias("moved")
-        clusters = marked.groupBy("cluster").agg(mean, moved, F.count("*").alias("size")).collect()
-        if not clusters or (is_plain_step and sum(c.moved for c in clusters) <= settled * sum(c.size for c in clusters)):
+        clusters = marked.groupBy("cluster").agg(*summary).collect()
+        if not clusters or (follows_means and sum(row.moved for row in clusters) <= few_moves):
             return earlier
-        centres = {cluster.cluster: cluster.mean for cluster in clusters}
-        for unused in sorted(set(range(k)) - centres.keys()):
-            outlier = points.select(_nearest(features, centres)["distance"].alias("distance"), *features)
-            distance, *point = outlier.orderBy(F.desc("distance"), *features).first()
-            if distance > _SAME_POINT:
-                centres[unused] = point
-        is_plain_step = len(centres) == len(clusters)
+        means = {row.cluster: row.mean for row in clusters}
+        centres = _with_all_clusters(points, features, means, k)
+        follows_means = centres == means
         earlier, current = current, _nearest(features, centres)["cluster"]
 
 
-def _nearest(features: Sequence[str], centres: dict[int, Sequence[float]]) -> Column:
+def _with_all_clusters(points: DataFrame, features: Sequence[str], centres: Centres, k: int) -> Centres:
+    """Give each empty cluster the point that is farthest from all centres, as long as there is such a point."""
+    for unused in sorted(set(range(k)) - centres.keys()):
+        distances = points.select(_nearest(features, centres)["distance"].alias("distance"), *features)
+        distance, *point = distances.orderBy(F.desc("distance"), *features).first()
+        if distance > _SAME_POINT:
+            centres = {**centres, unused: point}
+    return centres
+
+
+def _nearest(features: Sequence[str], centres: Centres) -> Column:
     def distance(centre: Sequence[float]) -> Column:
         return sum(F.pow(F.col(name) - value, 2) for name, value in zip(features, centre))
 

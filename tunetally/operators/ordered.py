@@ -36,12 +36,13 @@ class Ordered:
         """
         if within is None:
             return cls(_cut(rows.withColumn(_GROUP, F.lit(0)), order), order)
-        hot = HotKeys.of(rows if skew_of is None else skew_of, within)
+        hot = HotKeys(rows if skew_of is None else skew_of, within)
         grouped = rows.withColumn(_GROUP, F.col(within))
         whole = grouped.withColumn(_BLOCK, F.lit(None).cast("int"))
-        if not hot:
+        if not hot.values:
             return cls(whole, order)
-        return cls(whole.where(~hot.is_hot()).unionByName(_cut(grouped.where(hot.is_hot()), order)), order)
+        is_hot = hot.include(within)
+        return cls(whole.where(~is_hot).unionByName(_cut(grouped.where(is_hot), order)), order)
 
     def running(self, **amounts: Column) -> "Ordered":
         """Add, under each name, the sum of an amount up to and including the row. Null adds 0."""

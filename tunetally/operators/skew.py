@@ -1,6 +1,6 @@
 """Finding the keys that hold too many rows for one task, and spreading them over many."""
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,47 +11,46 @@ SALT = "_salt"
 
 _SAMPLE_FRACTION = 0.01
 _FEWEST_SAMPLED_ROWS = 10
-# Any further key holds under a thousandth of the rows. It is treated like the others and gives the same result.
+# Any further key holds under a thousandth of the rows. It is treated like an ordinary key, with the same result.
 _MOST_HOT_KEYS = 1000
 
 
-@dataclass(frozen=True)
 class HotKeys:
-    """The values of a column that would each fill more than half a shuffle partition. Null may be one of them."""
+    """The values of a column that would each fill more than half a shuffle partition. Null may be one of them.
 
-    key: str
-    values: tuple
+    They are estimated from a sample when first needed. A wrong estimate costs time, but never changes a result.
+    """
 
-    @classmethod
-    def of(cls, rows: DataFrame, key: str) -> "HotKeys":
-        """Estimate them from a sample. A wrong estimate costs time, but never changes a result."""
-        counts = rows.select(key).sample(_SAMPLE_FRACTION, seed=0).rollup(key)
-        counts = counts.agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
+    def __init__(self, rows: DataFrame, key: str):
+        self._keys = rows.select(F.col(key).alias("key"))
+        self._partitions = shuffle_partitions(rows.sparkSession)
+
+    @cached_property
+    def values(self) -> list:
+        """The hot values, hottest first."""
+        counts = self._keys.sample(_SAMPLE_FRACTION, seed=0).rollup("key")
+        counts = counts.agg(F.count("*").alias("rows"), F.grouping("key").alias("is_total"))
         largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(1 + _MOST_HOT_KEYS)
         if not largest:
-            return cls(key, ())
+            return []
         total, *groups = largest
-        limit = max(total["rows"] / shuffle_partitions(rows.sparkSession) / 2, _FEWEST_SAMPLED_ROWS)
-        return cls(key, tuple(group[key] for group in groups if group["rows"] > limit))
-
-    def __bool__(self) -> bool:
-        return bool(self.values)
+        limit = max(total.rows / self._partitions / 2, _FEWEST_SAMPLED_ROWS)
+        return [group.key for group in groups if group.rows > limit]
 
-    def is_hot(self) -> Column:
-        """Whether a row has one of these keys; never null."""
-        listed = F.col(self.key).isin([value for value in self.values if value is not None])
-        return F.when(F.col(self.key).isNull(), None in self.values).otherwise(listed)
+    def include(self, key: str) -> Column:
+        """Whether a row's value in the column ``key`` is hot; never null."""
+        listed = F.col(key).isin([value for value in self.values if value is not None])
+        return F.when(F.col(key).isNull(), None in self.values).otherwise(listed)
 
-    def spread(self, rows: DataFrame) -> DataFrame:
+    def spread(self, rows: DataFrame, key: str) -> DataFrame:
         """Add a salt that deals the rows of hot keys out over all partitions.
 
         The salt is the number of the partition that a row comes from. That also parts identical rows, and a
         retried task gives its rows the same salt again.
         """
-        salt = F.spark_partition_id() % shuffle_partitions(rows.sparkSession)
-        return rows.withColumn(SALT, F.when(self.is_hot(), salt).otherwise(0))
+        return rows.withColumn(SALT, F.when(self.include(key), F.spark_partition_id() % self._partitions).otherwise(0))
 
-    def replicate(self, rows: DataFrame) -> DataFrame:
+    def replicate(self, rows: DataFrame, key: str) -> DataFrame:
         """Repeat the rows of hot keys once for each salt that :meth:`spread` may give."""
-        last_salt = F.when(self.is_hot(), shuffle_partitions(rows.sparkSession) - 1).otherwise(0)
+        last_salt = F.when(self.include(key), self._partitions - 1).otherwise(0)
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetally.functions.money import sum_or_zero
-from tunetally.functions.text import column
+from tunetally.functions.text import column, null_if_empty
 from tunetally.operators.joins import lookup, stack
 from tunetally.reports.measures import with_artist
 from tunetally.schema import STORE_TABLES
@@ -41,7 +41,9 @@ def export_database_to_csv(spark: SparkSession, source: str | Database, output:
     return stack(run_together(spark, lambda table: _receipt(table, export_table(database, table, output)), tables))
 
 
-def extract_database_query(spark: SparkSession, source: str | Database, query: str = INVOICES_WITH_CUSTOMERS) -> DataFrame:
+def extract_database_query(
+    spark: SparkSession, source: str | Database, query: str = INVOICES_WITH_CUSTOMERS
+) -> DataFrame:
     """Have a database answer a query and return the whole result, with its column names and types.
 
     The default query gives every invoice once, with its customer's details.
@@ -55,9 +57,8 @@ def export_catalog_csv(spark: SparkSession, source: Source, output: str | None =
     tracks = with_artist(store, store["tracks"], "left")
     tracks = lookup(tracks, store["genres"], "genre_id", "left", skew_of=store["tracks"])
     tracks = lookup(tracks, store["media_types"], "media_type_id", "left", skew_of=store["tracks"])
-    catalog = tracks.select(
-        "track_id", "track_name", "composer", "album_title", "artist_name", "genre_name", "media_type_name", "unit_price"
-    )
+    names = ["album_title", "artist_name", "genre_name", "media_type_name"]
+    catalog = tracks.select("track_id", "track_name", "composer", *map(null_if_empty, names), "unit_price")
     path = csv_path(output or scratch_path(spark, "catalog"), "catalog")
     written = write_csv(catalog.orderBy("artist_name", "album_title", "track_id"), path)
     return written.select([F.col(field.name).cast(field.dataType) for field in catalog.schema])

@@ -135,7 +135,8 @@ class FullRun:
                 partial(compute, report), written(self._report_path(report.name)), needs
             )
         for table, report_name in LOADS.items():
-            stages[f"load/{table}"] = Stage(partial(load, table), partial(is_loaded, table), (f"reports/{report_name}",))
+            needs = (f"reports/{report_name}",)
+            stages[f"load/{table}"] = Stage(partial(load, table), partial(is_loaded, table), needs)
         return stages
 
     def _run_stage(self, name: str) -> None:

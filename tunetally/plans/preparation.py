@@ -1,16 +1,18 @@
-"""Making CSV exports fit for use: typing and cleaning them."""
+"""Making exported tables fit for use: typing them, cleaning them and removing their repeats."""
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tunetally.operators.cleaning import STORE_RULES, CleaningRules, clean_table
 from tunetally.operators.joins import stack
+from tunetally.schema import STORE_TABLES
 from tunetally.session import run_together
 from tunetally.sources import files
 from tunetally.sources.csv_files import csv_path, list_csv_tables, read_csv, write_csv
 from tunetally.sources.csv_types import infer_types
+from tunetally.sources.parquet_files import parquet_path, write_parquet
 from tunetally.sources.scratch import scratch_path
-from tunetally.sources.store import MissingTable, Source, Store
+from tunetally.sources.store import DISTINCT_MARKER, MissingTable, Source, Store
 
 
 def clean_customers(spark: SparkSession, source: Source, rules: CleaningRules = STORE_RULES) -> DataFrame:
@@ -18,12 +20,30 @@ def clean_customers(spark: SparkSession, source: Source, rules: CleaningRules =
     return clean_table(Store(spark, source)["store_customers"], rules)
 
 
+def deduplicate_store(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+    """Write every table as typed Parquet with one row per key, and return each table's number of rows.
+
+    The datasets are marked as distinct. With ``output`` as their source, all jobs that count repeats once skip the
+    shuffle that would remove them, which is the largest step of most. Nothing may be added to a marked dataset.
+    """
+    store = Store(spark, source)
+    output = output or scratch_path(spark, "distinct")
+    if isinstance(store.source, str):
+        _refuse_to_overwrite(spark, store.source, output)
+
+    def write(table: str) -> DataFrame:
+        stored = write_parquet(store.once(table), parquet_path(output, table))
+        files.write_text(spark, f"{parquet_path(output, table)}/{DISTINCT_MARKER}", "")
+        return stored.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"))
+
+    return stack(run_together(spark, write, STORE_TABLES))
+
+
 def clean_csv_table(
     spark: SparkSession, source: str, table: str, output: str, rules: CleaningRules = STORE_RULES
 ) -> DataFrame:
     """Clean ``source/TABLE.csv`` into ``output/TABLE.csv`` and return one row that says what was done."""
-    if files.absolute(spark, source) == files.absolute(spark, output):
-        raise ValueError("Cleaned tables cannot be written over the exports that they are read from")
+    _refuse_to_overwrite(spark, source, output)
     tally = Observation()
     written = write_csv(clean_table(read_csv(spark, csv_path(source, table)), rules, tally), csv_path(output, table))
     counted = {name: F.lit(count).cast("long").alias(name) for name, count in tally.get.items()}
@@ -76,3 +96,8 @@ def _tables_in(spark: SparkSession, folder: str) -> list[str]:
     if not tables:
         raise MissingTable(f"No CSV dataset in {folder}")
     return tables
+
+
+def _refuse_to_overwrite(spark: SparkSession, source: str, output: str) -> None:
+    if files.absolute(spark, source) == files.absolute(spark, output):
+        raise ValueError("Tables cannot be written over the ones that they are read from")

@@ -50,7 +50,8 @@ def publish_playlist_report(
     ``output/results``.
     """
     output = output or scratch_path(spark, "reports")
-    stored = publish(playlist_report(spark, source), "playlist_report", output, ["playlist_name", "track_name", "playlist_id"])
+    order = ["playlist_name", "track_name", "playlist_id"]
+    stored = publish(playlist_report(spark, source), "playlist_report", output, order)
     results_database(spark, output, results).replace_table("playlist_report", stored)
     stored.createOrReplaceTempView("published_playlist_report")
     return spark.sql(

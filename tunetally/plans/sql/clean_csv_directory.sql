@@ -19,7 +19,8 @@ WITH sizes (table_name, rows_read, rows_written) AS (
     SELECT table_name,
            sum(len([v FOR v IN fillable IF coalesce(v, '') = ''])) AS filled,
            count(*) FILTER (first_name <> old_first) + count(*) FILTER (last_name <> old_last) AS recased
-    FROM (SELECT table_name, fillable, first_name AS old_first, last_name AS old_last, ${extracts/title_case_names} FROM people)
+    FROM (SELECT table_name, fillable, first_name AS old_first, last_name AS old_last, ${extracts/title_case_names}
+          FROM people)
     GROUP BY table_name
 )
 SELECT sizes.*, coalesce(filled, 0)::BIGINT AS values_filled, coalesce(recased, 0) AS names_changed

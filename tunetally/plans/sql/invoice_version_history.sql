@@ -8,7 +8,8 @@ WITH states AS (
     WINDOW arrival AS (PARTITION BY invoice_id ORDER BY received_at NULLS FIRST, record_id)
     QUALIFY (${invoice_columns}) IS DISTINCT FROM lag((${invoice_columns})) OVER arrival
 )
-SELECT invoice_id, (row_number() OVER arrival)::INTEGER AS version_no, customer_id, invoice_date, billing_country, total,
+SELECT invoice_id, (row_number() OVER arrival)::INTEGER AS version_no,
+       customer_id, invoice_date, billing_country, total,
        received_at AS valid_from, lead(received_at) OVER arrival AS valid_to
 FROM versions
 WINDOW arrival AS (PARTITION BY invoice_id ORDER BY received_at NULLS FIRST, record_id)

@@ -25,7 +25,8 @@ WITH links (child_table, child_column, ids, parent_ids) AS (
 ), orphans AS (
     SELECT *
     FROM (SELECT child_table, child_column, unnest(ids) AS id FROM links)
-    ANTI JOIN (SELECT child_table, child_column, unnest(parent_ids) AS id FROM links) USING (child_table, child_column, id)
+    ANTI JOIN (SELECT child_table, child_column, unnest(parent_ids) AS id FROM links)
+        USING (child_table, child_column, id)
 ), sizes AS (
     SELECT child_table, child_column,
            coalesce(len(ids), 0) AS child_rows, coalesce(len(ids) - list_count(ids), 0) AS null_rows

@@ -1,7 +1,8 @@
 WITH RECURSIVE contacts AS (
     SELECT customer_id, lower(trim(email, ' ')) AS contact FROM store_customers WHERE email LIKE '%@%'
     UNION
-    SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits FROM store_customers WHERE length(digits) >= 7
+    SELECT customer_id, regexp_replace(phone, '[^0-9]', '', 'g') AS digits
+    FROM store_customers WHERE length(digits) >= 7
 ), holders AS (
     SELECT customer_id, min(customer_id) OVER (PARTITION BY contact) AS other FROM contacts
 ), links AS (

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tunetally.functions.labels import STORE_BANDS, SpendBands
 from tunetally.functions.money import ratio, reported, sum_or_zero
 from tunetally.functions.text import null_if_empty, or_unknown
-from tunetally.operators.joins import lookup
 from tunetally.operators.ranking import leaders, top_k
 from tunetally.reports.measures import genre_sales, spend_per_customer
 from tunetally.sources.store import Source, Store

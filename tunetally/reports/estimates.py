@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunetally.functions.money import sum_or_zero
 from tunetally.operators.ordered import Ordered
 from tunetally.reports.countries import home_countries
-from tunetally.reports.measures import genre_buyers, spend_per_customer
+from tunetally.reports.measures import IS_DATED_PURCHASE, genre_buyers, spend_per_customer
 from tunetally.sources.store import Source, Store
 
 # A theta sketch keeps the 2**15 smallest hashes. It is exact up to that many buyers, has a standard error of
@@ -21,7 +21,7 @@ def approx_buyers_by_country(spark: SparkSession, source: Source) -> DataFrame:
 
     The subtotals are unions of the finest sketches, so the invoices are read and hashed only once.
     """
-    invoices = Store(spark, source)["invoices"].where("customer_id IS NOT NULL AND invoice_date IS NOT NULL")
+    invoices = Store(spark, source)["invoices"].where(IS_DATED_PURCHASE)
     cells = invoices.groupBy("billing_country", F.year("invoice_date").alias("sale_year")).agg(
         F.count("*").alias("rows"), F.theta_sketch_agg("customer_id", _SKETCH_BITS).alias("buyers")
     )

@@ -9,6 +9,8 @@ from tunetally.operators.joins import lookup
 from tunetally.sources.scratch import materialize
 from tunetally.sources.store import Store
 
+IS_DATED_PURCHASE = "customer_id IS NOT NULL AND invoice_date IS NOT NULL"
+
 
 def revenue_per_track(lines: DataFrame) -> DataFrame:
     """``track_id``, ``line_count`` and the exact ``total_revenue``, which is null if no line has an amount.
@@ -27,7 +29,7 @@ def spend_per_customer(invoices: DataFrame) -> DataFrame:
 
 def dated_purchases(store: Store) -> DataFrame:
     """The invoices that have a customer and a date, once each."""
-    return store["invoices"].where("customer_id IS NOT NULL AND invoice_date IS NOT NULL").dropDuplicates(["invoice_id"])
+    return store.once("invoices", where=IS_DATED_PURCHASE)
 
 
 def buyer_profiles(store: Store) -> DataFrame:
@@ -66,7 +68,7 @@ def genre_sales(store: Store, lines: DataFrame, invoices: DataFrame) -> DataFram
 
 def invoice_buyers(store: Store) -> DataFrame:
     """``invoice_id`` and ``customer_id`` of the invoices that have a customer, once each."""
-    return store["invoices"].select("invoice_id", "customer_id").dropna().dropDuplicates(["invoice_id"])
+    return store.once("invoices", where="customer_id IS NOT NULL").select("invoice_id", "customer_id")
 
 
 def genre_buyers(store: Store) -> DataFrame:

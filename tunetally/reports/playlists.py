@@ -29,7 +29,8 @@ def playlist_report(spark: SparkSession, source: Source) -> DataFrame:
         reported_or_zero("total_revenue").alias("track_revenue"),
     )
     playlists = store["playlists"].select("playlist_id", null_if_empty("playlist_name"))
-    ordered = playlist_entries(store, playlists, tracks).orderBy("playlist_name", "track_name", "playlist_id", "track_id")
+    entries = playlist_entries(store, playlists, tracks)
+    ordered = entries.orderBy("playlist_name", "track_name", "playlist_id", "track_id")
     return ordered.select("playlist_id", "playlist_name", "track_name", "composer", "track_revenue")
 
 

@@ -3,8 +3,10 @@ WITH pieces AS (
 ), credits AS (
     SELECT DISTINCT track_id, lower(trim(piece, ' ')) AS composer_name FROM pieces WHERE trim(piece, ' ') <> ''
 ), earnings AS (
-    SELECT composer_name, (coalesce(revenue, 0) * 100)::HUGEINT AS cents, count(*) OVER (PARTITION BY track_id) AS sharers
-    FROM credits LEFT JOIN (SELECT track_id, sum(revenue) AS revenue FROM (${distinct_lines}) GROUP BY 1) USING (track_id)
+    SELECT composer_name, (coalesce(revenue, 0) * 100)::HUGEINT AS cents,
+           count(*) OVER (PARTITION BY track_id) AS sharers
+    FROM credits
+    LEFT JOIN (SELECT track_id, sum(revenue) AS revenue FROM (${distinct_lines}) GROUP BY 1) USING (track_id)
 )
 SELECT composer_name,
        count(*) AS track_count,

@@ -10,7 +10,7 @@ from tunetally.functions.dates import day_of, month_number, month_of, week_of
 from tunetally.functions.money import line_revenue, or_zero, ratio, reported, sum_or_zero
 from tunetally.operators.joins import lookup
 from tunetally.operators.ranking import top_k_per_group
-from tunetally.reports.measures import dated_purchases
+from tunetally.reports.measures import IS_DATED_PURCHASE, dated_purchases
 from tunetally.sources.store import Source, Store
 
 
@@ -49,7 +49,7 @@ def rolling_active_buyers(spark: SparkSession, source: Source, days: int = 30) -
     A purchase keeps its buyer active until their next one, for ``days`` days at most. These spans never overlap,
     so a distinct count becomes a sum, and spans of the same start and length are added up before they are unrolled.
     """
-    invoices = Store(spark, source)["invoices"].where("customer_id IS NOT NULL AND invoice_date IS NOT NULL")
+    invoices = Store(spark, source)["invoices"].where(IS_DATED_PURCHASE)
     visits = invoices.select("customer_id", day_of("invoice_date").alias("day"))
     by_day = Window.partitionBy("customer_id").orderBy("day")
     spans = visits.distinct().select(

@@ -9,6 +9,7 @@ from tunetally.functions.text import quoted
 from tunetally.session import run_together
 from tunetally.sources import files
 from tunetally.sources.database import Database
+from tunetally.sources.parquet_files import parquet_path
 from tunetally.sources.scratch import scratch_path
 
 
@@ -29,7 +30,10 @@ class CatalogDatabase(Database):
         found = files.list_names(spark, folder) if files.exists(spark, folder) else []
         tables = [name.removesuffix(".parquet") for name in found if name.endswith(".parquet")]
         tables = [table for table in tables if only is None or table in only]
-        database = cls(spark, "tunetally_" + hashlib.sha256(repr((folder, tables)).encode()).hexdigest()[:16], folder)
+        tables = [table for table in tables if not _is_half_written(spark, parquet_path(folder, table))]
+        digest = hashlib.sha256(repr((folder, tables)).encode()).hexdigest()
+        database = cls(spark, f"tunetally_{digest[:16]}", folder)
+        # The tables are external and the database lies elsewhere, so dropping either leaves the folder as it is.
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database.name} LOCATION {{path}}", path=scratch_path(spark, "db"))
         run_together(spark, database._attach, tables)
         return database
@@ -60,7 +64,15 @@ class CatalogDatabase(Database):
         self.spark.catalog.createTable(self._qualified(name), path=self._path(name), source="parquet")
 
     def _path(self, name: str) -> str:
-        return files.absolute(self.spark, f"{self.folder}/{name}.parquet")
+        return files.absolute(self.spark, parquet_path(self.folder, name))
 
     def _qualified(self, name: str) -> str:
         return f"{self.name}.{quoted(name)}"
+
+
+def _is_half_written(spark: SparkSession, dataset: str) -> bool:
+    """Whether this is what a stopped Spark job leaves: an empty folder, or one with uncommitted work in it."""
+    if not files.is_folder(spark, dataset) or files.is_complete(spark, dataset):
+        return False
+    names = files.list_names(spark, dataset)
+    return not names or "_temporary" in names

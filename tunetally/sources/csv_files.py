@@ -36,9 +36,10 @@ def csv_path(folder: str, table: str) -> str:
 def read_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read a dataset by its header, with every column as text.
 
-    Pass ``line_breaks=False`` if no field holds one: Spark can then split large files between tasks.
+    A part whose header differs from the others fails the read. Pass ``line_breaks=False`` if no field holds a
+    line break: Spark can then split large files between tasks.
     """
-    return spark.read.options(**_DIALECT, multiLine=line_breaks).csv(path)
+    return spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:

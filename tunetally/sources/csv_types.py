@@ -4,6 +4,8 @@ Spark's own inference reads ``0171`` as the number 171 and money as floating poi
 if every value is written exactly as that type is, so loading it loses nothing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
@@ -21,51 +23,52 @@ _MOST_DIGITS = 38
 
 def infer_types(texts: DataFrame) -> DataFrame:
     """``column_name``, ``column_no``, ``inferred_type`` and ``has_nulls`` for a table of text, in one scan."""
-    findings = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(number).alias("column_no"),
-            _type_name(column(name)).alias("inferred_type"),
-            (F.count(column(name)) < F.count("*")).alias("has_nulls"),
-        )
-        for number, name in enumerate(texts.columns, start=1)
-    ]
-    return texts.agg(F.array(findings).alias("findings")).select(F.inline("findings"))
+    columns = _describe(texts, lambda text: [(F.count(text) < F.count("*")).alias("has_nulls")])
+    return columns.select("column_name", (F.col("pos") + 1).alias("column_no"), "inferred_type", "has_nulls")
 
 
 def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
     """Load a header CSV dataset with its inferred types. Numbers too long for a decimal stay text."""
     texts = read_csv(spark, path)
-    shapes = texts.agg(*[_shape(column(name)) for name in texts.columns]).first()
-    return texts.select([column(name).cast(_spark_type(shape)) for name, shape in zip(texts.columns, shapes)])
+    types = {shape.column_name: _spark_type(shape) for shape in _describe(texts, _number_widths).collect()}
+    return texts.select([column(name).cast(types[name]) for name in texts.columns])
 
 
-def _type_name(text: Column) -> Column:
-    fitting = F.bit_and(
+def _describe(texts: DataFrame, measures: Callable[[Column], list[Column]]) -> DataFrame:
+    """One row per column, with its ``pos``, its ``inferred_type`` and further aggregates of its values."""
+    findings = [
+        F.struct(F.lit(name).alias("column_name"), _common_bits(column(name)).alias("bits"), *measures(column(name)))
+        for name in texts.columns
+    ]
+    columns = texts.agg(F.array(findings).alias("findings")).select(F.posexplode("findings")).select("pos", "col.*")
+    fits = [F.when(F.col("bits").bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
+    inferred = F.coalesce(F.when(F.col("bits").isNull(), "empty"), *fits, F.lit("text"))
+    return columns.withColumn("inferred_type", inferred)
+
+
+def _common_bits(text: Column) -> Column:
+    return F.bit_and(
         F.when(text.isNull(), None)
         .when(matches(text, _WHOLE_NUMBER), _TYPE_BITS["integer"] | _TYPE_BITS["decimal"])
         .when(matches(text, _WHOLE_NUMBER + "[.][0-9]+"), _TYPE_BITS["decimal"])
         .when(strict_time(text).isNotNull(), _TYPE_BITS["timestamp"])
         .otherwise(0)
     )
-    fits = [F.when(fitting.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
-    return F.coalesce(F.when(fitting.isNull(), "empty"), *fits, F.lit("text"))
-
-
-def _shape(text: Column) -> Column:
-    whole_part = F.substring_index(text, ".", 1)
-    is_long = F.when(F.length(text) < 19, True).otherwise(text.try_cast(ID).isNotNull())
-    return F.struct(
-        _type_name(text).alias("type_name"),
-        F.max(F.length(F.ltrim(whole_part, F.lit("-")))).alias("whole_digits"),
-        F.greatest(F.max(F.length(text) - F.length(whole_part) - 1), F.lit(0)).alias("scale"),
-        F.bool_and(F.when(matches(text, _WHOLE_NUMBER), is_long)).alias("fits_long"),
-    )
+
+
+def _number_widths(text: Column) -> list[Column]:
+    before_point = F.length(F.substring_index(text, ".", 1))
+    may_overflow = (F.length(text) > 18) & matches(text, _WHOLE_NUMBER)
+    return [
+        F.max(before_point - text.startswith("-").cast("int")).alias("whole_digits"),
+        F.greatest(F.max(F.length(text) - before_point - 1), F.lit(0)).alias("scale"),
+        F.bool_or(may_overflow & text.try_cast(ID).isNull()).alias("overflows_long"),
+    ]
 
 
 def _spark_type(shape: Row) -> DataType:
-    if shape.type_name == "integer" and shape.fits_long:
+    if shape.inferred_type == "integer" and not shape.overflows_long:
         return ID
-    if shape.type_name in ("integer", "decimal") and shape.whole_digits + shape.scale <= _MOST_DIGITS:
+    if shape.inferred_type in ("integer", "decimal") and shape.whole_digits + shape.scale <= _MOST_DIGITS:
         return DecimalType(max(shape.whole_digits + shape.scale, 18), shape.scale)
-    return TIME if shape.type_name == "timestamp" else TEXT
+    return TIME if shape.inferred_type == "timestamp" else TEXT

@@ -45,6 +45,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_at_exit(spark: SparkSession, made_here: str) -> None:
+    """Remove a folder that this application has just made when the application ends."""
+    file_system, location = _locate(spark, made_here)
+    file_system.deleteOnExit(location)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small text file, or None if there is none."""
     file_system, location = _locate(spark, path)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tunetally.functions.casts import strict_time
-from tunetally.functions.csv_fields import raw_fields, unquoted
+from tunetally.functions.csv_fields import split_record
 from tunetally.functions.text import matches
 from tunetally.schema import ID, MONEY, SCHEMAS, TIME
 
@@ -15,32 +15,29 @@ HEADER = ",".join(INVOICE_COLUMNS)
 # Of two records for one invoice, the one that is larger in these columns is the newer.
 ARRIVAL_ORDER = ["received_at", "record_id"]
 
-# The typed columns, in the order in which they are judged, and the reason given when one is unreadable.
-_REASONS = {
-    "invoice_id": "bad_invoice_id",
-    "customer_id": "bad_customer_id",
-    "invoice_date": "bad_date",
-    "total": "bad_total",
-}
+# The typed columns that may be empty, in the order in which they are judged, and the reason if one is unreadable.
+_REASONS = {"customer_id": "bad_customer_id", "invoice_date": "bad_date", "total": "bad_total"}
 
 
 def parse_records(records: DataFrame) -> DataFrame:
     """Add the nine typed invoice columns, ``unreadable_count`` and ``reason`` to every record, streaming or not.
 
-    A value that cannot be read is null. ``reason`` is the record's first fault and null if it is valid.
+    A value that cannot be read is null, and so is the invoice id of a record without nine well-formed fields.
+    ``reason`` is the record's first fault, or null if it is valid.
     """
     text, fields = F.col("record_text"), F.col("fields")
-    split = _computed_once(records, fields=raw_fields(text))
-    nine = F.when(F.size(fields) == len(INVOICE_COLUMNS), fields)
-    written = {name: unquoted(F.get(nine, position)) for position, name in enumerate(INVOICE_COLUMNS)}
-    typed = _computed_once(split, **{f.name: _typed(written[f.name], f.dataType) for f in SCHEMAS["invoices"]})
+    written = {name: F.get(fields, position) for position, name in enumerate(INVOICE_COLUMNS)}
+    values = {field.name: _typed(written[field.name], field.dataType) for field in SCHEMAS["invoices"]}
+    is_whole = F.size(fields) == len(INVOICE_COLUMNS)
+    values["invoice_id"] = F.when(is_whole, values["invoice_id"])
+    typed = _computed_once(_computed_once(records, fields=split_record(text)), **values)
 
-    unreadable = {name: written[name].isNotNull() & F.col(name).isNull() for name in _REASONS}
+    unreadable = {name: (written[name] != "") & F.col(name).isNull() for name in _REASONS}
     reason = F.coalesce(
         F.when(text.isNull() | (text == ""), "blank"),
         F.when(fields.isNull(), "bad_quoting"),
-        F.when(nine.isNull(), "field_count"),
-        F.when(F.col("invoice_id").isNull(), _REASONS["invoice_id"]),
+        F.when(~is_whole, "field_count"),
+        F.when(F.col("invoice_id").isNull(), "bad_invoice_id"),
         *[F.when(unreadable[name], label) for name, label in _REASONS.items()],
     )
     unreadable_count = sum(flag.cast("int") for flag in unreadable.values())
@@ -69,7 +66,7 @@ def _typed(text: Column, data_type: DataType) -> Column:
         return F.when(matches(text, "[0-9]{1,18}([.]0)?"), F.substring_index(text, ".", 1).try_cast(ID))
     if data_type == MONEY:
         return F.when(matches(text, "-?[0-9]{1,16}([.][0-9]{1,2})?"), text.try_cast(MONEY))
-    return strict_time(text) if data_type == TIME else text
+    return strict_time(text) if data_type == TIME else F.when(text != "", text)
 
 
 def _computed_once(rows: DataFrame, **added: Column) -> DataFrame:

@@ -8,7 +8,9 @@ from pyspark.sql.types import IntegralType
 from tunetally.sources.database import Database
 from tunetally.sources.scratch import materialize
 
-_STANDARD_LISTING = "SELECT table_name FROM information_schema.tables WHERE table_type = 'BASE TABLE' AND table_schema = "
+_STANDARD_LISTING = (
+    "SELECT table_name FROM information_schema.tables WHERE table_type = 'BASE TABLE' AND table_schema = "
+)
 _TABLE_LISTINGS = {
     "derby": "SELECT tablename FROM sys.systables t, sys.sysschemas s "
     "WHERE t.schemaid = s.schemaid AND tabletype = 'T' AND schemaname = CURRENT SCHEMA",

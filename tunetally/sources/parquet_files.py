@@ -5,6 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
+def parquet_path(folder: str, table: str) -> str:
+    """Where the dataset of ``table`` lies in ``folder``."""
+    return f"{folder}/{table}.parquet"
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the whole dataset at ``path`` with ``rows`` and return the stored copy."""
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from tunetally.session import runs_in_one_process
+from tunetally.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -19,11 +20,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and return them as a table.
 
-    This cuts the lineage, survives lost executors and tells the optimizer the true size of the rows.
+    This cuts the lineage, survives lost executors and tells the optimizer the true size of the rows. The table
+    gets a new folder of its own, which is removed when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "step")
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -50,8 +50,9 @@ class SqliteDatabase(Database):
             return sorted(name for (name,) in listed if not name.startswith("sqlite_"))
 
     def read_table(self, name: str) -> DataFrame:
+        has_row_ids = "SELECT 1 FROM pragma_table_list(?) WHERE type = 'table' AND NOT wr"
         with self._connect() as connection:
-            if connection.execute("SELECT 1 FROM pragma_table_list(?) WHERE type = 'table' AND NOT wr", [name]).fetchall():
+            if connection.execute(has_row_ids, [name]).fetchall():
                 return self._scan(name, _schema_of(connection, name))
         return self.query(f"SELECT * FROM {_quoted(name)}")
 
@@ -89,7 +90,7 @@ class SqliteDatabase(Database):
             try:
                 values.foreachPartition(load)
                 connection.executescript(
-                    f"PRAGMA legacy_alter_table = ON; BEGIN; DROP TABLE IF EXISTS {_quoted(name)};"
+                    f"PRAGMA legacy_alter_table = ON; BEGIN IMMEDIATE; DROP TABLE IF EXISTS {_quoted(name)};"
                     f"ALTER TABLE {staged} RENAME TO {_quoted(name)}; COMMIT"
                 )
             finally:
@@ -99,7 +100,8 @@ class SqliteDatabase(Database):
     def _scan(self, table: str, schema: T.StructType) -> DataFrame:
         uri, starts, limit = f"{self._uri}?mode=ro", self._first_row_ids(table), self._rows_per_task
         names = schema.fieldNames()
-        select = f"SELECT {', '.join(map(_quoted, names))} FROM {_quoted(table)} WHERE rowid >= ? ORDER BY rowid LIMIT ?"
+        select = f"SELECT {', '.join(map(_quoted, names))} FROM {_quoted(table)}"
+        select += " WHERE rowid >= ? ORDER BY rowid LIMIT ?"
         # Any column may hold any kind of value, so values travel as bytes of text and Spark casts them.
         as_bytes = T.StructType([T.StructField(name, T.BinaryType()) for name in names])
 

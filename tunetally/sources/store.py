@@ -11,38 +11,57 @@ from tunetally.sources import files
 from tunetally.sources.connect import is_database_address, open_database
 from tunetally.sources.csv_files import csv_path, read_csv
 from tunetally.sources.database import Database
+from tunetally.sources.parquet_files import parquet_path
 
 Source = str | Database | Mapping[str, DataFrame]
 
+# A Parquet dataset that holds a file of this name is known to have one row per key.
+DISTINCT_MARKER = "_DISTINCT"
+
 
 class MissingTable(LookupError):
     """The source does not hold a table that a job needs."""
 
 
 class Store:
-    """The tables of one source.
+    """The tables of one source, which is one of these:
 
-    A source is a folder of ``TABLE.parquet`` or header ``TABLE.csv`` datasets, a :class:`Database` or its
-    address, or a mapping from table names to DataFrames. CSV exports and databases may use PascalCase names.
+    * a folder of ``TABLE.parquet`` datasets, read with exactly the declared columns;
+    * a folder of header ``TABLE.csv`` datasets, or a :class:`Database` or its address, passed through :func:`conform`;
+    * a mapping from table names to DataFrames, taken as they are.
     """
 
     def __init__(self, spark: SparkSession, source: Source):
+        if isinstance(source, str) and is_database_address(source):
+            source = open_database(spark, source)
         self.spark = spark
-        self.source = open_database(spark, source) if isinstance(source, str) and is_database_address(source) else source
+        self.source = source
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         """A table as it is stored, repeated rows included."""
         if table not in self._opened:
-            rows = self._open(table)
+            rows = self._open(table) if table in SCHEMAS else None
             if rows is None:
-                raise MissingTable(f"No table {table} in {self.source}")
+                place = self.source if isinstance(self.source, str) else "the source"
+                raise MissingTable(f"No table {table} in {place}")
             self._opened[table] = rows
         return self._opened[table]
 
-    def once(self, table: str) -> DataFrame:
-        """A table with one row per key. Copies are merged before the shuffle, and unused columns are not read."""
-        return self[table].dropDuplicates(key_columns(table))
+    def once(self, table: str, where: str | None = None) -> DataFrame:
+        """A table, or its rows that meet a SQL condition, with one row per key.
+
+        Copies are merged before the shuffle and unused columns are not read. A table that is marked as distinct is
+        not shuffled at all.
+        """
+        rows = self[table] if where is None else self[table].where(where)
+        return rows if self._is_marked_distinct(table) else rows.dropDuplicates(key_columns(table))
+
+    def _is_marked_distinct(self, table: str) -> bool:
+        if not isinstance(self.source, str):
+            return False
+        dataset = parquet_path(self.source, table)
+        return files.is_folder(self.spark, dataset) and files.exists(self.spark, f"{dataset}/{DISTINCT_MARKER}")
 
     def _open(self, table: str) -> DataFrame | None:
         if isinstance(self.source, Mapping):
@@ -53,9 +72,8 @@ class Store:
                 if name.lower() in map(str.lower, spellings):
                     return conform(self.source.read_table(name), table)
             return None
-        parquet = f"{self.source}/{table}.parquet"
-        if files.exists(self.spark, parquet):
-            return self.spark.read.schema(SCHEMAS[table]).parquet(parquet)
+        if files.exists(self.spark, parquet_path(self.source, table)):
+            return self.spark.read.schema(SCHEMAS[table]).parquet(parquet_path(self.source, table))
         holds_text = any(field.dataType == TEXT for field in SCHEMAS[table])
         for path in (csv_path(self.source, name) for name in spellings):
             if files.exists(self.spark, path):
@@ -64,7 +82,10 @@ class Store:
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:
-    """Give exported rows the table's declared names and types. Unreadable values become null; extra columns stay."""
+    """Give exported rows, whose names may be PascalCase, the table's declared names and types.
+
+    Unreadable values become null, and extra columns stay.
+    """
     declared = {field.name: field.dataType for field in SCHEMAS[table]}
     conformed = []
     for field in rows.schema:

@@ -46,7 +46,8 @@ def stream_dedup_invoice_lines(
     output = output or scratch_path(spark, "stream")
     lines = first_deliveries(read_arrivals(spark, source, "invoice_lines", pace), "invoice_line_id")
     lines = lines.withColumn("revenue", line_revenue().cast("double"))
-    run_stream(spark, lines.writeStream.format("parquet").option("path", f"{output}/table"), f"{output}/checkpoint", pace)
+    writer = lines.writeStream.format("parquet").option("path", f"{output}/table")
+    run_stream(spark, writer, f"{output}/checkpoint", pace)
     return _read_appended(spark, f"{output}/table", lines.schema)
 
 

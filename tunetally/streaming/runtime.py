@@ -13,8 +13,9 @@ from tunetally.sources import files
 from tunetally.sources.store import MissingTable
 from tunetally.sources.versioned_table import VersionedTable
 
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -39,7 +40,9 @@ def read_arrivals(spark: SparkSession, source: str, table: str, pace: Pace) -> D
     name = f"{table}.parquet"
     if not files.exists(spark, f"{source}/{name}"):
         raise MissingTable(f"No {name} in {source}")
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", pace.files_per_batch)
+    # By default Spark passes over a file that is moved in more than a week after it was written.
+    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(SCHEMAS[table]).options(**options)
     if files.is_folder(spark, f"{source}/{name}"):
         return reader.parquet(f"{source}/{name}")
     # A stream cannot start from a file, but it can from a pattern that matches only that file.

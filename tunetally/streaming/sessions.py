@@ -4,13 +4,12 @@
 state instead: each batch merges its invoices into those of their buyers.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunetally.functions.money import reported, sum_or_zero
 from tunetally.operators.joins import stack
+from tunetally.reports.measures import IS_DATED_PURCHASE
 from tunetally.sources.scratch import scratch_path
 from tunetally.sources.versioned_table import VersionedTable
 from tunetally.streaming.runtime import CATCH_UP, Pace, first_deliveries, for_each_batch, read_arrivals
@@ -24,15 +23,15 @@ def stream_purchase_sessions(
     A late invoice that closes a pause joins the visits on both sides of it. Repeated rows count once.
     """
     output = output or scratch_path(spark, "stream")
-    gap = timedelta(minutes=gap_minutes)
-    invoices = read_arrivals(spark, source, "invoices", pace).select("invoice_id", "customer_id", "invoice_date", "total")
-    invoices = first_deliveries(invoices.dropna(subset=["customer_id", "invoice_date"]), "invoice_id")
-    schema = _part_sessions(invoices, gap).schema
+    arrivals = read_arrivals(spark, source, "invoices", pace).where(IS_DATED_PURCHASE)
+    invoices = first_deliveries(arrivals.select("invoice_id", "customer_id", "invoice_date", "total"), "invoice_id")
+    schema = _part_sessions(invoices, gap_minutes).schema
     table = VersionedTable(spark, f"{output}/table", schema, ["customer_id", "session_start"])
 
     def merge(batch: DataFrame, number: int) -> None:
         stored = table.read(before=number).join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
-        parts = _with_merged_start(stack([stored, _part_sessions(batch, gap).withColumn("is_new", F.lit(True))]), gap)
+        new = _part_sessions(batch, gap_minutes).withColumn("is_new", F.lit(True))
+        parts = _with_merged_start(stack([stored, new]), gap_minutes)
         merged = parts.groupBy("customer_id", F.col("merged_start").alias("session_start")).agg(
             F.max("session_end").alias("session_end"),
             F.sum("invoice_count").alias("invoice_count"),
@@ -46,13 +45,13 @@ def stream_purchase_sessions(
     return table.read().withColumn("total_revenue", reported("total_revenue"))
 
 
-def _part_sessions(invoices: DataFrame, gap: timedelta) -> DataFrame:
+def _part_sessions(invoices: DataFrame, gap_minutes: int) -> DataFrame:
     """Sum invoices per buyer and gap-long slot of the clock, as those surely share a session.
 
     However many invoices a buyer has, the calendar thus bounds the rows that have to be put in order for them.
     """
     seconds = F.expr("CAST(invoice_date - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(24, 6))")
-    slots = invoices.groupBy("customer_id", F.floor(seconds / int(gap.total_seconds())).alias("slot"))
+    slots = invoices.groupBy("customer_id", F.floor(seconds / (60 * gap_minutes)).alias("slot"))
     return slots.agg(
         F.min("invoice_date").alias("session_start"),
         F.max("invoice_date").alias("session_end"),
@@ -61,10 +60,10 @@ def _part_sessions(invoices: DataFrame, gap: timedelta) -> DataFrame:
     ).drop("slot")
 
 
-def _with_merged_start(parts: DataFrame, gap: timedelta) -> DataFrame:
+def _with_merged_start(parts: DataFrame, gap_minutes: int) -> DataFrame:
     """Add the start of the session that each part, stored or new, ends up in."""
     in_order = Window.partitionBy("customer_id").orderBy("session_start")
     last_seen = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    opens = F.coalesce(F.col("session_start") - last_seen > F.expr(f"INTERVAL {int(gap.total_seconds())} SECONDS"), F.lit(True))
+    opens = last_seen.isNull() | (F.col("session_start") - last_seen > F.make_dt_interval(mins=F.lit(gap_minutes)))
     openings = parts.withColumn("opened_at", F.when(opens, F.col("session_start")))
     return openings.withColumn("merged_start", F.max("opened_at").over(in_order))
