@@ -1,12 +1,14 @@
 """The Spark session and the stores that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from tests.helpers import AS_IF_LARGE, settings, write_store
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, settings, write_store
 from tests.stores import odd_tables, skewed_tables
+from tunetally.expected import expected_sql
 from tunetally.plans.exports import export_database_to_csv
 from tunetally.session import start_session
 
@@ -71,3 +73,20 @@ def any_store(request):
     if request.param == "skewed":
         request.getfixturevalue("as_if_large")
     return request.getfixturevalue(f"{request.param}_store")
+
+
+@pytest.fixture(scope="session")
+def check_on_every_store(spark, sample_store, odd_store, empty_store, skewed_store):
+    """Compares a job with its DuckDB statement on the same four stores, side by side in a session each."""
+    sessions = {store: spark.newSession() for store in (sample_store, odd_store, empty_store, skewed_store)}
+    for name, value in AS_IF_LARGE.items():
+        sessions[skewed_store].conf.set(name, value)
+
+    def check(job, sql=None, ordered=False):
+        def check_store(store):
+            assert_matches_sql(job(sessions[store], store), sql or expected_sql(job), store, ordered)
+
+        with ThreadPoolExecutor(len(sessions)) as pool:
+            list(pool.map(check_store, sessions))
+
+    return check

@@ -14,6 +14,7 @@ from tunetally.expected import expected_sql
 from tunetally.operators.cleaning import PASCAL_CASE_RULES, STAND_IN_COMPANIES, clean_table
 from tunetally.plans.exports import export_catalog_csv, export_database_to_csv
 from tunetally.plans.preparation import clean_csv_directory, clean_customers, csv_inventory, infer_csv_types
+from tunetally.quality.tables import compare_stores
 from tunetally.sources.csv_files import list_csv_tables, read_csv, write_csv
 from tunetally.sources.csv_types import read_csv_inferred
 from tunetally.sources.store import MissingTable, Store
@@ -63,12 +64,19 @@ def test_discovery_is_case_sensitive_and_not_recursive(spark, tmp_path):
 
 def test_jobs_on_an_exported_folder_match_their_sql(spark, any_store, tmp_path):
     export_database_to_csv(spark, any_store, str(tmp_path))
+    assert compare_stores(spark, any_store, str(tmp_path)).where("missing_rows + extra_rows > 0").isEmpty()
     for job in (csv_inventory, infer_csv_types, clean_csv_directory):
         assert_matches_sql(job(spark, str(tmp_path)), expected_sql(job), any_store)
     for source in (any_store, str(tmp_path)):
         assert_matches_sql(clean_customers(spark, source), expected_sql(clean_customers), any_store, ordered=True)
 
 
+def test_comparing_stores_counts_lost_copies_and_changed_rows(spark, odd_store):
+    changed = Store(spark, odd_store).once("invoices").replace("Nulland", "nulland")
+    found = compare_stores(spark, odd_store, {"invoices": changed}, tables=["invoices"])
+    assert rows_of(found) == [("invoices", 13, 2, 1)]
+
+
 def test_one_value_decides_a_type_and_loading_loses_nothing(spark, tmp_path):
     columns = {
         "id": (["1", "-9223372036854775808"], "integer", [1, -(2**63)]),

@@ -29,9 +29,9 @@ STORING_JOBS = [
 ]
 
 
-@pytest.mark.parametrize("job", [*STORING_JOBS, exports.extract_database_query])
-def test_job_matches_its_sql(spark, any_store, job):
-    assert_matches_sql(job(spark, any_store), expected_sql(job), any_store)
+@pytest.mark.parametrize("job", [*STORING_JOBS, exports.extract_database_query, invoice_feed.revenue_as_of])
+def test_job_matches_its_sql(check_on_every_store, job):
+    check_on_every_store(job)
 
 
 @pytest.mark.parametrize("job", STORING_JOBS)

@@ -1,5 +1,7 @@
 """Every exact report and check against its DuckDB statement, on ordinary, odd, empty and skewed data."""
 
+from functools import partial
+
 import pytest
 
 from tests.helpers import assert_matches_sql
@@ -40,6 +42,7 @@ OTHER_REPORTS = [
     catalogue.artist_revenue,
     catalogue.unsold_tracks,
     catalogue.composer_revenue,
+    catalogue.refund_rates,
     baskets.whole_album_purchases,
     baskets.tracks_bought_together,
     baskets.frequent_genre_sets,
@@ -53,6 +56,8 @@ OTHER_REPORTS = [
     tables.profile_columns,
     tables.audit_references,
     tables.cleaning_impact_by_country,
+    tables.country_spelling_variants,
+    invoices.invoice_feed_summary,
     invoices.reconcile_invoice_totals,
     invoices.invoice_number_gaps,
     accounts.link_customer_accounts,
@@ -60,8 +65,8 @@ OTHER_REPORTS = [
 
 
 @pytest.mark.parametrize("report", ORDERED_REPORTS + OTHER_REPORTS)
-def test_report_matches_its_sql(spark, any_store, report):
-    assert_matches_sql(report(spark, any_store), expected_sql(report), any_store, ordered=report in ORDERED_REPORTS)
+def test_report_matches_its_sql(check_on_every_store, report):
+    check_on_every_store(report, ordered=report in ORDERED_REPORTS)
 
 
 @pytest.mark.parametrize("report", ORDERED_REPORTS)
@@ -70,13 +75,13 @@ def test_standing_report_is_the_same_from_csv_exports(spark, odd_store, odd_expo
 
 
 @pytest.mark.parametrize("report", [job for job in ORDERED_REPORTS + OTHER_REPORTS if job.__name__ in REPORT_VIEWS])
-def test_sql_view_gives_the_same_report(spark, any_store, report):
-    view = read_view(spark, any_store, report.__name__)
-    assert_matches_sql(view, expected_sql(report), any_store, ordered=report in ORDERED_REPORTS)
+def test_sql_view_gives_the_same_report(check_on_every_store, report):
+    view = partial(read_view, view=report.__name__)
+    check_on_every_store(view, expected_sql(report), ordered=report in ORDERED_REPORTS)
 
 
-def test_sql_queries_see_the_views_that_they_name(spark, any_store):
-    assert_matches_sql(run_sql(spark, any_store), expected_sql(run_sql), any_store)
+def test_sql_queries_see_the_views_that_they_name(check_on_every_store):
+    check_on_every_store(run_sql)
 
 
 def test_all_views_can_be_registered_over_csv_exports(spark, odd_export):

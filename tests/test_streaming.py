@@ -48,8 +48,8 @@ def deliveries(source: Path, tables: dict[str, list[dict]], count: int):
 
 
 @pytest.mark.parametrize("stream", STREAMS)
-def test_stream_matches_its_sql(spark, any_store, stream):
-    assert_matches_sql(stream(spark, any_store), expected_sql(stream), any_store)
+def test_stream_matches_its_sql(check_on_every_store, stream):
+    check_on_every_store(stream)
 
 
 @pytest.mark.parametrize("stream", STREAMS)

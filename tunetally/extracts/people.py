@@ -7,6 +7,7 @@ from tunetally.functions.draws import draw_fraction
 from tunetally.functions.labels import AGE_GROUPS, range_label
 from tunetally.functions.text import full_name, null_if_empty, or_unknown
 from tunetally.operators.cleaning import STORE_RULES, clean_table
+from tunetally.operators.ranking import sort_evenly
 from tunetally.reports.customers import stand_in_age
 from tunetally.sources.store import Source, Store
 
@@ -72,7 +73,7 @@ def customer_full_names(spark: SparkSession, source: Source) -> DataFrame:
 def customer_directory(spark: SparkSession, source: Source) -> DataFrame:
     """All customers by country and city."""
     customers = _customers(spark, source).select("country", "city", "customer_id", "first_name", "last_name")
-    return customers.orderBy("country", "city", "customer_id")
+    return sort_evenly(customers, ["country", "city", "customer_id"])
 
 
 def customers_per_city(spark: SparkSession, source: Source) -> DataFrame:

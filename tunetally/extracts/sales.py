@@ -7,7 +7,7 @@ from tunetally.functions.casts import lenient_cast
 from tunetally.functions.labels import STORE_BANDS
 from tunetally.functions.money import line_revenue, reported_or_zero, rounded_ratio
 from tunetally.operators.joins import lookup
-from tunetally.operators.ranking import top_k, top_k_per_group
+from tunetally.operators.ranking import sort_evenly, top_k, top_k_per_group
 from tunetally.reports.measures import with_artist
 from tunetally.reports.segments import customer_segments
 from tunetally.schema import ID, MONEY
@@ -35,7 +35,7 @@ def invoice_size_bands(spark: SparkSession, source: Source) -> DataFrame:
 
 def invoices_by_total(spark: SparkSession, source: Source) -> DataFrame:
     """All invoices from the largest to the smallest."""
-    return Store(spark, source)["invoices"].select("invoice_id", "total").orderBy(F.desc("total"), "invoice_id")
+    return sort_evenly(Store(spark, source)["invoices"].select("invoice_id", "total"), [F.desc("total"), "invoice_id"])
 
 
 def largest_invoices(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:

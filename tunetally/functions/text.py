@@ -4,6 +4,7 @@ import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 UNKNOWN = "Unknown"
 
@@ -28,6 +29,11 @@ def null_if_empty(name: str) -> Column:
     return F.nullif(column(name), F.lit("")).alias(name)
 
 
+def without_empty_text(schema: StructType) -> list[Column]:
+    """All columns of a table, with empty text as null."""
+    return [null_if_empty(field.name) if field.dataType == StringType() else column(field.name) for field in schema]
+
+
 def or_unknown(name: str) -> Column:
     """The column with null and empty text as ``Unknown``."""
     return F.coalesce(null_if_empty(name), F.lit(UNKNOWN)).alias(name)

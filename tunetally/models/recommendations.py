@@ -17,7 +17,6 @@ from tunetally.operators.joins import lookup, stack
 from tunetally.operators.ordered import Ordered
 from tunetally.operators.ranking import top_k_per_group
 from tunetally.reports.measures import dated_purchases
-from tunetally.session import shuffle_partitions
 from tunetally.sources.scratch import materialize
 from tunetally.sources.store import Source, Store
 
@@ -27,7 +26,8 @@ CUTOFF = "2026-07-01"
 SHELF_WEIGHTS = {"store": 1.0, "genre_id": 1.0, "artist_id": 0.3}
 BEST_SELLERS_ONLY = {"store": 1.0}
 
-_PLACES_PER_ROW = 1000
+# Buyers are joined to pages of this many places rather than to single places. Most need only the first page.
+_PAGE_SIZE = 32
 
 
 def recommend_tracks(
@@ -69,11 +69,11 @@ def _offers(history: DataFrame, store: Store, k: int, weights: Mapping[str, floa
     shelves = [_shelf(kind, weight) for kind, weight in weights.items()]
     bought = history.groupBy("track_id").agg(F.count("*").alias("buyers")).join(tracks, "track_id")
     shelved = materialize(bought.select("track_id", "buyers", F.inline(F.array_compact(F.array(shelves)))))
-    slots = materialize(_slots(shelved))
+    pages = materialize(_pages(shelved))
     tastes = lookup(history, shelved.select("track_id", "shelf"), "track_id").groupBy("customer_id", "shelf")
     tastes = materialize(tastes.agg(F.count("*").alias("owned")))
 
-    candidates = _candidates(tastes, slots, k).groupBy("customer_id", "track_id").agg(F.max("score").alias("score"))
+    candidates = _candidates(tastes, pages, k).groupBy("customer_id", "track_id").agg(F.max("score").alias("score"))
     unowned = candidates.join(history, ["customer_id", "track_id"], "left_anti")
     offers = top_k_per_group(unowned, ["customer_id"], "score", k, ties=["track_id"], rank="offer_rank")
     return offers.select("customer_id", "offer_rank", "track_id", "score")
@@ -85,39 +85,37 @@ def _shelf(kind: str, weight: float) -> Column:
     return F.when(F.col(kind).isNotNull(), shelf)
 
 
-def _slots(shelved: DataFrame) -> DataFrame:
-    """Each place on each shelf, best seller first: its ``slot`` key, its track and that track's ``appeal``."""
+def _pages(shelved: DataFrame) -> DataFrame:
+    """The shelves, best seller first, in pages of ``entries`` that hold a ``place``, its track and its ``appeal``."""
     rows = shelved.withColumn("descending", F.negative("buyers"))
     placed = Ordered.by(rows, ["descending", "track_id"], within="shelf").running(place=F.lit(1)).rows()
     totals = shelved.groupBy("shelf").agg(F.sum("buyers").alias("all_buyers"))
     appeal = F.col("weight") * F.col("buyers") / F.col("all_buyers")
-    placed = lookup(placed, totals, "shelf", skew_of=shelved)
-    return placed.select(_slot(F.col("place")).alias("slot"), "track_id", appeal.alias("appeal"))
+    entry = F.struct("place", "track_id", appeal.alias("appeal"))
+    pages = lookup(placed, totals, "shelf", skew_of=shelved).groupBy(_page_of(F.col("place")).alias("page"))
+    return pages.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
 
-def _candidates(tastes: DataFrame, slots: DataFrame, k: int) -> DataFrame:
+def _candidates(tastes: DataFrame, pages: DataFrame, k: int) -> DataFrame:
     """Scored tracks that surely include each buyer's best ``k`` unowned ones.
 
     The first ``owned + k`` places of a shelf hold ``k`` tracks that the buyer lacks. So no later place matters, and
     the score at that place is a floor below which nothing on any of their shelves matters.
     """
-    depth, score = F.col("owned") + k, F.col("owned") * F.col("appeal")
+    depth = F.col("owned") + k
+    last_entry = F.get("entries", ((depth - 1) % _PAGE_SIZE).cast("int"))
+    at_depth = lookup(tastes.withColumn("page", _page_of(depth)), pages, "page")
+    floors = at_depth.groupBy("customer_id").agg(F.max(F.col("owned") * last_entry["appeal"]).alias("floor"))
 
-    def scored(rows: DataFrame, place: Column) -> DataFrame:
-        return lookup(rows.withColumn("slot", _slot(place)), slots, "slot").withColumn("score", score)
+    def with_pages(rows: DataFrame) -> DataFrame:
+        starts = rows.withColumn("start", F.explode(F.sequence(F.lit(1), depth, F.lit(_PAGE_SIZE))))
+        return starts.withColumn("page", _page_of(F.col("start")))
 
-    floors = scored(tastes, depth).groupBy("customer_id").agg(F.max("score").alias("floor"))
-    reaches_floor = F.col("score") >= F.coalesce("floor", F.lit(0.0))
-    promising = lookup(scored(tastes, F.lit(1)), floors, "customer_id", "left", skew_of=tastes).where(reaches_floor)
+    wanted = with_pages(lookup(tastes, floors, "customer_id", "left"))
+    entries = lookup(wanted, pages, "page", skew_of=with_pages(tastes)).select("*", F.inline("entries"))
+    scored = entries.withColumn("score", F.col("owned") * F.col("appeal"))
+    return scored.where((F.col("place") <= depth) & (F.col("score") >= F.coalesce("floor", F.lit(0.0))))
 
-    # A buyer may own most of a shelf. Their places are dealt out in runs, so that no single task lists them all.
-    starts = F.explode(F.sequence(F.lit(1), depth, F.lit(_PLACES_PER_ROW))).alias("start")
-    runs = promising.select("customer_id", "shelf", "owned", "floor", starts)
-    runs = materialize(runs.repartition(shuffle_partitions(runs.sparkSession), "customer_id", "start"))
-    end = F.least(F.col("start") + _PLACES_PER_ROW - 1, depth)
-    places = runs.withColumn("place", F.explode(F.sequence("start", end)))
-    return scored(places, F.col("place")).where(reaches_floor)
 
-
-def _slot(place: Column) -> Column:
-    return F.xxhash64("shelf", place.cast("long"))
+def _page_of(place: Column) -> Column:
+    return F.xxhash64("shelf", F.floor((place - 1) / _PAGE_SIZE))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tunetally.functions.draws import draw_choice
 from tunetally.functions.money import sum_or_zero
-from tunetally.functions.text import UNKNOWN, column, null_if_empty
-from tunetally.schema import TEXT
+from tunetally.functions.text import UNKNOWN, column, without_empty_text
 
 # Invented employers that stand in for a missing company.
 STAND_IN_COMPANIES = (
@@ -55,8 +54,7 @@ def clean_table(rows: DataFrame, rules: CleaningRules = STORE_RULES, tally: Obse
     it receives ``rows_read``, ``values_filled`` and ``names_changed`` from the pass that computes the result.
     """
     names = rows.columns
-    values = [null_if_empty(field.name) if field.dataType == TEXT else column(field.name) for field in rows.schema]
-    distinct = rows.groupBy(*values).agg(F.count("*").alias("_copies"))
+    distinct = rows.groupBy(without_empty_text(rows.schema)).agg(F.count("*").alias("_copies"))
 
     fills = {name: F.lit(UNKNOWN) for name in rules.unknown_if_missing if name in names}
     if rules.company in names:

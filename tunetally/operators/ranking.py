@@ -1,11 +1,16 @@
-"""The best rows of a table or of each group. Every task cuts its own rows down before anything is shuffled."""
+"""Sorting, and the best rows of a table or of each group, which every task cuts down before any shuffle."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Sort a whole table. Ties go by the partition that a row comes from, so a long run of them can span tasks."""
+    return rows.orderBy(*order, F.spark_partition_id())
+
+
 def top_k(rows: DataFrame, measure: str, k: int, ties: Sequence[str]) -> DataFrame:
     """The ``k`` rows with the largest measure, in order. A null measure comes last; ``ties`` sort ascending."""
     return rows.orderBy(F.desc(measure), *ties).limit(k)

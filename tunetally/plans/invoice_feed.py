@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tunetally.functions.text import null_if_empty
+from tunetally.functions.text import without_empty_text
 from tunetally.operators.joins import stack
 from tunetally.operators.ordered import Ordered
-from tunetally.schema import ID, SCHEMAS, TEXT, TIME, columns
+from tunetally.schema import ID, SCHEMAS, TIME, columns
 from tunetally.sources.invoice_records import (
     ARRIVAL_ORDER,
     INVOICE_COLUMNS,
@@ -77,8 +77,7 @@ def invoice_version_history(spark: SparkSession, source: Source, output: str | N
     store = Store(spark, source)
     records = materialize(valid_records(parse_records(store["invoice_csv_records"])))
     corrected = records.select("invoice_id").distinct()
-    texts = [field.name for field in SCHEMAS["invoices"] if field.dataType == TEXT]
-    booked = store.once("invoices").withColumns({name: null_if_empty(name) for name in texts})
+    booked = store.once("invoices").select(without_empty_text(SCHEMAS["invoices"]))
 
     # Most invoices are never corrected. They have one version and need no ordering.
     untouched = booked.join(corrected, "invoice_id", "left_anti").withColumn("version_no", F.lit(1))
@@ -102,3 +101,18 @@ def invoice_version_history(spark: SparkSession, source: Source, output: str | N
         F.col("after.received_at").alias("valid_to"),
     )
     return write_parquet(history, f"{output or scratch_path(spark, 'feed')}/invoice_history.parquet")
+
+
+def revenue_as_of(
+    spark: SparkSession, source: Source, moment: str = "2026-12-01 00:00:00", history: str | None = None
+) -> DataFrame:
+    """Each billing country's invoices and revenue as they stood at a past moment, before later records came.
+
+    Reads the version history stored at ``history``; without one, it is built first.
+    """
+    versions = invoice_version_history(spark, source) if history is None else spark.read.parquet(history)
+    then = F.lit(moment).cast(TIME)
+    has_begun = F.col("valid_from").isNull() | (F.col("valid_from") <= then)
+    has_not_ended = F.col("valid_to").isNull() | (F.col("valid_to") > then)
+    countries = versions.where(has_begun & has_not_ended).groupBy("billing_country")
+    return countries.agg(F.count("*").alias("invoice_count"), F.sum("total").cast("double").alias("total_revenue"))

@@ -1,6 +1,9 @@
 """The store's tables and standing reports as named views, for people who work in SQL.
 
 ``views/NAME.sql`` defines the view ``NAME`` in Spark SQL. It gives the same rows as the report of that name.
+
+In SQL, hot keys are left to adaptive execution. That can split a join only if both sides come straight from a
+shuffle, so a summary that is joined back to detail rows carries a ``REBALANCE`` hint.
 """
 
 import re

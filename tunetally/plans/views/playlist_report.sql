@@ -1,5 +1,6 @@
 WITH track_details AS (
-    SELECT track_id, nullif(track_name, '') AS track_name, nullif(composer, '') AS composer,
+    SELECT /*+ REBALANCE */
+           track_id, nullif(track_name, '') AS track_name, nullif(composer, '') AS composer,
            double(coalesce(earned, 0)) AS track_revenue
     FROM tracks LEFT JOIN track_sales USING (track_id)
 ), playlist_names AS (

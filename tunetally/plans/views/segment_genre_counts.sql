@@ -1,5 +1,7 @@
 WITH invoice_segments AS (
-    SELECT invoice_id, segment, count(*) AS copies FROM invoices JOIN customer_segments USING (customer_id) GROUP BY ALL
+    SELECT invoice_id, segment, count(*) AS copies
+    FROM invoices JOIN (SELECT /*+ REBALANCE */ customer_id, segment FROM customer_segments) USING (customer_id)
+    GROUP BY ALL
 ), invoice_genres AS (
     SELECT invoice_id, genre_id, count(*) AS line_count FROM invoice_lines JOIN tracks USING (track_id) GROUP BY ALL
 ), by_genre_id AS (

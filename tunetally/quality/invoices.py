@@ -1,11 +1,12 @@
-"""Checks of the invoices against their lines. Repeated rows count once."""
+"""Checks of the invoices against their lines and their incoming records. Repeated rows count once."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetally.functions.money import line_revenue, or_zero, reported
+from tunetally.functions.money import line_revenue, or_zero, reported, sum_or_zero
 from tunetally.operators.joins import lookup
 from tunetally.operators.ordered import Ordered
+from tunetally.sources.invoice_records import HEADER, parse_records
 from tunetally.sources.store import Source, Store
 
 
@@ -59,3 +60,19 @@ def invoice_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
         (F.col("invoice_id") - 1).alias("last_missing"),
         (F.col("orphans_so_far") - F.col("before.orphans_so_far")).alias("orphan_lines"),
     )
+
+
+def invoice_feed_summary(spark: SparkSession, source: Source) -> DataFrame:
+    """What each incoming file holds: valid records for new and for booked invoices, and rejected records."""
+    store = Store(spark, source)
+    booked = store.once("invoices").select("invoice_id", F.lit(True).alias("is_booked"))
+    records = parse_records(store["invoice_csv_records"].where(~F.col("record_text").eqNullSafe(HEADER)))
+    valid_id = F.when(F.col("reason").isNull(), F.col("invoice_id")).alias("invoice_id")
+    counts = records.groupBy("file_name", valid_id).count().join(booked, "invoice_id", "left")
+    kinds = {
+        "new_records": F.col("invoice_id").isNotNull() & F.col("is_booked").isNull(),
+        "booked_records": F.col("is_booked"),
+        "rejected_records": F.col("invoice_id").isNull(),
+    }
+    sums = [sum_or_zero(F.when(is_kind, F.col("count"))).alias(name) for name, is_kind in kinds.items()]
+    return counts.groupBy("file_name").agg(*sums)

@@ -1,12 +1,12 @@
-"""Checks that cover every table: what the columns hold, which links are broken and what the repeats cost."""
+"""Checks that cover every table: what the columns hold, which links are broken and what dirty rows cost."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tunetally.functions.money import reported, sum_or_zero
-from tunetally.functions.text import column
+from tunetally.functions.text import column, folded, without_empty_text
 from tunetally.operators.joins import stack
 from tunetally.reports.countries import home_countries
 from tunetally.schema import FOREIGN_KEYS, STORE_TABLES, ForeignKey, key_columns
@@ -21,20 +21,22 @@ def profile_columns(spark: SparkSession, source: Source, tables: Sequence[str] =
     """
     store = Store(spark, source)
     names = [(table, name) for table in tables for name in store[table].columns]
-    cells = stack(
-        store[table]
-        .select(F.posexplode(F.array(*[column(name).cast("string") for name in store[table].columns])))
-        .select((F.col("pos") + names.index((table, store[table].columns[0]))).alias("position"), "col")
-        for table in tables
-    )
-    present = F.when(F.col("col").isNotNull(), F.col("count"))
+
+    def cells_of(table: str) -> DataFrame:
+        cells = [
+            F.struct(F.lit(names.index((table, name))).alias("position"), column(name).cast("string").alias("value"))
+            for name in store[table].columns
+        ]
+        return store[table].select(F.inline(F.array(cells)))
+
+    present = F.when(F.col("value").isNotNull(), F.col("count"))
     figures = {
         "row_count": F.sum("count"),
         "null_count": F.sum("count") - sum_or_zero(present),
-        "distinct_count": F.count("col"),
+        "distinct_count": F.count("value"),
         "top_count": F.max(present),
     }
-    counts = cells.groupBy("position", "col").count().groupBy("position")
+    counts = stack(map(cells_of, tables)).groupBy("position", "value").count().groupBy("position")
     profiles = counts.agg(*[figure.alias(name) for name, figure in figures.items()])
     listed = text_rows(spark, names, ["table_name", "column_name"], numbered="position")
     return listed.join(profiles, "position", "left").drop("position").fillna(0, list(figures))
@@ -65,6 +67,45 @@ def audit_references(spark: SparkSession, source: Source, links: Sequence[Foreig
     return listed.join(audits, "position", "left").drop("position").fillna(0, list(figures))
 
 
+def compare_stores(
+    spark: SparkSession, source: Source, copy: Source, tables: Sequence[str] = STORE_TABLES
+) -> DataFrame:
+    """Each table's rows in ``source``, and how many of them ``copy`` lacks or adds, to prove that an export is whole.
+
+    Rows are compared in all columns and as often as they occur. Empty text equals null, as CSV cannot tell them apart.
+    """
+    original, duplicate = Store(spark, source), Store(spark, copy)
+
+    def compared(table: str) -> DataFrame:
+        sides = [original[table].withColumn("_side", F.lit(1)), duplicate[table].withColumn("_side", F.lit(-1))]
+        rows = stack(sides).groupBy(without_empty_text(original[table].schema))
+        rows = rows.agg(F.count_if(F.col("_side") == 1).alias("_held"), F.sum("_side").alias("_lacking"))
+        return rows.agg(
+            F.lit(table).alias("table_name"),
+            sum_or_zero("_held").alias("row_count"),
+            sum_or_zero(F.greatest("_lacking", F.lit(0))).alias("missing_rows"),
+            sum_or_zero(F.greatest(F.negative("_lacking"), F.lit(0))).alias("extra_rows"),
+        )
+
+    return stack(map(compared, tables))
+
+
+def country_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
+    """The billing countries that differ from a commoner spelling only in case or outer spaces.
+
+    Reports compare countries exactly, so each variant takes its revenue away from the usual spelling's row.
+    Repeated rows all count, as they do there.
+    """
+    invoices = Store(spark, source)["invoices"].where(F.col("billing_country").isNotNull())
+    spellings = invoices.groupBy("billing_country").agg(
+        F.count("*").alias("invoice_count"), sum_or_zero("total").cast("double").alias("total_revenue")
+    )
+    by_use = Window.partitionBy(folded("billing_country")).orderBy(F.desc("invoice_count"), "billing_country")
+    usual = F.first("billing_country").over(by_use).alias("usual_spelling")
+    named = spellings.select("billing_country", usual, "invoice_count", "total_revenue")
+    return named.where(F.col("billing_country") != F.col("usual_spelling"))
+
+
 def cleaning_impact_by_country(spark: SparkSession, source: Source) -> DataFrame:
     """Each home country's customers and revenue with and without repeated rows.
 

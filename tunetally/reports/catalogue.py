@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tunetally.functions.money import or_zero, reported, rounded_ratio
+from tunetally.functions.money import line_revenue, or_zero, ratio, reported, rounded_ratio, sum_or_zero
 from tunetally.functions.text import folded
 from tunetally.operators.joins import lookup
 from tunetally.operators.quantiles import with_rank
@@ -57,3 +57,20 @@ def composer_revenue(spark: SparkSession, source: Source) -> DataFrame:
         F.sum("total_revenue").cast("double").alias("credited_revenue"),
         F.sum(rounded_ratio("total_revenue", "name_count")).cast("double").alias("shared_revenue"),
     )
+
+
+def refund_rates(spark: SparkSession, source: Source) -> DataFrame:
+    """Units sold, units refunded and the money paid back per genre and media type, to find what disappoints buyers."""
+    store = Store(spark, source)
+    quantity = F.col("quantity")
+    amounts = {
+        "units_sold": F.when(quantity > 0, quantity),
+        "units_refunded": F.when(quantity < 0, -quantity.cast("long")),
+        "paid_back": F.when(quantity < 0, -line_revenue()),
+    }
+    lines = store.once("invoice_lines").withColumns(amounts)
+    sums = [sum_or_zero(name).alias(name) for name in amounts]
+    tracks = lines.groupBy("track_id").agg(*sums).join(store["tracks"], "track_id")
+    groups = tracks.groupBy("genre_id", "media_type_id").agg(*sums)
+    refund_rate = ratio("units_refunded", "units_sold")
+    return groups.withColumns({"paid_back": reported("paid_back"), "refund_rate": refund_rate})
