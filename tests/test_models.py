@@ -225,6 +225,17 @@ def test_forecast_beats_repeating_last_year(spark, sample_store, year):
     assert errors.forecast_revenue < errors.last_year_revenue
 
 
+def test_forecast_follows_seasons_that_differ_between_countries(spark, tmp_path):
+    def total(year, month, country):
+        return f"{(year - 2010) * (30 if (month <= 6) == (country == 'North') else 10)}.00"
+
+    months = [(y, m, country) for y in range(2022, 2027) for m in range(1, 13) for country in ("North", "South")]
+    rows = [(n, f"{y}-{m:02}-15 00:00:00", country, total(y, m, country)) for n, (y, m, country) in enumerate(months)]
+    store = write_store(tmp_path, invoices=records("invoice_id invoice_date billing_country total", *rows))
+    result = forecast_country_revenue(spark, store).toPandas()
+    assert list(result.forecast_revenue) == pytest.approx(list(result.actual_revenue), rel=0.03)
+
+
 def test_forecast_ignores_the_year_it_forecasts(spark, sample_store):
     whole, earlier = (
         rows_of(forecast_country_revenue(spark, source).drop("actual_revenue"))

@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, rows_of, write_store
 from tunetally.expected import expected_sql
 from tunetally.plans.sql_views import REPORT_VIEWS, read_view, register_views, run_sql
 from tunetally.quality import accounts, invoices, tables
@@ -80,6 +80,14 @@ def test_sql_view_gives_the_same_report(check_on_every_store, report):
     check_on_every_store(view, expected_sql(report), ordered=report in ORDERED_REPORTS)
 
 
+def test_gaps_are_found_across_the_edges_of_bitmap_words(spark, tmp_path):
+    booked = [-65, -64, -1, 0, *range(63, 200), 255, 320]
+    lines = [{"invoice_line_id": n, "invoice_id": n} for n in range(-70, 330)]
+    store = write_store(tmp_path, invoices=[{"invoice_id": n} for n in booked], invoice_lines=lines * 2)
+    expected = [(-63, -2, 62), (1, 62, 62), (200, 254, 55), (256, 319, 64)]
+    assert sorted(rows_of(invoices.invoice_number_gaps(spark, store))) == expected
+
+
 def test_sql_queries_see_the_views_that_they_name(check_on_every_store):
     check_on_every_store(run_sql)
 

@@ -1,11 +1,13 @@
 """Forecasting monthly revenue from the top down.
 
 One country's month is mostly noise. Trend and season are therefore fitted to the whole store, where the noise
-averages out, and each country gets its recent share of that forecast.
+averages out, and that forecast is shared out. A country's share blends its steady share of recent years with its
+share of the same month last year. The blend is the one that would have done best a year earlier, so a season of a
+country's own counts only as far as it has been seen to repeat.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetally.functions.money import sum_or_zero
@@ -16,58 +18,74 @@ from tunetally.sources.store import Source, Store
 _YEARS_FITTED = 3
 # The part of last year's growth that is expected to go on.
 _TREND_DAMPING = 0.8
-# How much a year counts towards a country's share, against the year after it.
+# How much a year counts towards a country's steady share, against the year after it.
 _SHARE_DECAY = 0.5
+_BLENDS_TRIED = [step / 10 for step in range(11)]
 
 
 def forecast_country_revenue(spark: SparkSession, source: Source, year: int = 2026) -> DataFrame:
-    """The forecast, the actual and last year's revenue for each month of ``year`` and each country that sold before it.
+    """Forecast, actual and last year's revenue for each month of ``year`` and each country that sold before it.
 
     Only invoices from before ``year`` shape the forecast. Repeated rows count once.
     """
     months = materialize(monthly_revenue(Store(spark, source).once("invoices")))
-    years_back, month, revenue = year - F.year("month_start"), F.month("month_start"), F.col("revenue")
+    misses = [sum_or_zero(F.abs(_blended(blend) - F.col("actual_revenue"))) for blend in _BLENDS_TRIED]
+    best = _BLENDS_TRIED[np.round(_shared_out(months, year - 1).agg(*misses).first(), 2).argmin()]
+    return _shared_out(months, year).withColumn("forecast_revenue", _blended(best)).drop("steady", "seasonal")
 
-    fitted = months.where(years_back.between(1, _YEARS_FITTED))
+
+def store_forecast(history: np.ndarray) -> np.ndarray:
+    """Twelve months ahead from one row of monthly revenue per year, oldest first: a damped trend times a season."""
+    history = history.clip(min=0)
+    quiet_years = np.flatnonzero((history == 0).any(axis=1))
+    whole_years = history[quiet_years.max(initial=-1) + 1 :]
+    if len(whole_years) < 2:
+        # Too young or too quiet a store to tell trend from season: carry on its mean since it opened.
+        since_opening = np.trim_zeros(history.ravel(), "f")[-12:]
+        return np.full(12, since_opening.mean() if since_opening.size else 0.0)
+
+    levels = whole_years.mean(axis=1)
+    from_midyear = (np.arange(12) - 5.5) / 12
+    trends = levels[:, None] * np.exp(np.gradient(np.log(levels))[:, None] * from_midyear)
+    season = whole_years.sum(axis=0) / trends.sum(axis=0)
+    ahead = levels[-1] + _TREND_DAMPING * (levels[-1] - levels[-2]) * (1 + from_midyear)
+    return (ahead * season / season.mean()).clip(min=0)
+
+
+def _blended(blend: float) -> Column:
+    return F.greatest((1 - blend) * F.col("steady") + blend * F.col("seasonal"), F.lit(0.0))
+
+
+def _shared_out(months: DataFrame, year: int) -> DataFrame:
+    """The store's forecast for ``year`` shared among the countries both ways, as ``steady`` and ``seasonal``."""
+    years_back, month = year - F.year("month_start"), F.month("month_start")
+    year_weights = {back: _SHARE_DECAY**back for back in range(1, _YEARS_FITTED + 1)}
     history = np.zeros((_YEARS_FITTED, 12))
-    for back, number, total in fitted.groupBy(years_back, month).agg(F.sum(revenue)).collect():
+    fitted_months = months.where(years_back.between(1, _YEARS_FITTED)).groupBy(years_back, month).sum("revenue")
+    for back, number, total in fitted_months.collect():
         history[-back, number - 1] = total
-    store_weight = float(sum(_SHARE_DECAY**back * history[-back].sum() for back in range(1, _YEARS_FITTED + 1)))
-    per_weight = store_forecast(history) / store_weight if store_weight > 0 else np.zeros(12)
 
-    def revenue_of(condition):
-        return sum_or_zero(F.when(condition, revenue)).cast("double")
+    def revenue_of(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, F.col("revenue"))).cast("double")
+
+    def forecast_per_unit_of(whole: np.ndarray) -> Column:
+        factors = np.divide(store_forecast(history), whole, out=np.zeros(12), where=whole > 0)
+        return F.element_at(F.lit(factors.tolist()), F.col("target_month"))
 
-    weight = sum(_SHARE_DECAY**back * revenue_of(years_back == back) for back in range(1, _YEARS_FITTED + 1))
     in_month = month == F.col("target_month")
     targets = months.withColumn("target_month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     countries = targets.groupBy("billing_country", "target_month").agg(
         revenue_of((years_back == 0) & in_month).alias("actual_revenue"),
         revenue_of((years_back == 1) & in_month).alias("last_year_revenue"),
-        F.greatest(weight, F.lit(0.0)).alias("weight"),
+        sum(weight * revenue_of(years_back == back) for back, weight in year_weights.items()).alias("recent_revenue"),
         F.bool_or(years_back > 0).alias("has_history"),
     )
+    store_recent_revenue = sum(weight * history[-back].sum() for back, weight in year_weights.items())
     return countries.where("has_history").select(
         "billing_country",
         F.make_date(F.lit(year), "target_month", F.lit(1)).alias("month_start"),
         "actual_revenue",
         "last_year_revenue",
-        (F.col("weight") * F.element_at(F.lit(per_weight.tolist()), F.col("target_month"))).alias("forecast_revenue"),
+        (F.col("recent_revenue") * forecast_per_unit_of(store_recent_revenue)).alias("steady"),
+        (F.col("last_year_revenue") * forecast_per_unit_of(history[-1])).alias("seasonal"),
     )
-
-
-def store_forecast(history: np.ndarray) -> np.ndarray:
-    """Twelve months ahead from one row of monthly revenue per year, oldest first: a damped trend times a season."""
-    history = history.clip(min=0)
-    whole_years = history[(history > 0).all(axis=1)[::-1].cumprod()[::-1] > 0]
-    if len(whole_years) < 2:
-        # Too young or too quiet a store to tell trend from season: carry on its mean since it opened.
-        since_opening = np.trim_zeros(history.ravel(), "f")[-12:]
-        return np.full(12, since_opening.mean() if since_opening.size else 0.0)
-
-    levels = whole_years.mean(axis=1)
-    from_midyear = (np.arange(12) - 5.5) / 12
-    trends = levels[:, None] * np.exp(np.gradient(np.log(levels))[:, None] * from_midyear)
-    season = whole_years.sum(axis=0) / trends.sum(axis=0)
-    ahead = levels[-1] + _TREND_DAMPING * (levels[-1] - levels[-2]) * (1 + from_midyear)
-    return (ahead * season / season.mean()).clip(min=0)

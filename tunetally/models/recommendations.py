@@ -16,6 +16,7 @@ from tunetally.functions.money import ratio
 from tunetally.operators.joins import lookup, stack
 from tunetally.operators.ordered import Ordered
 from tunetally.operators.ranking import top_k_per_group
+from tunetally.operators.skew import HotKeys
 from tunetally.reports.measures import dated_purchases
 from tunetally.sources.scratch import materialize
 from tunetally.sources.store import Source, Store
@@ -73,8 +74,7 @@ def _offers(history: DataFrame, store: Store, k: int, weights: Mapping[str, floa
     tastes = lookup(history, shelved.select("track_id", "shelf"), "track_id").groupBy("customer_id", "shelf")
     tastes = materialize(tastes.agg(F.count("*").alias("owned")))
 
-    candidates = _candidates(tastes, pages, k).groupBy("customer_id", "track_id").agg(F.max("score").alias("score"))
-    unowned = candidates.join(history, ["customer_id", "track_id"], "left_anti")
+    unowned = _best_unowned(_candidates(tastes, pages, k), history)
     offers = top_k_per_group(unowned, ["customer_id"], "score", k, ties=["track_id"], rank="offer_rank")
     return offers.select("customer_id", "offer_rank", "track_id", "score")
 
@@ -117,5 +117,17 @@ def _candidates(tastes: DataFrame, pages: DataFrame, k: int) -> DataFrame:
     return scored.where((F.col("place") <= depth) & (F.col("score") >= F.coalesce("floor", F.lit(0.0))))
 
 
+def _best_unowned(candidates: DataFrame, history: DataFrame) -> DataFrame:
+    """Each candidate that its buyer does not own, once, with its best score.
+
+    An ordinary buyer's rows go to one task, which can then cut their list at once. A hot buyer's are spread by track.
+    """
+    lane = F.when(HotKeys(history, "customer_id").include("customer_id"), F.col("track_id"))
+    rows = stack([candidates.select("customer_id", "track_id", "score"), history]).withColumn("lane", lane)
+    tracks = rows.repartition("customer_id", "lane").groupBy("customer_id", "lane", "track_id")
+    scored = tracks.agg(F.max("score").alias("score"), F.bool_or(F.col("score").isNull()).alias("is_owned"))
+    return scored.where(~F.col("is_owned"))
+
+
 def _page_of(place: Column) -> Column:
     return F.xxhash64("shelf", F.floor((place - 1) / _PAGE_SIZE))

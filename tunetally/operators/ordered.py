@@ -4,17 +4,19 @@ A window function sends a whole group, or with no groups the whole table, to one
 cut into blocks by range. Windows run inside the blocks, and a small table carries over what the others add.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunetally.operators.skew import HotKeys
+from tunetally.session import shuffle_partitions
 from tunetally.sources.scratch import materialize
 
 _GROUP = "_group"
 _BLOCK = "_block"
+_IS_CUT = "_is_cut"
 _CARRIED = "_carried"
 
 
@@ -24,6 +26,7 @@ class Ordered:
 
     blocks: DataFrame
     order: Sequence[str]
+    needs_dealing: bool = False
 
     @classmethod
     def by(
@@ -35,29 +38,28 @@ class Ordered:
         in a sample of ``skew_of``, which defaults to ``rows``.
         """
         if within is None:
-            return cls(_cut(rows.withColumn(_GROUP, F.lit(0)), order), order)
+            return cls(_cut(rows.withColumn(_GROUP, F.lit(0)), order), order, needs_dealing=True)
         hot = HotKeys(rows if skew_of is None else skew_of, within)
         grouped = rows.withColumn(_GROUP, F.col(within))
-        whole = grouped.withColumn(_BLOCK, F.lit(None).cast("int"))
+        whole = grouped.withColumns({_BLOCK: F.hash(_GROUP), _IS_CUT: F.lit(False)})
         if not hot.values:
             return cls(whole, order)
         is_hot = hot.include(within)
-        return cls(whole.where(~is_hot).unionByName(_cut(grouped.where(is_hot), order)), order)
+        return cls(whole.where(~is_hot).unionByName(_cut(grouped.where(is_hot), order)), order, needs_dealing=True)
 
     def running(self, **amounts: Column) -> "Ordered":
         """Add, under each name, the sum of an amount up to and including the row. Null adds 0."""
         amounts = {name: F.coalesce(amount, F.lit(0)) for name, amount in amounts.items()}
         earlier_blocks = self._across_blocks().rowsBetween(Window.unboundedPreceding, -1)
         so_far = self._inside_block().rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        blocks = self._carry(
-            [F.sum(amount).alias(name) for name, amount in amounts.items()],
-            F.struct(*[F.sum(name).over(earlier_blocks).alias(name) for name in amounts]),
+        return self._step(
+            summary=[F.sum(amount).alias(name) for name, amount in amounts.items()],
+            carried=F.struct(*[F.sum(name).over(earlier_blocks).alias(name) for name in amounts]),
+            added={
+                name: F.sum(amount).over(so_far) + F.coalesce(F.col(_CARRIED)[name], F.lit(0))
+                for name, amount in amounts.items()
+            },
         )
-        totals = {
-            name: F.sum(amount).over(so_far) + F.coalesce(F.col(_CARRIED)[name], F.lit(0))
-            for name, amount in amounts.items()
-        }
-        return replace(self, blocks=blocks.withColumns(totals).drop(_CARRIED))
 
     def previous(self, name: str, *columns: str) -> "Ordered":
         """Add the struct ``name`` with these columns of the row before; null for the first row."""
@@ -73,20 +75,28 @@ class Ordered:
 
     def rows(self) -> DataFrame:
         """The rows with the columns that were added."""
-        return self.blocks.drop(_GROUP, _BLOCK)
+        return self.blocks.drop(_GROUP, _BLOCK, _IS_CUT)
 
-    def _neighbour(self, name: str, value: Column, shift, at_edge) -> "Ordered":
-        edge = at_edge(value, F.struct(*self.order)).alias("edge")
-        blocks = self._carry([edge], shift("edge").over(self._across_blocks()))
-        neighbour = F.coalesce(shift(value).over(self._inside_block()), F.col(_CARRIED))
-        return replace(self, blocks=blocks.withColumn(name, neighbour).drop(_CARRIED))
+    def _neighbour(
+        self, name: str, value: Column, shift: Callable[..., Column], at_edge: Callable[..., Column]
+    ) -> "Ordered":
+        return self._step(
+            summary=[at_edge(value, F.struct(*self.order)).alias("edge")],
+            carried=shift("edge").over(self._across_blocks()),
+            added={name: F.coalesce(shift(value).over(self._inside_block()), F.col(_CARRIED))},
+        )
 
-    def _carry(self, block_summary: list[Column], carried: Column) -> DataFrame:
-        summaries = self.blocks.where(F.col(_BLOCK).isNotNull()).groupBy(_GROUP, _BLOCK).agg(*block_summary)
+    def _step(self, summary: list[Column], carried: Column, added: dict[str, Column]) -> "Ordered":
+        """Summarise each block, work out from the summaries what is carried into each, and add the columns."""
+        summaries = self.blocks.where(_IS_CUT).groupBy(_GROUP, _BLOCK).agg(*summary)
         carries = summaries.select(_GROUP, _BLOCK, carried).toDF("_to_group", "_to_block", _CARRIED)
         same_block = F.col(_GROUP).eqNullSafe(F.col("_to_group")) & (F.col(_BLOCK) == F.col("_to_block"))
         # At most one row per shuffle partition plus one per hot key, whatever the size of the data.
-        return self.blocks.join(F.broadcast(carries), same_block, "left").drop("_to_group", "_to_block")
+        blocks = self.blocks.join(F.broadcast(carries), same_block, "left").drop("_to_group", "_to_block")
+        if self.needs_dealing:
+            # One block per task. Hashing them, as the window would, leaves some tasks with several.
+            blocks = blocks.repartitionById(shuffle_partitions(blocks.sparkSession), _BLOCK)
+        return Ordered(blocks.withColumns(added).drop(_CARRIED), self.order)
 
     def _inside_block(self) -> WindowSpec:
         return Window.partitionBy(_GROUP, _BLOCK).orderBy(*self.order)
@@ -98,4 +108,5 @@ class Ordered:
 
 def _cut(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     # Range bounds come from a sample, so the blocks are stored: every later read has to see the same ones.
-    return materialize(rows.repartitionByRange(_GROUP, *order).withColumn(_BLOCK, F.spark_partition_id()))
+    blocks = rows.repartitionByRange(_GROUP, *order).withColumn(_BLOCK, F.spark_partition_id())
+    return materialize(blocks).withColumn(_IS_CUT, F.lit(True))

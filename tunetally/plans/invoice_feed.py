@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tunetally.functions.text import without_empty_text
-from tunetally.operators.joins import stack
+from tunetally.operators.joins import lookup, stack
 from tunetally.operators.ordered import Ordered
 from tunetally.schema import ID, SCHEMAS, TIME, columns
 from tunetally.sources.invoice_records import (
@@ -76,12 +76,14 @@ def invoice_version_history(spark: SparkSession, source: Source, output: str | N
     """
     store = Store(spark, source)
     records = materialize(valid_records(parse_records(store["invoice_csv_records"])))
-    corrected = records.select("invoice_id").distinct()
-    booked = store.once("invoices").select(without_empty_text(SCHEMAS["invoices"]))
+    corrected = materialize(records.select("invoice_id").distinct())
+    values = without_empty_text(SCHEMAS["invoices"])
 
     # Most invoices are never corrected. They have one version and need no ordering.
-    untouched = booked.join(corrected, "invoice_id", "left_anti").withColumn("version_no", F.lit(1))
-    states = stack([booked.join(corrected, "invoice_id", "left_semi"), records])
+    untouched = store.once("invoices").join(corrected, "invoice_id", "left_anti")
+    untouched = untouched.select(*values, F.lit(1).alias("version_no"))
+    booked = lookup(store["invoices"], corrected, "invoice_id", "left_semi").select(values).distinct()
+    states = stack([materialize(booked), records])
     versions = (
         Ordered.by(states, ARRIVAL_ORDER, within="invoice_id", skew_of=records)
         .previous("before", *INVOICE_COLUMNS)

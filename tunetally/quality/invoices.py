@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetally.functions.money import line_revenue, or_zero, reported, sum_or_zero
-from tunetally.operators.joins import lookup
+from tunetally.operators.id_bitmaps import from_bitmap, run_ends, run_starts, to_bitmap
+from tunetally.operators.joins import lookup, stack
 from tunetally.operators.ordered import Ordered
 from tunetally.sources.invoice_records import HEADER, parse_records
+from tunetally.sources.scratch import materialize
 from tunetally.sources.store import Source, Store
 
 
@@ -39,23 +41,29 @@ def reconcile_invoice_totals(spark: SparkSession, source: Source) -> DataFrame:
 def invoice_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The runs of missing invoice numbers and how many lines still point into each.
 
-    Invoices and orphaned lines are put on one number line. A run's lines are the rise of their running count
-    between the invoices on either side, so the cost does not depend on how wide the run is.
+    The ends of the booked runs and the orphaned lines are put on one number line. A gap's lines are the rise of
+    their running count between the runs on either side, so the cost does not depend on how wide the gap is.
     """
     store = Store(spark, source)
-    booked = store["invoices"].select("invoice_id").distinct()
-    lines = store["invoice_lines"].select("invoice_id", "invoice_line_id").where(F.col("invoice_id").isNotNull())
-    orphans = lookup(lines, booked, "invoice_id", "left_anti").groupBy("invoice_id")
-    orphans = orphans.agg(F.count_distinct("invoice_line_id").alias("lines"))
-    invoices = (
-        Ordered.by(booked.unionByName(orphans, allowMissingColumns=True), ["invoice_id"])
+    lines, booked = store["invoice_lines"], F.col("booked")
+    words = to_bitmap(store["invoices"], "invoice_id", "booked")
+    words = materialize(words.join(to_bitmap(lines, "invoice_id", "named"), "word", "full").fillna(0))
+    missing = materialize(from_bitmap(words, F.col("named").bitwiseAND(F.bitwise_not(booked)), "invoice_id"))
+    orphans = lookup(lines, missing, "invoice_id", "left_semi").groupBy("invoice_id")
+    marks = [
+        from_bitmap(words, run_starts(booked), "invoice_id").withColumn("ends_run", F.lit(False)),
+        from_bitmap(words, run_ends(booked), "invoice_id").withColumn("ends_run", F.lit(True)),
+        orphans.agg(F.count_distinct("invoice_line_id").alias("lines")),
+    ]
+    edges = (
+        Ordered.by(stack(marks), ["invoice_id", "ends_run"])
         .running(orphans_so_far=F.col("lines"))
-        .where(F.col("lines").isNull())
+        .where(F.col("ends_run").isNotNull())
         .previous("before", "invoice_id", "orphans_so_far")
         .rows()
     )
-    first_missing = F.col("before.invoice_id") + 1
-    return invoices.where(first_missing < F.col("invoice_id")).select(
+    first_missing = F.try_add("before.invoice_id", F.lit(1))
+    return edges.where(~F.col("ends_run") & (first_missing < F.col("invoice_id"))).select(
         first_missing.alias("first_missing"),
         (F.col("invoice_id") - 1).alias("last_missing"),
         (F.col("orphans_so_far") - F.col("before.orphans_so_far")).alias("orphan_lines"),

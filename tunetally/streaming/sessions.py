@@ -1,7 +1,7 @@
 """Shopping visits, kept current as invoices arrive.
 
 ``session_window`` has to drop late rows or rewrite all sessions in every batch. Here the stored sessions are the
-state instead: each batch merges its invoices into those of their buyers.
+state instead: each batch merges its invoices into those sessions of their buyers that are recent enough to touch.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tunetally.functions.money import reported, sum_or_zero
 from tunetally.operators.joins import stack
 from tunetally.reports.measures import IS_DATED_PURCHASE
+from tunetally.schema import TIME
 from tunetally.sources.scratch import scratch_path
 from tunetally.sources.versioned_table import VersionedTable
 from tunetally.streaming.runtime import CATCH_UP, Pace, first_deliveries, for_each_batch, read_arrivals
@@ -29,7 +30,10 @@ def stream_purchase_sessions(
     table = VersionedTable(spark, f"{output}/table", schema, ["customer_id", "session_start"])
 
     def merge(batch: DataFrame, number: int) -> None:
-        stored = table.read(before=number).join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
+        reach = F.min("invoice_date") - F.make_dt_interval(mins=F.lit(gap_minutes))
+        earliest = F.lit(batch.agg(reach.cast("string")).first()[0]).cast(TIME)
+        recent = table.read(before=number).where(F.col("session_end") >= earliest)
+        stored = recent.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
         new = _part_sessions(batch, gap_minutes).withColumn("is_new", F.lit(True))
         parts = _with_merged_start(stack([stored, new]), gap_minutes)
         merged = parts.groupBy("customer_id", F.col("merged_start").alias("session_start")).agg(
