@@ -137,8 +137,8 @@ def test_sqlite_tables_of_any_shape_are_read(spark, tmp_path):
     run_in_sqlite(
         tmp_path / "db",
         """
-        CREATE TABLE "Odd ""one" (Id INTEGER PRIMARY KEY AUTOINCREMENT, "a.b" NUMERIC(10,2), Cover BLOB, Loose);
-        INSERT INTO "Odd ""one" VALUES (-5, 0.99, x'00ff', 1), (9000000000000000000, 'oops', NULL, 0.1);
+        CREATE TABLE "Odd ""one" (Id INTEGER PRIMARY KEY AUTOINCREMENT, "a.b" NUMERIC(10,2), Cover BLOB, Loose, N INT);
+        INSERT INTO "Odd ""one" VALUES (-5, 0.99, x'00ff', 1, 7), (9000000000000000000, 2, NULL, 0.1, 'n/a');
         CREATE TABLE Pairs (a INT, b INT, PRIMARY KEY (a, b)) WITHOUT ROWID;
         INSERT INTO Pairs VALUES (1, 2), (1, 3);
         CREATE VIEW Firsts AS SELECT DISTINCT a FROM Pairs;
@@ -146,7 +146,7 @@ def test_sqlite_tables_of_any_shape_are_read(spark, tmp_path):
     )
     database = SqliteDatabase(spark, str(tmp_path / "db"), rows_per_task=1)
     assert database.table_names() == ['Odd "one', "Pairs"]
-    odd_rows = [(-5, Decimal("0.99"), b"\x00\xff", 1.0), (9 * 10**18, None, None, 0.1)]
+    odd_rows = [(-5, Decimal("0.99"), b"\x00\xff", 1.0, "7"), (9 * 10**18, Decimal(2), None, 0.1, "n/a")]
     assert rows_of(database.read_table('Odd "one')) == odd_rows
     assert rows_of(database.read_table("Pairs")) == [(1, 2), (1, 3)]
     assert rows_of(database.query("SELECT count(*), avg(b) FROM Pairs")) == [(2, 2.5)]

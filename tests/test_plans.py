@@ -60,6 +60,14 @@ def test_restating_writes_only_the_months_that_move(spark, odd_store, tmp_path):
     assert months_written() == set()
 
 
+def test_published_csv_holds_plain_amounts_in_the_report_order(spark, odd_store, tmp_path):
+    delivered = publishing.publish_revenue_by_country(spark, odd_store, str(tmp_path))
+    assert_matches_sql(delivered, expected_sql(publishing.publish_revenue_by_country), odd_store, ordered=True)
+    (part,) = (tmp_path / "revenue_by_country.csv").glob("part-*")
+    lines = part.read_text().splitlines()
+    assert lines[:2] == ["billing_country,total_revenue", "Brevia,10000000000027.49"] and lines[-1] == "Nulland,"
+
+
 def test_one_year_of_sales_is_read_without_the_others(spark, odd_store, tmp_path):
     sales_fact.build_sales_fact(spark, odd_store, str(tmp_path))
     for part in (tmp_path / "sales_fact.parquet" / "sale_year=2026").glob("part-*"):

@@ -8,7 +8,7 @@ from tests.helpers import assert_matches_sql
 from tunetally.cli import find_jobs
 from tunetally.expected import expected_sql
 from tunetally.plans.preparation import deduplicate_store
-from tunetally.reports import best_sellers, catalogue, countries, trends
+from tunetally.reports import best_sellers, catalogue, countries, segments, trends
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -29,12 +29,14 @@ def test_no_product_no_python_and_no_window_over_everything(spark, odd_store, pl
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)
 
 
-def test_only_the_needed_columns_are_read(spark, odd_store, plan_of):
+def test_only_the_needed_columns_are_read(spark, skewed_store, plan_of):
     def columns_read(job) -> set[str]:
-        return set(re.findall(r"(\w+):", "".join(re.findall("ReadSchema: (.*)", plan_of(job(spark, odd_store))))))
+        return set(re.findall(r"(\w+):", "".join(re.findall("ReadSchema: (.*)", plan_of(job(spark, skewed_store))))))
 
     assert columns_read(countries.revenue_by_country) == {"billing_country", "total"}
     assert columns_read(trends.cohort_retention) == {"invoice_id", "customer_id", "invoice_date", "total"}
+    through_salted_joins = {"invoice_id", "customer_id", "total", "track_id", "genre_id", "genre_name"}
+    assert columns_read(segments.segment_report) == through_salted_joins
 
 
 def test_filters_reach_the_scan_ahead_of_deduplication(spark, odd_store, plan_of):

@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,7 +16,7 @@ from tunetally.expected import expected_sql
 from tunetally.plans.invoice_feed import quarantine_invoice_csv
 from tunetally.sources.versioned_table import VersionedTable
 from tunetally.streaming import ingestion, live_reports, sessions
-from tunetally.streaming.runtime import Pace
+from tunetally.streaming.runtime import Pace, read_live_table
 
 STREAMS = [
     live_reports.stream_revenue_by_country,
@@ -29,10 +31,11 @@ STREAMS = [
 
 
 def deliver(source: Path, table: str, rows: list[dict]) -> None:
-    """Let one more file arrive."""
+    """Let one more file arrive, whole and at once."""
     folder = source / f"{table}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    pq.write_table(arrow_table(table, rows), source / "arriving")
+    (source / "arriving").rename(folder / f"{len(list(folder.iterdir()))}.parquet")
 
 
 def deliveries(source: Path, tables: dict[str, list[dict]], count: int):
@@ -60,6 +63,7 @@ def test_stream_is_current_after_every_restart(spark, tmp_path, tables, stream):
         if part != 1:
             result = stream(spark, str(source), str(tmp_path / "output"), Pace(files_per_batch=1))
             assert_matches_sql(result, expected_sql(stream), str(source))
+    assert read_live_table(spark, str(tmp_path / "output")).count() == result.count()
 
 
 @pytest.mark.parametrize("stream", [stream for stream in STREAMS if stream is not ingestion.stream_dedup_invoice_lines])
@@ -94,7 +98,7 @@ def test_faulty_records_reach_the_quarantine_once(spark, tmp_path):
 
 def test_a_late_invoice_joins_two_visits(spark, tmp_path):
     def visits_after(*invoices: tuple[int, str]) -> list[tuple]:
-        rows = [(invoice_id, 1, f"2026-03-08 {time}", "1.00") for invoice_id, time in invoices]
+        rows = [(invoice_id, 1, f"2026-03-08 {clock}", "1.00") for invoice_id, clock in invoices]
         deliver(tmp_path, "invoices", records("invoice_id customer_id invoice_date total", *rows))
         visits = rows_of(sessions.stream_purchase_sessions(spark, str(tmp_path), str(tmp_path / "output")))
         return sorted((f"{start:%X}", f"{end:%X}", count) for _, start, end, count, _ in visits)
@@ -114,6 +118,28 @@ def test_a_file_that_was_written_long_before_it_arrives_still_counts(spark, tmp_
     assert rows_of(result) == [(None, 2, 2.0)]
 
 
+def test_a_stream_with_an_interval_runs_on_and_can_be_read_meanwhile(spark, tmp_path):
+    source, output = str(tmp_path), str(tmp_path / "output")
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 60
+        while not (tmp_path / "output" / "checkpoint" / "commits" / str(number)).exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.1)
+
+    deliver(tmp_path, "invoices", [{"invoice_id": 0, "total": "1.00"}])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(live_reports.stream_revenue_by_country, spark, source, output, Pace(interval="1 second"))
+        try:
+            wait_for_batch(0)
+            deliver(tmp_path, "invoices", [{"invoice_id": 1, "total": "2.00"}])
+            wait_for_batch(1)
+            assert rows_of(read_live_table(spark, output)) == [(None, 2, 3.0)] and not running.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_streams_leave_the_session_settings_as_they_were(spark, odd_store):
     before = spark.conf.getAll
     live_reports.stream_revenue_by_country(spark, odd_store)

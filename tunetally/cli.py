@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from decimal import Decimal
@@ -63,6 +64,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tunetally").setLevel(logging.INFO)
     try:
         run(start_session(), **options)
     except (MissingTable, MissingInput, FileNotFoundError) as error:

@@ -8,7 +8,7 @@ from tunetally.schema import STORE_TABLES, key_columns
 from tunetally.sources.connect import open_database
 from tunetally.sources.csv_files import csv_path, write_csv
 from tunetally.sources.database import Database
-from tunetally.sources.parquet_files import write_parquet
+from tunetally.sources.parquet_files import parquet_path, write_parquet
 from tunetally.sources.scratch import scratch_path
 from tunetally.sources.store import MissingTable, Source, Store, conform
 
@@ -31,7 +31,7 @@ def copy_to_csv(spark: SparkSession, source: Source, output: str | None = None,
 
 def copy_to_parquet(spark: SparkSession, source: Source, output: str | None = None, table: str = "tracks") -> DataFrame:
     """Replace ``output/TABLE.parquet`` with a table and read it back."""
-    return write_parquet(Store(spark, source)[table], f"{output or scratch_path(spark, 'copy')}/{table}.parquet")
+    return write_parquet(Store(spark, source)[table], parquet_path(output or scratch_path(spark, "copy"), table))
 
 
 def copy_to_database(

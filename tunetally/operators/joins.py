@@ -1,4 +1,4 @@
-"""Equi-joins that give the same rows as ``DataFrame.join`` but never leave a hot key to one task."""
+"""Combining tables. The joins give the same rows as ``DataFrame.join`` but never leave a hot key to one task."""
 
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager

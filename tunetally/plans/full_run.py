@@ -1,7 +1,8 @@
 """The whole way from the store's database to stored reports, in stages that can be resumed."""
 
+import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,10 +19,12 @@ from tunetally.sources.connect import open_database
 from tunetally.sources.csv_files import csv_path, write_csv
 from tunetally.sources.database import Database
 from tunetally.sources.literals import text_rows
-from tunetally.sources.parquet_files import write_parquet
+from tunetally.sources.parquet_files import parquet_path, write_parquet
 from tunetally.sources.scratch import scratch_path
 from tunetally.sources.store import Store
 
+log = logging.getLogger(__name__)
+
 PHASES = ("export", "clean", "reports", "load")
 
 
@@ -144,10 +147,11 @@ class FullRun:
         self._require(name, stage.needs)
         input_ids = self._input_ids(stage)
         files.write_text(self.spark, self._receipt_path(name), "")
+        log.info("Running %s", name)
         stage.work()
         files.write_text(self.spark, self._receipt_path(name), " ".join([uuid.uuid4().hex, *input_ids]))
 
-    def _require(self, reader: str, needs: list[str] | tuple[str, ...]) -> None:
+    def _require(self, reader: str, needs: Sequence[str]) -> None:
         if missing := [need for need in needs if not self.is_finished(need)]:
             raise MissingInput(f"Cannot make {reader} in {self.output}: first run {', '.join(missing)}")
 
@@ -161,7 +165,7 @@ class FullRun:
         return f"{self.output}/receipts/{name}"
 
     def _report_path(self, name: str) -> str:
-        return f"{self.output}/reports/{name}.parquet"
+        return parquet_path(f"{self.output}/reports", name)
 
     def _stored(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._report_path(name))
@@ -179,7 +183,8 @@ def run_all_reports(
 ) -> DataFrame:
     """Export and clean every table, store the nine standing reports and load the results database.
 
-    The reports read the uncleaned export. Run again with the same ``output`` to resume after a stop.
+    The reports read the uncleaned export. Run again with the same ``output`` to resume after a stop, and with a
+    new one to report on newer data.
     """
     run = open_full_run(spark, source, output or scratch_path(spark, "run"), results)
     run.run()

@@ -16,26 +16,26 @@ from tunetally.sources.invoice_records import (
     rejected_records,
     valid_records,
 )
-from tunetally.sources.parquet_files import write_parquet
+from tunetally.sources.parquet_files import parquet_path, write_parquet
 from tunetally.sources.scratch import materialize, scratch_path
 from tunetally.sources.store import Source, Store
 from tunetally.sources.versioned_table import VersionedTable
 
 
 def load_invoice_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store, as typed rows, every record that has nine fields and a readable invoice id.
+    """Store every record with nine fields and a readable invoice id, typed, as ``output/loaded_invoices.parquet``.
 
     Other unreadable values become null, and ``unreadable_count`` says how many did.
     """
     parsed = parse_records(Store(spark, source)["invoice_csv_records"])
     loaded = parsed.where(F.col("invoice_id").isNotNull()).select("record_id", *INVOICE_COLUMNS, "unreadable_count")
-    return write_parquet(loaded, f"{output or scratch_path(spark, 'feed')}/loaded_invoices.parquet")
+    return write_parquet(loaded, parquet_path(output or scratch_path(spark, "feed"), "loaded_invoices"))
 
 
 def quarantine_invoice_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
-    """Store every faulty record, unchanged, with the first reason that applies to it."""
+    """Store every faulty record, unchanged and with its first fault as the reason, in ``output/quarantine.parquet``."""
     rejected = rejected_records(parse_records(Store(spark, source)["invoice_csv_records"]))
-    return write_parquet(rejected, f"{output or scratch_path(spark, 'feed')}/quarantine.parquet")
+    return write_parquet(rejected, parquet_path(output or scratch_path(spark, "feed"), "quarantine"))
 
 
 def invoice_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -73,6 +73,7 @@ def invoice_version_history(spark: SparkSession, source: Source, output: str | N
     """Store every version of each invoice with the time it was in force, so that past reports can be reproduced.
 
     The booked row comes first and has no ``valid_from``. A record opens a version only if it changes a value.
+    The history replaces ``output/invoice_history.parquet``.
     """
     store = Store(spark, source)
     records = materialize(valid_records(parse_records(store["invoice_csv_records"])))
@@ -102,7 +103,7 @@ def invoice_version_history(spark: SparkSession, source: Source, output: str | N
         F.col("received_at").alias("valid_from"),
         F.col("after.received_at").alias("valid_to"),
     )
-    return write_parquet(history, f"{output or scratch_path(spark, 'feed')}/invoice_history.parquet")
+    return write_parquet(history, parquet_path(output or scratch_path(spark, "feed"), "invoice_history"))
 
 
 def revenue_as_of(

@@ -10,7 +10,7 @@ from tunetally.reports.playlists import playlist_report
 from tunetally.sources.connect import open_database
 from tunetally.sources.csv_files import csv_path, write_csv
 from tunetally.sources.database import Database
-from tunetally.sources.parquet_files import write_parquet
+from tunetally.sources.parquet_files import parquet_path, write_parquet
 from tunetally.sources.scratch import scratch_path
 from tunetally.sources.store import MissingTable, Source
 
@@ -21,16 +21,18 @@ RESULT_TABLES = {"top10_countries": "total_revenue", "playlist_report": "track_r
 def publish(report: DataFrame, name: str, output: str, order: list[Column | str]) -> DataFrame:
     """Store an ordered report as ``output/NAME.parquet`` and ``output/NAME.csv`` and return the Parquet copy.
 
-    The report is computed once. The CSV is made from the Parquet copy, so the two cannot differ.
+    The report is computed once. The CSV is made from the Parquet copy, so the two cannot differ. It shows doubles
+    as money, because Spark would write ten million and more with an exponent.
     """
-    stored = write_parquet(report, f"{output}/{name}.parquet")
-    write_csv(stored.orderBy(order), csv_path(output, name))
+    stored = write_parquet(report, parquet_path(output, name))
+    amounts = {column: _as_money(column) for column, data_type in stored.dtypes if data_type == "double"}
+    write_csv(stored.orderBy(order).withColumns(amounts), csv_path(output, name))
     return stored
 
 
 def publish_top_countries(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the ten countries with the most customers as ``output/top_countries.parquet``."""
-    path = f"{output or scratch_path(spark, 'reports')}/top_countries.parquet"
+    path = parquet_path(output or scratch_path(spark, "reports"), "top_countries")
     return write_parquet(top_countries(spark, source), path).orderBy(F.desc("customer_count"), "country")
 
 
@@ -73,7 +75,7 @@ def store_results(
     """
     output = output or scratch_path(spark, "reports")
     if published is None:
-        published = f"{output}/playlist_report.parquet"
+        published = parquet_path(output, "playlist_report")
         write_parquet(playlist_report(spark, source), published)
     database = results_database(spark, output, results)
     database.replace_table("top10_countries", country_summary(spark, source))
@@ -93,5 +95,9 @@ def results_database(spark: SparkSession, output: str, results: str | Database |
 
 def control_totals(stored: DataFrame, name: str, measure: str) -> DataFrame:
     """One row to check a stored report by: its ``name``, its ``row_count`` and the exact ``measure_sum``."""
-    total = sum_or_zero(F.col(measure).cast("decimal(38,2)")).cast("double")
+    total = sum_or_zero(_as_money(measure)).cast("double")
     return stored.agg(F.lit(name).alias("name"), F.count("*").alias("row_count"), total.alias("measure_sum"))
+
+
+def _as_money(name: str) -> Column:
+    return F.col(name).cast("decimal(38,2)")

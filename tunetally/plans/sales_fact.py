@@ -7,10 +7,12 @@ from tunetally.functions.dates import day_of
 from tunetally.functions.money import line_revenue
 from tunetally.operators.joins import lookup
 from tunetally.reports.measures import with_artist
-from tunetally.sources.parquet_files import write_parquet
+from tunetally.sources.parquet_files import parquet_path, write_parquet
 from tunetally.sources.scratch import scratch_path
 from tunetally.sources.store import Source, Store
 
+TABLE = "sales_fact"
+
 
 def build_sales_fact(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store every invoice line once, with its invoice, customer, track, artist and genre, in a folder per year.
@@ -41,13 +43,10 @@ def build_sales_fact(spark: SparkSession, source: Source, output: str | None = N
         line_revenue().cast("double").alias("revenue"),
         F.year("invoice_date").alias("sale_year"),
     )
-    return write_parquet(facts, _path(output or scratch_path(spark, "facts")), ["sale_year"]).drop("sale_year")
+    path = parquet_path(output or scratch_path(spark, "facts"), TABLE)
+    return write_parquet(facts, path, partition_by=["sale_year"]).drop("sale_year")
 
 
 def read_sales_year(spark: SparkSession, output: str, year: int) -> DataFrame:
     """One year of the stored table. The files of other years are not opened."""
-    return spark.read.parquet(_path(output)).where(F.col("sale_year") == year).drop("sale_year")
-
-
-def _path(output: str) -> str:
-    return f"{output}/sales_fact.parquet"
+    return spark.read.parquet(parquet_path(output, TABLE)).where(F.col("sale_year") == year).drop("sale_year")

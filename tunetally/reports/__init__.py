@@ -1,5 +1,9 @@
 """The store's reports.
 
-The standing reports read the tables as exported, so repeated rows all count. The others count them once. Each
-docstring says which. ``sql/`` restates the exact reports in plain DuckDB SQL, and the tests compare the two.
+Each reads its tables through :class:`tunetally.sources.store.Store`, so it takes Parquet, header CSV exports or a
+database alike. The standing reports count repeated rows as often as they occur and the others count them once; each
+docstring says which. :mod:`tunetally.plans.sql_views` offers standing reports in Spark SQL, and
+:mod:`tunetally.plans.publishing` stores them.
+
+``sql/`` restates the exact reports in plain DuckDB SQL, and the tests compare the two.
 """

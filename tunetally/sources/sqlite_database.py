@@ -24,14 +24,15 @@ from tunetally.sources.scratch import materialize, scratch_path
 _ROWS_PER_BATCH = 10_000
 _SECONDS_TO_WAIT_FOR_LOCK = 3600
 
-# Words in a declared column type and what they mean; the first that occurs wins. Anything else is text.
+# Words in a declared column type, what they mean and the kinds of value that fit it. The first that occurs wins.
 _DECLARED_TYPES = (
-    ("INT", T.LongType()),
-    ("BOOLEAN", T.BooleanType()),
-    ("BLOB", T.BinaryType()),
-    ("DATETIME|TIMESTAMP", T.TimestampNTZType()),
-    ("DATE", T.DateType()),
-    ("REAL|FLOAT|DOUBLE|NUMERIC|DECIMAL", T.DoubleType()),
+    ("INT", T.LongType(), {"integer"}),
+    ("CHAR|TEXT|CLOB", T.StringType(), {"text", "time"}),
+    ("BOOLEAN", T.BooleanType(), {"integer"}),
+    ("BLOB", T.BinaryType(), {"blob"}),
+    ("DATETIME|TIMESTAMP", T.TimestampNTZType(), {"time"}),
+    ("DATE", T.DateType(), {"time"}),
+    ("REAL|FLOAT|DOUBLE|NUMERIC|DECIMAL", T.DoubleType(), {"integer", "real"}),
 )
 
 
@@ -102,7 +103,7 @@ class SqliteDatabase(Database):
         names = schema.fieldNames()
         select = f"SELECT {', '.join(map(_quoted, names))} FROM {_quoted(table)}"
         select += " WHERE rowid >= ? ORDER BY rowid LIMIT ?"
-        # Any column may hold any kind of value, so values travel as bytes of text and Spark casts them.
+        # One column may mix kinds of value, so all values travel as bytes of text and Spark casts them.
         as_bytes = T.StructType([T.StructField(name, T.BinaryType()) for name in names])
 
         def read(tasks):
@@ -137,21 +138,23 @@ class SqliteDatabase(Database):
 
 
 def _schema_of(connection: sqlite3.Connection, relation: str, values_in: str | None = None) -> T.StructType:
-    """The declared types. A column without one, such as a computed column, is typed by the values it holds."""
-    fields = []
-    for name, declared in connection.execute("SELECT name, type FROM pragma_table_xinfo(?)", [relation]).fetchall():
-        if not declared:
-            kinds = f"SELECT DISTINCT typeof({_quoted(name)}) FROM {values_in or _quoted(relation)}"
-            held = {kind for (kind,) in connection.execute(kinds)}
-            declared = next((kind for kind in ("blob", "text", "real", "integer") if kind in held), "text")
-        fields.append(T.StructField(name, _spark_type(declared.upper())))
-    return T.StructType(fields)
-
-
-def _spark_type(declared: str) -> T.DataType:
-    if exact := re.fullmatch(r"(?:NUMERIC|DECIMAL) *\( *(\d+) *, *(\d+) *\)", declared):
-        return T.DecimalType(int(exact[1]), int(exact[2]))
-    return next((data_type for words, data_type in _DECLARED_TYPES if re.search(words, declared)), T.StringType())
+    """The columns' types, from their declarations and from one scan for the kinds of value that they hold."""
+    declared = dict(connection.execute("SELECT name, upper(type) FROM pragma_table_xinfo(?)", [relation]))
+    kinds = [f"group_concat(DISTINCT iif({c} GLOB '????-??-??*', 'time', typeof({c})))" for c in map(_quoted, declared)]
+    held = connection.execute(f"SELECT {', '.join(kinds)} FROM {values_in or _quoted(relation)}").fetchone()
+    held = [set((found or "null").split(",")) - {"null"} for found in held]
+    return T.StructType(list(map(T.StructField, declared, map(_spark_type, declared.values(), held))))
+
+
+def _spark_type(declared: str, held: set[str]) -> T.DataType:
+    """SQLite does not enforce declared types. A column whose values break its own is typed by them, to lose none."""
+    for words, data_type, fitting in _DECLARED_TYPES:
+        if re.search(words, declared) and held <= fitting:
+            exact = re.fullmatch(r"(?:NUMERIC|DECIMAL) *\( *(\d+) *, *(\d+) *\)", declared)
+            return T.DecimalType(max(int(exact[1]), 18), int(exact[2])) if exact else data_type
+    if held and held <= {"integer", "real"}:
+        return T.DoubleType() if "real" in held else T.LongType()
+    return T.BinaryType() if "blob" in held else T.StringType()
 
 
 def _declared_as(data_type: T.DataType) -> str:

@@ -5,6 +5,7 @@ is rewritten or removed, and a folder counts only once its job has finished, so
 earlier table readable. Folders before the newest snapshot are never read again and may be expired.
 """
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -19,6 +20,7 @@ from tunetally.sources import files
 from tunetally.sources.literals import no_rows
 
 _FOLDER = re.compile(r"(\d{12})-(snapshot|changes)")
+_DESCRIPTION = "_table.json"
 
 
 @dataclass(frozen=True)
@@ -35,6 +37,15 @@ class VersionedTable:
     keys: Sequence[str]
     max_changes: int = 20
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
+        """A table that another job keeps, with the schema and keys that it was written with."""
+        description = files.read_text(spark, f"{path}/{_DESCRIPTION}")
+        if not description:
+            raise FileNotFoundError(f"No versioned table at {path}")
+        described = json.loads(description)
+        return cls(spark, path, StructType.fromJson(described["schema"]), described["keys"])
+
     def exists(self) -> bool:
         """Whether anything has been committed."""
         return bool(self._live_commits())
@@ -79,6 +90,9 @@ class VersionedTable:
         return changes.where(~F.col("_deleted")).select(rows.columns).unionByName(kept)
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        if not self.exists():
+            description = json.dumps({"schema": self.schema.jsonValue(), "keys": list(self.keys)})
+            files.write_text(self.spark, f"{self.path}/{_DESCRIPTION}", description)
         writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(f"{self.path}/{version:012}-{kind}")
 

@@ -97,3 +97,12 @@ def keep_current(totals: DataFrame, keys: Sequence[str], output: str, pace: Pace
     table = VersionedTable(totals.sparkSession, f"{output}/table", totals.schema, keys)
     for_each_batch(totals, table.upsert, output, pace)
     return table.read()
+
+
+def read_live_table(spark: SparkSession, source: str) -> DataFrame:
+    """The committed rows of the table in a stream's output folder. It is safe to read while the stream runs."""
+    path = f"{source}/table"
+    try:
+        return VersionedTable.open(spark, path).read()
+    except FileNotFoundError:
+        return spark.read.parquet(path).drop("batch")
