@@ -18,6 +18,7 @@ from tunetally.operators.edit_distance import close_texts
 from tunetally.operators.hierarchy import roll_up
 from tunetally.operators.joins import lookup, tiled_join
 from tunetally.operators.ordered import Ordered
+from tunetally.operators.ranking import sort_evenly, top_k_joined
 from tunetally.operators.set_similarity import similar_sets
 from tunetally.operators.skew import HotKeys
 from tunetally.quality.accounts import match_similar_customers
@@ -87,6 +88,20 @@ def test_tiled_join_equals_a_plain_join_and_spreads_the_hot_key(facts):
     assert largest_share(tiled) < 0.25
 
 
+@pytest.mark.parametrize("shortlist", [5, 100, 1000])
+def test_top_rows_are_exact_whether_or_not_the_shortlist_holds_enough(spark, facts, shortlist):
+    even = spark.range(0, 30_000, 2)
+    named = spark.range(500, 600).select(F.col("id").alias("key"), F.hex("id").alias("name"))
+    best = top_k_joined(facts, {"id": even, "key": named}, "id", 10, ties=[], shortlist=shortlist)
+    assert rows_of(best) == rows_of(facts.join(even, "id").join(named, "key").orderBy(F.desc("id")).limit(10))
+
+
+def test_sorting_spreads_a_long_run_of_equal_rows(facts):
+    ordered = sort_evenly(facts.select("key"), ["key"])
+    assert rows_of(ordered) == rows_of(facts.select("key").orderBy("key"))
+    assert max(ordered.rdd.glom().map(len).collect()) < 7000
+
+
 @pytest.mark.parametrize("within", [None, "key"])
 def test_ordered_steps_equal_window_functions(facts, within):
     rows = facts.selectExpr("*", "nullif(hash(id) % 5, 0) AS moment", "nullif(id % 7, 3) AS amount")

@@ -1,10 +1,13 @@
 """Sorting, and the best rows of a table or of each group, which every task cuts down before any shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunetally.operators.joins import fits_broadcast, lookup
+from tunetally.sources.scratch import materialize
+
 
 def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Sort a whole table. Ties go by the partition that a row comes from, so a long run of them can span tasks."""
@@ -16,6 +19,32 @@ def top_k(rows: DataFrame, measure: str, k: int, ties: Sequence[str]) -> DataFra
     return rows.orderBy(F.desc(measure), *ties).limit(k)
 
 
+def top_k_joined(
+    rows: DataFrame,
+    dimensions: Mapping[str, DataFrame],
+    measure: str,
+    k: int,
+    ties: Sequence[str],
+    shortlist: int = 1000,
+) -> DataFrame:
+    """:func:`top_k` after inner joins to dimensions, given by key, that have one row per key.
+
+    Large dimensions are first only scanned for the best ``shortlist`` rows, not shuffled. If ``k`` of those find
+    all their matches, no other row can beat them. If fewer do, all rows are joined.
+    """
+    if k <= shortlist and not all(map(fits_broadcast, dimensions.values())):
+        matched = top_k(rows, measure, shortlist, ties)
+        for key, dimension in dimensions.items():
+            # Never more than the shortlist, as no join adds rows.
+            matched = F.broadcast(matched).join(dimension, key)
+        matched = materialize(matched)
+        if matched.count() >= k:
+            return top_k(matched, measure, k, ties)
+    for key, dimension in dimensions.items():
+        rows = lookup(rows, dimension, key)
+    return top_k(rows, measure, k, ties)
+
+
 def top_k_per_group(
     rows: DataFrame, group: Sequence[str], measure: str, k: int, ties: Sequence[str], rank: str = "rank"
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tunetally.functions.money import line_revenue, or_zero, ratio, reported, sum_or_zero
 from tunetally.functions.text import null_if_empty
 from tunetally.operators.ordered import Ordered
-from tunetally.operators.ranking import top_k
+from tunetally.operators.ranking import top_k, top_k_joined
 from tunetally.reports.measures import revenue_per_track, with_artist
 from tunetally.sources.store import Source, Store
 
@@ -22,23 +22,37 @@ def top_tracks(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
 
     Repeated rows all count. Tracks without an album or an artist drop out before the cut.
     """
-    best = top_k(_credited_tracks(Store(spark, source)), "total_revenue", k, ties=["track_id"])
+    store = Store(spark, source)
+    credits = {
+        "track_id": store["tracks"].select("track_id", null_if_empty("track_name"), "album_id"),
+        "album_id": store["albums"].select("album_id", "artist_id"),
+        "artist_id": store["artists"].select("artist_id", null_if_empty("artist_name")),
+    }
+    best = top_k_joined(revenue_per_track(store["invoice_lines"]), credits, "total_revenue", k, ties=["track_id"])
     return best.select("track_name", "artist_name", reported("total_revenue"))
 
 
 def top_tracks_by_name(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
-    """The songs that earned the most, where tracks with the same name and artist name are one song."""
+    """The songs that earned the most, where tracks with the same name and artist name are one song.
+
+    Repeated rows all count. Tracks without an album or an artist drop out.
+    """
+    store = Store(spark, source)
     names = ["track_name", "artist_name"]
-    songs = _credited_tracks(Store(spark, source)).groupBy(names).agg(F.sum("total_revenue").alias("total_revenue"))
+    sold = revenue_per_track(store["invoice_lines"]).join(with_artist(store, store["tracks"]), "track_id")
+    songs = sold.groupBy(*map(null_if_empty, names)).agg(F.sum("total_revenue").alias("total_revenue"))
     return top_k(songs, "total_revenue", k, ties=names).select(*names, reported("total_revenue"))
 
 
 def top_tracks_plain(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
-    """The table behind the best-seller chart: the tracks that earned the most, with or without an album."""
+    """The table behind the best-seller chart: the tracks that earned the most, with or without an album.
+
+    Repeated rows all count, and a track whose lines have no amount earned 0.
+    """
     store = Store(spark, source)
-    sold = revenue_per_track(store["invoice_lines"]).join(store["tracks"], "track_id")
-    sold = sold.select("track_id", or_zero("total_revenue"), null_if_empty("track_name"))
-    best = top_k(sold, "total_revenue", k, ties=["track_id"])
+    sold = revenue_per_track(store["invoice_lines"]).select("track_id", or_zero("total_revenue"))
+    names = store["tracks"].select("track_id", null_if_empty("track_name"))
+    best = top_k_joined(sold, {"track_id": names}, "total_revenue", k, ties=["track_id"])
     return best.select("track_id", reported("total_revenue"), "track_name")
 
 
@@ -104,9 +118,3 @@ def genre_media_revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return cube.select("grain", "genre_id", "media_type_id", "line_count", "units", "revenue", "reduction")
-
-
-def _credited_tracks(store: Store) -> DataFrame:
-    credits = with_artist(store, store["tracks"])
-    credits = credits.select("track_id", null_if_empty("track_name"), null_if_empty("artist_name"))
-    return revenue_per_track(store["invoice_lines"]).join(credits, "track_id")

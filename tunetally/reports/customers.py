@@ -68,7 +68,7 @@ def customer_favourite_genre(spark: SparkSession, source: Source) -> DataFrame:
         F.sum("lines").alias("all_line_count"),
         F.count("*").alias("genre_count"),
     )
-    named = lookup(tastes, store["genres"], "genre_id")
+    named = lookup(tastes, store["genres"], "genre_id", skew_of=store["tracks"])
     return named.select("customer_id", "genre_id", "genre_name", "line_count", "all_line_count", "genre_count")
 
 

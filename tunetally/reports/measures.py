@@ -48,7 +48,7 @@ def buyer_profiles(store: Store) -> DataFrame:
 
 def with_artist(store: Store, tracks: DataFrame, how: str = "inner") -> DataFrame:
     """Add the album's and the artist's columns to rows of tracks. An inner join drops tracks that lack either."""
-    return lookup(lookup(tracks, store["albums"], "album_id", how), store["artists"], "artist_id", how)
+    return lookup(tracks, lookup(store["albums"], store["artists"], "artist_id", how), "album_id", how)
 
 
 def track_genres(store: Store) -> DataFrame:
