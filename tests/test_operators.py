@@ -150,8 +150,11 @@ def test_similar_sets_equal_comparing_every_pair(spark, threshold):
     assert_same_rows(rows_of(similar_sets(entries, "s", "i", threshold, min_size=3)), expected)
 
 
-@pytest.mark.parametrize(("limit", "crowded_block"), [(0, 0), (1, 0), (2, 0), (2, 100), (3, 0)])
-def test_close_texts_equal_comparing_every_pair(spark, limit, crowded_block):
+@pytest.mark.parametrize(
+    ("limit", "cuts", "crowd_size"),
+    [(0, [3], 0), (1, [3], 0), (2, [3], 0), (2, [3], 100), (3, [3], 0), (2, [12], 0), (2, [3, 6, 12], 3)],
+)
+def test_close_texts_equal_comparing_every_pair(spark, limit, cuts, crowd_size):
     rng, letters = random.Random(limit), "ab é́😀"
 
     def misspelt(text: str) -> str:
@@ -163,7 +166,8 @@ def test_close_texts_equal_comparing_every_pair(spark, limit, crowded_block):
     originals = ["".join(rng.choices(letters, k=length)) for length in [0, 1, 2, 3, 5, 6, 7, 11, 12, 13, 20, 41]]
     rows = [(n, rng.choice("xxxy"), misspelt(rng.choice(originals))) for n in range(360)]
     texts = spark.createDataFrame(rows, "n long, code string, name string")
-    assert_same_rows(rows_of(close_texts(texts, "n", "code", "name", limit, crowded_block)), close_pairs(rows, limit))
+    found = close_texts(texts, "n", "code", "name", limit, cuts, crowd_size)
+    assert_same_rows(rows_of(found), close_pairs(rows, limit))
 
 
 @pytest.mark.parametrize("store", ["sample_store", "odd_store", "empty_store"])

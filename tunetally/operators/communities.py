@@ -5,6 +5,8 @@ E 76, 2007). A turn never lowers modularity, so the search cannot oscillate. Mem
 group that holds everyone prefers no community, so one huge group neither costs extra nor glues the graph together.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +28,7 @@ def find_communities(links: DataFrame, member: str, group: str, weight: str, min
     weighed = materialize(weighed)
     total = links.agg(F.sum("weight")).first()[0] or 1
 
-    def choose(side: str, neighbours: DataFrame, along_links) -> DataFrame:
+    def choose(side: str, neighbours: DataFrame, along_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Give each node of ``side`` the label whose weight on it most exceeds what chance would give."""
         masses = neighbours.groupBy("label").agg((F.sum("strength") / total).alias("mass"))
         offers = along_links(lookup(neighbours.drop("strength", "gain", "inside"), masses, "label"))

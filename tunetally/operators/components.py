@@ -4,7 +4,7 @@ In each pass every node merges into the neighbour, or itself, with the smallest
 factor, so even one long chain takes only a logarithmic number of passes, and finished components drop out at once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.operators.duplicates import with_representative
@@ -42,7 +42,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     winner = F.when(priority("one") < priority("other"), F.col("one")).otherwise(F.col("other"))

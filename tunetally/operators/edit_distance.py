@@ -1,56 +1,74 @@
 """An exact edit-distance self-join inside blocks of any size.
 
-A text in a small block is simply compared with its few neighbours. In a crowded block each text is cut into
-segments. ``k`` edits damage at most ``k`` of them, so two close texts agree on everything outside some ``k``
-segments. Every such remainder is hashed into a signature, and only texts with a common signature are compared.
+Only texts with a common signature are compared. In a small block, the block is the signature. In a crowded one each
+text is cut into segments: ``k`` edits damage at most ``k`` of them, so two close texts agree on everything outside
+some ``k`` segments, and every such remainder is a signature. Signatures that are still crowded, as when many people
+share a first name, give way to those of finer segments.
 """
 
 import json
+import math
+from collections.abc import Sequence
 from itertools import accumulate, combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.operators.duplicates import member_pairs, with_representative
-from tunetally.operators.joins import lookup, tiled_join
+from tunetally.operators.joins import lookup, stack, tiled_join
+from tunetally.session import shuffle_partitions
 from tunetally.sources.scratch import materialize
 
-_SEGMENTS_PER_EDIT = 3
-
 
 def close_texts(
-    rows: DataFrame, row_id: str, block: str, text: str, max_distance: int, crowded_block: int = 64
+    rows: DataFrame,
+    row_id: str,
+    block: str,
+    text: str,
+    max_distance: int,
+    segments_per_edit: Sequence[int] = (3, 6, 12),
+    crowd_size: int | None = None,
 ) -> DataFrame:
     """``left`` < ``right`` and ``distance`` for all pairs of rows of one block within ``max_distance`` edits.
 
-    Ids must be distinct, blocks and texts not null. ``crowded_block`` is the number of different texts above which
-    signatures are cheaper than direct comparison. It does not change the result.
+    Ids must be distinct, blocks and texts not null. The last two options change only the cost. By default a
+    signature is crowded when it has more texts than the next finer cut would give each of them signatures.
     """
-    rows = rows.select(F.col(row_id).alias("id"), F.col(block).alias("block"), F.col(text).alias("text"))
+    rows = rows.select(row_id, block, text).toDF("id", "block", "text")
     rows = rows.withColumn("spelling", F.to_json(F.array("block", "text")))
     rows = materialize(with_representative(rows, "id", "spelling", "first").drop("spelling"))
-    texts = rows.where(F.col("id") == F.col("first"))
-    crowds = texts.groupBy("block").count().where(F.col("count") > crowded_block)
-    texts = lookup(texts, materialize(crowds), "block", "left")
+    texts = rows.where(F.col("id") == F.col("first")).select("id", "text", "block")
+
+    signed, sparse = texts.withColumns({"signature": F.xxhash64("block"), "own": F.lit(True)}), []
+    for segments in (max(max_distance, 1) * per_edit for per_edit in segments_per_edit):
+        limit = math.comb(segments, max_distance) * len(_length_changes(max_distance))
+        sizes = signed.where("own").groupBy("signature").count()
+        crowds = materialize(sizes.where(F.col("count") > (limit if crowd_size is None else crowd_size)))
+        if crowds.isEmpty():
+            break
+        sparse.append(lookup(signed, crowds, "signature", "left_anti"))
+        crowded = lookup(signed, crowds, "signature", "left_semi").select(texts.columns)
+        signed = materialize(_signatures(crowded, segments, max_distance))
+
+    repeated = rows.where(F.col("id") != F.col("first")).select("first", "first", F.lit(0))
+    matches = materialize(_compared(stack([*sparse, signed]), max_distance).union(repeated).distinct())
+    return member_pairs(matches, rows.select("first", "id"))
 
-    direct = texts.where(F.col("count").isNull())
-    direct = direct.select("id", "text", "block", F.xxhash64("block").alias("signature"), F.lit(True).alias("own"))
-    signed = materialize(direct.unionByName(_signatures(texts.where(F.col("count").isNotNull()), max_distance)))
 
-    shorter = signed.where("own").drop("own").toDF("left", "left_text", "left_block", "signature")
-    longer = signed.drop("own").toDF("right", "right_text", "right_block", "signature")
+def _compared(signed: DataFrame, max_distance: int) -> DataFrame:
+    """The close pairs in which the longer text has one of the shorter text's own signatures."""
+    shorter, longer = (
+        texts.drop("own").withColumnsRenamed({"id": side, "text": f"{side}_text", "block": f"{side}_block"})
+        for side, texts in (("left", signed.where("own")), ("right", signed))
+    )
     in_order = F.struct(F.length("left_text"), "left") < F.struct(F.length("right_text"), "right")
     pairs = tiled_join(shorter, longer, "signature").where(in_order & (F.col("left_block") == F.col("right_block")))
     pairs = pairs.select("left", "right", F.levenshtein("left_text", "right_text", max_distance).alias("distance"))
+    return pairs.where(F.col("distance") >= 0)
 
-    repeated = rows.where(F.col("id") != F.col("first")).select("first", "first", F.lit(0))
-    matches = materialize(pairs.where(F.col("distance") >= 0).union(repeated).distinct())
-    return member_pairs(matches, rows.select("first", "id"))
 
-
-def _signatures(texts: DataFrame, edits: int) -> DataFrame:
+def _signatures(texts: DataFrame, segments: int, edits: int) -> DataFrame:
     """Each text's ``own`` signatures, and those that a close text of equal or smaller length would have."""
-    segments = max(edits, 1) * _SEGMENTS_PER_EDIT
     layout_type = "array<struct<mask int, growth int, own boolean, runs array<struct<start int, end int, shift int>>>>"
     layouts = F.from_json(F.lit(json.dumps(_layouts(segments, edits))), layout_type)
     length = F.length("text") - F.col("growth")
@@ -59,23 +77,26 @@ def _signatures(texts: DataFrame, edits: int) -> DataFrame:
         start, end = [F.floor(run[edge].cast("long") * length / segments).cast("int") for edge in ("start", "end")]
         return F.substring("text", start + run["shift"] + 1, end - start)
 
-    signature = F.xxhash64("block", length, "mask", *[kept(F.col("runs")[index]) for index in range(edits + 1)])
-    laid_out = texts.select("id", "text", "block", F.inline(layouts)).where(length >= 0)
-    signatures = laid_out.groupBy("id", "text", "block", signature.alias("signature"))
-    return signatures.agg(F.bool_or("own").alias("own"))
+    remainder = [kept(F.col("runs")[index]) for index in range(edits + 1)]
+    signature = F.xxhash64("block", F.lit(segments), length, "mask", *remainder).alias("signature")
+    # Texts multiply here. With each in one of many partitions first, its equal signatures merge without a shuffle.
+    spread = texts.repartition(shuffle_partitions(texts.sparkSession), "id").distinct()
+    laid_out = spread.select("*", F.inline(layouts)).where(length >= 0)
+    return laid_out.groupBy(*texts.columns, signature).agg(F.bool_or("own").alias("own"))
 
 
 def _layouts(segments: int, edits: int) -> list[dict]:
-    """Every choice of damaged segments, each one character shorter, as long or longer, and the runs between them.
-
-    Several edits in one segment are covered by damaging its neighbours too.
-    """
+    """Every choice of damaged segments and of their changes in length, with the intact runs between them."""
     layouts = []
     for mask, damaged in enumerate(combinations(range(segments), edits)):
         starts, ends = [0, *[segment + 1 for segment in damaged]], [*damaged, segments]
-        for changes in product((-1, 0, 1), repeat=edits):
-            if sum(changes) >= 0:
-                shifts = accumulate(changes, initial=0)
-                runs = [{"start": start, "end": end, "shift": shift} for start, end, shift in zip(starts, ends, shifts)]
-                layouts.append({"mask": mask, "growth": sum(changes), "own": not any(changes), "runs": runs})
+        for changes in _length_changes(edits):
+            shifts = accumulate(changes, initial=0)
+            runs = [{"start": start, "end": end, "shift": shift} for start, end, shift in zip(starts, ends, shifts)]
+            layouts.append({"mask": mask, "growth": sum(changes), "own": not any(changes), "runs": runs})
     return layouts
+
+
+def _length_changes(edits: int) -> list[tuple[int, ...]]:
+    """Each damaged segment loses, keeps or gains a character. Several edits in one spill over into its neighbours."""
+    return [changes for changes in product((-1, 0, 1), repeat=edits) if sum(changes) >= 0]

@@ -6,7 +6,7 @@ per node. The table of all (ancestor, descendant) pairs is never built.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.operators.joins import lookup
@@ -56,5 +56,5 @@ def _settle_loops(state: DataFrame, own: DataFrame, amounts: Sequence[str]) -> D
     return settled.withColumns({name: F.coalesce(F.col("loop")[name], name) for name in amounts})
 
 
-def _sums(amounts: Sequence[str]):
+def _sums(amounts: Sequence[str]) -> Column:
     return F.struct(*[F.sum(name).alias(name) for name in amounts])
