@@ -53,7 +53,7 @@ def test_merging_file_by_file_in_any_order_ends_the_same(spark, odd_store, tmp_p
 def test_restating_writes_only_the_months_that_move(spark, odd_store, tmp_path):
     def months_written() -> set[date]:
         restatement.restate_monthly_revenue(spark, odd_store, str(tmp_path))
-        commit = spark.read.parquet(str(max((tmp_path / "monthly_revenue").iterdir())))
+        commit = spark.read.parquet(str(max((tmp_path / "monthly_revenue").glob("*-changes"))))
         return {month for (month,) in rows_of(commit.select("month_start"))}
 
     assert months_written() == {date(2022, 1, 1), date(2023, 1, 1), date(2024, 6, 1), date(2026, 1, 1)}

@@ -8,6 +8,7 @@ from tests.helpers import assert_matches_sql
 from tunetally.cli import find_jobs
 from tunetally.expected import expected_sql
 from tunetally.plans.preparation import deduplicate_store
+from tunetally.quality.tables import compare_stores
 from tunetally.reports import best_sellers, catalogue, countries, segments, trends
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -24,7 +25,7 @@ def plan_of(capsys):
 
 @pytest.mark.parametrize("job", find_jobs(["reports", "quality", "models"]).values())
 def test_no_product_no_python_and_no_window_over_everything(spark, odd_store, plan_of, job):
-    plan = plan_of(job(spark, odd_store))
+    plan = plan_of(job(spark, odd_store, odd_store) if job is compare_stores else job(spark, odd_store))
     assert not re.search("CartesianProduct|NestedLoop|Python", plan)
     assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)
 

@@ -1,34 +1,47 @@
-"""An exact Jaccard similarity self-join.
+"""A Jaccard similarity self-join.
 
 With the items of every set ordered from rare to common, two similar sets must share one of their first few items.
-Only sets that do, and whose sizes allow it, are compared in full. Common items therefore pair nobody up. The
-bounds are those of Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection" (WWW 2008).
+Only sets that do, and whose sizes allow it, are compared in full. Common items therefore pair nobody up, and no pair
+is lost. The bounds are those of Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection"
+(WWW 2008).
+
+That alone is quadratic when many sets hold nothing but common items. The sets that meet on such a crowded item must
+also agree on a MinHash band. A pair among them, and no other, is then missed with a chance of at most one in 10,000.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.operators.duplicates import member_pairs, set_fingerprint, with_representative
-from tunetally.operators.joins import lookup, tiled_join
+from tunetally.operators.joins import lookup, stack, tiled_join
 from tunetally.operators.ordered import Ordered
 from tunetally.sources.scratch import materialize
 
+_MISS_CHANCE = 1e-4
+# Bands are made so long that a pair just at the threshold agrees on about this share of them.
+_BAND_AGREEMENT = 0.25
+
 
-def similar_sets(entries: DataFrame, set_id: str, item: str, threshold: Fraction, min_size: int = 1) -> DataFrame:
-    """``left`` < ``right``, ``shared`` and ``similarity`` for all pairs of sets that reach the threshold.
+def similar_sets(
+    entries: DataFrame, set_id: str, item: str, threshold: Fraction, min_size: int = 1, crowd_size: int = 200
+) -> DataFrame:
+    """``left`` < ``right`` and the exact ``shared`` and ``similarity`` of the pairs of sets that reach the threshold.
 
-    ``entries`` holds distinct (set, item) rows. Sets with fewer than ``min_size`` items take no part.
+    ``entries`` holds distinct (set, item) rows. Sets with fewer than ``min_size`` items take no part, and equal sets
+    are always found. An item is crowded if it is among the rarest of more than ``crowd_size`` different sets.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
-    entries = materialize(entries.select(F.col(set_id).alias("set"), F.col(item).alias("item")))
+    entries = materialize(entries.select(set_id, item).toDF("set", "item"))
     sets = entries.groupBy("set").agg(F.count("*").alias("size"), set_fingerprint("item").alias("contents"))
     sets = materialize(with_representative(sets.where(F.col("size") >= min_size), "set", "contents", "first"))
     distinct_sets = sets.where(F.col("set") == F.col("first")).select("set", "size")
 
-    candidates = materialize(_candidates(entries, distinct_sets, threshold))
+    rare = materialize(_rarest_items(entries, distinct_sets, threshold))
+    candidates = materialize(_candidates(_in_buckets(rare, entries, threshold, crowd_size), threshold))
     to_check = tiled_join(candidates, entries.toDF("left", "item"), "left")
     shared = to_check.join(entries.toDF("right", "item"), ["right", "item"], "left_semi")
     overlaps = shared.groupBy("left", "right", "sizes").agg(F.count("*").alias("shared"))
@@ -41,24 +54,50 @@ def similar_sets(entries: DataFrame, set_id: str, item: str, threshold: Fraction
     return member_pairs(matches, sets.select("first", "set"))
 
 
-def _candidates(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that may be similar, with the smaller set as ``left`` and the sum of their ``sizes``."""
+def _rarest_items(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The items that can be the rarest that a set shares with a similar one, and the items ``remaining`` from there.
+
+    ``suits_larger`` marks the still fewer that can be so when the other set is at least as large.
+    """
     frequencies = entries.groupBy("item").agg(F.count("*").alias("frequency"))
     items = lookup(lookup(entries, sets, "set"), frequencies, "item", skew_of=entries)
     items = Ordered.by(items, ["frequency", "item"], within="set", skew_of=entries).running(position=F.lit(1)).rows()
-
-    # If an item is the rarest that two sets share, they share at most the items from there on.
     items = items.withColumn("remaining", F.col("size") - F.col("position") + 1)
     may_be_rarest = (F.col("frequency") > 1) & _at_least(F.col("remaining"), threshold, F.col("size"))
-    rare = materialize(items.where(may_be_rarest).select("item", "set", "size", "remaining"))
+    suits_larger = _at_least(F.col("remaining"), 2 * threshold / (1 + threshold), F.col("size"))
+    return items.where(may_be_rarest).select("item", "set", "size", "remaining", suits_larger.alias("suits_larger"))
 
+
+def _in_buckets(rare: DataFrame, entries: DataFrame, threshold: Fraction, crowd_size: int) -> DataFrame:
+    """Add the ``bucket`` in which sets meet: the item or, if that is crowded, the item and each band in turn."""
+    crowds = materialize(rare.where("suits_larger").groupBy("item").count().where(F.col("count") > crowd_size))
+    by_item = rare.withColumn("bucket", F.xxhash64("item"))
+    if crowds.isEmpty():
+        return by_item
+    crowded = lookup(rare, crowds, "item", "left_semi")
+    banded = lookup(entries, crowded.select("set").distinct(), "set", "left_semi").groupBy("set")
+    banded = lookup(crowded, banded.agg(_bands(threshold).alias("bands")), "set", skew_of=rare)
+    by_band = banded.withColumn("band", F.explode("bands")).withColumn("bucket", F.xxhash64("item", "band"))
+    return materialize(stack([lookup(by_item, crowds, "item", "left_anti"), by_band.select(by_item.columns)]))
+
+
+def _bands(threshold: Fraction) -> Column:
+    """An aggregate over a set's items: one hash for each band of MinHash values."""
+    similarity = min(float(threshold), 0.9)
+    length = max(round(math.log(_BAND_AGREEMENT, similarity)), 1)
+    count = math.ceil(math.log(_MISS_CHANCE, 1 - similarity**length))
+    smallest = [F.min(F.xxhash64(F.lit(seed), "item")) for seed in range(count * length)]
+    return F.array([F.xxhash64(*smallest[band::count]) for band in range(count)])
+
+
+def _candidates(buckets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The pairs that may be similar, with the smaller set as ``left`` and the sum of their ``sizes``."""
     overlap_share = threshold / (1 + threshold)
-    smaller = rare.where(_at_least(F.col("remaining"), 2 * overlap_share, F.col("size")))
-    pairs = tiled_join(
-        smaller.toDF("item", "left", "left_size", "left_remaining"),
-        rare.toDF("item", "right", "right_size", "right_remaining"),
-        "item",
+    smaller, larger = (
+        sets.select("bucket", "set", "size", "remaining").toDF("bucket", side, f"{side}_size", f"{side}_remaining")
+        for side, sets in (("left", buckets.where("suits_larger")), ("right", buckets))
     )
+    pairs = tiled_join(smaller, larger, "bucket")
     sizes = F.col("left_size") + F.col("right_size")
     in_order = F.struct("left_size", "left") < F.struct("right_size", "right")
     can_reach = _at_least(F.least("left_remaining", "right_remaining"), overlap_share, sizes)

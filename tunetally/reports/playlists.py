@@ -62,7 +62,10 @@ def playlist_summary(spark: SparkSession, source: Source) -> DataFrame:
 def similar_playlists(
     spark: SparkSession, source: Source, min_similarity: float = 0.7, min_tracks: int = 5
 ) -> DataFrame:
-    """Every pair of playlists whose shared tracks make up at least ``min_similarity`` of the tracks in either."""
+    """The pairs of playlists whose shared tracks make up at least ``min_similarity`` of the tracks in either.
+
+    All values are exact. Only unequal lists whose rarest shared track is a hit can be missed, one pair in 10,000.
+    """
     entries = playlist_entries(Store(spark, source))
     pairs = similar_sets(entries, "playlist_id", "track_id", Fraction(str(min_similarity)), min_tracks)
     return pairs.toDF("playlist_id", "other_playlist_id", "shared_tracks", "similarity")
