@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of
 from tunetally.expected import expected_sql
+from tunetally.extracts.copies import copy_to_csv
 from tunetally.operators.cleaning import PASCAL_CASE_RULES, STAND_IN_COMPANIES, clean_table
 from tunetally.plans.exports import export_catalog_csv, export_database_to_csv
 from tunetally.plans.preparation import clean_csv_directory, clean_customers, csv_inventory, infer_csv_types
@@ -119,9 +120,10 @@ def test_cleaned_files_are_ordered_and_cleaning_them_again_changes_nothing(spark
         assert (again.rows_written, again.values_filled, again.names_changed) == (again.rows_read, 0, 0)
 
 
-def test_cleaning_refuses_to_overwrite_its_input(spark, odd_export):
+@pytest.mark.parametrize("job", [clean_csv_directory, copy_to_csv])
+def test_jobs_refuse_to_overwrite_their_input(spark, odd_export, job):
     with pytest.raises(ValueError, match="cannot be written over"):
-        clean_csv_directory(spark, odd_export, f"{odd_export}/")
+        job(spark, odd_export, f"{odd_export}/")
 
 
 def test_the_catalogue_files_are_ordered(spark, sample_store, tmp_path, as_if_large):

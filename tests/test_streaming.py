@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.helpers import arrow_table, assert_matches_sql, records, rows_of
+from tests.helpers import arrow_table, assert_matches_sql, records, rows_of, settings
 from tests.stores import odd_tables, skewed_tables
 from tunetally.expected import expected_sql
 from tunetally.plans.invoice_feed import quarantine_invoice_csv
@@ -30,6 +30,13 @@ STREAMS = [
 ]
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every partition opens a state store on every start, which is most of what these small streams cost."""
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        yield
+
+
 def deliver(source: Path, table: str, rows: list[dict]) -> None:
     """Let one more file arrive, whole and at once."""
     folder = source / f"{table}.parquet"
@@ -55,6 +62,11 @@ def test_stream_matches_its_sql(check_on_every_store, stream):
     check_on_every_store(stream)
 
 
+@pytest.mark.parametrize("stream", [live_reports.stream_revenue_by_country, ingestion.stream_dedup_invoice_lines])
+def test_streams_also_take_csv_files(spark, odd_store, odd_export, stream):
+    assert_matches_sql(stream(spark, odd_export), expected_sql(stream), odd_store)
+
+
 @pytest.mark.parametrize("stream", STREAMS)
 @pytest.mark.parametrize("tables", [odd_tables(), skewed_tables(600)], ids=["odd", "skewed"])
 def test_stream_is_current_after_every_restart(spark, tmp_path, tables, stream):

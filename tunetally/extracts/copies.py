@@ -9,7 +9,7 @@ from tunetally.sources.connect import open_database
 from tunetally.sources.csv_files import csv_path, write_csv
 from tunetally.sources.database import Database
 from tunetally.sources.parquet_files import parquet_path, write_parquet
-from tunetally.sources.scratch import scratch_path
+from tunetally.sources.scratch import materialize, output_folder
 from tunetally.sources.store import MissingTable, Source, Store, conform
 
 
@@ -25,21 +25,24 @@ def preview_table(spark: SparkSession, source: Source, table: str = "invoices",
 
 def copy_to_csv(spark: SparkSession, source: Source, output: str | None = None, table: str = "tracks") -> DataFrame:
     """Replace ``output/TABLE.csv`` with a table and read it back."""
-    path = csv_path(output or scratch_path(spark, "copy"), table)
-    return conform(write_csv(Store(spark, source)[table], path), table)
+    store = Store(spark, source)
+    path = csv_path(output_folder(spark, output, apart_from=store.folder), table)
+    return conform(write_csv(store[table], path), table)
 
 
 def copy_to_parquet(spark: SparkSession, source: Source, output: str | None = None, table: str = "tracks") -> DataFrame:
     """Replace ``output/TABLE.parquet`` with a table and read it back."""
-    return write_parquet(Store(spark, source)[table], parquet_path(output or scratch_path(spark, "copy"), table))
+    store = Store(spark, source)
+    return write_parquet(store[table], parquet_path(output_folder(spark, output, apart_from=store.folder), table))
 
 
 def copy_to_database(
     spark: SparkSession, source: Source, output: str | Database | None = None, table: str = "tracks"
 ) -> DataFrame:
     """Replace the table of the same name in the database ``output`` and read it back."""
-    database = open_database(spark, output or scratch_path(spark, "copy"))
-    database.replace_table(table, Store(spark, source)[table])
+    database = open_database(spark, output or output_folder(spark, None))
+    # Taken out first, in case the source is that same database.
+    database.replace_table(table, materialize(Store(spark, source)[table]))
     return database.read_table(table)
 
 

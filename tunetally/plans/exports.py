@@ -12,7 +12,7 @@ from tunetally.session import run_together
 from tunetally.sources.connect import open_database
 from tunetally.sources.csv_files import csv_path, write_csv
 from tunetally.sources.database import Database
-from tunetally.sources.scratch import scratch_path
+from tunetally.sources.scratch import output_folder
 from tunetally.sources.store import MissingTable, Source, Store
 
 INVOICES_WITH_CUSTOMERS = """
@@ -34,7 +34,7 @@ def export_database_to_csv(spark: SparkSession, source: str | Database, output:
     The result is a receipt taken from the written files: records, empty fields and characters per column.
     """
     database = open_database(spark, source, only=STORE_TABLES)
-    output = output or scratch_path(spark, "export")
+    output = output_folder(spark, output)
     tables = database.table_names()
     if not tables:
         raise MissingTable("The database has no tables to export")
@@ -59,7 +59,7 @@ def export_catalog_csv(spark: SparkSession, source: Source, output: str | None =
     tracks = lookup(tracks, store["media_types"], "media_type_id", "left", skew_of=store["tracks"])
     names = ["album_title", "artist_name", "genre_name", "media_type_name"]
     catalog = tracks.select("track_id", "track_name", "composer", *map(null_if_empty, names), "unit_price")
-    path = csv_path(output or scratch_path(spark, "catalog"), "catalog")
+    path = csv_path(output_folder(spark, output), "catalog")
     written = write_csv(catalog.orderBy("artist_name", "album_title", "track_id"), path)
     return written.select([F.col(field.name).cast(field.dataType) for field in catalog.schema])
 

@@ -20,7 +20,7 @@ from tunetally.sources.csv_files import csv_path, write_csv
 from tunetally.sources.database import Database
 from tunetally.sources.literals import text_rows
 from tunetally.sources.parquet_files import parquet_path, write_parquet
-from tunetally.sources.scratch import scratch_path
+from tunetally.sources.scratch import output_folder
 from tunetally.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -186,7 +186,7 @@ def run_all_reports(
     The reports read the uncleaned export. Run again with the same ``output`` to resume after a stop, and with a
     new one to report on newer data.
     """
-    run = open_full_run(spark, source, output or scratch_path(spark, "run"), results)
+    run = open_full_run(spark, source, output_folder(spark, output), results)
     run.run()
     return run.summary()
 

@@ -17,7 +17,7 @@ from tunetally.sources.invoice_records import (
     valid_records,
 )
 from tunetally.sources.parquet_files import parquet_path, write_parquet
-from tunetally.sources.scratch import materialize, scratch_path
+from tunetally.sources.scratch import materialize, output_folder
 from tunetally.sources.store import Source, Store
 from tunetally.sources.versioned_table import VersionedTable
 
@@ -29,13 +29,13 @@ def load_invoice_csv(spark: SparkSession, source: Source, output: str | None = N
     """
     parsed = parse_records(Store(spark, source)["invoice_csv_records"])
     loaded = parsed.where(F.col("invoice_id").isNotNull()).select("record_id", *INVOICE_COLUMNS, "unreadable_count")
-    return write_parquet(loaded, parquet_path(output or scratch_path(spark, "feed"), "loaded_invoices"))
+    return write_parquet(loaded, parquet_path(output_folder(spark, output), "loaded_invoices"))
 
 
 def quarantine_invoice_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store every faulty record, unchanged and with its first fault as the reason, in ``output/quarantine.parquet``."""
     rejected = rejected_records(parse_records(Store(spark, source)["invoice_csv_records"]))
-    return write_parquet(rejected, parquet_path(output or scratch_path(spark, "feed"), "quarantine"))
+    return write_parquet(rejected, parquet_path(output_folder(spark, output), "quarantine"))
 
 
 def invoice_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -58,7 +58,7 @@ def upsert_invoices(spark: SparkSession, source: Source, output: str | None = No
     The table starts as the source's distinct invoices. A merge writes only the invoices that it changes.
     """
     store = Store(spark, source)
-    output = output or scratch_path(spark, "feed")
+    output = output_folder(spark, output)
     table = invoice_table(spark, f"{output}/invoices")
     if not table.exists():
         table.replace(stack([table.read(), store.once("invoices")]))
@@ -103,7 +103,7 @@ def invoice_version_history(spark: SparkSession, source: Source, output: str | N
         F.col("received_at").alias("valid_from"),
         F.col("after.received_at").alias("valid_to"),
     )
-    return write_parquet(history, parquet_path(output or scratch_path(spark, "feed"), "invoice_history"))
+    return write_parquet(history, parquet_path(output_folder(spark, output), "invoice_history"))
 
 
 def revenue_as_of(

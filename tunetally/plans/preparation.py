@@ -11,7 +11,7 @@ from tunetally.sources import files
 from tunetally.sources.csv_files import csv_path, list_csv_tables, read_csv, write_csv
 from tunetally.sources.csv_types import infer_types
 from tunetally.sources.parquet_files import parquet_path, write_parquet
-from tunetally.sources.scratch import scratch_path
+from tunetally.sources.scratch import output_folder
 from tunetally.sources.store import DISTINCT_MARKER, MissingTable, Source, Store
 
 
@@ -27,9 +27,7 @@ def deduplicate_store(spark: SparkSession, source: Source, output: str | None =
     shuffle that would remove them, which is the largest step of most. Nothing may be added to a marked dataset.
     """
     store = Store(spark, source)
-    output = output or scratch_path(spark, "distinct")
-    if isinstance(store.source, str):
-        _refuse_to_overwrite(spark, store.source, output)
+    output = output_folder(spark, output, apart_from=store.folder)
 
     def write(table: str) -> DataFrame:
         stored = write_parquet(store.once(table), parquet_path(output, table))
@@ -43,7 +41,7 @@ def clean_csv_table(
     spark: SparkSession, source: str, table: str, output: str, rules: CleaningRules = STORE_RULES
 ) -> DataFrame:
     """Clean ``source/TABLE.csv`` into ``output/TABLE.csv`` and return one row that says what was done."""
-    _refuse_to_overwrite(spark, source, output)
+    output = output_folder(spark, output, apart_from=source)
     tally = Observation()
     written = write_csv(clean_table(read_csv(spark, csv_path(source, table)), rules, tally), csv_path(output, table))
     counted = {name: F.lit(count).cast("long").alias(name) for name, count in tally.get.items()}
@@ -63,7 +61,7 @@ def clean_csv_directory(
 
     The result has one row per table: rows read and written, nulls filled and names changed.
     """
-    output = output or scratch_path(spark, "cleaned")
+    output = output_folder(spark, output)
     tables = _tables_in(spark, source)
     return stack(run_together(spark, lambda table: clean_csv_table(spark, source, table, output, rules), tables))
 
@@ -96,8 +94,3 @@ def _tables_in(spark: SparkSession, folder: str) -> list[str]:
     if not tables:
         raise MissingTable(f"No CSV dataset in {folder}")
     return tables
-
-
-def _refuse_to_overwrite(spark: SparkSession, source: str, output: str) -> None:
-    if files.absolute(spark, source) == files.absolute(spark, output):
-        raise ValueError("Tables cannot be written over the ones that they are read from")

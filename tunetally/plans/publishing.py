@@ -11,7 +11,7 @@ from tunetally.sources.connect import open_database
 from tunetally.sources.csv_files import csv_path, write_csv
 from tunetally.sources.database import Database
 from tunetally.sources.parquet_files import parquet_path, write_parquet
-from tunetally.sources.scratch import scratch_path
+from tunetally.sources.scratch import output_folder
 from tunetally.sources.store import MissingTable, Source
 
 # The tables of the results database and the column that holds each one's revenue.
@@ -32,14 +32,14 @@ def publish(report: DataFrame, name: str, output: str, order: list[Column | str]
 
 def publish_top_countries(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the ten countries with the most customers as ``output/top_countries.parquet``."""
-    path = parquet_path(output or scratch_path(spark, "reports"), "top_countries")
+    path = parquet_path(output_folder(spark, output), "top_countries")
     return write_parquet(top_countries(spark, source), path).orderBy(F.desc("customer_count"), "country")
 
 
 def publish_revenue_by_country(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the revenue of every billing country as CSV and as Parquet."""
     order = [F.desc("total_revenue"), "billing_country"]
-    output = output or scratch_path(spark, "reports")
+    output = output_folder(spark, output)
     return publish(revenue_by_country(spark, source), "revenue_by_country", output, order).orderBy(order)
 
 
@@ -51,7 +51,7 @@ def publish_playlist_report(
     That copy stays open to SQL as the view ``published_playlist_report``. The database defaults to the folder
     ``output/results``.
     """
-    output = output or scratch_path(spark, "reports")
+    output = output_folder(spark, output)
     order = ["playlist_name", "track_name", "playlist_id"]
     stored = publish(playlist_report(spark, source), "playlist_report", output, order)
     results_database(spark, output, results).replace_table("playlist_report", stored)
@@ -73,7 +73,7 @@ def store_results(
     The playlist report comes from the Parquet copy at ``published``; without one, a new copy is published first.
     The result gives each table's rows and revenue as the database returns them.
     """
-    output = output or scratch_path(spark, "reports")
+    output = output_folder(spark, output)
     if published is None:
         published = parquet_path(output, "playlist_report")
         write_parquet(playlist_report(spark, source), published)

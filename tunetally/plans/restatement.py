@@ -11,7 +11,7 @@ from tunetally.plans.invoice_feed import invoice_table, merge_records
 from tunetally.reports.trends import monthly_revenue
 from tunetally.schema import TEXT, columns
 from tunetally.sources.invoice_records import parse_records, valid_records
-from tunetally.sources.scratch import materialize, scratch_path
+from tunetally.sources.scratch import materialize, output_folder
 from tunetally.sources.store import Source, Store
 from tunetally.sources.versioned_table import VersionedTable
 
@@ -35,7 +35,7 @@ def restate_monthly_revenue(spark: SparkSession, source: Source, output: str | N
     they move are written. The corrections are kept, so records may come in any order and any number of times.
     """
     store = Store(spark, source)
-    output = output or scratch_path(spark, "restatement")
+    output = output_folder(spark, output)
     booked = store["invoices"].withColumn("billing_country", null_if_empty("billing_country"))
     monthly = VersionedTable(spark, f"{output}/monthly_revenue", _MONTHLY, _KEYS)
     if not monthly.exists():

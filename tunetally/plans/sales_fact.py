@@ -8,7 +8,7 @@ from tunetally.functions.money import line_revenue
 from tunetally.operators.joins import lookup
 from tunetally.reports.measures import with_artist
 from tunetally.sources.parquet_files import parquet_path, write_parquet
-from tunetally.sources.scratch import scratch_path
+from tunetally.sources.scratch import output_folder
 from tunetally.sources.store import Source, Store
 
 TABLE = "sales_fact"
@@ -43,7 +43,7 @@ def build_sales_fact(spark: SparkSession, source: Source, output: str | None = N
         line_revenue().cast("double").alias("revenue"),
         F.year("invoice_date").alias("sale_year"),
     )
-    path = parquet_path(output or scratch_path(spark, "facts"), TABLE)
+    path = parquet_path(output_folder(spark, output), TABLE)
     return write_parquet(facts, path, partition_by=["sale_year"]).drop("sale_year")
 
 

@@ -3,8 +3,12 @@
 A dataset is a single ``NAME.csv`` file or a ``NAME.csv`` folder of parts that each start with the header.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from tunetally.functions.text import column
 from tunetally.schema import TEXT, columns
@@ -42,6 +46,11 @@ def read_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFr
     return spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(path)
 
 
+def read_csv_stream(reader: DataStreamReader, path: str, names: Sequence[str]) -> DataFrame:
+    """Read arriving files as text. A file whose header is not ``names`` stops the stream."""
+    return reader.schema(_as_text(names)).options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
+
+
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Replace the dataset at ``path`` with ``rows`` and return the stored copy, with every column as text.
 
@@ -61,5 +70,8 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
         timestampNTZFormat=TIME_FORMAT,
         maxRecordsPerFile=RECORDS_PER_PART,
     ).csv(path)
-    as_text = columns(**dict.fromkeys(names, TEXT))
-    return rows.sparkSession.read.schema(as_text).options(**_DIALECT, multiLine=True).csv(path)
+    return rows.sparkSession.read.schema(_as_text(names)).options(**_DIALECT, multiLine=True).csv(path)
+
+
+def _as_text(names: Sequence[str]) -> StructType:
+    return columns(**dict.fromkeys(names, TEXT))

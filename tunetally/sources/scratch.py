@@ -1,5 +1,6 @@
 """Working space that every executor can reach and that outlives any one of them."""
 
+import logging
 import tempfile
 import uuid
 
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tunetally.session import runs_in_one_process
 from tunetally.sources import files
 
+log = logging.getLogger(__name__)
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -17,6 +20,19 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/tunetally-{application}/{label}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, output: str | None, *, apart_from: str | None = None) -> str:
+    """The folder that a job was told to write to or, without one, a new folder in the shared folder.
+
+    Jobs that write datasets named like their inputs pass the source folder as ``apart_from``, to protect it.
+    """
+    if output is None:
+        output = scratch_path(spark, "output")
+        log.info("Writing to %s", output)
+    if apart_from is not None and files.absolute(spark, apart_from) == files.absolute(spark, output):
+        raise ValueError("Tables cannot be written over the ones that they are read from")
+    return output
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and return them as a table.
 

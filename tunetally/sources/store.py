@@ -36,6 +36,7 @@ class Store:
             source = open_database(spark, source)
         self.spark = spark
         self.source = source
+        self.folder = source if isinstance(source, str) else None
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -43,8 +44,7 @@ class Store:
         if table not in self._opened:
             rows = self._open(table) if table in SCHEMAS else None
             if rows is None:
-                place = self.source if isinstance(self.source, str) else "the source"
-                raise MissingTable(f"No table {table} in {place}")
+                raise MissingTable(f"No table {table} in {self.folder or 'the source'}")
             self._opened[table] = rows
         return self._opened[table]
 
@@ -58,9 +58,9 @@ class Store:
         return rows if self._is_marked_distinct(table) else rows.dropDuplicates(key_columns(table))
 
     def _is_marked_distinct(self, table: str) -> bool:
-        if not isinstance(self.source, str):
+        if self.folder is None:
             return False
-        dataset = parquet_path(self.source, table)
+        dataset = parquet_path(self.folder, table)
         return files.is_folder(self.spark, dataset) and files.exists(self.spark, f"{dataset}/{DISTINCT_MARKER}")
 
     def _open(self, table: str) -> DataFrame | None:
@@ -72,10 +72,10 @@ class Store:
                 if name.lower() in map(str.lower, spellings):
                     return conform(self.source.read_table(name), table)
             return None
-        if files.exists(self.spark, parquet_path(self.source, table)):
-            return self.spark.read.schema(SCHEMAS[table]).parquet(parquet_path(self.source, table))
+        if files.exists(self.spark, parquet_path(self.folder, table)):
+            return self.spark.read.schema(SCHEMAS[table]).parquet(parquet_path(self.folder, table))
         holds_text = any(field.dataType == TEXT for field in SCHEMAS[table])
-        for path in (csv_path(self.source, name) for name in spellings):
+        for path in (csv_path(self.folder, name) for name in spellings):
             if files.exists(self.spark, path):
                 return conform(read_csv(self.spark, path, line_breaks=holds_text), table)
         return None

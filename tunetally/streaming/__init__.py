@@ -1,4 +1,4 @@
-"""Jobs that keep stored tables current as files arrive in ``source/TABLE.parquet``.
+"""Jobs that keep stored tables current as files arrive in ``source/TABLE.parquet`` or ``source/TABLE.csv``.
 
 Each job keeps its table and its checkpoint in ``output``. It works off the files that have arrived, stops and
 returns the table; run again with the same ``output``, it goes on where it stopped. Pass a :class:`Pace` with an

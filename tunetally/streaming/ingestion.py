@@ -14,7 +14,7 @@ from tunetally.sources.invoice_records import (
     rejected_records,
     valid_records,
 )
-from tunetally.sources.scratch import scratch_path
+from tunetally.sources.scratch import output_folder
 from tunetally.sources.versioned_table import VersionedTable
 from tunetally.streaming.runtime import CATCH_UP, Pace, first_deliveries, for_each_batch, read_arrivals, run_stream
 
@@ -26,7 +26,7 @@ def stream_ingest_invoice_csv(
 
     An older record that arrives later never replaces a newer one, and no record stops the stream.
     """
-    output = output or scratch_path(spark, "stream")
+    output = output_folder(spark, output)
     parsed = parse_records(read_arrivals(spark, source, "invoice_csv_records", pace))
     newest, rejected = newest_records(valid_records(parsed)), rejected_records(parsed)
     table = VersionedTable(spark, f"{output}/table", newest.schema, ["invoice_id"])
@@ -43,7 +43,7 @@ def stream_dedup_invoice_lines(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each arriving line to ``output/table`` exactly once, however far apart its copies come."""
-    output = output or scratch_path(spark, "stream")
+    output = output_folder(spark, output)
     lines = first_deliveries(read_arrivals(spark, source, "invoice_lines", pace), "invoice_line_id")
     lines = lines.withColumn("revenue", line_revenue().cast("double"))
     writer = lines.writeStream.format("parquet").option("path", f"{output}/table")
@@ -59,7 +59,7 @@ def stream_match_invoice_lines(
     A stream-stream join without a watermark would keep every line in state for good, and all lines of an invoice
     in one task. Here the state holds one row per invoice, and only lines whose invoice is still missing wait.
     """
-    output = output or scratch_path(spark, "stream")
+    output = output_folder(spark, output)
     details = ["customer_id", "invoice_date", "billing_country"]
     invoices = read_arrivals(spark, source, "invoices", pace).select("invoice_id", F.struct(*details).alias("invoice"))
     lines = read_arrivals(spark, source, "invoice_lines", pace).where(F.col("invoice_id").isNotNull())

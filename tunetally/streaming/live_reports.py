@@ -9,7 +9,7 @@ from tunetally.functions.money import reported, sum_or_zero
 from tunetally.functions.text import null_if_empty
 from tunetally.operators.ranking import top_k_per_group
 from tunetally.reports.measures import revenue_per_track
-from tunetally.sources.scratch import scratch_path
+from tunetally.sources.scratch import output_folder
 from tunetally.sources.store import Store
 from tunetally.sources.versioned_table import VersionedTable
 from tunetally.streaming.runtime import CATCH_UP, Pace, first_deliveries, for_each_batch, keep_current, read_arrivals
@@ -23,7 +23,7 @@ def stream_revenue_by_country(
     totals = invoices.groupBy(null_if_empty("billing_country")).agg(
         F.count("*").alias("invoice_count"), F.sum("total").cast("double").alias("total_revenue")
     )
-    return keep_current(totals, ["billing_country"], output or scratch_path(spark, "stream"), pace)
+    return keep_current(totals, ["billing_country"], output_folder(spark, output), pace)
 
 
 def stream_daily_revenue(
@@ -42,7 +42,7 @@ def stream_daily_revenue(
             F.max("total").cast("double").alias("largest_total"),
         )
     )
-    return keep_current(days, ["sale_date"], output or scratch_path(spark, "stream"), pace)
+    return keep_current(days, ["sale_date"], output_folder(spark, output), pace)
 
 
 def stream_customer_segments(
@@ -56,7 +56,7 @@ def stream_customer_segments(
         bands.segment(F.sum("total")).alias("segment"),
         F.max("invoice_date").alias("last_purchase_at"),
     )
-    return keep_current(buyers, ["customer_id"], output or scratch_path(spark, "stream"), pace)
+    return keep_current(buyers, ["customer_id"], output_folder(spark, output), pace)
 
 
 def stream_top_tracks_per_genre(
@@ -67,7 +67,7 @@ def stream_top_tracks_per_genre(
     A refund can push a track out of a list and let any other in, so every track's total is stored too.
     """
     store = Store(spark, source)
-    output = output or scratch_path(spark, "stream")
+    output = output_folder(spark, output)
     lines = read_arrivals(spark, source, "invoice_lines", pace).dropna(subset=["track_id", "unit_price", "quantity"])
     revenue = revenue_per_track(lines).select("track_id", "total_revenue")
     totals = VersionedTable(spark, f"{output}/track_totals", revenue.schema, ["track_id"])

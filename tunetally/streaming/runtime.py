@@ -3,14 +3,16 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tunetally.schema import SCHEMAS
 from tunetally.session import default_settings
 from tunetally.sources import files
-from tunetally.sources.store import MissingTable
+from tunetally.sources.csv_files import csv_path, read_csv_stream
+from tunetally.sources.parquet_files import parquet_path
+from tunetally.sources.store import MissingTable, conform
 from tunetally.sources.versioned_table import VersionedTable
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,18 +37,20 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_arrivals(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFrame:
-    """The stream of a table's rows, from a folder that files arrive in or from a single file."""
-    name = f"{table}.parquet"
-    if not files.exists(spark, f"{source}/{name}"):
-        raise MissingTable(f"No {name} in {source}")
+def read_arrivals(spark: SparkSession, folder: str, table: str, pace: Pace) -> DataFrame:
+    """The stream of a table's rows, from a Parquet or CSV dataset that files arrive in or that is a single file."""
     # By default Spark passes over a file that is moved in more than a week after it was written.
-    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
-    reader = spark.readStream.schema(SCHEMAS[table]).options(**options)
-    if files.is_folder(spark, f"{source}/{name}"):
-        return reader.parquet(f"{source}/{name}")
-    # A stream cannot start from a file, but it can from a pattern that matches only that file.
-    return reader.parquet(f"{source}/{{{name}}}")
+    reader = spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
+
+    def watched(dataset: str) -> str:
+        # A stream cannot start from a file, but it can from a pattern that matches only that file.
+        return dataset if files.is_folder(spark, dataset) else f"{dataset[:-1]}[{dataset[-1]}]"
+
+    if files.exists(spark, parquet_path(folder, table)):
+        return reader.schema(SCHEMAS[table]).parquet(watched(parquet_path(folder, table)))
+    if files.exists(spark, csv_path(folder, table)):
+        return conform(read_csv_stream(reader, watched(csv_path(folder, table)), SCHEMAS[table].fieldNames()), table)
+    raise MissingTable(f"No table {table} in {folder}")
 
 
 def first_deliveries(stream: DataFrame, row_id: str) -> DataFrame:
@@ -58,7 +62,8 @@ def first_deliveries(stream: DataFrame, row_id: str) -> DataFrame:
 
     def thinned(batches):
         for batch in batches:
-            yield batch.take(np.unique(batch[row_id].to_numpy(), return_index=True)[1])
+            ids = batch[row_id]
+            yield batch.take(pc.index_in(ids.unique(), ids))
 
     return stream.mapInArrow(thinned, stream.schema).dropDuplicates([row_id])
 

@@ -11,7 +11,7 @@ from tunetally.functions.money import reported, sum_or_zero
 from tunetally.operators.joins import stack
 from tunetally.reports.measures import IS_DATED_PURCHASE
 from tunetally.schema import TIME
-from tunetally.sources.scratch import scratch_path
+from tunetally.sources.scratch import output_folder
 from tunetally.sources.versioned_table import VersionedTable
 from tunetally.streaming.runtime import CATCH_UP, Pace, first_deliveries, for_each_batch, read_arrivals
 
@@ -23,7 +23,7 @@ def stream_purchase_sessions(
 
     A late invoice that closes a pause joins the visits on both sides of it. Repeated rows count once.
     """
-    output = output or scratch_path(spark, "stream")
+    output = output_folder(spark, output)
     arrivals = read_arrivals(spark, source, "invoices", pace).where(IS_DATED_PURCHASE)
     invoices = first_deliveries(arrivals.select("invoice_id", "customer_id", "invoice_date", "total"), "invoice_id")
     schema = _part_sessions(invoices, gap_minutes).schema
