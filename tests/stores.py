@@ -7,8 +7,10 @@ from tests.helpers import records
 
 LARGEST_ID = 2**63 - 1
 SMALLEST_ID = -(2**63)
-HEADER = "invoice_id,customer_id,invoice_date,billing_address,billing_city,billing_state,billing_country,"
-HEADER += "billing_postal_code,total"
+HEADER = (
+    "invoice_id,customer_id,invoice_date,billing_address,billing_city,billing_state,billing_country,"
+    "billing_postal_code,total"
+)
 
 
 def odd_tables() -> dict[str, list[dict]]:
@@ -71,6 +73,7 @@ def odd_tables() -> dict[str, list[dict]]:
     )
     entries = [(1, 10), (1, 10), (1, 14), (2, 14), (2, 10), (2, 404), (404, 10), (4, 404), (5, 17)]
     entries += [(playlist, track) for playlist in (6, 7, LARGEST_ID) for track in (10, 11, 12, 13, 15)] + [(7, 16)]
+    # Made-up records: valid ones first, then one for each way of being damaged.
     texts = [
         HEADER,
         "1,1,2022-01-02 23:59:59,\"12 \"\"Quay\"\", rear\nFloor 2\",,,Brevia,,19.99",

@@ -86,6 +86,14 @@ def test_best_sellers_are_the_tracks_above_the_share(spark, store):
     assert sorted(rows_of(estimates.approx_best_sellers(spark, store))) == sorted(run_sql(exact, store))
 
 
+@pytest.mark.parametrize("partitions", [1, 100])
+def test_tracks_just_at_the_share_are_found_wherever_their_lines_lie(spark, partitions):
+    track = "CASE WHEN id % 500 = 7 THEN -1 WHEN id < 1002 THEN -2 WHEN id >= 498998 THEN -3 WHEN id < 2003 THEN -4 END"
+    lines = spark.range(500_000, numPartitions=partitions).selectExpr(f"coalesce({track}, id) AS track_id")
+    found = estimates.approx_best_sellers(spark, {"invoice_lines": lines})
+    assert sorted(rows_of(found)) == [(track_id, 1000, 500_000) for track_id in (-3, -2, -1)]
+
+
 def test_audience_overlaps_are_within_three_percent_of_the_union(spark, store):
     audiences = defaultdict(set)
     for genre, customer in run_sql(read_sql("reports", "genre_buyers"), store):

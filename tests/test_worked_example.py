@@ -10,6 +10,7 @@ from tunetally import cli
 from tunetally.functions.labels import SpendBands
 from tunetally.sources.csv_files import read_csv
 
+# The people and sales are made up for the test.
 STORE = """
     CREATE TABLE Customer (CustomerId INTEGER, FirstName TEXT, LastName TEXT, Country TEXT, Age INTEGER);
     INSERT INTO Customer VALUES (1, 'Ana', 'Silva', 'Brazil', 25), (2, 'Bo', 'CHEN', 'Canada', 26),

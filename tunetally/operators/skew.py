@@ -28,14 +28,10 @@ class HotKeys:
     @cached_property
     def values(self) -> list:
         """The hot values, hottest first."""
-        counts = self._keys.sample(_SAMPLE_FRACTION, seed=0).rollup("key")
-        counts = counts.agg(F.count("*").alias("rows"), F.grouping("key").alias("is_total"))
-        largest = counts.orderBy(F.desc("is_total"), F.desc("rows")).take(1 + _MOST_HOT_KEYS)
-        if not largest:
-            return []
-        total, *groups = largest
-        limit = max(total.rows / self._partitions / 2, _FEWEST_SAMPLED_ROWS)
-        return [group.key for group in groups if group.rows > limit]
+        counts = self._keys.sample(_SAMPLE_FRACTION, seed=0).groupBy("key").count()
+        half_a_partition = counts.agg(F.sum("count") / self._partitions / 2).scalar()
+        hot = counts.where(F.col("count") > F.greatest(half_a_partition, F.lit(_FEWEST_SAMPLED_ROWS)))
+        return [row.key for row in hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
 
     def include(self, key: str) -> Column:
         """Whether a row's value in the column ``key`` is hot; never null."""

@@ -42,7 +42,10 @@ def tracks_bought_together(spark: SparkSession, source: Source, min_baskets: int
 def frequent_genre_sets(spark: SparkSession, source: Source, min_percent: int = 5) -> DataFrame:
     """Every set of two or more genres that at least ``min_percent`` of the buyers have all bought, for bundles."""
     buyers = genre_buyers(Store(spark, source)).distinct().groupBy("customer_id")
-    tastes = materialize(buyers.agg(F.collect_list("genre_id").alias("items")).select("items"))
+    tastes = buyers.agg(F.sort_array(F.collect_list("genre_id")).alias("items"))
+    # FP-growth merges one tree per input task. With equal tastes side by side, those trees together grow with the
+    # number of different tastes, which the genre table bounds, and not with the number of buyers.
+    tastes = materialize(tastes.repartitionByRange("items", "customer_id").select("items"))
     buyer_count = tastes.count()
     needed = max(-(-buyer_count * min_percent // 100), 1)
     # Half a buyer below the limit, so that floating-point error cannot move it to the next whole buyer.

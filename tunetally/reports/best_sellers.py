@@ -36,6 +36,7 @@ def top_tracks_by_name(spark: SparkSession, source: Source, k: int = 10) -> Data
     """The songs that earned the most, where tracks with the same name and artist name are one song.
 
     Repeated rows all count. Tracks without an album or an artist drop out.
+    In SQL it is the view of the same name, from :mod:`tunetally.plans.sql_views`.
     """
     store = Store(spark, source)
     names = ["track_name", "artist_name"]
@@ -57,7 +58,10 @@ def top_tracks_plain(spark: SparkSession, source: Source, k: int = 10) -> DataFr
 
 
 def top_genres(spark: SparkSession, source: Source, k: int = 5) -> DataFrame:
-    """The genres that earned the most. Repeated rows all count, and genres with one name stay apart."""
+    """The genres that earned the most. Repeated rows all count, and genres with one name stay apart.
+
+    In SQL it is the view of the same name, from :mod:`tunetally.plans.sql_views`.
+    """
     store = Store(spark, source)
     sold = revenue_per_track(store["invoice_lines"]).join(store["tracks"], "track_id")
     genres = sold.groupBy("genre_id").agg(F.sum("total_revenue").alias("total_revenue"))

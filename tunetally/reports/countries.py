@@ -20,7 +20,10 @@ def home_countries(store: Store) -> DataFrame:
 
 
 def top_countries(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
-    """The home countries with the most customers, buyers or not. Repeated rows all count."""
+    """The home countries with the most customers, buyers or not. Repeated rows all count.
+
+    In SQL it is the view of the same name, from :mod:`tunetally.plans.sql_views`.
+    """
     customers = Store(spark, source)["store_customers"]
     counts = customers.groupBy(or_unknown("country")).agg(F.count("*").alias("customer_count"))
     return top_k(counts, "customer_count", k, ties=["country"])
@@ -30,6 +33,7 @@ def revenue_by_country(spark: SparkSession, source: Source) -> DataFrame:
     """The invoice total of every billing country, largest first.
 
     Repeated rows all count. Invoices without a country form a null group, so the rows add up to the whole table.
+    In SQL it is the view of the same name, from :mod:`tunetally.plans.sql_views`.
     """
     invoices = Store(spark, source)["invoices"]
     totals = invoices.groupBy(null_if_empty("billing_country")).agg(F.sum("total").alias("total_revenue"))

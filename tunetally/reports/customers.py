@@ -20,6 +20,7 @@ def top_customers(spark: SparkSession, source: Source, k: int = 10) -> DataFrame
     """The customers who spent the most.
 
     Repeated rows all count, so each copy of a customer's row takes a place. Unknown customers drop out first.
+    In SQL it is the view of the same name, from :mod:`tunetally.plans.sql_views`.
     """
     store = Store(spark, source)
     buyers = lookup(store["store_customers"], spend_per_customer(store["invoices"]), "customer_id")
@@ -38,6 +39,7 @@ def age_group_report(
     """Purchases and revenue per age group, from the customers' ``age`` column or, without one, a stand-in age.
 
     Repeated rows all count: an invoice row counts once for each copy of its customer's row.
+    In SQL it is the view of the same name, from :mod:`tunetally.plans.sql_views`, always with stand-in ages.
     """
     store = Store(spark, source)
     customers = store["store_customers"]

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetally.functions.money import sum_or_zero
@@ -15,6 +15,9 @@ from tunetally.sources.store import Source, Store
 # 0.55% beyond, and does not depend on the order of the rows.
 _SKETCH_BITS = 15
 
+# A scan has one sketch per task. They are merged in this many lots first, so that no task has to merge them all.
+_MERGE_LOTS = 64
+
 
 def approx_buyers_by_country(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct buyers per billing country and year, with subtotals that count each buyer once.
@@ -22,7 +25,7 @@ def approx_buyers_by_country(spark: SparkSession, source: Source) -> DataFrame:
     The subtotals are unions of the finest sketches, so the invoices are read and hashed only once.
     """
     invoices = Store(spark, source)["invoices"].where(IS_DATED_PURCHASE)
-    cells = invoices.groupBy("billing_country", F.year("invoice_date").alias("sale_year")).agg(
+    cells = invoices.groupBy("billing_country", F.year("invoice_date").alias("sale_year"), _merge_lot()).agg(
         F.count("*").alias("rows"), F.theta_sketch_agg("customer_id", _SKETCH_BITS).alias("buyers")
     )
     cube = cells.cube("billing_country", "sale_year").agg(
@@ -53,11 +56,15 @@ def approx_spend_quantiles(
 def approx_best_sellers(spark: SparkSession, source: Source, one_in: int = 500) -> DataFrame:
     """The tracks that are on at least one in ``one_in`` invoice lines. Repeated rows all count.
 
-    A Misra-Gries summary names at most ``2 * one_in`` candidates and misses no such track. A second scan counts
-    just those, so neither scan shuffles more than a few thousand rows per task, however large the catalogue.
+    Such a track has that share in at least one lot of the lines, and a frequent-items sketch, which never counts too
+    low, names it there. A second scan counts just these candidates, of which a lot has little more than ``one_in``.
+    So neither scan shuffles more than a few thousand rows per task, however large the catalogue.
     """
     lines = Store(spark, source)["invoice_lines"].select("track_id").where(F.col("track_id").isNotNull())
-    candidates = lines.freqItems(["track_id"], support=0.5 / one_in).first()[0]
+    commonest = F.call_function("approx_top_k", F.col("track_id"), F.lit(2 * one_in), F.lit(10 * one_in))
+    lots = lines.groupBy(_merge_lot()).agg(commonest.alias("commonest"), F.count("*").alias("lines"))
+    frequent = lots.select("lines", F.inline("commonest")).where(F.col("count") * one_in >= F.col("lines"))
+    candidates = [row.item for row in frequent.select("item").distinct().collect()]
     candidate = F.when(F.col("track_id").isin(candidates), F.col("track_id")).alias("track_id")
     counts = lines.groupBy(candidate).agg(F.count("*").alias("approx_lines"))
     counts = counts.withColumn("all_lines", counts.agg(sum_or_zero("approx_lines")).scalar())
@@ -83,3 +90,7 @@ def approx_genre_audience_overlap(spark: SparkSession, source: Source) -> DataFr
     return pairs.select(
         "genre_id", "other_genre_id", "approx_either", F.least(both, "approx_either").alias("approx_both")
     )
+
+
+def _merge_lot() -> Column:
+    return (F.spark_partition_id() % _MERGE_LOTS).alias("lot")

@@ -19,6 +19,7 @@ def playlist_report(spark: SparkSession, source: Source) -> DataFrame:
 
     Repeated invoice lines all count. A track shows its whole revenue in every playlist that holds it, so the
     column does not add up to the store's sales.
+    In SQL it is the view of the same name, from :mod:`tunetally.plans.sql_views`.
     """
     store = Store(spark, source)
     tracks = store["tracks"].join(revenue_per_track(store["invoice_lines"]), "track_id", "left")

@@ -1,5 +1,7 @@
 """Folder listings and small marker files, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -45,10 +47,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-def remove_at_exit(spark: SparkSession, made_here: str) -> None:
-    """Remove a folder that this application has just made when the application ends."""
-    file_system, location = _locate(spark, made_here)
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new name inside ``parent``. That folder alone is removed when the application ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    return path
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

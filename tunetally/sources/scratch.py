@@ -16,8 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the cluster's shared folder. All paths of one application lie under one parent."""
-    application = spark.conf.get("spark.app.id")
-    return f"{_shared_folder(spark)}/tunetally-{application}/{label}-{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output: str | None, *, apart_from: str | None = None) -> str:
@@ -40,12 +39,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     gets a new folder of its own, which is removed when the application ends.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.mode("errorifexists").parquet(path)
-    files.remove_at_exit(spark, path)
+    path = f"{files.make_temporary_folder(spark, _application_folder(spark))}/rows"
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark)}/tunetally-{spark.conf.get('spark.app.id')}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
