@@ -1,5 +1,6 @@
 """Starting a Spark session and working with its settings."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,9 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Without it, one thread could take another's passing defaults for the user's own settings.
+_DEFAULTS_LOCK = threading.RLock()
+
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the command line. The jobs themselves run in any session and leave its settings alone."""
@@ -36,14 +40,15 @@ def runs_in_one_process(spark: SparkSession) -> bool:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the user has not set."""
-    added = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in added:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
+    with _DEFAULTS_LOCK:
+        added = [name for name in settings if spark.conf.get(name, None) is None]
         for name in added:
-            spark.conf.unset(name)
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in added:
+                spark.conf.unset(name)
 
 
 def run_together(

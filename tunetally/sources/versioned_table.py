@@ -1,8 +1,8 @@
 """A keyed Parquet table that takes upserts, for clusters without a table format that offers MERGE.
 
-Each commit is a new numbered folder: a ``snapshot`` of all rows or the ``changes`` since the commit before. Nothing
-is rewritten or removed, and a folder counts only once its job has finished, so a stop at any moment leaves the
-earlier table readable. Folders before the newest snapshot are never read again and may be expired.
+Each commit is a new numbered folder: a ``snapshot`` of all rows or the ``changes`` since the commit before. Earlier
+commits are left alone, and a folder counts only once its job has finished, so a stop at any moment leaves the
+earlier table readable. Once a commit follows a snapshot, the folders before that snapshot may be expired.
 """
 
 import json
