@@ -1,6 +1,7 @@
 """Reading, writing, typing and cleaning CSV exports."""
 
 import csv
+import random
 from collections import Counter
 from datetime import datetime
 from decimal import Decimal
@@ -9,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, assert_same_rows, rows_of
+from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, settings
 from tunetally.expected import expected_sql
 from tunetally.extracts.copies import copy_to_csv
 from tunetally.operators.cleaning import PASCAL_CASE_RULES, STAND_IN_COMPANIES, clean_table
@@ -41,6 +42,27 @@ def test_awkward_text_survives_a_write_and_a_read(spark, tmp_path):
     assert sorted(records_in(tmp_path / "t.csv")) == sorted([text or "", text or ""] for text, _ in rows)
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, as_if_large, line_end):
+    rng = random.Random(6)
+    texts = [*AWKWARD_TEXTS[:-1], 'looks\n1,like,"a"\n\nrecord', None]
+    rows = [(str(n), rng.choice(texts), rng.choice(texts)) for n in range(5000)] + [(None, None, None)]
+    with (tmp_path / "t.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "a.b", "two\nlines"), *rows])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        read = read_csv(spark, str(tmp_path / "t.csv"))
+        assert read.rdd.getNumPartitions() > 4 and read.columns == ["id", "a.b", "two\nlines"]
+        assert_same_rows(rows_of(read), rows)
+
+
+def test_a_large_file_with_stray_quotes_still_gives_all_its_rows(spark, tmp_path, caplog):
+    # Made-up damage: inch marks in unquoted fields.
+    (tmp_path / "t.csv").write_text("id,name\n" + "".join(f'{n},a 12" disc\n' for n in range(8000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        assert rows_of(read_csv(spark, str(tmp_path / "t.csv"))) == [(str(n), 'a 12" disc') for n in range(8000)]
+    assert "one task has to read it" in caplog.text
+
+
 def test_a_table_of_one_column_keeps_its_null_rows(spark, tmp_path):
     written = write_csv(spark.createDataFrame([("a",), (None,), ("",)], "only string"), str(tmp_path / "t.csv"))
     assert_same_rows(rows_of(written), [("a",), (None,), (None,)])

@@ -3,6 +3,7 @@
 A dataset is a single ``NAME.csv`` file or a ``NAME.csv`` folder of parts that each start with the header.
 """
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,13 +14,19 @@ from pyspark.sql.types import StructType
 from tunetally.functions.text import column
 from tunetally.schema import TEXT, columns
 from tunetally.sources import files
+from tunetally.sources.large_csv import data_records
+
+log = logging.getLogger(__name__)
 
 SUFFIX = ".csv"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
-# A file whose fields may hold line breaks is read by one task, so parts are kept small.
+# A part whose fields may hold line breaks is read by one task, so parts are kept small.
 RECORDS_PER_PART = 1_000_000
 
+# Splitting one such file is about 16 times the work of reading it, so it pays only if it fills many more tasks.
+_TASKS_WORTH_SPLITTING = 32
+
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
 
@@ -40,10 +47,16 @@ def csv_path(folder: str, table: str) -> str:
 def read_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read a dataset by its header, with every column as text.
 
-    A part whose header differs from the others fails the read. Pass ``line_breaks=False`` if no field holds a
-    line break: Spark can then split large files between tasks.
+    A part whose header differs from the others fails the read. If fields may hold line breaks, each part is read by
+    one task, and a dataset that is one large file costs two shuffles to split. ``line_breaks=False`` saves both.
     """
-    return spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(path)
+    texts = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(path)
+    if line_breaks and files.file_size(spark, path) > _TASKS_WORTH_SPLITTING * spark._jconf.filesMaxPartitionBytes():
+        if (records := data_records(spark, path)) is not None:
+            row = F.from_csv("record", texts.schema.toDDL(), {"escape": _DIALECT["escape"]})
+            return records.select(row.alias("row")).select("row.*")
+        log.warning("The quoting of %s is damaged, so one task has to read it", path)
+    return texts
 
 
 def read_csv_stream(reader: DataStreamReader, path: str, names: Sequence[str]) -> DataFrame:

@@ -28,6 +28,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file at ``path``; 0 if that is not a file."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else 0
+
+
 def is_complete(spark: SparkSession, dataset: str) -> bool:
     """Whether the Spark job that wrote ``dataset`` ran to its end."""
     return exists(spark, f"{dataset}/_SUCCESS")

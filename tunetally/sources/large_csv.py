@@ -1,0 +1,37 @@
+"""Finding the records of one large CSV file in parallel, although its fields may hold line breaks.
+
+Spark gives such a file to a single task, because a task that starts in the middle cannot tell whether it is inside
+a quoted field. A running count can: a line starts inside one if an odd number of quotes came before it.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunetally.functions.csv_fields import split_record
+from tunetally.operators.ordered import Ordered
+from tunetally.sources.scratch import materialize
+
+# A quoted field with more lines than this is taken for the work of a stray quote.
+_MOST_LINES_PER_RECORD = 10_000
+
+
+def data_records(spark: SparkSession, file: str) -> DataFrame | None:
+    """The ``record`` texts after the header; None if the file's quoting is too damaged to tell them apart this way."""
+    lines = spark.read.text(file, lineSep="\n").select(
+        F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("position"), "value"
+    )
+    toggles = F.regexp_count("value", F.lit('"')) % 2
+    lines = Ordered.by(lines, ["split", "position"]).running(line_no=F.lit(1), toggles=toggles).rows()
+    is_fragment = (toggles == 1) | (F.col("toggles") % 2 == 1)
+    lines = materialize(lines.select("line_no", "value", F.when(is_fragment, F.ceil(F.col("toggles") / 2)).alias("of")))
+
+    fragments = lines.where(F.col("of").isNotNull()).groupBy("of")
+    if not fragments.count().where(F.col("count") > _MOST_LINES_PER_RECORD).isEmpty():
+        return None
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))
+    joined = fragments.agg(F.min("line_no").alias("line_no"), F.array_join(in_order["value"], "\n").alias("value"))
+    record = F.regexp_replace("value", r"\r\z", "").alias("record")
+    if not joined.where(split_record(record).isNull()).isEmpty():
+        return None
+    records = lines.where(F.col("of").isNull()).unionByName(joined)
+    return records.where(F.col("line_no") > 1).select(record).where(F.col("record") != "")
