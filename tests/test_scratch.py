@@ -4,7 +4,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from tunetally.sources.scratch import materialize, scratch_path
+from tunetally.scratch import materialize, scratch_path
 
 
 def cluster_session(**settings: str) -> Mock:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tunetally.operators.joins import stack
 from tunetally.schema import STORE_TABLES, key_columns
+from tunetally.scratch import materialize, output_folder
 from tunetally.sources.connect import open_database
 from tunetally.sources.csv_files import csv_path, write_csv
 from tunetally.sources.database import Database
 from tunetally.sources.parquet_files import parquet_path, write_parquet
-from tunetally.sources.scratch import materialize, output_folder
 from tunetally.sources.store import MissingTable, Source, Store, conform
 
 

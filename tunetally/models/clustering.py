@@ -9,7 +9,7 @@ from tunetally.operators.communities import find_communities
 from tunetally.operators.joins import lookup
 from tunetally.operators.kmeans import refine_clusters, standardized
 from tunetally.reports.measures import buyer_profiles, with_artist
-from tunetally.sources.scratch import materialize
+from tunetally.scratch import materialize
 from tunetally.sources.store import Source, Store
 
 

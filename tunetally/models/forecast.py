@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetally.functions.money import sum_or_zero
-from tunetally.reports.trends import monthly_revenue
-from tunetally.sources.scratch import materialize
+from tunetally.reports.measures import monthly_revenue
+from tunetally.scratch import materialize
 from tunetally.sources.store import Source, Store
 
 _YEARS_FITTED = 3

@@ -18,7 +18,7 @@ from tunetally.operators.ordered import Ordered
 from tunetally.operators.ranking import top_k_per_group
 from tunetally.operators.skew import HotKeys
 from tunetally.reports.measures import dated_purchases
-from tunetally.sources.scratch import materialize
+from tunetally.scratch import materialize
 from tunetally.sources.store import Source, Store
 
 CUTOFF = "2026-07-01"

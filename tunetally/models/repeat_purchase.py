@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunetally.functions.dates import day_of
 from tunetally.reports.measures import dated_purchases
-from tunetally.sources.scratch import materialize
+from tunetally.scratch import materialize
 from tunetally.sources.store import Source, Store
 
 # The model learns from this many earlier periods. Two half years cover both seasons.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tunetally.functions.text import folded
 from tunetally.operators.joins import lookup
-from tunetally.sources.scratch import materialize
+from tunetally.scratch import materialize
 from tunetally.sources.store import Source, Store
 
 # The ways in which tracks are related, from the most telling to the least.

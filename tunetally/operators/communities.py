@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.operators.joins import lookup, repeated_lookup
-from tunetally.sources.scratch import materialize
+from tunetally.scratch import materialize
 
 
 def find_communities(links: DataFrame, member: str, group: str, weight: str, min_gain: float = 0.01) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunetally.operators.duplicates import with_representative
 from tunetally.operators.joins import lookup
-from tunetally.sources.scratch import materialize
+from tunetally.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tunetally.operators.joins import lookup, tiled_join
 from tunetally.operators.ranking import top_k_per_group
 from tunetally.operators.skew import HotKeys
-from tunetally.sources.scratch import materialize
+from tunetally.scratch import materialize
 
 
 def frequent_pairs(entries: DataFrame, basket: str, item: str, min_baskets: int, large_basket: int = 100) -> DataFrame:

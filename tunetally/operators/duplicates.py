@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.operators.joins import lookup, tiled_join
-from tunetally.sources.scratch import materialize
+from tunetally.scratch import materialize
 
 
 def set_fingerprint(item: str) -> Column:

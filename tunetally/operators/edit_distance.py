@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tunetally.operators.duplicates import member_pairs, with_representative
 from tunetally.operators.joins import lookup, stack, tiled_join
+from tunetally.scratch import materialize
 from tunetally.session import shuffle_partitions
-from tunetally.sources.scratch import materialize
 
 
 def close_texts(

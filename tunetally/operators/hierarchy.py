@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.operators.joins import lookup
-from tunetally.sources.scratch import materialize
+from tunetally.scratch import materialize
 
 
 def roll_up(nodes: DataFrame, node: str, parent: str, amounts: Sequence[str]) -> DataFrame:

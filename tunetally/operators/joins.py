@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.operators.skew import SALT, HotKeys
+from tunetally.scratch import materialize
 from tunetally.session import shuffle_partitions
-from tunetally.sources.scratch import materialize
 
 
 def lookup(

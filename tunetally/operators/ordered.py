@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tunetally.operators.skew import HotKeys
+from tunetally.scratch import materialize
 from tunetally.session import shuffle_partitions
-from tunetally.sources.scratch import materialize
 
 _GROUP = "_group"
 _BLOCK = "_block"

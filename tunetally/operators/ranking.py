@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunetally.operators.joins import fits_broadcast, lookup
-from tunetally.sources.scratch import materialize
+from tunetally.scratch import materialize
 
 
 def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tunetally.operators.duplicates import member_pairs, set_fingerprint, with_representative
 from tunetally.operators.joins import lookup, stack, tiled_join
 from tunetally.operators.ordered import Ordered
-from tunetally.sources.scratch import materialize
+from tunetally.scratch import materialize
 
 _MISS_CHANCE = 1e-4
 # Bands are made so long that a pair just at the threshold agrees on about this share of them.

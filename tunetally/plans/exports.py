@@ -8,11 +8,11 @@ from tunetally.functions.text import column, null_if_empty
 from tunetally.operators.joins import lookup, stack
 from tunetally.reports.measures import with_artist
 from tunetally.schema import STORE_TABLES
+from tunetally.scratch import output_folder
 from tunetally.session import run_together
 from tunetally.sources.connect import open_database
 from tunetally.sources.csv_files import csv_path, write_csv
 from tunetally.sources.database import Database
-from tunetally.sources.scratch import output_folder
 from tunetally.sources.store import MissingTable, Source, Store
 
 INVOICES_WITH_CUSTOMERS = """

@@ -8,19 +8,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunetally import files
 from tunetally.operators.joins import stack
 from tunetally.plans.preparation import clean_csv_table
 from tunetally.plans.publishing import control_totals, results_database
 from tunetally.reports import best_sellers, countries, customers, playlists, segments
 from tunetally.schema import STORE_TABLES
+from tunetally.scratch import output_folder
 from tunetally.session import run_together
-from tunetally.sources import files
 from tunetally.sources.connect import open_database
 from tunetally.sources.csv_files import csv_path, write_csv
 from tunetally.sources.database import Database
 from tunetally.sources.literals import text_rows
 from tunetally.sources.parquet_files import parquet_path, write_parquet
-from tunetally.sources.scratch import output_folder
 from tunetally.sources.store import Store
 
 log = logging.getLogger(__name__)

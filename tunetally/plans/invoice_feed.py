@@ -8,6 +8,7 @@ from tunetally.functions.text import without_empty_text
 from tunetally.operators.joins import lookup, stack
 from tunetally.operators.ordered import Ordered
 from tunetally.schema import ID, SCHEMAS, TIME, columns
+from tunetally.scratch import materialize, output_folder
 from tunetally.sources.invoice_records import (
     ARRIVAL_ORDER,
     INVOICE_COLUMNS,
@@ -17,7 +18,6 @@ from tunetally.sources.invoice_records import (
     valid_records,
 )
 from tunetally.sources.parquet_files import parquet_path, write_parquet
-from tunetally.sources.scratch import materialize, output_folder
 from tunetally.sources.store import Source, Store
 from tunetally.sources.versioned_table import VersionedTable
 

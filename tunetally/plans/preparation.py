@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tunetally import files
 from tunetally.operators.cleaning import STORE_RULES, CleaningRules, clean_table
 from tunetally.operators.joins import stack
 from tunetally.schema import STORE_TABLES
+from tunetally.scratch import output_folder
 from tunetally.session import run_together
-from tunetally.sources import files
 from tunetally.sources.csv_files import csv_path, list_csv_tables, read_csv, write_csv
 from tunetally.sources.csv_types import infer_types
 from tunetally.sources.parquet_files import parquet_path, write_parquet
-from tunetally.sources.scratch import output_folder
 from tunetally.sources.store import DISTINCT_MARKER, MissingTable, Source, Store
 
 

@@ -7,11 +7,11 @@ from tunetally.functions.money import sum_or_zero
 from tunetally.operators.joins import stack
 from tunetally.reports.countries import country_summary, revenue_by_country, top_countries
 from tunetally.reports.playlists import playlist_report
+from tunetally.scratch import output_folder
 from tunetally.sources.connect import open_database
 from tunetally.sources.csv_files import csv_path, write_csv
 from tunetally.sources.database import Database
 from tunetally.sources.parquet_files import parquet_path, write_parquet
-from tunetally.sources.scratch import output_folder
 from tunetally.sources.store import MissingTable, Source
 
 # The tables of the results database and the column that holds each one's revenue.

@@ -8,10 +8,10 @@ from tunetally.functions.money import reported, sum_or_zero
 from tunetally.functions.text import null_if_empty
 from tunetally.operators.joins import lookup, stack
 from tunetally.plans.invoice_feed import invoice_table, merge_records
-from tunetally.reports.trends import monthly_revenue
+from tunetally.reports.measures import monthly_revenue
 from tunetally.schema import TEXT, columns
+from tunetally.scratch import materialize, output_folder
 from tunetally.sources.invoice_records import parse_records, valid_records
-from tunetally.sources.scratch import materialize, output_folder
 from tunetally.sources.store import Source, Store
 from tunetally.sources.versioned_table import VersionedTable
 

@@ -7,8 +7,8 @@ from tunetally.functions.dates import day_of
 from tunetally.functions.money import line_revenue
 from tunetally.operators.joins import lookup
 from tunetally.reports.measures import with_artist
+from tunetally.scratch import output_folder
 from tunetally.sources.parquet_files import parquet_path, write_parquet
-from tunetally.sources.scratch import output_folder
 from tunetally.sources.store import Source, Store
 
 TABLE = "sales_fact"

@@ -10,7 +10,7 @@ from tunetally.operators.duplicates import with_representative
 from tunetally.operators.edit_distance import close_texts
 from tunetally.operators.joins import lookup
 from tunetally.reports.measures import spend_per_customer
-from tunetally.sources.scratch import materialize
+from tunetally.scratch import materialize
 from tunetally.sources.store import Source, Store
 
 

@@ -7,8 +7,8 @@ from tunetally.functions.money import line_revenue, or_zero, reported, sum_or_ze
 from tunetally.operators.id_bitmaps import from_bitmap, run_ends, run_starts, to_bitmap
 from tunetally.operators.joins import lookup, stack
 from tunetally.operators.ordered import Ordered
+from tunetally.scratch import materialize
 from tunetally.sources.invoice_records import HEADER, parse_records
-from tunetally.sources.scratch import materialize
 from tunetally.sources.store import Source, Store
 
 

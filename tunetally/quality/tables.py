@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tunetally.functions.money import reported, sum_or_zero
 from tunetally.functions.text import column, folded, without_empty_text
 from tunetally.operators.joins import stack
-from tunetally.reports.countries import home_countries
+from tunetally.reports.measures import home_countries
 from tunetally.schema import FOREIGN_KEYS, STORE_TABLES, ForeignKey, key_columns
 from tunetally.sources.literals import text_rows
 from tunetally.sources.store import Source, Store

@@ -8,8 +8,8 @@ from tunetally.functions.money import ratio, sum_or_zero
 from tunetally.operators.cooccurrence import frequent_pairs
 from tunetally.operators.joins import lookup
 from tunetally.reports.measures import genre_buyers
+from tunetally.scratch import materialize
 from tunetally.session import shuffle_partitions
-from tunetally.sources.scratch import materialize
 from tunetally.sources.store import Source, Store
 
 

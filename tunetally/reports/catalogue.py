@@ -8,7 +8,7 @@ from tunetally.functions.text import folded
 from tunetally.operators.joins import lookup
 from tunetally.operators.quantiles import with_rank
 from tunetally.reports.measures import revenue_per_track
-from tunetally.sources.scratch import materialize
+from tunetally.scratch import materialize
 from tunetally.sources.store import Source, Store
 
 

@@ -10,15 +10,10 @@ from tunetally.functions.labels import STORE_BANDS, SpendBands
 from tunetally.functions.money import ratio, reported, sum_or_zero
 from tunetally.functions.text import null_if_empty, or_unknown
 from tunetally.operators.ranking import leaders, top_k
-from tunetally.reports.measures import genre_sales, spend_per_customer
+from tunetally.reports.measures import genre_sales, home_countries, spend_per_customer
 from tunetally.sources.store import Source, Store
 
 
-def home_countries(store: Store) -> DataFrame:
-    """One row per customer: ``customer_id``, ``country`` (Unknown if missing) and the ``copies`` of their row."""
-    return store["store_customers"].groupBy("customer_id", or_unknown("country")).agg(F.count("*").alias("copies"))
-
-
 def top_countries(spark: SparkSession, source: Source, k: int = 10) -> DataFrame:
     """The home countries with the most customers, buyers or not. Repeated rows all count.
 

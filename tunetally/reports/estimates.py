@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tunetally.functions.money import sum_or_zero
 from tunetally.operators.ordered import Ordered
-from tunetally.reports.countries import home_countries
-from tunetally.reports.measures import IS_DATED_PURCHASE, genre_buyers, spend_per_customer
+from tunetally.reports.measures import IS_DATED_PURCHASE, genre_buyers, home_countries, spend_per_customer
 from tunetally.sources.store import Source, Store
 
 # A theta sketch keeps the 2**15 smallest hashes. It is exact up to that many buyers, has a standard error of

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tunetally.functions.dates import day_of
+from tunetally.functions.dates import day_of, month_of
 from tunetally.functions.money import line_revenue, sum_or_zero
+from tunetally.functions.text import or_unknown
 from tunetally.operators.joins import lookup
-from tunetally.sources.scratch import materialize
+from tunetally.scratch import materialize
 from tunetally.sources.store import Store
 
 IS_DATED_PURCHASE = "customer_id IS NOT NULL AND invoice_date IS NOT NULL"
@@ -27,6 +28,18 @@ def spend_per_customer(invoices: DataFrame) -> DataFrame:
     )
 
 
+def monthly_revenue(invoices: DataFrame) -> DataFrame:
+    """``invoice_count`` and exact ``revenue`` per ``billing_country`` and ``month_start`` with a dated invoice."""
+    dated = invoices.where(F.col("invoice_date").isNotNull())
+    months = dated.groupBy("billing_country", month_of("invoice_date").alias("month_start"))
+    return months.agg(F.count("*").alias("invoice_count"), sum_or_zero("total").alias("revenue"))
+
+
+def home_countries(store: Store) -> DataFrame:
+    """One row per customer: ``customer_id``, ``country`` (Unknown if missing) and the ``copies`` of their row."""
+    return store["store_customers"].groupBy("customer_id", or_unknown("country")).agg(F.count("*").alias("copies"))
+
+
 def dated_purchases(store: Store) -> DataFrame:
     """The invoices that have a customer and a date, once each."""
     return store.once("invoices", where=IS_DATED_PURCHASE)

@@ -10,17 +10,10 @@ from tunetally.functions.dates import day_of, month_number, month_of, week_of
 from tunetally.functions.money import line_revenue, or_zero, ratio, reported, sum_or_zero
 from tunetally.operators.joins import lookup
 from tunetally.operators.ranking import top_k_per_group
-from tunetally.reports.measures import IS_DATED_PURCHASE, dated_purchases
+from tunetally.reports.measures import IS_DATED_PURCHASE, dated_purchases, monthly_revenue
 from tunetally.sources.store import Source, Store
 
 
-def monthly_revenue(invoices: DataFrame) -> DataFrame:
-    """``invoice_count`` and exact ``revenue`` per ``billing_country`` and ``month_start`` with a dated invoice."""
-    dated = invoices.where(F.col("invoice_date").isNotNull())
-    months = dated.groupBy("billing_country", month_of("invoice_date").alias("month_start"))
-    return months.agg(F.count("*").alias("invoice_count"), sum_or_zero("total").alias("revenue"))
-
-
 def monthly_revenue_trend(spark: SparkSession, source: Source) -> DataFrame:
     """Each billing country's revenue by month, with quiet months filled, a running total and yearly growth."""
     by_month = Window.partitionBy("billing_country").orderBy("month_start")

@@ -6,8 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunetally import files
 from tunetally.session import runs_in_one_process
-from tunetally.sources import files
 
 log = logging.getLogger(__name__)
 

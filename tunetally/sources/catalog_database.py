@@ -5,12 +5,12 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunetally import files
 from tunetally.functions.text import quoted
+from tunetally.scratch import scratch_path
 from tunetally.session import run_together
-from tunetally.sources import files
 from tunetally.sources.database import Database
 from tunetally.sources.parquet_files import parquet_path
-from tunetally.sources.scratch import scratch_path
 
 
 class CatalogDatabase(Database):

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from tunetally import files
 from tunetally.functions.text import column
 from tunetally.schema import TEXT, columns
-from tunetally.sources import files
 from tunetally.sources.large_csv import data_records
 
 log = logging.getLogger(__name__)

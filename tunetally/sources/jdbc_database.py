@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType
 
+from tunetally.scratch import materialize
 from tunetally.sources.database import Database
-from tunetally.sources.scratch import materialize
 
 _STANDARD_LISTING = (
     "SELECT table_name FROM information_schema.tables WHERE table_type = 'BASE TABLE' AND table_schema = "

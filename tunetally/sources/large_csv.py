@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunetally.functions.csv_fields import split_record
 from tunetally.operators.ordered import Ordered
-from tunetally.sources.scratch import materialize
+from tunetally.scratch import materialize
 
 # A quoted field with more lines than this is taken for the work of a stray quote.
 _MOST_LINES_PER_RECORD = 10_000

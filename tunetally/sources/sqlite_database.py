@@ -15,11 +15,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tunetally import files
 from tunetally.functions.casts import lenient_cast
 from tunetally.functions.text import column
-from tunetally.sources import files
+from tunetally.scratch import materialize, scratch_path
 from tunetally.sources.database import Database
-from tunetally.sources.scratch import materialize, scratch_path
 
 _ROWS_PER_BATCH = 10_000
 _SECONDS_TO_WAIT_FOR_LOCK = 3600

@@ -4,10 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunetally import files
 from tunetally.functions.casts import lenient_cast
 from tunetally.functions.text import column, snake_case
 from tunetally.schema import PASCAL_CASE_COLUMNS, PASCAL_CASE_TABLES, SCHEMAS, TEXT, key_columns
-from tunetally.sources import files
 from tunetally.sources.connect import is_database_address, open_database
 from tunetally.sources.csv_files import csv_path, read_csv
 from tunetally.sources.database import Database

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
+from tunetally import files
 from tunetally.operators.ranking import top_k_per_group
 from tunetally.schema import columns
-from tunetally.sources import files
 from tunetally.sources.literals import no_rows
 
 _FOLDER = re.compile(r"(\d{12})-(snapshot|changes)")

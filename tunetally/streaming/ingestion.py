@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tunetally import files
 from tunetally.functions.money import line_revenue
 from tunetally.operators.joins import lookup, stack
-from tunetally.sources import files
+from tunetally.scratch import output_folder
 from tunetally.sources.invoice_records import (
     INVOICE_COLUMNS,
     newest_records,
@@ -14,7 +15,6 @@ from tunetally.sources.invoice_records import (
     rejected_records,
     valid_records,
 )
-from tunetally.sources.scratch import output_folder
 from tunetally.sources.versioned_table import VersionedTable
 from tunetally.streaming.runtime import CATCH_UP, Pace, first_deliveries, for_each_batch, read_arrivals, run_stream
 

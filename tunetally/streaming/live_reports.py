@@ -9,7 +9,7 @@ from tunetally.functions.money import reported, sum_or_zero
 from tunetally.functions.text import null_if_empty
 from tunetally.operators.ranking import top_k_per_group
 from tunetally.reports.measures import revenue_per_track
-from tunetally.sources.scratch import output_folder
+from tunetally.scratch import output_folder
 from tunetally.sources.store import Store
 from tunetally.sources.versioned_table import VersionedTable
 from tunetally.streaming.runtime import CATCH_UP, Pace, first_deliveries, for_each_batch, keep_current, read_arrivals

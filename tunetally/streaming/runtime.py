@@ -7,9 +7,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tunetally import files
 from tunetally.schema import SCHEMAS
 from tunetally.session import default_settings
-from tunetally.sources import files
 from tunetally.sources.csv_files import csv_path, read_csv_stream
 from tunetally.sources.parquet_files import parquet_path
 from tunetally.sources.store import MissingTable, conform

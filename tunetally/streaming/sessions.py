@@ -11,7 +11,7 @@ from tunetally.functions.money import reported, sum_or_zero
 from tunetally.operators.joins import stack
 from tunetally.reports.measures import IS_DATED_PURCHASE
 from tunetally.schema import TIME
-from tunetally.sources.scratch import output_folder
+from tunetally.scratch import output_folder
 from tunetally.sources.versioned_table import VersionedTable
 from tunetally.streaming.runtime import CATCH_UP, Pace, first_deliveries, for_each_batch, read_arrivals
 
