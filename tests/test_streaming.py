@@ -121,6 +121,19 @@ def test_a_late_invoice_joins_two_visits(spark, tmp_path):
     assert visits_after((5, "01:20:00"), (6, "01:45:00"), (7, "03:00:00")) == [("01:20:00", "03:15:01", 7)]
 
 
+def test_a_refund_lets_an_unchanged_track_back_into_the_list(spark, tmp_path):
+    def leaders_after(*sales: tuple[int, int]) -> list[int]:
+        deliver(tmp_path, "invoice_lines", records("track_id quantity unit_price", *[(*s, "1.00") for s in sales]))
+        lists = live_reports.stream_top_tracks_per_genre(spark, str(tmp_path), str(tmp_path / "output"), k=2)
+        return [row.track_id for row in lists.orderBy("genre_rank").collect()]
+
+    deliver(tmp_path, "tracks", [{"track_id": track, "genre_id": 1} for track in range(1, 5)])
+    deliver(tmp_path, "genres", [{"genre_id": 1}])
+    assert leaders_after((1, 9), (2, 5), (3, 4)) == [1, 2]
+    assert leaders_after((4, 6)) == [1, 4]
+    assert leaders_after((1, -6)) == [4, 2]
+
+
 def test_a_file_that_was_written_long_before_it_arrives_still_counts(spark, tmp_path):
     for number in range(2):
         deliver(tmp_path, "invoices", [{"invoice_id": number, "total": "1.00"}])

@@ -7,6 +7,7 @@ from tunetally.functions.dates import day_of
 from tunetally.functions.labels import STORE_BANDS, SpendBands
 from tunetally.functions.money import reported, sum_or_zero
 from tunetally.functions.text import null_if_empty
+from tunetally.operators.joins import stack
 from tunetally.operators.ranking import top_k_per_group
 from tunetally.reports.measures import revenue_per_track
 from tunetally.scratch import output_folder
@@ -64,7 +65,8 @@ def stream_top_tracks_per_genre(
 ) -> DataFrame:
     """Keep each genre's best-earning tracks current. Repeated rows all count.
 
-    A refund can push a track out of a list and let any other in, so every track's total is stored too.
+    Usually only the listed tracks and those that a batch changed compete. When refunds lower a listed track, any
+    other may take its place, so every track's total is stored too. The catalogue and ``k`` must not change.
     """
     store = Store(spark, source)
     output = output_folder(spark, output)
@@ -72,17 +74,22 @@ def stream_top_tracks_per_genre(
     revenue = revenue_per_track(lines).select("track_id", "total_revenue")
     totals = VersionedTable(spark, f"{output}/track_totals", revenue.schema, ["track_id"])
 
-    def top_lists() -> DataFrame:
-        tracks = totals.read().join(store["tracks"], "track_id")
+    def top_lists(contenders: DataFrame) -> DataFrame:
+        tracks = contenders.join(store["tracks"], "track_id")
         best = top_k_per_group(tracks, ["genre_id"], "total_revenue", k, ties=["track_id"], rank="genre_rank")
         named = best.join(store["genres"], "genre_id")
-        return named.select("genre_id", "genre_rank", "genre_name", "track_id", "track_name", reported("total_revenue"))
+        return named.select("genre_id", "genre_rank", "genre_name", "track_id", "track_name", "total_revenue")
 
-    lists = VersionedTable(spark, f"{output}/table", top_lists().schema, ["genre_id", "genre_rank"])
+    lists = VersionedTable(spark, f"{output}/table", top_lists(totals.read()).schema, ["genre_id", "genre_rank"])
 
     def refresh(changed: DataFrame, number: int) -> None:
         totals.upsert(changed, number)
-        lists.replace(top_lists(), number)
+        listed = lists.read(before=number).select(revenue.columns)
+        fallen = changed.join(listed.toDF("track_id", "earlier"), "track_id").where("total_revenue < earlier")
+        if fallen.isEmpty():
+            lists.replace(top_lists(stack([changed, listed.join(changed, "track_id", "left_anti")])), number)
+        else:
+            lists.replace(top_lists(totals.read()), number)
 
     for_each_batch(revenue, refresh, output, pace)
-    return lists.read()
+    return lists.read().withColumn("total_revenue", reported("total_revenue"))
