@@ -23,28 +23,32 @@ def frequent_pairs(entries: DataFrame, basket: str, item: str, min_baskets: int,
     entries = materialize(entries.select(basket, item).toDF("basket", "item"))
     hot_items = HotKeys(entries, "item")
     sizes = materialize(entries.groupBy("basket").agg(F.count("*").alias("size")))
-    support = entries.groupBy("item").agg(F.count("*").alias("support"))
-    support = materialize(support.where(F.col("support") >= min_baskets))
-
     in_large = lookup(entries, materialize(sizes.where(F.col("size") > large_basket)), "basket")
-    aside = top_k_per_group(in_large, ["item"], "size", min_baskets - 1, ties=["basket"])
-    aside = materialize(aside.groupBy("item").agg(F.collect_list("basket").alias("aside")))
-
-    def with_aside(rows: DataFrame, side: str) -> DataFrame:
-        joined = lookup(rows, aside.toDF(side, f"{side}_aside"), side, "left", skew_of=hot_items)
-        return joined.withColumn(f"{side}_aside", F.coalesce(f"{side}_aside", F.array()))
-
-    frequent = with_aside(lookup(entries, support, "item", "left_semi", skew_of=hot_items), "item")
-    kept = materialize(frequent.where(~F.array_contains("item_aside", F.col("basket"))).select("basket", "item"))
-    pairs = tiled_join(kept.toDF("basket", "left"), kept.toDF("basket", "right"), "basket")
-    pairs = pairs.where(F.col("left") < F.col("right")).groupBy("left", "right").agg(F.count("*").alias("counted"))
-    pairs = _complete_counts(with_aside(with_aside(pairs, "left"), "right"), in_large, min_baskets)
+    items = materialize(_frequent_items(entries, in_large, min_baskets))
 
+    kept = lookup(entries, items, "item", skew_of=hot_items).where(~F.array_contains("aside", F.col("basket")))
+    kept = materialize(kept.select("basket", "item", F.size("aside").alias("spare")))
+    pairs = tiled_join(*[kept.toDF("basket", side, f"{side}_spare") for side in ("left", "right")], "basket")
+    pairs = (
+        pairs.where(F.col("left") < F.col("right"))
+        .groupBy("left", "right")
+        .agg(F.count("*").alias("counted"), F.max(F.col("left_spare") + F.col("right_spare")).alias("spare"))
+        .where(F.col("counted") + F.col("spare") >= min_baskets)
+    )
     for side in ("left", "right"):
-        pairs = lookup(pairs, support.toDF(side, f"{side}_support"), side, skew_of=hot_items)
+        pairs = lookup(pairs, items.toDF(side, f"{side}_support", f"{side}_aside"), side, skew_of=hot_items)
+
     by_chance = F.col("left_support").cast("double") * F.col("right_support")
     lift = F.col("basket_count").cast("double") * sizes.count() / by_chance
-    return pairs.select("left", "right", "basket_count", lift.alias("lift"))
+    return _complete_counts(pairs, in_large, min_baskets).select("left", "right", "basket_count", lift.alias("lift"))
+
+
+def _frequent_items(entries: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
+    """Each ``item`` that is in enough baskets, their number as its ``support``, and the ones that it sets ``aside``."""
+    support = entries.groupBy("item").agg(F.count("*").alias("support")).where(F.col("support") >= min_baskets)
+    largest = top_k_per_group(in_large, ["item"], "size", min_baskets - 1, ties=["basket"])
+    items = support.join(largest.groupBy("item").agg(F.collect_list("basket").alias("aside")), "item", "left")
+    return items.select("item", "support", F.coalesce("aside", F.array()).alias("aside"))
 
 
 def _complete_counts(pairs: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
@@ -55,14 +59,14 @@ def _complete_counts(pairs: DataFrame, in_large: DataFrame, min_baskets: int) ->
         return F.transform(only_owner, lambda basket: F.struct(basket.alias("basket"), F.col(other).alias("item")))
 
     possible = pairs.where(F.col("counted") + F.size(F.array_union("left_aside", "right_aside")) >= min_baskets)
+    pair = ["left", "right", "left_support", "right_support"]
     probed = possible.select(
-        "left",
-        "right",
+        *pair,
         (F.col("counted") + F.size(F.array_intersect("left_aside", "right_aside"))).alias("certain"),
         F.inline_outer(F.concat(probes("left", "right"), probes("right", "left"))),
     )
     # A pair with nothing to probe matches no basket. A stand-in item keeps such pairs from gathering in one task.
     probed = probed.withColumn("item", F.coalesce("item", F.xxhash64("left", "right")))
-    found = probed.join(in_large, ["basket", "item"], "left").groupBy("left", "right")
+    found = probed.join(in_large, ["basket", "item"], "left").groupBy(pair)
     counts = found.agg((F.max("certain") + F.count("size")).alias("basket_count"))
     return counts.where(F.col("basket_count") >= min_baskets)
