@@ -65,7 +65,7 @@ def similar_playlists(
 ) -> DataFrame:
     """The pairs of playlists whose shared tracks make up at least ``min_similarity`` of the tracks in either.
 
-    All values are exact. Only unequal lists whose rarest shared track is a hit can be missed, one pair in 10,000.
+    All values are exact. Only unequal lists whose rarest shared track is a hit can be missed, by a 1 in 10,000 chance.
     """
     entries = playlist_entries(Store(spark, source))
     pairs = similar_sets(entries, "playlist_id", "track_id", Fraction(str(min_similarity)), min_tracks)
