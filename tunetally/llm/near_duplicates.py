@@ -21,7 +21,6 @@ from tunetally.llm.buckets import BUCKET, bucket_of, count_buckets, pack, unpack
 from tunetally.llm.prefix_join import can_reach, link_sets
 from tunetally.llm.tables import ROW, carry, restore, stored
 from tunetally.operators.components import connected_components
-from tunetally.operators.joins import lookup
 
 
 def group_near_duplicates(
@@ -45,14 +44,11 @@ def group_near_duplicates(
     shingled = stored(_shingled(rows, stored(_unshared_counts(rows, shingle_words)), shingle_words, least))
 
     hopeful = shingled.where("digest IS NOT NULL")
-    classes = hopeful.groupBy("digest").agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
-    sets = stored(classes.join(hopeful.select(F.col("doc_id").alias("set_id"), "tokens"), "set_id"))
-    findings = stored(link_sets(sets.drop("digest"), least, tile_sets))
-
-    components = connected_components(findings.select("set_id", "joined_to")).toDF("set_id", "component_id")
-    links = findings.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    classes = sets.drop("tokens").join(links, "set_id", "left").join(components, "set_id", "left").fillna(0, "n_links")
-    linked = lookup(hopeful.drop("tokens"), classes, "digest").select(
+    merged = [F.min("doc_id").alias("set_id"), F.count("*").alias("copies"), F.first("tokens").alias("tokens")]
+    sets = stored(hopeful.groupBy("digest").agg(*merged))
+    groups = _groups(stored(link_sets(sets.drop("digest"), least, tile_sets)))
+    classes = stored(sets.drop("tokens").join(groups, "set_id", "left").fillna(0, "n_links"))
+    linked = hopeful.join(classes, "digest").select(
         "doc_id",
         "n_shingles",
         F.coalesce("component_id", "set_id").alias("component_id"),
@@ -92,6 +88,14 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     return sets
 
 
+def _groups(findings: DataFrame) -> DataFrame:
+    """Each linked set's ``n_links`` and ``component_id``. Only trees that share a set still have to be connected."""
+    sets = findings.groupBy("set_id").agg(F.sum("n_links").alias("n_links"), F.min("joined_to").alias("node"))
+    components = connected_components(findings.join(sets, "set_id").select("node", "joined_to"))
+    named = sets.join(components, "node", "left")
+    return named.select("set_id", "n_links", F.coalesce("component", "node").alias("component_id"))
+
+
 def _unshared_counts(rows: DataFrame, shingle_words: int) -> DataFrame:
     """For each id, ``unshared``: how many of its shingles no other row has.
 

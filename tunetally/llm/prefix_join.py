@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from tunetally.llm.batches import per_row, run_starts
 from tunetally.llm.tables import stored
-from tunetally.operators.joins import lookup, tiled_join
-from tunetally.operators.skew import HotKeys
+from tunetally.operators.joins import tiled_join
 from tunetally.session import shuffle_partitions
 
 _MOST_MATCHES = 16
@@ -38,11 +37,10 @@ def link_sets(sets: DataFrame, threshold: Fraction, tile_sets: int = 512) -> Dat
 
     ``sets`` is a stored table of ``set_id``, ``copies`` and ``tokens``, an array of distinct integers. The result has a
     row for each tile in which a set has links: ``set_id``, ``n_links`` (the copies of its partners there) and
-    ``joined_to``, a set that it is connected to. Those edges connect exactly what all links together connect.
+    ``joined_to``, the smallest set that links there lead to. Those edges connect exactly what all links connect.
     """
     prefixes = stored(_prefixes(sets, threshold))
-    places = stored(_places(prefixes, stored(_visits(prefixes)), tile_sets))
-    members = lookup(places, prefixes.drop("size").join(sets, "set_id"), "set_id")
+    members = _places(sets, prefixes, stored(_visits(prefixes)), tile_sets)
     # A fixed partition count: adaptive execution would merge tiles, which are small but costly.
     tiles = members.repartition(shuffle_partitions(sets.sparkSession), "tile").groupBy("tile")
     schema = ", ".join(f"{name} bigint" for name in _FINDINGS.names)
@@ -79,7 +77,7 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     sized = sets.withColumn("size", F.size("tokens").cast("bigint"))
     uses = sized.select("set_id", "size", F.explode("tokens").alias("token"))
     frequencies = uses.groupBy("token").agg(F.count("*").alias("frequency")).where("frequency > 1")
-    shared = lookup(uses, stored(frequencies), "token").groupBy("set_id", "size")
+    shared = uses.join(stored(frequencies), "token").groupBy("set_id", "size")
     shared = shared.agg(F.collect_list(F.struct("token", "frequency")).alias("shared"))
     shared = shared.where(can_reach(F.size("shared").cast("bigint"), F.col("size"), threshold))
     choice = per_row(partial(choose_prefix, threshold=threshold), _PREFIX)("shared.token", "shared.frequency", "size")
@@ -95,8 +93,8 @@ def _visits(prefixes: DataFrame) -> DataFrame:
     return met.where("is_enough").select("set_id", "size", "visited")
 
 
-def _places(prefixes: DataFrame, visits: DataFrame, tile_sets: int) -> DataFrame:
-    """The tiles of each set. A home is a grid, with each resident along one row and each visitor along one column."""
+def _places(sets: DataFrame, prefixes: DataFrame, visits: DataFrame, tile_sets: int) -> DataFrame:
+    """Each set in each of its tiles. A home is a grid, with a resident along one row and a visitor along one column."""
     residents = prefixes.select("set_id", "size", F.col("home").alias("visited"), F.lit(False).alias("is_visitor"))
     present = residents.unionByName(visits.withColumn("is_visitor", F.lit(True)))
     is_visitor = F.col("is_visitor")
@@ -106,11 +104,13 @@ def _places(prefixes: DataFrame, visits: DataFrame, tile_sets: int) -> DataFrame
         return F.least(F.ceil(F.sum(F.when(side, room)) / _TILE_TOKENS), F.count_if(side))
 
     grids = present.groupBy("visited").agg(bands(~is_visitor).alias("rows"), bands(is_visitor).alias("columns"))
-    placed = lookup(present, grids.where("columns > 0"), "visited", skew_of=HotKeys(prefixes, "home"))
+    crowded = stored(grids.where("rows > 1 OR columns > 1"))
+    placed = present.drop("size").join(crowded, "visited", "left").fillna(1, ["rows", "columns"])
+    placed = placed.join(prefixes, "set_id").join(sets, "set_id")
     for band, count, is_fixed in (("row", "rows", ~is_visitor), ("column", "columns", is_visitor)):
         own, every = F.array(F.pmod(F.xxhash64("set_id"), count)), F.sequence(F.lit(0), F.col(count) - 1)
         placed = placed.withColumn(band, F.explode(F.when(is_fixed, own).otherwise(every)))
-    return placed.select("set_id", "is_visitor", F.concat_ws(":", "visited", "row", "column").alias("tile"))
+    return placed.withColumn("tile", F.concat_ws(":", "visited", "row", "column"))
 
 
 def _link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:

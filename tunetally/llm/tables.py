@@ -11,6 +11,11 @@ from tunetally.sources.parquet_files import parquet_path
 ROW = "row"
 
 _SMALL_FILE_BYTES = 128 * 2**20
+_SMALL_FILE_BYTES_PER_TASK = 2**20
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -19,18 +24,19 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 
 def read_texts(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
-    """A table whose rows are costly to process. One small file, which one task would read, is dealt to all cores."""
-    rows = read_table(spark, folder, table)
-    is_small_file = 0 < files.file_size(spark, parquet_path(folder, table)) <= _SMALL_FILE_BYTES
-    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small_file else rows
+    """A table whose rows are costly to process. One small file, which one task would read, is dealt to several."""
+    rows, size = read_table(spark, folder, table), files.file_size(spark, parquet_path(folder, table))
+    tasks = min(size // _SMALL_FILE_BYTES_PER_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 and size <= _SMALL_FILE_BYTES else rows
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder and let Spark free the shuffle files that led to it.
 
-    A chain of such steps needs as much disk as its largest step, not as all of them together.
+    A chain of such steps needs as much disk as its largest step, not as all of them together. Where a step joins
+    stored tables, Spark splits the partitions of hot keys over many tasks, even if that takes one more shuffle.
     """
-    with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+    with default_settings(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows)
 
 
