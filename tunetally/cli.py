@@ -92,8 +92,12 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif name == "pace":
         hint = "keep running, with a batch every INTERVAL, such as '1 minute'"
         command.add_argument("--every", type=lambda text: Pace(interval=text), metavar="INTERVAL", help=hint, **shared)
+    elif name == "tables":
+        command.add_argument(flag, nargs="+", metavar="TABLE", **shared)
     elif default is None:
-        command.add_argument(flag, **shared)
+        command.add_argument(flag, type=int if parameter.annotation == int | None else str, **shared)
+    elif isinstance(default, bool):
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
     elif isinstance(default, int | float | str):
         command.add_argument(flag, type=type(default), help="default: %(default)s", **shared)
 

@@ -1,5 +1,7 @@
 """Making exported tables fit for use: typing them, cleaning them and removing their repeats."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +40,19 @@ def deduplicate_store(spark: SparkSession, source: Source, output: str | None =
 
 
 def clean_csv_table(
-    spark: SparkSession, source: str, table: str, output: str, rules: CleaningRules = STORE_RULES
+    spark: SparkSession,
+    source: str,
+    table: str,
+    output: str,
+    rules: CleaningRules = STORE_RULES,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Clean ``source/TABLE.csv`` into ``output/TABLE.csv`` and return one row that says what was done."""
     output = output_folder(spark, output, apart_from=source)
-    tally = Observation()
-    written = write_csv(clean_table(read_csv(spark, csv_path(source, table)), rules, tally), csv_path(output, table))
-    counted = {name: F.lit(count).cast("long").alias(name) for name, count in tally.get.items()}
+    texts, tally = read_csv(spark, csv_path(source, table), line_breaks), Observation()
+    written = write_csv(clean_table(texts, rules, tally) if texts.columns else texts, csv_path(output, table))
+    counts = tally.get if texts.columns else dict.fromkeys(["rows_read", "values_filled", "names_changed"], 0)
+    counted = {name: F.lit(count).cast("long").alias(name) for name, count in counts.items()}
     return written.agg(F.count("*").alias("rows_written")).select(
         F.lit(table).alias("table_name"),
         counted["rows_read"],
@@ -55,34 +63,40 @@ def clean_csv_table(
 
 
 def clean_csv_directory(
-    spark: SparkSession, source: str, output: str | None = None, rules: CleaningRules = STORE_RULES
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    rules: CleaningRules = STORE_RULES,
+    line_breaks: bool = True,
 ) -> DataFrame:
     """Clean every CSV dataset in a folder, as text, and write each under its own name.
 
-    The result has one row per table: rows read and written, nulls filled and names changed.
+    The result has one row per table: rows read and written, nulls filled and names changed; all 0 for an empty file.
+    If no field holds a line break, turn ``line_breaks`` off, so that many tasks can share a large file.
     """
     output = output_folder(spark, output)
-    tables = _tables_in(spark, source)
-    return stack(run_together(spark, lambda table: clean_csv_table(spark, source, table, output, rules), tables))
+    clean = partial(clean_csv_table, spark, source, output=output, rules=rules, line_breaks=line_breaks)
+    return stack(run_together(spark, clean, _tables_in(spark, source)))
 
 
-def infer_csv_types(spark: SparkSession, source: str) -> DataFrame:
+def infer_csv_types(spark: SparkSession, source: str, line_breaks: bool = True) -> DataFrame:
     """The type that fits all values of each column, for every CSV dataset in a folder.
 
     :func:`tunetally.sources.csv_types.read_csv_inferred` loads a dataset with these types.
     """
 
     def types_of(table: str) -> DataFrame:
-        return infer_types(read_csv(spark, csv_path(source, table))).select(F.lit(table).alias("table_name"), "*")
+        texts = read_csv(spark, csv_path(source, table), line_breaks)
+        return infer_types(texts).select(F.lit(table).alias("table_name"), "*")
 
     return stack(run_together(spark, types_of, _tables_in(spark, source)))
 
 
-def csv_inventory(spark: SparkSession, source: str) -> DataFrame:
+def csv_inventory(spark: SparkSession, source: str, line_breaks: bool = True) -> DataFrame:
     """The CSV datasets that a folder holds, with their numbers of columns and records."""
 
     def size_of(table: str) -> DataFrame:
-        texts = read_csv(spark, csv_path(source, table))
+        texts = read_csv(spark, csv_path(source, table), line_breaks)
         described = F.lit(table).alias("table_name"), F.lit(len(texts.columns)).alias("column_count")
         return texts.agg(*described, F.count("*").alias("row_count"))
 

@@ -3,7 +3,6 @@
 A dataset is a single ``NAME.csv`` file or a ``NAME.csv`` folder of parts that each start with the header.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +13,7 @@ from pyspark.sql.types import StructType
 from tunetally import files
 from tunetally.functions.text import column
 from tunetally.schema import TEXT, columns
-from tunetally.sources.large_csv import data_records
-
-log = logging.getLogger(__name__)
+from tunetally.sources.literals import no_rows
 
 SUFFIX = ".csv"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -24,19 +21,19 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # A part whose fields may hold line breaks is read by one task, so parts are kept small.
 RECORDS_PER_PART = 1_000_000
 
-# Splitting one such file is about 16 times the work of reading it, so it pays only if it fills many more tasks.
-_TASKS_WORTH_SPLITTING = 32
-
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
 
 
 def list_csv_tables(spark: SparkSession, folder: str) -> list[str]:
     """The names, without ``.csv``, of the datasets directly inside ``folder``.
 
-    The suffix is case-sensitive. Names that start with a dot or an underscore are hidden, as they are from Spark.
+    The suffix is case-sensitive. Spark cannot read a name that starts with a dot or an underscore, so such a dataset
+    is refused. Only ``._`` files, in which macOS keeps another file's attributes, are passed over.
     """
-    names = files.list_names(spark, folder)
-    return [name.removesuffix(SUFFIX) for name in names if name.endswith(SUFFIX) and name[0] not in "._"]
+    names = [name for name in files.list_names(spark, folder) if name.endswith(SUFFIX) and not name.startswith("._")]
+    if hidden := [name for name in names if name[0] in "._"]:
+        raise ValueError(f"Rename {', '.join(hidden)} in {folder}: Spark reads no name that starts with '.' or '_'")
+    return [name.removesuffix(SUFFIX) for name in names]
 
 
 def csv_path(folder: str, table: str) -> str:
@@ -47,16 +44,11 @@ def csv_path(folder: str, table: str) -> str:
 def read_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read a dataset by its header, with every column as text.
 
-    A part whose header differs from the others fails the read. If fields may hold line breaks, each part is read by
-    one task, and a dataset that is one large file costs two shuffles to split. ``line_breaks=False`` saves both.
+    A part whose header differs from the others fails the read, and a dataset without a header has no columns. If
+    fields may hold line breaks, one task reads each file. Where none does, ``line_breaks=False`` lets many share it.
+    Inside quotes, a file's own line end is read as a line feed.
     """
-    texts = spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(path)
-    if line_breaks and files.file_size(spark, path) > _TASKS_WORTH_SPLITTING * spark._jconf.filesMaxPartitionBytes():
-        if (records := data_records(spark, path)) is not None:
-            row = F.from_csv("record", texts.schema.toDDL(), {"escape": _DIALECT["escape"]})
-            return records.select(row.alias("row")).select("row.*")
-        log.warning("The quoting of %s is damaged, so one task has to read it", path)
-    return texts
+    return spark.read.options(**_DIALECT, multiLine=line_breaks, enforceSchema=False).csv(path)
 
 
 def read_csv_stream(reader: DataStreamReader, path: str, names: Sequence[str]) -> DataFrame:
@@ -70,6 +62,9 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     Values survive unchanged, except that empty text reads back as null and times lose fractions of a second.
     """
     names = rows.columns
+    if not names:
+        no_rows(rows.sparkSession, _as_text(["line"])).write.mode("overwrite").text(path)
+        return rows.limit(0)
     # A lone empty field has to be quoted, or its record would be a blank line, which readers skip.
     lone = len(names) == 1
     if lone:

@@ -27,15 +27,17 @@ def infer_types(texts: DataFrame) -> DataFrame:
     return columns.select("column_name", (F.col("pos") + 1).alias("column_no"), "inferred_type", "has_nulls")
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Load a header CSV dataset with its inferred types. Numbers too long for a decimal stay text."""
-    texts = read_csv(spark, path)
+    texts = read_csv(spark, path, line_breaks)
     types = {shape.column_name: _spark_type(shape) for shape in _describe(texts, _number_widths).collect()}
     return texts.select([column(name).cast(types[name]) for name in texts.columns])
 
 
 def _describe(texts: DataFrame, measures: Callable[[Column], list[Column]]) -> DataFrame:
     """One row per column, with its ``pos``, its ``inferred_type`` and further aggregates of its values."""
+    if not texts.columns:
+        return _describe(texts.withColumn("none", F.lit("")), measures).limit(0)
     findings = [
         F.struct(F.lit(name).alias("column_name"), _common_bits(column(name)).alias("bits"), *measures(column(name)))
         for name in texts.columns
