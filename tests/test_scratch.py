@@ -4,7 +4,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from tunetally.scratch import materialize, scratch_path
+from tunetally import files
+from tunetally.scratch import LoopState, materialize, release, scratch_path
 
 
 def cluster_session(**settings: str) -> Mock:
@@ -29,3 +30,21 @@ def test_a_materialized_table_keeps_its_rows_and_is_read_from_files(spark):
     stored = materialize(spark.range(5).selectExpr("id", "uuid() AS drawn"))
     assert stored.inputFiles() and stored.count() == 5
     assert sorted(stored.collect()) == sorted(stored.where("id >= 0").collect())
+
+
+def test_a_loop_keeps_only_its_last_state(spark):
+    states = LoopState()
+    first = states.store(spark.range(3))
+    first_file = first.inputFiles()[0]
+    second = states.store(first.selectExpr("id + 1 AS id"))
+    assert not files.exists(spark, first_file)
+    assert sorted(row.id for row in second.collect()) == [1, 2, 3]
+
+
+def test_only_folders_made_by_this_process_can_be_removed(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(str(tmp_path / "theirs")))
+    with pytest.raises(ValueError, match="not created by this process"):
+        files.remove_own_folder(spark, str(tmp_path / "theirs"))
+    assert (tmp_path / "theirs" / "_SUCCESS").exists()

@@ -4,6 +4,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# The folders that this process created. No other may be removed.
+_own_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -53,11 +56,33 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_own_folder(spark: SparkSession, parent: str, label: str) -> str:
+    """Create a folder with a new name inside ``parent``, which this process may remove again."""
+    path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    make_folder(spark, path)
+    _own_folders.add(path)
+    return path
+
+
+def is_own_folder(path: str) -> bool:
+    """Whether :func:`make_own_folder` created this folder in this process."""
+    return path in _own_folders
+
+
+def remove_own_folder(spark: SparkSession, path: str, only: str | None = None) -> None:
+    """Remove a folder that this process created, or only the folder of that name inside it."""
+    if not is_own_folder(path):
+        raise ValueError(f"{path} was not created by this process")
+    file_system, location = _locate(spark, path if only is None else f"{path}/{only}")
+    file_system.delete(location, True)
+    if only is None:
+        _own_folders.discard(path)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a folder with a new name inside ``parent``. That folder alone is removed when the application ends."""
-    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    path = make_own_folder(spark, parent, "temporary")
     file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.operators.joins import lookup, repeated_lookup
-from tunetally.scratch import materialize
+from tunetally.scratch import LoopState, materialize, release
 
 
 def find_communities(links: DataFrame, member: str, group: str, weight: str, min_gain: float = 0.01) -> DataFrame:
@@ -27,6 +27,7 @@ def find_communities(links: DataFrame, member: str, group: str, weight: str, min
         weighed = lookup(weighed, strength.toDF(side, f"{side}_strength"), side, skew_of=links)
     weighed = materialize(weighed)
     total = links.agg(F.sum("weight")).first()[0] or 1
+    states = LoopState()
 
     def choose(side: str, neighbours: DataFrame, along_links: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """Give each node of ``side`` the label whose weight on it most exceeds what chance would give."""
@@ -37,7 +38,7 @@ def find_communities(links: DataFrame, member: str, group: str, weight: str, min
         )
         gain = F.col("inside") - F.col("strength") * F.col("mass")
         best = F.max(F.struct(gain.alias("gain"), "label", "inside", "strength"))
-        return materialize(votes.groupBy(side).agg(best.alias("best")).select(side, "best.*"))
+        return states.store(votes.groupBy(side).agg(best.alias("best")).select(side, "best.*"))
 
     members, modularity = strengths["member"].withColumn("label", F.col("member")), 0.0
     with repeated_lookup(weighed, "member") as from_members, repeated_lookup(weighed, "group") as from_groups:
@@ -45,4 +46,6 @@ def find_communities(links: DataFrame, member: str, group: str, weight: str, min
             members = choose("member", choose("group", members, from_members), from_groups)
             earlier, modularity = modularity, (members.agg(F.sum("gain")).first()[0] or 0) / total
             if modularity - earlier <= max(min_gain * modularity, 1e-9):
-                return members.select("member", "label", (F.col("inside") / F.col("strength")).alias("loyalty"))
+                break
+    release(links, weighed)
+    return members.select("member", "label", (F.col("inside") / F.col("strength")).alias("loyalty"))

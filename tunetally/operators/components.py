@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunetally.operators.duplicates import with_representative
 from tunetally.operators.joins import lookup
-from tunetally.scratch import materialize
+from tunetally.scratch import LoopState, materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -17,28 +17,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes that are linked only to themselves are left out.
     """
-    edges = _simplified(edges.toDF("one", "other"))
-    merges = []
+    states, merges = LoopState(), []
+    edges = states.store(_simplified(edges.toDF("one", "other")))
     while not edges.isEmpty():
         merge = materialize(_choose_leaders(edges, seed=len(merges)))
         merges.append(merge)
         contracted = edges
         for end in ("one", "other"):
             contracted = lookup(contracted, merge.toDF(end, f"{end}_leader"), end, skew_of=edges)
-        edges = _simplified(contracted.select("one_leader", "other_leader").toDF("one", "other"))
+        edges = states.store(_simplified(contracted.select("one_leader", "other_leader").toDF("one", "other")))
 
     # From the last, smallest pass back to the first, so that the large tables are joined only once.
-    labels = merges.pop() if merges else edges.toDF("node", "leader")
-    for merge in reversed(merges):
+    labels = merges[-1] if merges else edges.toDF("node", "leader")
+    for merge in reversed(merges[:-1]):
         followed = lookup(merge, labels.toDF("leader", "final"), "leader", "left")
-        labels = materialize(followed.select("node", F.coalesce("final", "leader").alias("leader")))
-    return with_representative(labels, "node", "leader", "component").select("node", "component")
+        labels = states.store(followed.select("node", F.coalesce("final", "leader").alias("leader")))
+    components = with_representative(labels, "node", "leader", "component")
+    release(*merges)
+    return components.select("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
     links = edges.where(F.col("one") != F.col("other"))
     links = links.select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-    return materialize(links.distinct())
+    return links.distinct()
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:

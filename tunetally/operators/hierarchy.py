@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.operators.joins import lookup
-from tunetally.scratch import materialize
+from tunetally.scratch import LoopState, materialize
 
 
 def roll_up(nodes: DataFrame, node: str, parent: str, amounts: Sequence[str]) -> DataFrame:
@@ -21,13 +21,13 @@ def roll_up(nodes: DataFrame, node: str, parent: str, amounts: Sequence[str]) ->
     """
     own = materialize(nodes.select(F.col(node).alias("node"), F.col(parent).alias("above"), *amounts))
     state = own.withColumns({"depth": F.when(F.col("above").isNull(), 0), "lowest": F.col("node")})
-    reach, earlier_targets = 1, None
+    states, reach, earlier_targets = LoopState(), 1, None
     while targets := state.select(F.count_distinct("above")).first()[0]:
         # Once the set of targets stops shrinking, it is the set of nodes in loops.
         if targets == earlier_targets and reach >= targets:
             state = _settle_loops(state, own, amounts)
             break
-        state = materialize(_double(state, reach, amounts))
+        state = states.store(_double(state, reach, amounts))
         reach, earlier_targets = reach * 2, targets
     return state.select(F.col("node").alias(node), F.col("depth").cast("int"), *amounts)
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunetally.operators.joins import repeated_lookup
-from tunetally.scratch import materialize
+from tunetally.scratch import LoopState, materialize
 
 
 def walk_scores(
@@ -24,6 +24,7 @@ def walk_scores(
         raise ValueError("The damping must be at least 0 and under 1")
     links = materialize(memberships.select(F.col(group).alias("group"), F.col(item).alias("item")))
     score, residual, direction, effect = map(F.col, ["score", "residual", "direction", "effect"])
+    states = LoopState()
 
     with repeated_lookup(links, "item") as from_items, repeated_lookup(links, "group") as from_groups:
 
@@ -33,7 +34,7 @@ def walk_scores(
             pooled = from_items(sent).groupBy("group").agg(F.avg("flow").alias("flow"))
             received = from_groups(pooled).groupBy("item").agg(F.sum("flow").alias("flow"))
             stepped = state.join(received, "item").withColumn("effect", values - damping * F.col("flow"))
-            return materialize(stepped.drop("flow"))
+            return states.store(stepped.drop("flow"))
 
         state = links.groupBy("item").agg(F.count("*").alias("groups")).withColumn("score", F.lit(1.0))
         state = with_effect(state, score).withColumns({"residual": 1 - damping - effect, "direction": F.lit(0.0)})

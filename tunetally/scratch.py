@@ -3,6 +3,7 @@
 import logging
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ log = logging.getLogger(__name__)
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in the cluster's shared folder. All paths of one application lie under one parent."""
@@ -36,12 +39,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, and return them as a table.
 
     This cuts the lineage, survives lost executors and tells the optimizer the true size of the rows. The table
-    gets a new folder of its own, which is removed when the application ends.
+    gets a new folder of its own, which is removed by :func:`release` or when the application ends.
     """
     spark = rows.sparkSession
-    path = f"{files.make_temporary_folder(spark, _application_folder(spark))}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = files.make_temporary_folder(spark, _application_folder(spark))
+    rows.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+    _folder_of[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that :func:`materialize` returned and that nothing will read again."""
+    for table in tables:
+        files.remove_own_folder(table.sparkSession, _folder_of.pop(table))
+
+
+class LoopState:
+    """Stores the states of a loop. Each replaces the one that it was computed from, so at most two are on disk."""
+
+    def __init__(self) -> None:
+        self._held: list[DataFrame] = []
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """:func:`materialize` the next state, then release the last."""
+        earlier, self._held = self._held, [materialize(rows)]
+        release(*earlier)
+        return self._held[0]
 
 
 def _application_folder(spark: SparkSession) -> str:
