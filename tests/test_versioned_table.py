@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows_of
+from tunetally import files
 from tunetally.schema import ID, TEXT, columns
 from tunetally.sources.versioned_table import VersionedTable
 
@@ -14,10 +15,10 @@ SCHEMA = columns(key=TEXT, value=ID)
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], max_changes=2)
+    return VersionedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], buckets=2, kept_commits=2)
 
 
-def test_upserts_and_deletes_hold_across_snapshots(spark, table, tmp_path):
+def test_upserts_and_deletes_hold_across_merges(spark, table):
     rng, held = random.Random(4), {}
     assert not table.exists() and table.read().isEmpty()
     for version in range(8):
@@ -26,7 +27,34 @@ def test_upserts_and_deletes_hold_across_snapshots(spark, table, tmp_path):
         table.upsert(rows, deleted=spark.createDataFrame([(removed,)], "key string"))
         held = {key: value for key, value in held.items() if key != removed} | dict.fromkeys(written, version)
         assert_same_rows(rows_of(table.read()), list(held.items()))
-    assert len(list((tmp_path / "table").glob("*-snapshot"))) == 3
+
+
+def test_a_small_upsert_leaves_the_rest_alone_and_storage_stays_bounded(spark, table, tmp_path):
+    def one_row(value: int):
+        return spark.sql(f"SELECT '7' AS key, {value} AS value")
+
+    def parts() -> set:
+        return set((tmp_path / "table").rglob("part-*"))
+
+    table.replace(spark.range(1000).selectExpr("id AS key", "0 AS value"))
+    first_parts = parts()
+    for value in range(50):
+        table.upsert(one_row(value))
+        assert first_parts < parts() and len(parts()) <= len(first_parts) + 6
+    assert len({part.parent.name for part in parts() - first_parts}) == 1
+
+    near = table.read(near=one_row(0))
+    assert len({name.split("/")[-2] for name in near.inputFiles()}) == 1
+    assert rows_of(near.where("value > 0")) == [("7", 49)] and table.read().count() == 1000
+
+
+def test_commits_of_an_earlier_process_are_never_removed(spark, table, tmp_path, monkeypatch):
+    table.replace(spark.createDataFrame([("a", 0)], SCHEMA))
+    (inherited,) = (tmp_path / "table").rglob("part-*")
+    monkeypatch.setattr(files, "_own_folders", set())
+    for _ in range(3):
+        table.upsert(table.read().limit(0), deleted=table.read())
+    assert inherited.exists() and table.read().isEmpty()
 
 
 def test_a_replayed_version_replaces_its_first_attempt(spark, table):

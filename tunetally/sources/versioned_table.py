@@ -1,16 +1,20 @@
 """A keyed Parquet table that takes upserts, for clusters without a table format that offers MERGE.
 
-Each commit is a new numbered folder: a ``snapshot`` of all rows or the ``changes`` since the commit before. Earlier
-commits are left alone, and a folder counts only once its job has finished, so a stop at any moment leaves the
-earlier table readable. Once a commit follows a snapshot, the folders before that snapshot may be expired.
+Rows are hashed into buckets by their first key. A bucket is a few runs of rows, each much smaller than the one before,
+and a later run overrides an earlier one. An upsert adds a run to the buckets that it touches and merges into it only
+runs of about its own size, so its cost follows what it changes, not the size of the table.
+
+Each commit is a new folder with its runs and a list of all live ones. It counts only once it is marked as committed,
+so a stop at any moment leaves the earlier table readable.
 """
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructType
 
@@ -19,94 +23,159 @@ from tunetally.operators.ranking import top_k_per_group
 from tunetally.schema import columns
 from tunetally.sources.literals import no_rows
 
-_FOLDER = re.compile(r"(\d{12})-(snapshot|changes)")
-_DESCRIPTION = "_table.json"
+# A commit folder is named by its version, its attempt at that version and a random suffix.
+_COMMIT = re.compile(r"\d{12}-\d{6}-[0-9a-f]{32}")
+_DESCRIPTION, _MARKER = "_table.json", "_COMMITTED"
+_BUCKET = "_bucket"
+
+# For each bucket, oldest first, the commit that holds a run and the number of rows that went into it.
+Runs = dict[int, list[tuple[str, int]]]
 
 
 @dataclass(frozen=True)
 class VersionedTable:
     """The table at ``path``, with one row per ``keys``, for one writer at a time.
 
-    An upsert writes only its own rows. After ``max_changes`` of them the next one writes a snapshot, which keeps
-    reads cheap. Streams pass their batch number as the version, so a replayed batch replaces its own commit.
+    Streams pass their batch number as the version, so a replayed batch overrides its own commit. The last
+    ``kept_commits`` stay readable. What none of them needs is removed, if this process wrote it.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    max_changes: int = 20
+    buckets: int = 16
+    kept_commits: int = 5
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
-        """A table that another job keeps, with the schema and keys that it was written with."""
-        description = files.read_text(spark, f"{path}/{_DESCRIPTION}")
-        if not description:
-            raise FileNotFoundError(f"No versioned table at {path}")
-        described = json.loads(description)
-        return cls(spark, path, StructType.fromJson(described["schema"]), described["keys"])
+        """A table that another job keeps, with the schema, keys and buckets that it was written with."""
+        for _, described in _commits(spark, path):
+            return cls(spark, path, StructType.fromJson(described["schema"]), described["keys"], described["buckets"])
+        raise FileNotFoundError(f"No versioned table at {path}")
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return bool(self._live_commits())
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a version."""
-        commits = self._live_commits(before)
-        if not commits:
-            return no_rows(self.spark, self.schema)
-        snapshot, *change_folders = commits.values()
-        rows = self.spark.read.schema(self.schema).parquet(snapshot)
-        if not change_folders:
-            return rows
-        logged = StructType([*self.schema, *columns(_deleted=BooleanType(), _version=LongType())])
-        changes = self.spark.read.schema(logged).parquet(*change_folders)
-        if len(change_folders) > 1:
-            changes = top_k_per_group(changes, self.keys, "_version", 1, ties=[], rank="_rank")
-        return self._applied(rows, changes)
+        return any(_commits(self.spark, self.path))
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a version; with ``near``, only its keys' buckets."""
+        live = self._runs(before)
+        if live and near is not None:
+            live = {bucket: live[bucket] for bucket in self._count(near) if bucket in live}
+        rows = self._load({bucket: runs[:1] for bucket, runs in live.items()})
+        if later := {bucket: runs[1:] for bucket, runs in live.items() if runs[1:]}:
+            changes = self._newest(self._load(later))
+            changed = changes.select([F.col(key).alias(f"_changed_{key}") for key in self.keys])
+            same_key = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys]
+            rows = rows.join(changed, same_key, "left_anti").unionByName(changes)
+        return rows.where(~F.col("_deleted")).select(self.schema.names)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make the table hold exactly ``rows``."""
-        self._commit(self._conformed(rows), self._or_next(version), "snapshot")
+        version = self._or_next(version)
+        commit = self._write(self._logged(rows, version), version)
+        written = self.spark.read.schema(self.schema).parquet(f"{self.path}/{commit}/rows")
+        self._commit(commit, {bucket: [(commit, size)] for bucket, size in self._count(written).items()})
 
     def upsert(self, rows: DataFrame, version: int | None = None, deleted: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and remove the keys in ``deleted``. No key may occur twice among them."""
         version = self._or_next(version)
-        changes = self._conformed(rows).withColumn("_deleted", F.lit(False))
+        live = self._runs(version)
+        if not live:
+            return self.replace(rows, version)
+        changes = self._logged(rows, version, deleted).persist()
+        try:
+            sizes, merged = self._count(changes), {}
+            for bucket in sizes:
+                runs = live.setdefault(bucket, [])
+                while runs and runs[-1][1] <= 2 * sizes[bucket]:
+                    sizes[bucket] += runs[-1][1]
+                    merged.setdefault(bucket, []).append(runs.pop())
+            run = self._newest(changes.unionByName(self._load(merged))) if merged else changes
+            # A removal has to be remembered only while an older run may hold its key.
+            has_older_runs = self._bucket().isin([bucket for bucket in sizes if live[bucket]])
+            commit = self._write(run.where(~F.col("_deleted") | has_older_runs), version)
+        finally:
+            changes.unpersist()
+        self._commit(commit, live | {bucket: [*live[bucket], (commit, size)] for bucket, size in sizes.items()})
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(F.col(self.keys[0]).cast(self.schema[self.keys[0]].dataType)), F.lit(self.buckets))
+
+    def _count(self, rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(self._bucket()).count().collect())
+
+    def _logged(self, rows: DataFrame, version: int, deleted: DataFrame | None = None) -> DataFrame:
+        log = rows.select(*self.schema.names, F.lit(False).alias("_deleted"))
         if deleted is not None:
-            removals = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        if 0 < len(self._live_commits(version)) <= self.max_changes:
-            self._commit(changes.withColumn("_version", F.lit(version).cast("long")), version, "changes")
-        else:
-            self.replace(self._applied(self.read(version), changes), version)
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-
-    def _applied(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        changed = changes.select([F.col(key).alias(f"_changed_{key}") for key in self.keys])
-        kept = rows.join(changed, [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in self.keys], "left_anti")
-        return changes.where(~F.col("_deleted")).select(rows.columns).unionByName(kept)
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        if not self.exists():
-            description = json.dumps({"schema": self.schema.jsonValue(), "keys": list(self.keys)})
-            files.write_text(self.spark, f"{self.path}/{_DESCRIPTION}", description)
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version:012}-{kind}")
+            log = log.unionByName(deleted.select(*self.keys, F.lit(True).alias("_deleted")), allowMissingColumns=True)
+        conformed = [F.col(field.name).cast(field.dataType) for field in self.schema]
+        return log.select(*conformed, "_deleted", F.lit(version).cast("long").alias("_version"))
+
+    def _newest(self, log: DataFrame) -> DataFrame:
+        return top_k_per_group(log, self.keys, "_version", 1, ties=[], rank="_rank").drop("_rank")
+
+    def _load(self, chosen: Runs) -> DataFrame:
+        schema = StructType([*self.schema, *columns(_deleted=BooleanType(), _version=LongType())])
+        paths = [f"{self.path}/{commit}/{_run_name(bucket)}" for bucket, runs in chosen.items() for commit, _ in runs]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
+
+    def _write(self, log: DataFrame, version: int) -> str:
+        attempts = [int(name[13:19]) for name in _folders(self.spark, self.path) if int(name[:12]) == version]
+        folder = files.make_own_folder(self.spark, self.path, f"{version:012}-{max(attempts, default=-1) + 1:06}")
+        bucketed = log.withColumn(_BUCKET, self._bucket()).hint("rebalance", _BUCKET)
+        bucketed.write.partitionBy(_BUCKET).parquet(f"{folder}/rows")
+        return folder.rpartition("/")[2]
+
+    def _commit(self, commit: str, live: Runs) -> None:
+        written = files.list_names(self.spark, f"{self.path}/{commit}/rows")
+        # A bucket whose last rows were just removed has no files.
+        live = {n: runs for n, runs in live.items() if runs[-1][0] != commit or f"{_BUCKET}={n}" in written}
+        described = {"schema": self.schema.jsonValue(), "keys": list(self.keys), "buckets": self.buckets, "runs": live}
+        files.write_text(self.spark, f"{self.path}/{commit}/{_DESCRIPTION}", json.dumps(described))
+        files.write_text(self.spark, f"{self.path}/{commit}/{_MARKER}", "")
+        self._expire()
+
+    def _expire(self) -> None:
+        kept = dict(islice(_commits(self.spark, self.path), max(self.kept_commits, 2)))
+        listed = [item for described in kept.values() for item in described["runs"].items()]
+        needed = {(commit, _run_name(bucket)) for bucket, runs in listed for commit, _ in runs}
+        for commit in _folders(self.spark, self.path):
+            folder = f"{self.path}/{commit}"
+            if int(commit[:12]) >= min(kept) or not files.is_own_folder(folder):
+                continue
+            if all(holder != commit for holder, _ in needed):
+                files.remove_own_folder(self.spark, folder)
+                continue
+            for name in map(_run_name, range(self.buckets)):
+                if (commit, name) not in needed:
+                    files.remove_own_folder(self.spark, folder, only=name)
 
     def _or_next(self, version: int | None) -> int:
-        return max(self._live_commits(), default=-1) + 1 if version is None else version
-
-    def _live_commits(self, before: int | None = None) -> dict[int, str]:
-        """The folders of the newest finished snapshot and the finished changes after it, by ascending version."""
-        names = files.list_names(self.spark, self.path) if files.exists(self.spark, self.path) else []
-        live = {}
-        for commit in filter(None, map(_FOLDER.fullmatch, reversed(names))):
-            version, folder = int(commit[1]), f"{self.path}/{commit[0]}"
-            if (before is None or version < before) and files.is_complete(self.spark, folder):
-                live[version] = folder
-                if commit[2] == "snapshot":
-                    break
-        return dict(sorted(live.items()))
+        return next(_commits(self.spark, self.path), [-1])[0] + 1 if version is None else version
+
+    def _runs(self, before: int | None) -> Runs:
+        for version, described in _commits(self.spark, self.path):
+            if described["buckets"] != self.buckets:
+                raise ValueError(f"The table at {self.path} has {described['buckets']} buckets")
+            if before is None or version < before:
+                return {int(bucket): runs for bucket, runs in described["runs"].items()}
+        return {}
+
+
+def _run_name(bucket: int | str) -> str:
+    return f"rows/{_BUCKET}={bucket}"
+
+
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    return list(filter(_COMMIT.fullmatch, files.list_names(spark, path))) if files.exists(spark, path) else []
+
+
+def _commits(spark: SparkSession, path: str) -> Iterator[tuple[int, dict]]:
+    """Each version, newest first, with the description of its last finished attempt."""
+    seen = None
+    for name in reversed(_folders(spark, path)):
+        if int(name[:12]) != seen and files.exists(spark, f"{path}/{name}/{_MARKER}"):
+            seen = int(name[:12])
+            yield seen, json.loads(files.read_text(spark, f"{path}/{name}/{_DESCRIPTION}"))
