@@ -3,7 +3,8 @@
 One country's month is mostly noise. Trend and season are therefore fitted to the whole store, where the noise
 averages out, and that forecast is shared out. A country's share blends its steady share of recent years with its
 share of the same month last year. The blend is the one that would have done best a year earlier, so a season of a
-country's own counts only as far as it has been seen to repeat.
+country's own counts only as far as it has been seen to repeat. Last year's figures times the store's growth compete
+in the same trial.
 """
 
 import numpy as np
@@ -15,61 +16,72 @@ from tunetally.reports.measures import monthly_revenue
 from tunetally.scratch import materialize
 from tunetally.sources.store import Source, Store
 
-_YEARS_FITTED = 3
 # The part of last year's growth that is expected to go on.
 _TREND_DAMPING = 0.8
-# How much a year counts towards a country's steady share, against the year after it.
-_SHARE_DECAY = 0.5
+# How much a year counts towards the season and a country's steady share, against the year after it.
+_YEAR_DECAY = 0.5
 _BLENDS_TRIED = [step / 10 for step in range(11)]
 
 
-def forecast_country_revenue(spark: SparkSession, source: Source, year: int = 2026) -> DataFrame:
+def forecast_country_revenue(
+    spark: SparkSession, source: Source, year: int = 2026, history_years: int | None = None
+) -> DataFrame:
     """Forecast, actual and last year's revenue for each month of ``year`` and each country that sold before it.
 
-    Only invoices from before ``year`` shape the forecast. Repeated rows count once.
+    Only invoices from before ``year`` shape the forecast: all of them, or those of the last ``history_years``.
+    Repeated rows count once.
     """
+    if history_years is not None and history_years < 1:
+        raise ValueError("A forecast needs at least one year of history")
     months = materialize(monthly_revenue(Store(spark, source).once("invoices")))
-    misses = [sum_or_zero(F.abs(_blended(blend) - F.col("actual_revenue"))) for blend in _BLENDS_TRIED]
-    best = _BLENDS_TRIED[np.round(_shared_out(months, year - 1).agg(*misses).first(), 2).argmin()]
-    return _shared_out(months, year).withColumn("forecast_revenue", _blended(best)).drop("steady", "seasonal")
+    blends = [(1 - blend) * F.col("steady") + blend * F.col("seasonal") for blend in _BLENDS_TRIED]
+    candidates = [F.greatest(candidate, F.lit(0.0)) for candidate in (*blends, F.col("grown"))]
+    misses = [sum_or_zero(F.abs(candidate - F.col("actual_revenue"))) for candidate in candidates]
+    best = candidates[np.round(_shared_out(months, year - 1, history_years).agg(*misses).first(), 2).argmin()]
+    forecast = _shared_out(months, year, history_years).withColumn("forecast_revenue", best)
+    return forecast.drop("steady", "seasonal", "grown")
 
 
 def store_forecast(history: np.ndarray) -> np.ndarray:
-    """Twelve months ahead from one row of monthly revenue per year, oldest first: a damped trend times a season."""
+    """Twelve months ahead from one row of monthly revenue per year, oldest first: a damped trend times a season.
+
+    Months before the first sale are skipped. A later month without revenue counts as 0 towards its season. It says
+    nothing about growth, which is measured on the months that sold in both of two years.
+    """
     history = history.clip(min=0)
-    quiet_years = np.flatnonzero((history == 0).any(axis=1))
-    whole_years = history[quiet_years.max(initial=-1) + 1 :]
-    if len(whole_years) < 2:
-        # Too young or too quiet a store to tell trend from season: carry on its mean since it opened.
-        since_opening = np.trim_zeros(history.ravel(), "f")[-12:]
-        return np.full(12, since_opening.mean() if since_opening.size else 0.0)
-
-    levels = whole_years.mean(axis=1)
+    is_open = history.cumsum().reshape(history.shape) > 0
+    if is_open.sum() < 12:
+        return np.full(12, history.sum() / max(is_open.sum(), 1))
+    years, is_open = history[history.any(axis=1)], is_open[history.any(axis=1)]
+    if len(years) < 2 or not history[-1].any():
+        return history[-1]
+
+    compared = (years[1:] > 0) & (years[:-1] > 0)
+    compared[~compared.any(axis=1)] = True
+    levels = np.cumprod([1, *years[1:].sum(axis=1, where=compared) / years[:-1].sum(axis=1, where=compared)])
     from_midyear = (np.arange(12) - 5.5) / 12
-    trends = levels[:, None] * np.exp(np.gradient(np.log(levels))[:, None] * from_midyear)
-    season = whole_years.sum(axis=0) / trends.sum(axis=0)
+    trends = levels[:, None] * np.exp(np.gradient(np.log(levels)).clip(-1, 1)[:, None] * from_midyear)
+    weights = _YEAR_DECAY ** np.arange(len(years))[::-1]
+    season = weights @ years / (weights @ (trends * is_open))
     ahead = levels[-1] + _TREND_DAMPING * (levels[-1] - levels[-2]) * (1 + from_midyear)
-    return (ahead * season / season.mean()).clip(min=0)
-
-
-def _blended(blend: float) -> Column:
-    return F.greatest((1 - blend) * F.col("steady") + blend * F.col("seasonal"), F.lit(0.0))
+    return (ahead * season).clip(min=0)
 
 
-def _shared_out(months: DataFrame, year: int) -> DataFrame:
-    """The store's forecast for ``year`` shared among the countries both ways, as ``steady`` and ``seasonal``."""
+def _shared_out(months: DataFrame, year: int, history_years: int | None) -> DataFrame:
+    """The store's forecast for ``year`` shared among the countries three ways: ``steady``, ``seasonal``, ``grown``."""
     years_back, month = year - F.year("month_start"), F.month("month_start")
-    year_weights = {back: _SHARE_DECAY**back for back in range(1, _YEARS_FITTED + 1)}
-    history = np.zeros((_YEARS_FITTED, 12))
-    fitted_months = months.where(years_back.between(1, _YEARS_FITTED)).groupBy(years_back, month).sum("revenue")
-    for back, number, total in fitted_months.collect():
+    is_fitted = years_back >= 1 if history_years is None else years_back.between(1, history_years)
+    fitted_months = months.where(is_fitted).groupBy(years_back, month).sum("revenue").collect()
+    history = np.zeros((max((back for back, _, _ in fitted_months), default=1), 12))
+    for back, number, total in fitted_months:
         history[-back, number - 1] = total
+    forecast = store_forecast(history)
 
     def revenue_of(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("revenue"))).cast("double")
 
     def forecast_per_unit_of(whole: np.ndarray) -> Column:
-        factors = np.divide(store_forecast(history), whole, out=np.zeros(12), where=whole > 0)
+        factors = np.divide(forecast, whole, out=np.zeros(12), where=whole > 0)
         return F.element_at(F.lit(factors.tolist()), F.col("target_month"))
 
     in_month = month == F.col("target_month")
@@ -77,10 +89,11 @@ def _shared_out(months: DataFrame, year: int) -> DataFrame:
     countries = targets.groupBy("billing_country", "target_month").agg(
         revenue_of((years_back == 0) & in_month).alias("actual_revenue"),
         revenue_of((years_back == 1) & in_month).alias("last_year_revenue"),
-        sum(weight * revenue_of(years_back == back) for back, weight in year_weights.items()).alias("recent_revenue"),
+        sum_or_zero(F.when(is_fitted, F.col("revenue") * F.pow(_YEAR_DECAY, years_back))).alias("recent_revenue"),
         F.bool_or(years_back > 0).alias("has_history"),
     )
-    store_recent_revenue = sum(weight * history[-back].sum() for back, weight in year_weights.items())
+    store_recent_revenue = history.sum(axis=1) @ _YEAR_DECAY ** np.arange(len(history), 0, -1)
+    growth = forecast.sum() / history[-1].sum() if history[-1].sum() > 0 else 1
     return countries.where("has_history").select(
         "billing_country",
         F.make_date(F.lit(year), "target_month", F.lit(1)).alias("month_start"),
@@ -88,4 +101,5 @@ def _shared_out(months: DataFrame, year: int) -> DataFrame:
         "last_year_revenue",
         (F.col("recent_revenue") * forecast_per_unit_of(store_recent_revenue)).alias("steady"),
         (F.col("last_year_revenue") * forecast_per_unit_of(history[-1])).alias("seasonal"),
+        (F.col("last_year_revenue") * float(growth)).alias("grown"),
     )
