@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType
 
+from tunetally.functions.dates import month_of
 from tunetally.functions.money import reported, sum_or_zero
 from tunetally.functions.text import null_if_empty
 from tunetally.operators.joins import lookup, stack
@@ -17,7 +18,7 @@ from tunetally.sources.versioned_table import VersionedTable
 
 _KEYS = ["month_start", "billing_country"]
 
-# The figures as booked never change. What the corrections add to them is stored beside them.
+# The figures as booked, what the corrections add to them, and a checksum of the booked rows.
 _MONTHLY = columns(
     month_start=DateType(),
     billing_country=TEXT,
@@ -25,28 +26,27 @@ _MONTHLY = columns(
     revenue=DecimalType(38, 2),
     count_change=LongType(),
     revenue_change=DecimalType(38, 2),
+    checksum=DecimalType(38, 0),
 )
 
 
 def restate_monthly_revenue(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Bring the monthly revenue per country in ``output`` up to date with the invoice records; show what changed.
 
-    The first run sums the booked invoices. From then on only corrected invoices are summed, and only the rows that
-    they move are written. The corrections are kept, so records may come in any order and any number of times.
+    The booked invoices of a month are summed on the first run, and again only if a checksum shows that they changed.
+    Only rows that move are written. The corrections are kept, so records may come in any order and any number of times,
+    and a later run gives what a first run on the same invoices and records would.
     """
     store = Store(spark, source)
     output = output_folder(spark, output)
     booked = store["invoices"].withColumn("billing_country", null_if_empty("billing_country"))
     monthly = VersionedTable(spark, f"{output}/monthly_revenue", _MONTHLY, _KEYS)
-    if not monthly.exists():
-        months = monthly_revenue(booked.dropDuplicates(["invoice_id"]))
-        monthly.replace(months.withColumns({"count_change": F.lit(0), "revenue_change": F.lit(0)}))
-
     corrections = invoice_table(spark, f"{output}/corrections")
     merge_records(corrections, valid_records(parse_records(store["invoice_csv_records"])))
-    corrected = corrections.read()
+    stored, corrected = monthly.read(), corrections.read()
     replaced = lookup(booked, corrected.select("invoice_id"), "invoice_id", "left_semi").dropDuplicates(["invoice_id"])
-    moved = materialize(_moved_rows(monthly.read(), corrected, replaced))
+    figures = stack([_booked_figures(stored, booked), _changes(corrected, 1), _changes(replaced, -1)])
+    moved = materialize(_moved_rows(stored, figures))
     is_empty = (F.col("invoice_count") == 0) & (F.col("count_change") == 0)
     monthly.upsert(moved.where(~is_empty), deleted=moved.where(is_empty))
 
@@ -58,14 +58,26 @@ def restate_monthly_revenue(spark: SparkSession, source: Source, output: str | N
     )
 
 
-def _moved_rows(stored: DataFrame, corrected: DataFrame, replaced: DataFrame) -> DataFrame:
-    """The monthly rows whose stored change is not yet the corrected invoices minus the ones that they replace."""
+def _booked_figures(stored: DataFrame, booked: DataFrame) -> DataFrame:
+    """The figures as booked, and their checksums. A checksum needs no shuffle of invoices, as dropping repeats does."""
+    dated = booked.withColumn("month_start", month_of("invoice_date")).dropna(subset="month_start")
+    row_hash = F.xxhash64("invoice_id", "billing_country", "total").cast(_MONTHLY["checksum"].dataType)
+    checksums = materialize(dated.groupBy(_KEYS).agg(F.sum(row_hash).alias("checksum")))
+    both = stack([checksums, stored.select("month_start", F.negative("checksum").alias("checksum"))])
+    drifts = both.groupBy("month_start").agg(F.sum("checksum").alias("drift")).where("drift <> 0")
+    has_changed = F.col("month_start").isin([row.month_start for row in drifts.collect()])
+    unchanged = stored.where(~has_changed).select(*_KEYS, "invoice_count", "revenue")
+    return stack([checksums, unchanged, monthly_revenue(dated.where(has_changed).dropDuplicates(["invoice_id"]))])
+
+
+def _changes(invoices: DataFrame, sign: int) -> DataFrame:
+    amounts = sign * F.col("invoice_count"), sign * F.col("revenue")
+    return monthly_revenue(invoices).select(*_KEYS, *amounts).toDF(*_KEYS, "count_change", "revenue_change")
 
-    def moves(invoices: DataFrame, sign: int) -> DataFrame:
-        amounts = sign * F.col("invoice_count"), sign * F.col("revenue")
-        return monthly_revenue(invoices).select(*_KEYS, *amounts).toDF(*_KEYS, "count_change", "revenue_change")
 
-    stored = stored.withColumnsRenamed({"count_change": "stored_count", "revenue_change": "stored_revenue"})
-    rows = stack([stored, moves(corrected, 1), moves(replaced, -1)])
+def _moved_rows(stored: DataFrame, figures: DataFrame) -> DataFrame:
+    """The sums of ``figures`` for the months and countries in which they differ from what is stored."""
+    amounts = [name for name in _MONTHLY.names if name not in _KEYS]
+    rows = stack([figures, stored.withColumnsRenamed({name: f"stored_{name}" for name in amounts})])
     months = rows.groupBy(_KEYS).agg(*[sum_or_zero(name).alias(name) for name in rows.columns if name not in _KEYS])
-    return months.where("count_change <> stored_count OR revenue_change <> stored_revenue")
+    return months.where(" OR ".join(f"{name} <> stored_{name}" for name in amounts))
