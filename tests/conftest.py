@@ -10,6 +10,7 @@ from tests.helpers import AS_IF_LARGE, assert_matches_sql, settings, write_store
 from tests.stores import odd_tables, skewed_tables
 from tunetally.expected import expected_sql
 from tunetally.plans.exports import export_database_to_csv
+from tunetally.schema import STORE_TABLES
 from tunetally.session import start_session
 
 
@@ -35,6 +36,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_store():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample store sf0.01", pytest.ExitCode.USAGE_ERROR)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -57,7 +60,7 @@ def empty_store(tmp_path_factory):
 def odd_export(spark, odd_store, tmp_path_factory):
     """The odd store as a folder of CSV datasets."""
     folder = str(tmp_path_factory.mktemp("export"))
-    export_database_to_csv(spark, odd_store, folder)
+    export_database_to_csv(spark, odd_store, folder, STORE_TABLES)
     return folder
 
 

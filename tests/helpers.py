@@ -1,8 +1,9 @@
 """Building small stores and comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import wraps
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tunetally.schema import SCHEMAS
+from tunetally.schema import SCHEMAS, STORE_TABLES
+from tunetally.sources.connect import open_database
 
 # Makes small data take the paths that large data does: no broadcasts, and no merging of small partitions.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -40,6 +42,16 @@ def records(names: str, *rows: tuple) -> list[dict]:
     return [dict(zip(names.split(), row, strict=True)) for row in rows]
 
 
+def on_store_database(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """A job over a whole database, given one that holds a folder's store tables and nothing else."""
+
+    @wraps(job)
+    def run(spark: SparkSession, folder: str, *options) -> DataFrame:
+        return job(spark, open_database(spark, folder, STORE_TABLES), *options)
+
+    return run
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of every table in ``folder``."""
     connection = duckdb.connect()

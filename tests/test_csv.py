@@ -17,6 +17,7 @@ from tunetally.operators.cleaning import PASCAL_CASE_RULES, STAND_IN_COMPANIES,
 from tunetally.plans.exports import export_catalog_csv, export_database_to_csv
 from tunetally.plans.preparation import clean_csv_directory, clean_customers, csv_inventory, infer_csv_types
 from tunetally.quality.tables import compare_stores
+from tunetally.schema import STORE_TABLES
 from tunetally.sources.csv_files import list_csv_tables, read_csv, write_csv
 from tunetally.sources.csv_types import read_csv_inferred
 from tunetally.sources.store import MissingTable, Store
@@ -25,6 +26,8 @@ from tunetally.sources.store import MissingTable, Store
 AWKWARD_TEXTS = ["a\rb", "a\r\nb", "\n", " x ", "#c", "\\", 'a\\"b', '"', '""', "\x00", "NA", "null", " "]
 AWKWARD_TEXTS += ['a"\n",b', "é" * 9000]
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "2k"}
+
 
 def records_in(dataset: Path) -> list[list[str]]:
     """The data records of a dataset as an independent reader sees them, part by part."""
@@ -43,24 +46,62 @@ def test_awkward_text_survives_a_write_and_a_read(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_one_large_file_is_read_by_many_tasks(spark, tmp_path, as_if_large, line_end):
+def test_one_large_file_keeps_its_awkward_text(spark, tmp_path, line_end):
     rng = random.Random(6)
     texts = [*AWKWARD_TEXTS[:-1], 'looks\n1,like,"a"\n\nrecord', None]
     rows = [(str(n), rng.choice(texts), rng.choice(texts)) for n in range(5000)] + [(None, None, None)]
     with (tmp_path / "t.csv").open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator=line_end).writerows([("id", "a.b", "two\nlines"), *rows])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        csv.writer(file, lineterminator=line_end).writerows([("id", "a.b", f"two{line_end}lines"), *rows])
+    with settings(spark, SMALL_SPLITS):
         read = read_csv(spark, str(tmp_path / "t.csv"))
-        assert read.rdd.getNumPartitions() > 4 and read.columns == ["id", "a.b", "two\nlines"]
-        assert_same_rows(rows_of(read), rows)
-
-
-def test_a_large_file_with_stray_quotes_still_gives_all_its_rows(spark, tmp_path, caplog):
-    # Made-up damage: inch marks in unquoted fields.
-    (tmp_path / "t.csv").write_text("id,name\n" + "".join(f'{n},a 12" disc\n' for n in range(8000)))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        assert rows_of(read_csv(spark, str(tmp_path / "t.csv"))) == [(str(n), 'a 12" disc') for n in range(8000)]
-    assert "one task has to read it" in caplog.text
+        assert read.columns == ["id", "a.b", "two\nlines"]
+        assert rows_of(read) == [tuple(text and text.replace(line_end, "\n") for text in row) for row in rows]
+
+
+# Made-up files: old line ends, a blank first line, line ends inside quotes, and inch marks in unquoted fields.
+@pytest.mark.parametrize(
+    ("header", "record", "name"),
+    [
+        ("id,name\r", "{},a\r", "a"),
+        ("\nid,name\n", "{},a\n", "a"),
+        ("id,name\r\n", '{},"a\r\nb"\r\n', "a\nb"),
+        ("id,name\n", '{},a 12" disc\n', 'a 12" disc'),
+    ],
+)
+def test_the_rows_of_a_file_do_not_depend_on_its_size(spark, tmp_path, header, record, name):
+    (tmp_path / "t.csv").write_bytes((header + "".join(map(record.format, range(12_000)))).encode())
+    for splits in ({}, SMALL_SPLITS):
+        with settings(spark, splits):
+            assert rows_of(read_csv(spark, str(tmp_path / "t.csv"))) == [(str(n), name) for n in range(12_000)]
+
+
+def test_a_file_without_line_breaks_in_its_fields_is_read_by_many_tasks(spark, tmp_path):
+    (tmp_path / "t.csv").write_text("id,name\n" + "".join(f'{n},"a, ""b"""\n' for n in range(1000)))
+    with settings(spark, SMALL_SPLITS):
+        read = read_csv(spark, str(tmp_path / "t.csv"), line_breaks=False)
+        assert read.rdd.getNumPartitions() > 4
+        assert_same_rows(rows_of(read), [(str(n), 'a, "b"') for n in range(1000)])
+        assert rows_of(clean_csv_directory(spark, str(tmp_path), line_breaks=False)) == [("t", 1000, 1000, 0, 0)]
+
+
+def test_an_empty_file_is_a_table_without_columns_or_rows(spark, tmp_path):
+    source, output = tmp_path / "in", tmp_path / "out"
+    source.mkdir()
+    (source / "a.csv").write_text("x\n1\n")
+    (source / "z.csv").touch()
+    write_csv(spark.range(3), str(output / "z.csv"))
+    assert rows_of(clean_csv_directory(spark, str(source), str(output))) == [("a", 1, 1, 0, 0), ("z", 0, 0, 0, 0)]
+    for folder in (source, output):
+        assert rows_of(csv_inventory(spark, str(folder))) == [("a", 1, 1), ("z", 0, 0)]
+    assert rows_of(infer_csv_types(spark, str(source))) == [("a", "x", 1, "integer", False)]
+
+
+@pytest.mark.parametrize("job", [clean_csv_directory, csv_inventory, infer_csv_types])
+def test_a_file_that_spark_would_hide_is_refused_by_name(spark, tmp_path, job):
+    for name in ("a.csv", "_b.csv"):
+        (tmp_path / name).write_text("x\n1\n")
+    with pytest.raises(ValueError, match="_b.csv"):
+        job(spark, str(tmp_path))
 
 
 def test_a_table_of_one_column_keeps_its_null_rows(spark, tmp_path):
@@ -86,7 +127,7 @@ def test_discovery_is_case_sensitive_and_not_recursive(spark, tmp_path):
 
 
 def test_jobs_on_an_exported_folder_match_their_sql(spark, any_store, tmp_path):
-    export_database_to_csv(spark, any_store, str(tmp_path))
+    export_database_to_csv(spark, any_store, str(tmp_path), STORE_TABLES)
     assert compare_stores(spark, any_store, str(tmp_path)).where("missing_rows + extra_rows > 0").isEmpty()
     for job in (csv_inventory, infer_csv_types, clean_csv_directory):
         assert_matches_sql(job(spark, str(tmp_path)), expected_sql(job), any_store)

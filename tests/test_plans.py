@@ -5,14 +5,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, assert_same_rows, on_store_database, records, rows_of, write_store
+from tests.stores import odd_tables
 from tunetally.expected import expected_sql
+from tunetally.extracts.copies import database_inventory
 from tunetally.plans import exports, full_run, invoice_feed, preparation, publishing, restatement, sales_fact
 from tunetally.sources.invoice_records import parse_records
 from tunetally.sources.store import Store
 
 STORING_JOBS = [
-    exports.export_database_to_csv,
+    on_store_database(exports.export_database_to_csv),
     exports.export_catalog_csv,
     preparation.deduplicate_store,
     publishing.publish_top_countries,
@@ -50,16 +52,48 @@ def test_merging_file_by_file_in_any_order_ends_the_same(spark, odd_store, tmp_p
     assert_matches_sql(result, expected_sql(job), odd_store)
 
 
-def test_restating_writes_only_the_months_that_move(spark, odd_store, tmp_path):
+def test_restating_writes_only_the_months_that_move(spark, tmp_path):
     def months_written() -> set[date]:
-        restatement.restate_monthly_revenue(spark, odd_store, str(tmp_path))
-        commit = spark.read.parquet(str(max((tmp_path / "monthly_revenue").glob("*-changes"))))
-        return {month for (month,) in rows_of(commit.select("month_start"))}
-
+        restatement.restate_monthly_revenue(spark, store, str(tmp_path))
+        commit = max((tmp_path / "monthly_revenue").iterdir()) / "rows"
+        return {row.month_start for row in spark.read.schema("month_start date").parquet(str(commit)).collect()}
+
+    # Enough other countries in every month that a few corrections do not set off a merge of runs.
+    tables = odd_tables()
+    months = [f"{year}-{month:02}-01 00:00:00" for year in range(2020, 2027) for month in range(1, 13)]
+    filler = [(10_000 + n, month, f"Land {n // len(months)}") for n, month in enumerate(months * 20)]
+    tables["invoices"] += records("invoice_id invoice_date billing_country", *filler)
+    restatement.restate_monthly_revenue(spark, write_store(tmp_path / "a", invoices=tables["invoices"]), str(tmp_path))
+    store = write_store(tmp_path / "b", **tables)
     assert months_written() == {date(2022, 1, 1), date(2023, 1, 1), date(2024, 6, 1), date(2026, 1, 1)}
     assert months_written() == set()
 
 
+def test_restating_after_more_invoices_were_booked_equals_a_first_run(spark, tmp_path):
+    booked = records(
+        "invoice_id invoice_date total",
+        (1, "2026-01-05 00:00:00", "1.00"),
+        (2, "2026-02-05 00:00:00", "7.00"),
+        (3, "2026-01-06 00:00:00", "2.00"),
+    )
+    moved = records("record_id received_at record_text", (1, "2026-10-01 00:00:00", "2,,2026-03-05 00:00:00,,,,,,7.00"))
+    restatement.restate_monthly_revenue(spark, write_store(tmp_path / "a", invoices=booked[:1]), str(tmp_path))
+    store = write_store(tmp_path / "b", invoices=booked, invoice_csv_records=moved)
+    assert_same_rows(
+        rows_of(restatement.restate_monthly_revenue(spark, store, str(tmp_path)).drop("billing_country")),
+        [(date(2026, 1, 1), 2, 3.0, 0.0), (date(2026, 2, 1), 0, 0.0, -7.0), (date(2026, 3, 1), 1, 7.0, 7.0)],
+    )
+
+
+def test_any_table_of_a_folder_is_listed_exported_and_queried(spark, tmp_path):
+    source = str(tmp_path / "source")
+    for table in ("genres", "gift_cards"):
+        spark.range(2).write.parquet(f"{source}/{table}.parquet")
+    assert rows_of(database_inventory(spark, source)) == [("genres", 1, 2), ("gift_cards", 1, 2)]
+    assert ("gift_cards", "id", 2, 0, 2) in rows_of(exports.export_database_to_csv(spark, source))
+    assert rows_of(exports.extract_database_query(spark, source, "SELECT sum(id) FROM gift_cards")) == [(1,)]
+
+
 def test_published_csv_holds_plain_amounts_in_the_report_order(spark, odd_store, tmp_path):
     delivered = publishing.publish_revenue_by_country(spark, odd_store, str(tmp_path))
     assert_matches_sql(delivered, expected_sql(publishing.publish_revenue_by_country), odd_store, ordered=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetally.operators.joins import stack
-from tunetally.schema import STORE_TABLES, key_columns
+from tunetally.schema import key_columns
 from tunetally.scratch import materialize, output_folder
 from tunetally.sources.connect import open_database
 from tunetally.sources.csv_files import csv_path, write_csv
@@ -48,7 +48,7 @@ def copy_to_database(
 
 def database_inventory(spark: SparkSession, source: str | Database) -> DataFrame:
     """The tables that a database holds, without its views, with their numbers of columns and rows."""
-    database = open_database(spark, source, only=STORE_TABLES)
+    database = open_database(spark, source)
     tables = {name: database.read_table(name) for name in database.table_names()}
     if not tables:
         raise MissingTable("The database has no tables")

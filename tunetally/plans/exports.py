@@ -1,5 +1,7 @@
 """Getting data out of the store's database."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from tunetally.functions.money import sum_or_zero
 from tunetally.functions.text import column, null_if_empty
 from tunetally.operators.joins import lookup, stack
 from tunetally.reports.measures import with_artist
-from tunetally.schema import STORE_TABLES
 from tunetally.scratch import output_folder
 from tunetally.session import run_together
 from tunetally.sources.connect import open_database
@@ -28,14 +29,16 @@ def export_table(database: Database, table: str, folder: str) -> DataFrame:
     return write_csv(database.read_table(table), csv_path(folder, table))
 
 
-def export_database_to_csv(spark: SparkSession, source: str | Database, output: str | None = None) -> DataFrame:
-    """Copy every table of a database, but no view, to ``output/TABLE.csv``.
+def export_database_to_csv(
+    spark: SparkSession, source: str | Database, output: str | None = None, tables: Sequence[str] | None = None
+) -> DataFrame:
+    """Copy every table of a database, or the named ``tables``, but no view, to ``output/TABLE.csv``.
 
     The result is a receipt taken from the written files: records, empty fields and characters per column.
     """
-    database = open_database(spark, source, only=STORE_TABLES)
+    database = open_database(spark, source, tables)
     output = output_folder(spark, output)
-    tables = database.table_names()
+    tables = database.table_names() if tables is None else tables
     if not tables:
         raise MissingTable("The database has no tables to export")
     return stack(run_together(spark, lambda table: _receipt(table, export_table(database, table, output)), tables))
@@ -48,7 +51,7 @@ def extract_database_query(
 
     The default query gives every invoice once, with its customer's details.
     """
-    return open_database(spark, source, only=STORE_TABLES).query(query.strip().removesuffix(";"))
+    return open_database(spark, source).query(query.strip().removesuffix(";"))
 
 
 def export_catalog_csv(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
