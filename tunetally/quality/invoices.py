@@ -71,16 +71,20 @@ def invoice_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def invoice_feed_summary(spark: SparkSession, source: Source) -> DataFrame:
-    """What each incoming file holds: valid records for new and for booked invoices, and rejected records."""
+    """What each incoming file holds: valid records for new and for booked invoices, and rejected records.
+
+    A header counts as nothing, so a file with nothing else has a row of zeros.
+    """
     store = Store(spark, source)
     booked = store.once("invoices").select("invoice_id", F.lit(True).alias("is_booked"))
-    records = parse_records(store["invoice_csv_records"].where(~F.col("record_text").eqNullSafe(HEADER)))
+    records = parse_records(store["invoice_csv_records"])
+    is_header = F.col("record_text").eqNullSafe(HEADER).alias("is_header")
     valid_id = F.when(F.col("reason").isNull(), F.col("invoice_id")).alias("invoice_id")
-    counts = records.groupBy("file_name", valid_id).count().join(booked, "invoice_id", "left")
+    counts = records.groupBy("file_name", valid_id, is_header).count().join(booked, "invoice_id", "left")
     kinds = {
         "new_records": F.col("invoice_id").isNotNull() & F.col("is_booked").isNull(),
         "booked_records": F.col("is_booked"),
-        "rejected_records": F.col("invoice_id").isNull(),
+        "rejected_records": F.col("invoice_id").isNull() & ~F.col("is_header"),
     }
     sums = [sum_or_zero(F.when(is_kind, F.col("count"))).alias(name) for name, is_kind in kinds.items()]
     return counts.groupBy("file_name").agg(*sums)
