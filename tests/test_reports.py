@@ -9,6 +9,7 @@ from tunetally.expected import expected_sql
 from tunetally.plans.sql_views import REPORT_VIEWS, read_view, register_views, run_sql
 from tunetally.quality import accounts, invoices, tables
 from tunetally.reports import baskets, best_sellers, catalogue, countries, customers, playlists, segments, staff, trends
+from tunetally.sources.invoice_records import HEADER
 
 ORDERED_REPORTS = [
     countries.top_countries,
@@ -80,6 +81,22 @@ def test_sql_view_gives_the_same_report(check_on_every_store, report):
     check_on_every_store(view, expected_sql(report), ordered=report in ORDERED_REPORTS)
 
 
+def test_the_age_view_uses_recorded_ages_as_the_report_does(spark):
+    ages = list(enumerate([17, 18, 25, 26, 70, 71, None]))
+    store = {
+        "store_customers": spark.createDataFrame(ages, "customer_id long, age int"),
+        "invoices": spark.range(len(ages)).selectExpr("id AS invoice_id", "id AS customer_id", "1.50 AS total"),
+    }
+    expected = [(None, 3, 4.5), ("18-25", 2, 3.0), ("26-35", 1, 1.5), ("56-70", 1, 1.5)]
+    assert rows_of(read_view(spark, store, "age_group_report")) == expected
+    assert rows_of(customers.age_group_report(spark, store)) == expected
+
+
+def test_a_file_with_only_its_header_is_reported_as_empty(spark, tmp_path):
+    store = write_store(tmp_path, invoice_csv_records=[{"record_id": 1, "file_name": "a.csv", "record_text": HEADER}])
+    assert rows_of(invoices.invoice_feed_summary(spark, store)) == [("a.csv", 0, 0, 0)]
+
+
 def test_gaps_are_found_across_the_edges_of_bitmap_words(spark, tmp_path):
     booked = [-65, -64, -1, 0, *range(63, 200), 255, 320]
     lines = [{"invoice_line_id": n, "invoice_id": n} for n in range(-70, 330)]

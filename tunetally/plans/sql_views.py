@@ -12,6 +12,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tunetally.reports.customers import customers_by_age
 from tunetally.schema import SCHEMAS, STORE_TABLES
 from tunetally.sources.store import Source, Store
 
@@ -25,7 +26,7 @@ REPORT_VIEWS = {
     "playlist_report": ["track_sales", "tracks", "playlists", "playlist_tracks"],
     "customer_spend": ["invoices"],
     "top_customers": ["customer_spend", "store_customers"],
-    "age_group_report": ["customer_spend", "store_customers"],
+    "age_group_report": ["customer_spend", "customer_ages"],
     "customer_segments": ["customer_spend"],
     "segment_avg_purchases": ["customer_segments"],
     "segment_genre_counts": ["customer_segments", "invoices", "invoice_lines", "tracks", "genres"],
@@ -52,6 +53,8 @@ def register_views(spark: SparkSession, source: Source, names: Iterable[str] = (
             for needed in REPORT_VIEWS[name]:
                 create(needed)
             rows = spark.sql((resources.files(__package__) / "views" / f"{name}.sql").read_text(encoding="utf-8"))
+        elif name == "customer_ages":
+            rows = customers_by_age(store["store_customers"])
         else:
             rows = store[name]
         rows.createOrReplaceTempView(name)

@@ -1,12 +1,7 @@
-WITH ages AS (
-    SELECT customer_id, 18 + bigint(conv(left(md5('42:' || customer_id), 8), 16, 10)) % 53 AS age, count(*) AS copies
-    FROM store_customers
-    GROUP BY customer_id
-)
-SELECT CASE WHEN age <= 25 THEN '18-25' WHEN age <= 35 THEN '26-35' WHEN age <= 45 THEN '36-45'
-            WHEN age <= 55 THEN '46-55' ELSE '56-70' END AS age_group,
+SELECT CASE WHEN age < 18 THEN NULL WHEN age <= 25 THEN '18-25' WHEN age <= 35 THEN '26-35' WHEN age <= 45 THEN '36-45'
+            WHEN age <= 55 THEN '46-55' WHEN age <= 70 THEN '56-70' END AS age_group,
        sum(purchases * copies) AS purchase_count,
        double(sum(spend * copies)) AS total_revenue
-FROM customer_spend JOIN ages USING (customer_id)
+FROM customer_spend JOIN customer_ages USING (customer_id)
 GROUP BY ALL
 ORDER BY age_group

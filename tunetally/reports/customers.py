@@ -33,18 +33,22 @@ def stand_in_age(seed: int = DEFAULT_SEED) -> Column:
     return draw_integer(F.col("customer_id"), 18, 70, seed)
 
 
+def customers_by_age(customers: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``customer_id``, the ``age`` in whole years, recorded or else a stand-in, and the ``copies`` of their row."""
+    age = F.col("age").try_cast("double") if "age" in customers.columns else stand_in_age(seed)
+    return customers.groupBy("customer_id", F.floor(age).alias("age")).agg(F.count("*").alias("copies"))
+
+
 def age_group_report(
     spark: SparkSession, source: Source, groups: Sequence[tuple[int, int]] = AGE_GROUPS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Purchases and revenue per age group, from the customers' ``age`` column or, without one, a stand-in age.
 
     Repeated rows all count: an invoice row counts once for each copy of its customer's row.
-    In SQL it is the view of the same name, from :mod:`tunetally.plans.sql_views`, always with stand-in ages.
+    In SQL it is the view of the same name, from :mod:`tunetally.plans.sql_views`.
     """
     store = Store(spark, source)
-    customers = store["store_customers"]
-    age = F.col("age").try_cast("double") if "age" in customers.columns else stand_in_age(seed)
-    aged = customers.groupBy("customer_id", F.floor(age).alias("age")).agg(F.count("*").alias("copies"))
+    aged = customers_by_age(store["store_customers"], seed)
     return (
         aged.join(spend_per_customer(store["invoices"]), "customer_id")
         .groupBy(range_label(F.col("age"), groups).alias("age_group"))
