@@ -12,19 +12,21 @@ from tunetally.reports.measures import dated_purchases
 from tunetally.scratch import materialize
 from tunetally.sources.store import Source, Store
 
-# The model learns from this many earlier periods. Two half years cover both seasons.
-_TRAINING_PERIODS = 2
-
 
 def predict_repeat_purchase(
-    spark: SparkSession, source: Source, cutoff: str = "2026-07-01", months: int = 6
+    spark: SparkSession, source: Source, cutoff: str = "2026-07-01", months: int = 6, training_periods: int = 2
 ) -> DataFrame:
     """Each earlier buyer's ``probability`` of buying in the ``months`` from the day ``cutoff``, and whether they did.
 
-    A logistic regression learns the same question at earlier cutoffs, whose answers were all known by ``cutoff``.
+    A logistic regression learns the same question for every buyer at ``training_periods`` earlier cutoffs, ``months``
+    apart, whose answers were all known by ``cutoff``. Two half years cover both seasons. If those answers are all alike
+    there is nothing to learn, and the chance is taken to halve with every half year of silence.
     Later invoices only fill ``bought_again``. Repeated rows count once.
     """
-    histories = materialize(_histories(dated_purchases(Store(spark, source)), date.fromisoformat(cutoff), months))
+    if training_periods < 1:
+        raise ValueError("The model needs at least one period to learn from")
+    purchases = dated_purchases(Store(spark, source))
+    histories = materialize(_histories(purchases, date.fromisoformat(cutoff), months, training_periods))
     probability = _learn(histories.where(F.col("periods_back") > 0))
     current = histories.where(F.col("periods_back") == 0)
     return current.select(
@@ -32,9 +34,9 @@ def predict_repeat_purchase(
     )
 
 
-def _histories(purchases: DataFrame, cutoff: date, months: int) -> DataFrame:
+def _histories(purchases: DataFrame, cutoff: date, months: int, training_periods: int) -> DataFrame:
     """What was known of each buyer at the cutoff and at each earlier one, and whether they bought after it."""
-    views = purchases.withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(_TRAINING_PERIODS))))
+    views = purchases.withColumn("periods_back", F.explode(F.sequence(F.lit(0), F.lit(training_periods))))
     day, start = day_of("invoice_date"), F.add_months(F.lit(cutoff), -months * F.col("periods_back"))
     age = F.when(day < start, F.datediff(start, day))
     buyers = views.groupBy("customer_id", "periods_back").agg(
@@ -51,7 +53,6 @@ def _histories(purchases: DataFrame, cutoff: date, months: int) -> DataFrame:
 def _learn(examples: DataFrame) -> Column:
     """The fitted model as an expression over a buyer's history."""
     if examples.select(F.count_distinct("bought_again")).first()[0] < 2:
-        # Nothing to learn from. Assume that the chance halves with every half year of silence.
         return F.pow(0.5, F.col("recency_days") / 180)
 
     missed_purchases = F.col("recency_days") * F.col("purchase_count") / (F.col("tenure_days") + 30)
