@@ -1,4 +1,4 @@
-"""Lists of customers."""
+"""Lists of customers. Unless one says otherwise, it has a row for each stored row, so repeated rows stay."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from tunetally.sources.store import Source, Store
 
 
 def customer_contacts(spark: SparkSession, source: Source) -> DataFrame:
-    """How to reach each customer, without their address or employer."""
+    """How to reach each customer, without their address or employer. Repeated rows stay."""
     return _customers(spark, source).select("customer_id", "first_name", "last_name", "email", "phone")
 
 
@@ -28,7 +28,7 @@ def distinct_customers(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def mailing_list(spark: SparkSession, source: Source) -> DataFrame:
-    """Each customer's email and country, Unknown where missing."""
+    """Each customer's email and country, Unknown where missing. Repeated rows stay."""
     return _customers(spark, source).select("customer_id", or_unknown("email"), or_unknown("country"))
 
 
