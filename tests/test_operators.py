@@ -136,8 +136,8 @@ def test_a_basket_of_the_whole_catalogue_is_counted_without_listing_its_pairs(sp
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(7, 10), Fraction(1)])
-@pytest.mark.parametrize("crowd_size", [5, 200])
-def test_similar_sets_equal_comparing_every_pair(spark, threshold, crowd_size):
+@pytest.mark.parametrize("exact", [False, True])
+def test_similar_sets_equal_comparing_every_pair(spark, threshold, exact):
     rng = random.Random(5)
     sets = [set(range(4000)), set(range(600, 4000)), set(range(10)), set(range(7))]
     sets += [{0, *rng.sample(range(80), rng.randint(1, 20))} for _ in range(40)]
@@ -148,7 +148,7 @@ def test_similar_sets_equal_comparing_every_pair(spark, threshold, crowd_size):
         if min(len(x), len(y)) >= 3 and Fraction(len(x & y), len(x | y)) >= threshold
     ]
     entries = spark.createDataFrame([(n, item) for n, items in enumerate(sets) for item in items], "s long, i long")
-    assert_same_rows(rows_of(similar_sets(entries, "s", "i", threshold, min_size=3, crowd_size=crowd_size)), expected)
+    assert_same_rows(rows_of(similar_sets(entries, "s", "i", threshold, min_size=3, exact=exact)), expected)
 
 
 @pytest.mark.parametrize(

@@ -5,8 +5,9 @@ Only sets that do, and whose sizes allow it, are compared in full. Common items
 is lost. The bounds are those of Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate Detection"
 (WWW 2008).
 
-That alone is quadratic when many sets hold nothing but common items. The sets that meet on such a crowded item must
-also agree on a MinHash band. A pair among them, and no other, is then missed with a chance of at most one in 10,000.
+That exact method is quadratic when many sets hold nothing but common items. In the other, sets that meet on an item
+must also agree on a MinHash band, which misses a pair with a chance of at most one in 10,000. The caller chooses, and
+whether a pair is found never depends on the other sets.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from tunetally.operators.duplicates import member_pairs, set_fingerprint, with_representative
 from tunetally.operators.joins import lookup, stack, tiled_join
 from tunetally.operators.ordered import Ordered
-from tunetally.scratch import materialize
+from tunetally.scratch import materialize, release
 
 _MISS_CHANCE = 1e-4
 # Bands are made so long that a pair just at the threshold agrees on about this share of them.
@@ -26,12 +27,12 @@ _BAND_AGREEMENT = 0.25
 
 
 def similar_sets(
-    entries: DataFrame, set_id: str, item: str, threshold: Fraction, min_size: int = 1, crowd_size: int = 200
+    entries: DataFrame, set_id: str, item: str, threshold: Fraction, min_size: int = 1, exact: bool = False
 ) -> DataFrame:
     """``left`` < ``right`` and the exact ``shared`` and ``similarity`` of the pairs of sets that reach the threshold.
 
     ``entries`` holds distinct (set, item) rows. Sets with fewer than ``min_size`` items take no part, and equal sets
-    are always found. An item is crowded if it is among the rarest of more than ``crowd_size`` different sets.
+    are always found. With ``exact``, so are all other pairs.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1")
@@ -41,7 +42,8 @@ def similar_sets(
     distinct_sets = sets.where(F.col("set") == F.col("first")).select("set", "size")
 
     rare = materialize(_rarest_items(entries, distinct_sets, threshold))
-    candidates = materialize(_candidates(_in_buckets(rare, entries, threshold, crowd_size), threshold))
+    buckets = rare.withColumn("bucket", F.xxhash64("item")) if exact else _in_bands(rare, entries, threshold)
+    candidates = materialize(_candidates(buckets, threshold))
     to_check = tiled_join(candidates, entries.toDF("left", "item"), "left")
     shared = to_check.join(entries.toDF("right", "item"), ["right", "item"], "left_semi")
     overlaps = shared.groupBy("left", "right", "sizes").agg(F.count("*").alias("shared"))
@@ -51,6 +53,7 @@ def similar_sets(
 
     copied = sets.where(F.col("set") != F.col("first")).select("first", "size").distinct()
     matches = materialize(similar.union(copied.select("first", "first", "size", F.lit(1.0))))
+    release(entries, rare, candidates)
     return member_pairs(matches, sets.select("first", "set"))
 
 
@@ -68,17 +71,11 @@ def _rarest_items(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> D
     return items.where(may_be_rarest).select("item", "set", "size", "remaining", suits_larger.alias("suits_larger"))
 
 
-def _in_buckets(rare: DataFrame, entries: DataFrame, threshold: Fraction, crowd_size: int) -> DataFrame:
-    """Add the ``bucket`` in which sets meet: the item or, if that is crowded, the item and each band in turn."""
-    crowds = materialize(rare.where("suits_larger").groupBy("item").count().where(F.col("count") > crowd_size))
-    by_item = rare.withColumn("bucket", F.xxhash64("item"))
-    if crowds.isEmpty():
-        return by_item
-    crowded = lookup(rare, crowds, "item", "left_semi")
-    banded = lookup(entries, crowded.select("set").distinct(), "set", "left_semi").groupBy("set")
-    banded = lookup(crowded, banded.agg(_bands(threshold).alias("bands")), "set", skew_of=rare)
-    by_band = banded.withColumn("band", F.explode("bands")).withColumn("bucket", F.xxhash64("item", "band"))
-    return materialize(stack([lookup(by_item, crowds, "item", "left_anti"), by_band.select(by_item.columns)]))
+def _in_bands(rare: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Repeat each row for every ``bucket`` in which its set meets others: the item with each band in turn."""
+    sets = lookup(entries, rare.select("set").distinct(), "set", "left_semi").groupBy("set")
+    banded = lookup(rare, materialize(sets.agg(_bands(threshold).alias("bands"))), "set")
+    return banded.withColumn("band", F.explode("bands")).withColumn("bucket", F.xxhash64("item", "band"))
 
 
 def _bands(threshold: Fraction) -> Column:

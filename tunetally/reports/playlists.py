@@ -21,7 +21,16 @@ def playlist_report(spark: SparkSession, source: Source) -> DataFrame:
     column does not add up to the store's sales.
     In SQL it is the view of the same name, from :mod:`tunetally.plans.sql_views`.
     """
-    store = Store(spark, source)
+    ordered = _priced_entries(Store(spark, source)).orderBy("playlist_name", "track_name", "playlist_id", "track_id")
+    return ordered.drop("track_id")
+
+
+def unordered_playlist_report(store: Store) -> DataFrame:
+    """The rows of :func:`playlist_report` without its sort, for copies that keep no order."""
+    return _priced_entries(store).drop("track_id")
+
+
+def _priced_entries(store: Store) -> DataFrame:
     tracks = store["tracks"].join(revenue_per_track(store["invoice_lines"]), "track_id", "left")
     tracks = tracks.select(
         "track_id",
@@ -31,8 +40,7 @@ def playlist_report(spark: SparkSession, source: Source) -> DataFrame:
     )
     playlists = store["playlists"].select("playlist_id", null_if_empty("playlist_name"))
     entries = playlist_entries(store, playlists, tracks)
-    ordered = entries.orderBy("playlist_name", "track_name", "playlist_id", "track_id")
-    return ordered.select("playlist_id", "playlist_name", "track_name", "composer", "track_revenue")
+    return entries.select("playlist_id", "playlist_name", "track_name", "composer", "track_revenue", "track_id")
 
 
 def playlist_summary(spark: SparkSession, source: Source) -> DataFrame:
@@ -61,14 +69,15 @@ def playlist_summary(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def similar_playlists(
-    spark: SparkSession, source: Source, min_similarity: float = 0.7, min_tracks: int = 5
+    spark: SparkSession, source: Source, min_similarity: float = 0.7, min_tracks: int = 5, exact: bool = False
 ) -> DataFrame:
     """The pairs of playlists whose shared tracks make up at least ``min_similarity`` of the tracks in either.
 
-    All values are exact. Only unequal lists whose rarest shared track is a hit can be missed, by a 1 in 10,000 chance.
+    All values are exact. A pair of unequal lists is missed by a chance of at most 1 in 10,000, however large the store.
+    With ``exact`` none is, but the work grows with the square of the number of lists that hold nothing but hits.
     """
     entries = playlist_entries(Store(spark, source))
-    pairs = similar_sets(entries, "playlist_id", "track_id", Fraction(str(min_similarity)), min_tracks)
+    pairs = similar_sets(entries, "playlist_id", "track_id", Fraction(str(min_similarity)), min_tracks, exact)
     return pairs.toDF("playlist_id", "other_playlist_id", "shared_tracks", "similarity")
 
 
