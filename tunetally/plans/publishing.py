@@ -1,32 +1,34 @@
 """Storing reports for their readers: as CSV, as Parquet and as tables of a results database."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunetally.functions.money import sum_or_zero
 from tunetally.operators.joins import stack
 from tunetally.reports.countries import country_summary, revenue_by_country, top_countries
-from tunetally.reports.playlists import playlist_report
+from tunetally.reports.playlists import unordered_playlist_report
 from tunetally.scratch import output_folder
 from tunetally.sources.connect import open_database
 from tunetally.sources.csv_files import csv_path, write_csv
 from tunetally.sources.database import Database
 from tunetally.sources.parquet_files import parquet_path, write_parquet
-from tunetally.sources.store import MissingTable, Source
+from tunetally.sources.store import MissingTable, Source, Store
 
 # The tables of the results database and the column that holds each one's revenue.
 RESULT_TABLES = {"top10_countries": "total_revenue", "playlist_report": "track_revenue"}
 
 
-def publish(report: DataFrame, name: str, output: str, order: list[Column | str]) -> DataFrame:
-    """Store an ordered report as ``output/NAME.parquet`` and ``output/NAME.csv`` and return the Parquet copy.
+def publish(report: DataFrame, name: str, output: str, order: Sequence[Column | str] = ()) -> DataFrame:
+    """Store a report as ``output/NAME.parquet`` and ``output/NAME.csv`` and return the Parquet copy.
 
     The report is computed once. The CSV is made from the Parquet copy, so the two cannot differ. It shows doubles
-    as money, because Spark would write ten million and more with an exponent.
+    as money, because Spark would write ten million and more with an exponent. Only an ``order`` makes it sorted.
     """
     stored = write_parquet(report, parquet_path(output, name))
     amounts = {column: _as_money(column) for column, data_type in stored.dtypes if data_type == "double"}
-    write_csv(stored.orderBy(order).withColumns(amounts), csv_path(output, name))
+    write_csv((stored.orderBy(*order) if order else stored).withColumns(amounts), csv_path(output, name))
     return stored
 
 
@@ -52,8 +54,7 @@ def publish_playlist_report(
     ``output/results``.
     """
     output = output_folder(spark, output)
-    order = ["playlist_name", "track_name", "playlist_id"]
-    stored = publish(playlist_report(spark, source), "playlist_report", output, order)
+    stored = publish(unordered_playlist_report(Store(spark, source)), "playlist_report", output)
     results_database(spark, output, results).replace_table("playlist_report", stored)
     stored.createOrReplaceTempView("published_playlist_report")
     return spark.sql(
@@ -76,7 +77,7 @@ def store_results(
     output = output_folder(spark, output)
     if published is None:
         published = parquet_path(output, "playlist_report")
-        write_parquet(playlist_report(spark, source), published)
+        write_parquet(unordered_playlist_report(Store(spark, source)), published)
     database = results_database(spark, output, results)
     database.replace_table("top10_countries", country_summary(spark, source))
     database.replace_table("playlist_report", spark.read.parquet(published))
