@@ -1,5 +1,6 @@
 """Finding the keys that hold too many rows for one task, and spreading them over many."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -15,23 +16,44 @@ _FEWEST_SAMPLED_ROWS = 10
 _MOST_HOT_KEYS = 1000
 
 
+class KeySample:
+    """A sample of a table's key columns. One pass, made when first needed, finds the hot values of all of them."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys = rows, keys
+        self.partitions = shuffle_partitions(rows.sparkSession)
+
+    @cached_property
+    def hot_values(self) -> dict[str, list]:
+        """The hot values of each key, hottest first."""
+
+        def use_of(key: str) -> Column:
+            values = [F.when(F.lit(name == key), F.col(name)).alias(name) for name in self._keys]
+            return F.struct(F.lit(key).alias("_key"), *values)
+
+        uses = list(map(use_of, self._keys))
+        sample = self._rows.select(*self._keys).sample(_SAMPLE_FRACTION, seed=0)
+        counts = sample.select(F.inline(F.array(uses))).groupBy("_key", *self._keys).agg(F.count("*").alias("_uses"))
+        half_a_partition = counts.agg(F.sum("_uses") / len(self._keys) / self.partitions / 2).scalar()
+        hot = counts.where(F.col("_uses") > F.greatest(half_a_partition, F.lit(_FEWEST_SAMPLED_ROWS)))
+        found = hot.orderBy(F.desc("_uses")).take(_MOST_HOT_KEYS * len(self._keys))
+        return {key: [row[key] for row in found if row["_key"] == key] for key in self._keys}
+
+
 class HotKeys:
     """The values of a column that would each fill more than half a shuffle partition. Null may be one of them.
 
     They are estimated from a sample when first needed. A wrong estimate costs time, but never changes a result.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        self._keys = rows.select(F.col(key).alias("key"))
-        self._partitions = shuffle_partitions(rows.sparkSession)
+    def __init__(self, rows: DataFrame | KeySample, key: str):
+        self._sample = rows if isinstance(rows, KeySample) else KeySample(rows, [key])
+        self._key, self._partitions = key, self._sample.partitions
 
-    @cached_property
+    @property
     def values(self) -> list:
         """The hot values, hottest first."""
-        counts = self._keys.sample(_SAMPLE_FRACTION, seed=0).groupBy("key").count()
-        half_a_partition = counts.agg(F.sum("count") / self._partitions / 2).scalar()
-        hot = counts.where(F.col("count") > F.greatest(half_a_partition, F.lit(_FEWEST_SAMPLED_ROWS)))
-        return [row.key for row in hot.orderBy(F.desc("count")).take(_MOST_HOT_KEYS)]
+        return self._sample.hot_values[self._key]
 
     def include(self, key: str) -> Column:
         """Whether a row's value in the column ``key`` is hot; never null."""

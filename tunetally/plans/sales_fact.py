@@ -26,8 +26,9 @@ def build_sales_fact(spark: SparkSession, source: Source, output: str | None = N
     tracks = with_artist(store, store["tracks"].drop("unit_price"), "left")
     tracks = lookup(tracks, store["genres"], "genre_id", "left", skew_of=store["tracks"])
 
-    lines = lookup(store.once("invoice_lines"), invoices, "invoice_id", "left", skew_of=store["invoice_lines"])
-    lines = lookup(lines, tracks, "track_id", "left", skew_of=store["invoice_lines"])
+    lines = store.once("invoice_lines")
+    for key, dimension in (("invoice_id", invoices), ("track_id", tracks)):
+        lines = lookup(lines, dimension, key, "left", skew_of=store.hot_keys("invoice_lines", key))
     facts = lines.select(
         "invoice_line_id",
         "invoice_id",

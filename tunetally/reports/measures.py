@@ -1,5 +1,7 @@
 """Intermediate tables that several jobs start from."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,9 +76,9 @@ def genre_sales(store: Store, lines: DataFrame, invoices: DataFrame) -> DataFram
 
     ``invoices`` must have one row per ``invoice_id``.
     """
-    stored = store["invoice_lines"]
-    sales = lookup(lines.select("invoice_id", "track_id"), track_genres(store), "track_id", skew_of=stored)
-    return lookup(sales.drop("track_id"), invoices, "invoice_id", skew_of=stored)
+    hot = partial(store.hot_keys, "invoice_lines")
+    sales = lookup(lines.select("invoice_id", "track_id"), track_genres(store), "track_id", skew_of=hot("track_id"))
+    return lookup(sales.drop("track_id"), invoices, "invoice_id", skew_of=hot("invoice_id"))
 
 
 def invoice_buyers(store: Store) -> DataFrame:
@@ -94,6 +96,6 @@ def playlist_entries(store: Store, playlists: DataFrame | None = None, tracks: D
     """The distinct entries whose playlist and track exist, with the columns of ``playlists`` and ``tracks``."""
     playlists = store["playlists"].select("playlist_id") if playlists is None else playlists
     tracks = store["tracks"].select("track_id") if tracks is None else tracks
-    stored = store["playlist_tracks"]
-    entries = lookup(store.once("playlist_tracks"), playlists, "playlist_id", skew_of=stored)
-    return lookup(entries, tracks, "track_id", skew_of=stored)
+    hot = partial(store.hot_keys, "playlist_tracks")
+    entries = lookup(store.once("playlist_tracks"), playlists, "playlist_id", skew_of=hot("playlist_id"))
+    return lookup(entries, tracks, "track_id", skew_of=hot("track_id"))

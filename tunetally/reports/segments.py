@@ -10,6 +10,7 @@ from tunetally.operators.joins import lookup
 from tunetally.operators.ordered import Ordered
 from tunetally.operators.ranking import leaders, top_k_per_group
 from tunetally.reports.measures import dated_purchases, genre_sales, spend_per_customer
+from tunetally.scratch import materialize
 from tunetally.sources.store import Source, Store
 
 NO_SEGMENT = "None"
@@ -20,16 +21,12 @@ def customer_segments(spark: SparkSession, source: Source, bands: SpendBands = S
 
     Repeated rows all count. The customer need not be known, and invoices without one form a null buyer.
     """
-    buyers = spend_per_customer(Store(spark, source)["invoices"])
-    segment = bands.segment(F.col("total_revenue")).alias("segment")
-    return buyers.select("customer_id", reported("total_revenue"), "purchase_count", segment)
+    return _buyers(Store(spark, source), bands)
 
 
 def segment_avg_purchases(spark: SparkSession, source: Source, bands: SpendBands = STORE_BANDS) -> DataFrame:
     """The size of each segment and its mean number of purchases per buyer. Repeated rows all count."""
-    segments = customer_segments(spark, source, bands).groupBy("segment")
-    mean = rounded_ratio(F.sum("purchase_count"), F.count("*")).cast("double")
-    return segments.agg(F.count("*").alias("buyer_count"), mean.alias("avg_purchases"))
+    return _mean_purchases(customer_segments(spark, source, bands))
 
 
 def segment_genre_counts(spark: SparkSession, source: Source, bands: SpendBands = STORE_BANDS) -> DataFrame:
@@ -38,20 +35,14 @@ def segment_genre_counts(spark: SparkSession, source: Source, bands: SpendBands
     Repeated rows all count: a line counts once for each copy of its invoice's row.
     """
     store = Store(spark, source)
-    invoices = store["invoices"]
-    with_spend = lookup(invoices.select("invoice_id", "customer_id"), spend_per_customer(invoices), "customer_id")
-    weighted = with_spend.groupBy("invoice_id").agg(F.max("total_revenue").alias("spend"), F.count("*").alias("copies"))
-    weighted = weighted.select("invoice_id", bands.segment(F.col("spend")).alias("segment"), "copies")
-    sales = genre_sales(store, store["invoice_lines"], weighted)
-    by_genre_id = sales.groupBy("segment", "genre_id").agg(F.sum("copies").alias("lines"))
-    named = by_genre_id.join(store["genres"], "genre_id")
-    return named.groupBy("segment", null_if_empty("genre_name")).agg(F.sum("lines").alias("genre_count"))
+    return _genre_counts(store, _buyers(store, bands))
 
 
 def segment_report(spark: SparkSession, source: Source, bands: SpendBands = STORE_BANDS) -> DataFrame:
     """Each segment's mean number of purchases and its most bought genre, with one row for every tied genre."""
-    favourites = leaders(segment_genre_counts(spark, source, bands), ["segment"], "genre_count")
-    report = segment_avg_purchases(spark, source, bands).join(favourites, "segment")
+    store = Store(spark, source)
+    buyers = materialize(_buyers(store, bands))
+    report = _mean_purchases(buyers).join(leaders(_genre_counts(store, buyers), ["segment"], "genre_count"), "segment")
     report = report.select("segment", "avg_purchases", F.col("genre_name").alias("top_genre"))
     return report.orderBy("segment", "top_genre")
 
@@ -62,8 +53,11 @@ def segment_report_single(spark: SparkSession, source: Source, bands: SpendBands
     The steps stay open to SQL as the temporary views ``customer_segments``, ``segment_avg_purchases``,
     ``segment_genre_counts`` and ``segment_top_genre``.
     """
-    for step in (customer_segments, segment_avg_purchases, segment_genre_counts):
-        step(spark, source, bands).createOrReplaceTempView(step.__name__)
+    store = Store(spark, source)
+    buyers = materialize(_buyers(store, bands))
+    buyers.createOrReplaceTempView("customer_segments")
+    _mean_purchases(buyers).createOrReplaceTempView("segment_avg_purchases")
+    _genre_counts(store, buyers).createOrReplaceTempView("segment_genre_counts")
     best = top_k_per_group(spark.table("segment_genre_counts"), ["segment"], "genre_count", 1, ties=["genre_name"])
     best.select("segment", F.col("genre_name").alias("top_genre")).createOrReplaceTempView("segment_top_genre")
     report = spark.table("segment_avg_purchases").join(spark.table("segment_top_genre"), "segment")
@@ -114,3 +108,23 @@ def segment_migration(spark: SparkSession, source: Source, bands: SpendBands = S
     first_year, last_year = known.agg(F.year(F.min("invoice_date")), F.year(F.max("invoice_date"))).first()
     observed = moves.where((year > F.lit(first_year)) & (year <= F.lit(last_year)))
     return observed.groupBy("sale_year", "from_segment", "to_segment").agg(F.count("*").alias("customer_count"))
+
+
+def _buyers(store: Store, bands: SpendBands) -> DataFrame:
+    buyers = spend_per_customer(store["invoices"])
+    segment = bands.segment(F.col("total_revenue")).alias("segment")
+    return buyers.select("customer_id", reported("total_revenue"), "purchase_count", segment)
+
+
+def _mean_purchases(buyers: DataFrame) -> DataFrame:
+    mean = rounded_ratio(F.sum("purchase_count"), F.count("*")).cast("double")
+    return buyers.groupBy("segment").agg(F.count("*").alias("buyer_count"), mean.alias("avg_purchases"))
+
+
+def _genre_counts(store: Store, buyers: DataFrame) -> DataFrame:
+    segmented = lookup(store["invoices"].select("invoice_id", "customer_id"), buyers, "customer_id")
+    weighted = segmented.groupBy("invoice_id").agg(F.max("segment").alias("segment"), F.count("*").alias("copies"))
+    sales = genre_sales(store, store["invoice_lines"], weighted)
+    by_genre_id = sales.groupBy("segment", "genre_id").agg(F.sum("copies").alias("lines"))
+    named = by_genre_id.join(store["genres"], "genre_id")
+    return named.groupBy("segment", null_if_empty("genre_name")).agg(F.sum("lines").alias("genre_count"))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tunetally import files
 from tunetally.functions.casts import lenient_cast
 from tunetally.functions.text import column, snake_case
-from tunetally.schema import PASCAL_CASE_COLUMNS, PASCAL_CASE_TABLES, SCHEMAS, TEXT, key_columns
+from tunetally.operators.skew import HotKeys, KeySample
+from tunetally.schema import FOREIGN_KEYS, PASCAL_CASE_COLUMNS, PASCAL_CASE_TABLES, SCHEMAS, TEXT, key_columns
 from tunetally.sources.connect import is_database_address, open_database
 from tunetally.sources.csv_files import csv_path, read_csv
 from tunetally.sources.database import Database
@@ -38,6 +39,7 @@ class Store:
         self.source = source
         self.folder = source if isinstance(source, str) else None
         self._opened: dict[str, DataFrame] = {}
+        self._samples: dict[str, KeySample] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
         """A table as it is stored, repeated rows included."""
@@ -57,6 +59,13 @@ class Store:
         rows = self[table] if where is None else self[table].where(where)
         return rows if self._is_marked_distinct(table) else rows.dropDuplicates(key_columns(table))
 
+    def hot_keys(self, table: str, key: str) -> HotKeys:
+        """The hot values of a table's link to another. One pass over the table serves all of its links."""
+        if table not in self._samples:
+            links = [link.column for link in FOREIGN_KEYS if link.table == table and link.column in self[table].columns]
+            self._samples[table] = KeySample(self[table], links)
+        return HotKeys(self._samples[table], key)
+
     def _is_marked_distinct(self, table: str) -> bool:
         if self.folder is None:
             return False
