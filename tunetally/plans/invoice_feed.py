@@ -8,7 +8,7 @@ from tunetally.functions.text import without_empty_text
 from tunetally.operators.joins import lookup, stack
 from tunetally.operators.ordered import Ordered
 from tunetally.schema import ID, SCHEMAS, TIME, columns
-from tunetally.scratch import materialize, output_folder
+from tunetally.scratch import materialize, output_folder, release
 from tunetally.sources.invoice_records import (
     ARRIVAL_ORDER,
     INVOICE_COLUMNS,
@@ -46,10 +46,12 @@ def invoice_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def merge_records(table: VersionedTable, valid: DataFrame) -> None:
     """Upsert the records that are newer than what the table holds, so that any order of merges ends the same."""
-    held = table.read().where(F.col("record_id").isNotNull())
+    newest = materialize(newest_records(valid))
+    held = table.read(near=newest).where(F.col("record_id").isNotNull())
     held = held.select("invoice_id", F.struct(*ARRIVAL_ORDER).alias("held"))
-    candidates = newest_records(valid).join(held, "invoice_id", "left")
+    candidates = newest.join(held, "invoice_id", "left")
     table.upsert(candidates.where(F.col("held").isNull() | (F.struct(*ARRIVAL_ORDER) > F.col("held"))))
+    release(newest)
 
 
 def upsert_invoices(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tunetally.functions.dates import day_of
 from tunetally.functions.labels import STORE_BANDS, SpendBands
@@ -10,7 +11,7 @@ from tunetally.functions.text import null_if_empty
 from tunetally.operators.joins import stack
 from tunetally.operators.ranking import top_k_per_group
 from tunetally.reports.measures import revenue_per_track
-from tunetally.scratch import output_folder
+from tunetally.scratch import materialize, output_folder, release
 from tunetally.sources.store import Store
 from tunetally.sources.versioned_table import VersionedTable
 from tunetally.streaming.runtime import CATCH_UP, Pace, first_deliveries, for_each_batch, keep_current, read_arrivals
@@ -66,30 +67,35 @@ def stream_top_tracks_per_genre(
     """Keep each genre's best-earning tracks current. Repeated rows all count.
 
     Usually only the listed tracks and those that a batch changed compete. When refunds lower a listed track, any
-    other may take its place, so every track's total is stored too. The catalogue and ``k`` must not change.
+    other of its genre may take its place, so every track's total is stored too, by genre. The catalogue and ``k`` must
+    not change.
     """
     store = Store(spark, source)
     output = output_folder(spark, output)
     lines = read_arrivals(spark, source, "invoice_lines", pace).dropna(subset=["track_id", "unit_price", "quantity"])
     revenue = revenue_per_track(lines).select("track_id", "total_revenue")
-    totals = VersionedTable(spark, f"{output}/track_totals", revenue.schema, ["track_id"])
+    tracks = store["tracks"].select("track_id", "genre_id", "track_name").dropna(subset="genre_id")
+    schema = StructType([*tracks.schema, revenue.schema["total_revenue"]])
+    totals = VersionedTable(spark, f"{output}/track_totals", schema, ["genre_id", "track_id"])
 
     def top_lists(contenders: DataFrame) -> DataFrame:
-        tracks = contenders.join(store["tracks"], "track_id")
-        best = top_k_per_group(tracks, ["genre_id"], "total_revenue", k, ties=["track_id"], rank="genre_rank")
+        best = top_k_per_group(contenders, ["genre_id"], "total_revenue", k, ties=["track_id"], rank="genre_rank")
         named = best.join(store["genres"], "genre_id")
         return named.select("genre_id", "genre_rank", "genre_name", "track_id", "track_name", "total_revenue")
 
     lists = VersionedTable(spark, f"{output}/table", top_lists(totals.read()).schema, ["genre_id", "genre_rank"])
 
-    def refresh(changed: DataFrame, number: int) -> None:
+    def refresh(batch: DataFrame, number: int) -> None:
+        lowest, highest = batch.agg(F.min("track_id"), F.max("track_id")).first()
+        changed = materialize(batch.join(tracks.where(F.col("track_id").between(lowest, highest)), "track_id"))
         totals.upsert(changed, number)
-        listed = lists.read(before=number).select(revenue.columns)
-        fallen = changed.join(listed.toDF("track_id", "earlier"), "track_id").where("total_revenue < earlier")
-        if fallen.isEmpty():
-            lists.replace(top_lists(stack([changed, listed.join(changed, "track_id", "left_anti")])), number)
-        else:
-            lists.replace(top_lists(totals.read()), number)
+        listed = lists.read(before=number).select(schema.names)
+        earlier = listed.select("track_id", F.col("total_revenue").alias("earlier"))
+        fallen = changed.join(earlier, "track_id").where("total_revenue < earlier").select("genre_id")
+        reopened = totals.read(near=fallen).join(fallen, "genre_id", "left_semi")
+        usual = stack([changed, listed.join(changed, "track_id", "left_anti")]).join(fallen, "genre_id", "left_anti")
+        lists.replace(top_lists(stack([usual, reopened])), number)
+        release(changed)
 
     for_each_batch(revenue, refresh, output, pace)
     return lists.read().withColumn("total_revenue", reported("total_revenue"))

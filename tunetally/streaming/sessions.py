@@ -32,8 +32,9 @@ def stream_purchase_sessions(
     def merge(batch: DataFrame, number: int) -> None:
         reach = F.min("invoice_date") - F.make_dt_interval(mins=F.lit(gap_minutes))
         earliest = F.lit(batch.agg(reach.cast("string")).first()[0]).cast(TIME)
-        recent = table.read(before=number).where(F.col("session_end") >= earliest)
-        stored = recent.join(batch.select("customer_id").distinct(), "customer_id", "left_semi")
+        recent = table.read(before=number, near=batch).where(F.col("session_end") >= earliest)
+        buyers = batch.groupBy("customer_id").agg(reach.alias("reach"))
+        stored = recent.join(buyers, "customer_id").where("session_end >= reach").drop("reach")
         new = _part_sessions(batch, gap_minutes).withColumn("is_new", F.lit(True))
         parts = _with_merged_start(stack([stored, new]), gap_minutes)
         merged = parts.groupBy("customer_id", F.col("merged_start").alias("session_start")).agg(
