@@ -55,10 +55,8 @@ def on_store_database(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of every table in ``folder``."""
     connection = duckdb.connect()
-    for table in SCHEMAS:
-        path = Path(folder) / f"{table}.parquet"
-        if path.exists():
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+    for path in Path(folder).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 

@@ -3,13 +3,17 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, settings
 from tunetally.cli import find_jobs
 from tunetally.expected import expected_sql
 from tunetally.plans.preparation import deduplicate_store
+from tunetally.plans.publishing import publish_playlist_report
+from tunetally.plans.sales_fact import build_sales_fact
 from tunetally.quality.tables import compare_stores
 from tunetally.reports import best_sellers, catalogue, countries, segments, trends
+from tunetally.scratch import materialize
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -23,16 +27,61 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def steps_of(plan_of, monkeypatch):
+    """The plans of all that a job writes or takes rows of on its way, and last the plan of its result."""
+
+    def traced(job, spark, *arguments) -> list[str]:
+        plans, frame_type = [], type(spark.range(0))
+        write, collect = DataFrameWriter.parquet, frame_type.collect
+
+        def noted_write(writer, *options, **named):
+            plans.append(plan_of(writer._df))
+            return write(writer, *options, **named)
+
+        def noted_collect(rows):
+            plans.append(plan_of(rows))
+            return collect(rows)
+
+        with monkeypatch.context() as patched:
+            patched.setattr(DataFrameWriter, "parquet", noted_write)
+            patched.setattr(frame_type, "collect", noted_collect)
+            result = job(spark, *arguments)
+        return [*plans, plan_of(result)]
+
+    return traced
+
+
+def flaws_in(plans: list[str]) -> list[str]:
+    window_over_everything = r"windowspecdefinition\((?:specifiedwindowframe|[^,]* (?:ASC|DESC) )"
+    return re.findall(f"CartesianProduct|NestedLoop|Python|{window_over_everything}", "".join(plans))
+
+
 @pytest.mark.parametrize("job", find_jobs(["reports", "quality", "models"]).values())
-def test_no_product_no_python_and_no_window_over_everything(spark, odd_store, plan_of, job):
-    plan = plan_of(job(spark, odd_store, odd_store) if job is compare_stores else job(spark, odd_store))
-    assert not re.search("CartesianProduct|NestedLoop|Python", plan)
-    assert not re.search(r"windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC) )", plan)
+def test_no_product_no_python_and_no_window_over_everything(spark, odd_store, steps_of, job):
+    assert not flaws_in(steps_of(job, spark, *[odd_store] * (2 if job is compare_stores else 1)))
+
+
+def test_a_product_before_a_stored_step_is_noticed(spark, steps_of):
+    assert flaws_in(steps_of(lambda spark: materialize(spark.range(3).crossJoin(spark.range(3).toDF("other"))), spark))
+
+
+@pytest.mark.parametrize("job", [segments.segment_report, build_sales_fact])
+def test_invoice_lines_are_read_in_at_most_two_steps(spark, skewed_store, steps_of, job):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert sum("invoice_lines.parquet" in plan for plan in steps_of(job, spark, skewed_store)) == 2
+
+
+def test_only_the_delivered_playlist_report_is_sorted(spark, odd_store, steps_of):
+    *stored, delivered = steps_of(publish_playlist_report, spark, odd_store)
+    assert "rangepartitioning" in delivered and "rangepartitioning" not in "".join(stored)
 
 
-def test_only_the_needed_columns_are_read(spark, skewed_store, plan_of):
+def test_only_the_needed_columns_are_read(spark, skewed_store, steps_of):
     def columns_read(job) -> set[str]:
-        return set(re.findall(r"(\w+):", "".join(re.findall("ReadSchema: (.*)", plan_of(job(spark, skewed_store))))))
+        plans = "".join(steps_of(job, spark, skewed_store))
+        schemas = re.findall(rf"{re.escape(skewed_store)}.*?ReadSchema: (\S*)", plans, re.DOTALL)
+        return set(re.findall(r"(\w+):", "".join(schemas)))
 
     assert columns_read(countries.revenue_by_country) == {"billing_country", "total"}
     assert columns_read(trends.cohort_retention) == {"invoice_id", "customer_id", "invoice_date", "total"}
@@ -46,9 +95,10 @@ def test_filters_reach_the_scan_ahead_of_deduplication(spark, odd_store, plan_of
     )
 
 
-def test_top_lists_are_cut_in_each_task_and_force_no_broadcast(spark, odd_store, plan_of):
-    top_ten = plan_of(best_sellers.top_tracks(spark, odd_store))
-    chart = plan_of(trends.weekly_track_chart(spark, odd_store))
+def test_top_lists_are_cut_in_each_task_and_broadcast_only_a_shortlist(spark, odd_store, steps_of):
+    shortlist, *others = steps_of(best_sellers.top_tracks, spark, odd_store)
+    top_ten, chart = "".join(others), "".join(steps_of(trends.weekly_track_chart, spark, odd_store))
+    assert "TakeOrderedAndProject" in shortlist and "Arguments: 1000," in shortlist
     assert "TakeOrderedAndProject" in top_ten and re.search(r"row_number\(\), 10, Partial", chart)
     assert "Broadcast" not in top_ten + chart
 
