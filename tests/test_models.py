@@ -143,6 +143,12 @@ def test_personal_lists_also_beat_best_sellers_at_another_cutoff(spark, sample_s
     assert hits["personal"] > hits["best_sellers"]
 
 
+def test_weights_can_be_tried_out_without_later_invoices(spark, sample_store):
+    earlier = without_invoices_from(spark, sample_store, "2026-07-01")
+    tried = recommendation_hit_rates(spark, sample_store, "2026-01-01", until="2026-07-01")
+    assert_same_rows(rows_of(tried), rows_of(recommendation_hit_rates(spark, earlier, "2026-01-01")))
+
+
 def test_offers_ignore_later_invoices(spark, sample_store):
     earlier = without_invoices_from(spark, sample_store, "2026-07-01")
     assert_same_rows(rows_of(recommend_tracks(spark, earlier)), rows_of(recommend_tracks(spark, sample_store)))
@@ -225,6 +231,21 @@ def test_forecast_beats_repeating_last_year(spark, sample_store, year):
     assert errors.forecast_revenue < errors.last_year_revenue
 
 
+@pytest.mark.parametrize("closed", [[8], [7, 8], [2], [1]])
+def test_forecast_beats_last_year_for_a_store_that_closes_for_months(spark, sample_store, closed):
+    store = changed(spark, sample_store, "invoices", lambda rows: rows.where(~F.month("invoice_date").isin(closed)))
+    months = forecast_country_revenue(spark, store).toPandas()
+    errors = months[["forecast_revenue", "last_year_revenue"]].sub(months.actual_revenue, axis=0).abs().sum()
+    assert errors.forecast_revenue < errors.last_year_revenue
+
+
+def test_one_missing_month_does_not_flatten_the_season():
+    history = np.array([[10.0] * 11 + [30.0]] * 4)
+    history[2, 1] = 0
+    forecast = store_forecast(history)
+    assert np.delete(forecast, 1) == pytest.approx([10] * 10 + [30]) and 7 < forecast[1] < 10
+
+
 def test_forecast_follows_seasons_that_differ_between_countries(spark, tmp_path):
     def total(year, month, country):
         return f"{(year - 2010) * (30 if (month <= 6) == (country == 'North') else 10)}.00"

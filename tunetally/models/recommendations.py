@@ -23,8 +23,9 @@ from tunetally.sources.store import Source, Store
 
 CUTOFF = "2026-07-01"
 
-# How much a past purchase from each kind of shelf says about the next one.
-SHELF_WEIGHTS = {"store": 1.0, "genre_id": 1.0, "artist_id": 0.3}
+# How much a past purchase from each kind of shelf says about the next one. Of genre weights 0.5, 1 and 2 and artist
+# weights 0.1, 0.3 and 1, these had the most hits in the half year before the cutoff, given the purchases before that.
+SHELF_WEIGHTS = {"store": 1.0, "genre_id": 0.5, "artist_id": 0.3}
 BEST_SELLERS_ONLY = {"store": 1.0}
 
 # Buyers are joined to pages of this many places rather than to single places. Most need only the first page.
@@ -39,11 +40,22 @@ def recommend_tracks(
     return _offers(_purchases(store, day_of("invoice_date") < cutoff), store, k, weights)
 
 
-def recommendation_hit_rates(spark: SparkSession, source: Source, cutoff: str = CUTOFF, k: int = 10) -> DataFrame:
-    """How many offers were bought from ``cutoff`` on, for the personal lists and for plain best-seller lists."""
+def recommendation_hit_rates(
+    spark: SparkSession,
+    source: Source,
+    cutoff: str = CUTOFF,
+    k: int = 10,
+    weights: Mapping[str, float] = SHELF_WEIGHTS,
+    until: str | None = None,
+) -> DataFrame:
+    """How many offers were bought from ``cutoff`` on, for the personal lists and for plain best-seller lists.
+
+    To try out ``weights`` without touching the days that will test them, give an earlier cutoff and stop at ``until``.
+    """
     store = Store(spark, source)
     history = _purchases(store, day_of("invoice_date") < cutoff)
-    later = _purchases(store, day_of("invoice_date") >= cutoff).withColumn("is_hit", F.lit(True))
+    is_in_time = F.lit(True) if until is None else day_of("invoice_date") < until
+    later = _purchases(store, (day_of("invoice_date") >= cutoff) & is_in_time).withColumn("is_hit", F.lit(True))
 
     def tested(method: str, weights: Mapping[str, float]) -> DataFrame:
         offers = _offers(history, store, k, weights).join(later, ["customer_id", "track_id"], "left")
@@ -54,7 +66,7 @@ def recommendation_hit_rates(spark: SparkSession, source: Source, cutoff: str =
             ratio(F.count("is_hit"), F.count("*")).alias("hit_rate"),
         )
 
-    return stack([tested("personal", SHELF_WEIGHTS), tested("best_sellers", BEST_SELLERS_ONLY)])
+    return stack([tested("personal", weights), tested("best_sellers", BEST_SELLERS_ONLY)])
 
 
 def _purchases(store: Store, period: Column) -> DataFrame:
