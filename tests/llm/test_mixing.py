@@ -104,13 +104,13 @@ def test_documents_hold_the_words_of_the_blocks_whatever_the_partitioning(spark,
         assert result.columns == docs.columns
         result = result.collect()
     assert {row["size"] for row in result} == {"mine"}
-    in_documents, in_blocks = (Counter(word for row in side for word in words_of(row.text)) for side in (result, blocks))
+    in_documents, in_blocks = (Counter(words_of(" ".join(row.text for row in side))) for side in (result, blocks))
     assert in_documents == in_blocks and in_blocks["twice"] == 4
 
 
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
-    docs = frame(spark, "source string", [(source,) for source in (None, "😀", "a", "a", "￮", "B", "")])
-    assert dict(repeating_weights(docs).collect()) == {"": 3, "B": 1, "a": 2, "￮": 3, "😀": 1, None: 2}
+    docs = frame(spark, "source string", [(source,) for source in (None, "😀", "a", "a", "ｚ", "B", "")])
+    assert dict(repeating_weights(docs).collect()) == {"": 3, "B": 1, "a": 2, "ｚ": 3, "😀": 1, None: 2}
 
 
 def test_sample_corpus_meets_its_targets(spark, sample_store):

@@ -19,7 +19,8 @@ def all_pairs(texts, width, percent):
     sets = {}
     for doc_id, text in texts.items():
         words = (text or "").encode().lower().split()
-        sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+        starts = range(max(len(words) - width + 1, bool(words)))
+        sets[doc_id] = {tuple(words[start : start + width]) for start in starts}
     groups, links = {doc_id: {doc_id} for doc_id in sets}, dict.fromkeys(sets, 0)
     for (one, mine), (other, theirs) in combinations(sets.items(), 2):
         if mine and 100 * min(len(mine), len(theirs)) >= percent * max(len(mine), len(theirs)):
@@ -64,7 +65,8 @@ def test_groups_and_link_counts_are_exact(spark, as_if_large, monkeypatch, width
     monkeypatch.setattr(batches, "_SLICE_BYTES", 5000)
     texts = hard_corpus()
     docs = frame(spark, "doc_id bigint, text string", list(texts.items()))
-    assert sorted(group_near_duplicates(docs, width, percent / 100, tile_sets).collect()) == all_pairs(texts, width, percent)
+    groups = group_near_duplicates(docs, width, percent / 100, tile_sets)
+    assert sorted(groups.collect()) == all_pairs(texts, width, percent)
 
 
 def test_a_prefix_grows_while_its_tokens_are_cheap():
@@ -81,8 +83,8 @@ def test_sample_corpus_has_the_same_groups(spark, sample_store):
 
 def test_one_row_of_each_group_stays(spark):
     text = " ".join(random_words(random.Random(1), 100))
-    staying = [(1, text, "a"), (4, None, "d"), (5, "", "e"), (None, text, "f"), (None, text, "f"), (6, "own words", "g")]
-    going = [(1, text, "a"), (2, text.upper(), "b"), (3, f"{text} and more", "c"), (6, "own words", "g")]
+    staying = [(1, text, "a"), (4, None, "d"), (5, "", "e"), (None, text, "f"), (None, text, "f"), (6, "alone", "g")]
+    going = [(1, text, "a"), (2, text.upper(), "b"), (3, f"{text} and more", "c"), (6, "alone", "g")]
     kept = drop_near_duplicates(frame(spark, "doc_id bigint, text string, rank string", staying + going))
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(staying, key=str)
 

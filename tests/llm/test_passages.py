@@ -54,7 +54,8 @@ def test_odd_rows_in_small_blocks_slices_and_portions(spark, as_if_large, monkey
     drawn = [" ".join(random_words(draw, draw.randrange(60), 5) + passage[: draw.randrange(60)]) for _ in range(150)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, *drawn]
     rows = list(zip(draw.sample(range(-2**62, 2**62, 2**50), len(texts)), texts))
-    rows += [*rows[20:30], (rows[30][0], drawn[50]), (None, drawn[0]), (2**63 - 1, f"\tfirst\n{' '.join(passage)} \nlast\n")]
+    rows += [*rows[20:30], (rows[30][0], drawn[50]), (None, drawn[0])]
+    rows += [(2**63 - 1, f"\tfirst\n{' '.join(passage)} \nlast\n")]
     docs = frame(spark, "doc_id bigint, text string, n_words string, _salt int", [(*row, "old", 7) for row in rows])
     with helpers.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "20"}):
         result = remove_repeated_passages(docs, min_words=5, block_words=7).collect()

@@ -58,7 +58,8 @@ def test_undisguised_spans_are_those_of_the_plain_patterns(text):
 )
 def test_disguised_spans_cover_their_source_characters(written, kind, value):
     text = f"😀 seven (at) two\N{SOFT HYPHEN}: {written}\N{ZERO WIDTH SPACE}; eight"
-    assert [(span.kind, text[span.start : span.end], span.value) for span in find_spans(text)] == [(kind, written, value)]
+    found = [(span.kind, text[span.start : span.end], span.value) for span in find_spans(text)]
+    assert found == [(kind, written, value)]
 
 
 @pytest.mark.parametrize(
