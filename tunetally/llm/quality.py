@@ -8,6 +8,7 @@ import logging
 import math
 import string
 from collections import Counter
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,6 +30,20 @@ REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 
 _SCORE_STEPS = 1000
+# What the forest splits on. Ratios only, so that a text is not unusual for being long.
+_RATIOS = (
+    ("word_chars", "n_words"),
+    ("n_symbols", "n_words"),
+    ("n_repeat_words", "n_words"),
+    ("n_top_word", "n_words"),
+    ("n_dup_lines", "n_lines"),
+    ("n_letters", "word_chars"),
+    ("n_capitals", "word_chars"),
+    ("n_punctuation", "word_chars"),
+)
+
+# The statistics of a batch of texts, by name.
+Counts = Mapping[str, np.ndarray]
 
 
 class Statistics(NamedTuple):
@@ -53,10 +68,19 @@ class QualityModel:
     forest: IsolationForest | None = None
     threshold: float = math.inf
 
+    def scores(self, counts: Counts) -> np.ndarray:
+        """The anomaly scores of a batch of texts."""
+        points = _features(counts)
+        return np.zeros(len(points)) if self.forest is None else self.forest.score(points)
+
+    def keeps(self, counts: Counts) -> np.ndarray:
+        """The verdicts on a batch of texts."""
+        return ~_breaks_fixed_rules(counts) & (self.scores(counts) < self.threshold)
+
     def judge(self, statistics: DataFrame) -> DataFrame:
         """Add to rule statistics ``base_failed`` (a fixed rule rejects the text), ``anomaly_score`` and ``kept``."""
-        score = F.lit(0.0) if self.forest is None else _score(self.forest)
-        judged = statistics.withColumns({"base_failed": _breaks_fixed_rules(), "anomaly_score": score})
+        score = _over_counts(self.scores, "double")(F.struct(*Statistics._fields))
+        judged = statistics.withColumns({"base_failed": _breaks_fixed_rules(statistics), "anomaly_score": score})
         return judged.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly_score") < self.threshold))
 
 
@@ -71,17 +95,15 @@ def judge_quality(docs: DataFrame, labels: DataFrame, **forest_options: int) ->
 
 
 def drop_junk(docs: DataFrame, labels: DataFrame, **forest_options: int) -> DataFrame:
-    """The rows that :func:`judge_quality` keeps, unchanged. Texts are read twice, so that they need no shuffle."""
-    model = fit_quality_model(with_statistics(docs.select("doc_id", "text")), labels, **forest_options)
-    return restore(model.judge(with_statistics(carry(docs, text=F.col("text")))).where("kept"))
+    """The rows that :func:`judge_quality` keeps, unchanged. Labelled texts fit the model; then one scan filters."""
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id", "left_semi")
+    model = fit_quality_model(with_statistics(labelled), labels, **forest_options)
+    return docs.where(_over_counts(model.keeps, "boolean")(_counted("text")))
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
     """Add the :class:`Statistics` of ``text`` as columns."""
-    schema = ", ".join(f"{name} bigint" for name in Statistics._fields)
-    # Marked so that the optimizer does not repeat the call inside a later filter.
-    counts = per_row(count_statistics, schema).asNondeterministic()(or_empty("text"))
-    return restore(carry(docs, counts=counts), **{name: F.col("counts")[name] for name in Statistics._fields})
+    return restore(carry(docs, counts=_counted("text")), **{name: F.col("counts")[name] for name in Statistics._fields})
 
 
 def fit_quality_model(
@@ -100,16 +122,16 @@ def fit_quality_model(
     threshold can be set, and the model rejects nothing by score.
     """
     verdicts = labels.groupBy("doc_id").agg((F.min("quality") == 0).alias("is_junk")).dropna()
-    eligible = statistics.select("doc_id", *Statistics._fields).where(~_breaks_fixed_rules())
+    eligible = statistics.select("doc_id", *Statistics._fields).where(~_breaks_fixed_rules(statistics))
     once = eligible.groupBy("doc_id").agg(F.max(F.struct(*Statistics._fields)).alias("counts"))
     labelled = stored(once.join(verdicts, "doc_id").select("doc_id", "is_junk", "counts.*"))
     sample = labelled.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(training_rows)
-    points = np.array(sample.select(_features()).collect())
-    if len(points) < 2:
+    sample = np.array(sample.select(*Statistics._fields).collect())
+    if len(sample) < 2:
         log.warning("Too few labelled documents for a forest; only the fixed quality rules apply")
         return QualityModel()
-    forest = IsolationForest.fit(points, trees, rows_per_tree, seed)
-    return QualityModel(forest, _calibrate(labelled.select(_score(forest).alias("score"), "is_junk")))
+    forest = IsolationForest.fit(_features(dict(zip(Statistics._fields, sample.T))), trees, rows_per_tree, seed)
+    return QualityModel(forest, _calibrate(QualityModel(forest).judge(labelled)))
 
 
 def count_statistics(text: str) -> Statistics:
@@ -145,37 +167,33 @@ def _count_repeated(words: list[bytes]) -> int:
     return REPEAT_WINDOW + int(np.minimum(np.diff(starts), REPEAT_WINDOW).sum())
 
 
-def _breaks_fixed_rules() -> Column:
-    n_words = F.col("n_words")
-    return (n_words < FEWEST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * n_words)
+def _counted(text: str) -> Column:
+    schema = ", ".join(f"{name} bigint" for name in Statistics._fields)
+    # Marked so that the optimizer does not repeat the call inside a later filter.
+    return per_row(count_statistics, schema).asNondeterministic()(or_empty(text))
+
 
+def _breaks_fixed_rules(counts: DataFrame | Counts) -> Column | np.ndarray:
+    n_words = counts["n_words"]
+    return (n_words < FEWEST_WORDS) | (100 * counts["n_repeat_words"] > MOST_REPEATED_PERCENT * n_words)
+
+
+def _features(counts: Counts) -> np.ndarray:
+    return np.column_stack([counts[part] / np.maximum(counts[whole], 1) for part, whole in _RATIOS])
 
-def _features() -> list[Column]:
-    """Ratios only, so that a text is not unusual for being long."""
-    ratios = (
-        ("word_chars", "n_words"),
-        ("n_symbols", "n_words"),
-        ("n_repeat_words", "n_words"),
-        ("n_top_word", "n_words"),
-        ("n_dup_lines", "n_lines"),
-        ("n_letters", "word_chars"),
-        ("n_capitals", "word_chars"),
-        ("n_punctuation", "word_chars"),
-    )
-    return [F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in ratios]
 
+def _over_counts(function: Callable[[Counts], np.ndarray], result_type: str) -> Callable[[Column], Column]:
+    """A function of a struct of statistics that works on whole batches."""
 
-def _score(forest: IsolationForest) -> Column:
-    @F.arrow_udf("double")
-    def anomaly_score(*features: pa.Array) -> pa.Array:
-        return pa.array(forest.score(np.column_stack(features)))
+    def apply(rows: pa.Array) -> pa.Array:
+        return pa.array(function({name: rows.field(name).to_numpy() for name in Statistics._fields}))
 
-    return anomaly_score(*_features())
+    return F.arrow_udf(apply, result_type)
 
 
 def _calibrate(scored: DataFrame) -> float:
     """The threshold that misjudges the fewest labelled documents; of several, the middle one."""
-    steps = scored.groupBy(F.floor(F.col("score") * _SCORE_STEPS), F.col("is_junk").cast("int")).count()
+    steps = scored.groupBy(F.floor(F.col("anomaly_score") * _SCORE_STEPS), F.col("is_junk").cast("int")).count()
     good, junk = counts = np.zeros((2, _SCORE_STEPS + 2), np.int64)
     for step, is_junk, count in steps.collect():
         counts[is_junk, step + 1] = count
