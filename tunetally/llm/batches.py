@@ -34,11 +34,11 @@ def per_row(function: Callable, result_type: str) -> Callable[..., Column]:
     return F.arrow_udf(apply, data_type)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of whole rows with a few megabytes of ``text``, which bounds a worker's memory."""
+def text_slices(batches: Iterable[pa.RecordBatch], size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of whole rows with about ``size`` bytes of ``text``, to bound a worker's memory."""
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
-        starts = run_starts(np.cumsum(lengths) // _SLICE_BYTES)
+        starts = run_starts(np.cumsum(lengths) // (size or _SLICE_BYTES))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
 

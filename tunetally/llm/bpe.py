@@ -9,9 +9,7 @@ import base64
 import os
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import lru_cache, partial
-from heapq import heapify, heappop, heappush
-from itertools import accumulate, pairwise
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from tunetally.llm.batches import per_row, text_slices
 from tunetally.llm.expressions import let, or_empty
+from tunetally.llm.merges import LARGEST_VOCABULARY, Merger
 from tunetally.llm.tables import ROW, restore
 
 # The pre-tokens of the rank files: contractions, runs of letters, of digits and of other signs, and white space.
@@ -32,8 +31,8 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _SPLIT = regex.compile(SPLIT_PATTERN)
 # Boundaries this near to the end of a chunk may depend on what follows it, as in a contraction that is cut in two.
 _UNSURE_CHARS = 3
-_LARGEST_VOCABULARY = 2**21
-_CACHED_PIECES = 2**17
+# As Python strings, the pieces of a text take many times its bytes.
+_SLICE_BYTES = 2**20
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -51,14 +50,15 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], chunk_chars: int = 16_38
     """
     if not 0 <= overlap <= chunk_chars or chunk_chars < 1:
         raise ValueError("Chunks must have a positive length, and overlap by at most that length")
-    vocabulary = docs.sparkSession.sparkContext.broadcast(_checked(ranks))
+    merger = Merger(_checked(ranks))
     others = docs.select(F.struct("*").withField("text", F.lit("")).alias(ROW), or_empty("text").alias("text"))
     schema = StructType([others.schema[ROW], StructField("token_ids", ArrayType(IntegerType()))])
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        piece_ids = lru_cache(_CACHED_PIECES)(partial(_merge, vocabulary.value))
-        for batch in text_slices(batches):
-            encoded = [b"".join(map(piece_ids, pieces)) for pieces in _pieces(batch, chunk_chars)]
+        for batch in text_slices(batches, _SLICE_BYTES):
+            texts = list(_pieces(batch, chunk_chars))
+            piece_ids = merger.encode(chain.from_iterable(texts))
+            encoded = [b"".join(map(piece_ids.get, pieces)) for pieces in texts]
             offsets = pa.array([0, *accumulate(len(ids) // 4 for ids in encoded)], pa.int32())
             token_ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
             yield pa.record_batch([batch[ROW], token_ids], schema.names)
@@ -121,8 +121,8 @@ def stitch(text: str, chunks: Iterable[Sequence[int]], chunk_chars: int) -> Iter
 def _checked(ranks: Mapping[bytes, int]) -> dict[bytes, int]:
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
-    if max(len(ranks), *ranks.values()) > _LARGEST_VOCABULARY:
-        raise ValueError(f"A vocabulary goes to every executor, so it may have at most {_LARGEST_VOCABULARY} ids")
+    if max(len(ranks) - 1, *ranks.values()) >= LARGEST_VOCABULARY:
+        raise ValueError(f"A vocabulary goes to every executor, so it may have at most {LARGEST_VOCABULARY} ids")
     return dict(ranks)
 
 
@@ -146,32 +146,10 @@ def _split_in_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFr
     return repeated.select(ROW, F.array_join("chunks.part", "").alias("text"), F.col("chunks.lengths").alias("chunks"))
 
 
-def _pieces(batch: pa.RecordBatch, chunk_chars: int) -> Iterator[Iterable[str]]:
+def _pieces(batch: pa.RecordBatch, chunk_chars: int) -> Iterator[list[str]]:
     for text, chunks in zip(batch["text"].to_pylist(), batch["chunks"]):
         if chunks.is_valid:
             boundaries = stitch(text, (chunk.values.to_numpy().tolist() for chunk in chunks), chunk_chars)
-            yield (text[start:end] for start, end in pairwise(boundaries))
+            yield [text[start:end] for start, end in pairwise(boundaries)]
         else:
             yield _SPLIT.findall(text)
-
-
-def _merge(ranks: Mapping[bytes, int], piece: str) -> bytes:
-    """The ids of a pre-token as 32-bit integers. The pair of the lowest rank merges first, the leftmost on a tie."""
-    data = piece.encode()
-    if data in ranks:
-        return np.int32(ranks[data]).tobytes()
-    end_of = dict(enumerate(range(1, len(data) + 1)))
-    start_of = {end: start for start, end in end_of.items()}
-    pairs = [(ranks[data[n : n + 2]], n, n + 1, n + 2) for n in range(len(data) - 1) if data[n : n + 2] in ranks]
-    heapify(pairs)
-    while pairs:
-        _, start, middle, end = heappop(pairs)
-        if end_of.get(start) != middle or end_of.get(middle) != end:
-            continue
-        del end_of[middle]
-        end_of[start], start_of[end] = end, start
-        if start > 0 and (merged := data[start_of[start] : end]) in ranks:
-            heappush(pairs, (ranks[merged], start_of[start], start, end))
-        if end < len(data) and (merged := data[start : end_of[end]]) in ranks:
-            heappush(pairs, (ranks[merged], start, end, end_of[end]))
-    return np.array([ranks[data[start:end]] for start, end in end_of.items()], np.int32).tobytes()
