@@ -17,6 +17,7 @@ from tunetally.llm.mixing import mix_sources, repeating_weights
 from tunetally.llm.near_duplicates import drop_near_duplicates
 from tunetally.llm.quality import drop_junk
 from tunetally.llm.tables import read_table, read_texts, stored
+from tunetally.scratch import release
 from tunetally.session import start_session
 
 
@@ -60,9 +61,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Null and empty texts go in the first stage, and documents left without words in the fourth. Repeated rows become one
     in the third. Null ids and sources and extra columns pass through, and an empty corpus gives an empty result.
     """
-    docs = read_texts(spark, sf_dir)
+    docs, earlier = read_texts(spark, sf_dir), []
     for _, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, sf_dir))
+        release(*earlier)
+        earlier = [docs]
     return STAGES[-1][1](spark, docs, sf_dir)
 
 
