@@ -10,6 +10,7 @@ from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -21,6 +22,10 @@ from tunetally.llm.buckets import BUCKET, bucket_of, count_buckets, pack, unpack
 from tunetally.llm.prefix_join import can_reach, link_sets
 from tunetally.llm.tables import ROW, carry, restore, stored
 from tunetally.operators.components import connected_components
+from tunetally.session import shuffle_partitions
+
+# A bucket of counts keeps one number per document, so it can cover more text than a bucket of shingles.
+_BUCKETS_PER_ID_BUCKET = 32
 
 
 def group_near_duplicates(
@@ -101,8 +106,10 @@ def _unshared_counts(rows: DataFrame, shingle_words: int) -> DataFrame:
 
     Inside a bucket, 32 bits stand for a shingle. A collision makes the count too low, which only lets a document go on
     to the exact join. Two holders prove a shingle shared, so a slice sends no more, however frequent the shingle is.
+    With many buckets there is nearly one count per unshared shingle, so the counts travel back in packs too.
     """
     buckets = count_buckets(rows)
+    id_buckets = max(buckets // _BUCKETS_PER_ID_BUCKET, shuffle_partitions(rows.sparkSession))
 
     def index(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -118,11 +125,20 @@ def _unshared_counts(rows: DataFrame, shingle_words: int) -> DataFrame:
             hashes, ids = np.append(hashes, portion["hash"]), np.append(ids, portion["doc_id"])
             needed, is_only = _first_two_and_only(hashes)
             hashes, ids, is_only = hashes[needed], ids[needed], is_only[needed]
-        yield pa.record_batch(list(np.unique(ids[is_only], return_counts=True)), ["doc_id", "unshared"])
+        ids, counts = np.unique(ids[is_only], return_counts=True)
+        entries = pa.record_batch({"doc_id": ids, "unshared": counts.astype(np.int32)})
+        yield pack(entries, bucket_of(pd.util.hash_array(ids), id_buckets))
+
+    def add_up(packs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = pa.schema({"doc_id": pa.int64(), "unshared": pa.int64()}).empty_table()
+        for portion in unpack(packs):
+            counts = pa.concat_tables([totals, pa.table(portion, totals.schema)]).group_by("doc_id", use_threads=False)
+            totals = counts.aggregate([("unshared", "sum")]).rename_columns(totals.column_names)
+        yield from totals.to_batches()
 
     packed = rows.mapInArrow(index, f"{BUCKET} bigint, hash array<int>, doc_id array<bigint>")
-    counts = packed.groupBy(BUCKET).applyInArrow(count, "doc_id bigint, unshared bigint")
-    return counts.groupBy("doc_id").agg(F.sum("unshared").alias("unshared"))
+    counted = packed.groupBy(BUCKET).applyInArrow(count, f"{BUCKET} bigint, doc_id array<bigint>, unshared array<int>")
+    return counted.groupBy(BUCKET).applyInArrow(add_up, "doc_id bigint, unshared bigint")
 
 
 def _first_two_and_only(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
