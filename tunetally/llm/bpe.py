@@ -9,7 +9,7 @@ import base64
 import os
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +31,9 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _SPLIT = regex.compile(SPLIT_PATTERN)
 # Boundaries this near to the end of a chunk may depend on what follows it, as in a contraction that is cut in two.
 _UNSURE_CHARS = 3
-# As Python strings, the pieces of a text take many times its bytes.
+# The working arrays take many times the bytes of a text, so texts are taken a few at a time.
 _SLICE_BYTES = 2**20
+_DECODED_AT_ONCE = 128
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -56,12 +57,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], chunk_chars: int = 16_38
 
     def encode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, _SLICE_BYTES):
-            texts = list(_pieces(batch, chunk_chars))
-            piece_ids = merger.encode(chain.from_iterable(texts))
-            encoded = [b"".join(map(piece_ids.get, pieces)) for pieces in texts]
-            offsets = pa.array([0, *accumulate(len(ids) // 4 for ids in encoded)], pa.int32())
-            token_ids = pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), np.int32))
-            yield pa.record_batch([batch[ROW], token_ids], schema.names)
+            yield pa.record_batch([batch[ROW], _token_ids(batch, merger, chunk_chars)], schema.names)
 
     is_one_chunk = F.length("text") <= chunk_chars
     short = others.where(is_one_chunk).withColumn("chunks", F.lit(None).cast("array<array<int>>"))
@@ -77,17 +73,18 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     id, give null.
     """
     by_id = {rank: token for token, rank in _checked(ranks).items()}
-    table = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
-    tokens = encoded.sparkSession.sparkContext.broadcast(table)
+    tokens = pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
-    def concatenate(ids: pa.Array) -> pa.Array:
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens.value)))
-        parts = pa.ListArray.from_arrays([0, len(ids)], tokens.value.take(pc.if_else(known, ids, None)))
-        return pc.binary_join(parts, b"")[0].as_py()
+    def concatenate(lists: pa.Array) -> pa.Array:
+        ids = lists.flatten()
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+        offsets = pa.array(np.append(0, np.cumsum(lists.value_lengths().fill_null(0))), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, tokens.take(known), mask=lists.is_null()), b"")
 
     @F.arrow_udf("binary")
     def decode_lists(lists: pa.Array) -> pa.Array:
-        return pa.array([concatenate(ids.values) if ids.is_valid else None for ids in lists], pa.binary())
+        starts = range(0, len(lists) or 1, _DECODED_AT_ONCE)
+        return pa.concat_arrays([concatenate(lists.slice(start, _DECODED_AT_ONCE)) for start in starts])
 
     return encoded.withColumn("decoded", decode_lists("token_ids"))
 
@@ -146,10 +143,20 @@ def _split_in_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFr
     return repeated.select(ROW, F.array_join("chunks.part", "").alias("text"), F.col("chunks.lengths").alias("chunks"))
 
 
-def _pieces(batch: pa.RecordBatch, chunk_chars: int) -> Iterator[list[str]]:
-    for text, chunks in zip(batch["text"].to_pylist(), batch["chunks"]):
-        if chunks.is_valid:
-            boundaries = stitch(text, (chunk.values.to_numpy().tolist() for chunk in chunks), chunk_chars)
-            yield [text[start:end] for start, end in pairwise(boundaries)]
-        else:
-            yield _SPLIT.findall(text)
+def _token_ids(batch: pa.RecordBatch, merger: Merger, chunk_chars: int) -> pa.Array:
+    texts = batch["text"].to_pylist()
+    lengths = [_stitched_lengths(text, chunks, chunk_chars) for text, chunks in zip(texts, batch["chunks"])]
+    data = "".join(texts).encode()
+    is_continuation = np.frombuffer(data + b" ", np.uint8) & 0xC0 == 0x80
+    cuts = np.flatnonzero(~is_continuation)[np.cumsum(np.concatenate([[0], *lengths]))]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    ids, counts = merger.encode(pieces)
+    offsets = np.append(0, counts.cumsum())[np.cumsum([0, *map(len, lengths)])]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
+
+
+def _stitched_lengths(text: str, chunks: pa.ListScalar, chunk_chars: int) -> np.ndarray:
+    if not chunks.is_valid:
+        return piece_lengths(text)
+    boundaries = stitch(text, (chunk.values.to_numpy().tolist() for chunk in chunks), chunk_chars)
+    return np.diff(np.fromiter(boundaries, np.int64))

@@ -1,11 +1,12 @@
 """Merging the bytes of pre-tokens into tokens. The pair of the lowest rank merges first, the leftmost on a tie."""
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 LARGEST_VOCABULARY = 2**21
 
@@ -18,7 +19,8 @@ class Merger:
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self._ranks = dict(ranks)
-        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        self._tokens, self._token_ids = pa.array(list(ranks), pa.large_binary()), np.array(list(ranks.values()))
         halves = ((token[:cut], token[cut:]) for token in ranks for cut in range(1, len(token)))
         pairs = {
             ranks[left] * LARGEST_VOCABULARY + ranks[right]: ranks[left + right]
@@ -29,43 +31,50 @@ class Merger:
         # An unknown pair has the place -1, and so a rank that no token has.
         self._merged = np.array([*pairs.values(), LARGEST_VOCABULARY])
 
-    def encode(self, pieces: Iterable[str]) -> dict[str, bytes]:
-        """The ids of each distinct piece, as 32-bit integers."""
-        ids, by_length = {}, defaultdict(list)
-        for piece in set(pieces):
-            data = piece.encode()
-            if data in self._ranks or len(data) > _SHORT_PIECE_BYTES:
-                ids[piece] = np.array(self._merge_one(data), np.int32).tobytes()
-            else:
-                by_length[len(data)].append(piece)
-        return ids | self._merge_together(by_length)
+    def encode(self, pieces: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces, one after the other, and how many each piece has. Equal pieces are merged once."""
+        coded = pieces.dictionary_encode()
+        starts, counts, ids = self._merge(coded.dictionary)
+        starts, counts = (column[coded.indices.to_numpy()] for column in (starts, counts))
+        return ids[np.arange(counts.sum()) + np.repeat(starts + counts - counts.cumsum(), counts)], counts
 
-    def _merge_together(self, by_length: Mapping[int, list[str]]) -> dict[str, bytes]:
+    def _merge(self, pieces: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start and the number of each piece's ids in one array, where they overwrite the ids of its bytes."""
+        counts = np.array(pc.binary_length(pieces))
+        starts = counts.cumsum() - counts
+        ids = self._byte_ids[np.frombuffer(pieces.buffers()[2] or b"", np.uint8, counts.sum())]
+        whole = pc.index_in(pieces, self._tokens).fill_null(-1).to_numpy()
+        ids[starts[whole >= 0]], counts[whole >= 0] = self._token_ids[whole[whole >= 0]], 1
+        long_pieces = np.flatnonzero(counts > _SHORT_PIECE_BYTES)
+        self._merge_short(starts, counts, ids)
+        for piece in long_pieces:
+            merged = self._merge_long(pieces[piece].as_py())
+            ids[starts[piece] : starts[piece] + len(merged)], counts[piece] = merged, len(merged)
+        return starts, counts, ids
+
+    def _merge_short(self, starts: np.ndarray, counts: np.ndarray, ids: np.ndarray) -> None:
         """Each step makes one merge in every piece of the greatest length, which then joins the next shorter ones."""
-        ids, pieces, rows = {}, np.empty(0, object), np.empty(0, np.int64)
-        for length in range(max(by_length, default=0), 0, -1):
-            joining = by_length.get(length, [])
-            pieces = np.append(pieces, np.array(joining, object))
-            rows = np.append(rows, self._byte_ids[np.frombuffer("".join(joining).encode(), np.uint8)])
-            rows = rows.reshape(-1, length)
+        pieces, rows = np.empty((2, 0), np.int64)
+        for length in range(_SHORT_PIECE_BYTES, 0, -1):
+            joining, columns = np.flatnonzero(counts == length), np.arange(length)
+            pieces = np.append(pieces, joining)
+            rows = np.append(rows, ids[starts[joining, None] + columns]).reshape(-1, length)
             ranks = self._pair_ranks(rows)
-            is_done = ranks.min(axis=1, initial=LARGEST_VOCABULARY) == LARGEST_VOCABULARY
-            ids.update(zip(pieces[is_done], map(np.ndarray.tobytes, rows[is_done].astype(np.int32))))
-            pieces, rows, ranks = pieces[~is_done], rows[~is_done], ranks[~is_done]
+            lowest = ranks.min(axis=1, initial=LARGEST_VOCABULARY)
+            is_done = lowest == LARGEST_VOCABULARY
+            ids[starts[pieces[is_done], None] + columns], counts[pieces[is_done]] = rows[is_done], length
+            pieces, rows = pieces[~is_done], rows[~is_done]
             if len(rows):
-                places = ranks.argmin(axis=1)
-                rows[np.arange(len(rows)), places] = ranks.min(axis=1)
-                rows = rows[np.arange(length) != places[:, None] + 1]
-        return ids
+                places = ranks[~is_done].argmin(axis=1)
+                rows[np.arange(len(rows)), places] = lowest[~is_done]
+                rows = rows[columns != places[:, None] + 1]
 
     def _pair_ranks(self, rows: np.ndarray) -> np.ndarray:
         pairs = rows[:, :-1] * LARGEST_VOCABULARY + rows[:, 1:]
         return self._merged[self._pairs.get_indexer(pairs.ravel())].reshape(pairs.shape)
 
-    def _merge_one(self, data: bytes) -> list[int]:
+    def _merge_long(self, data: bytes) -> list[int]:
         ranks = self._ranks
-        if data in ranks:
-            return [ranks[data]]
         end_of = dict(enumerate(range(1, len(data) + 1)))
         start_of = {end: start for start, end in end_of.items()}
         pairs = [(ranks[data[n : n + 2]], n, n + 1, n + 2) for n in range(len(data) - 1) if data[n : n + 2] in ranks]
