@@ -2,9 +2,10 @@
 
 import hashlib
 import random
-from itertools import accumulate
+from itertools import accumulate, product
 
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,6 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, sample_rows
 from tunetally.llm import bpe
 from tunetally.llm.audits import token_digests
+from tunetally.llm.pretokens import SPLIT_PATTERN, begins_piece, piece_lengths
 
 FRAGMENTS = ["'", "'ll", "'s", "re", "l", " ", "   ", "\n", "\t", "\x1c", "\x85", "word", "é漢", "12", "½", "!?", "😀"]
 
@@ -23,15 +25,22 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def expected_ids(ranks):
-    encoding = tiktoken.Encoding("expected", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding("expected", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return lambda text: encoding.encode_ordinary(text or "")
 
 
+def test_every_short_text_is_split_as_the_pattern_splits_it():
+    texts = ["".join(signs) for length in range(6) for signs in product("'srel1! \n", repeat=length)]
+    texts += [f"I{ending}{ending}x {ending}" for ending in ("'t", "'ve", "'m", "'d", "'S", "'v", "’s")]
+    pieces = [piece for text in texts for piece in regex.findall(SPLIT_PATTERN, text)]
+    assert begins_piece(texts).tolist() == [place == 0 for piece in pieces for place in range(len(piece))]
+
+
 @settings(deadline=None, derandomize=True, max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), st.integers(1, 12), st.integers(0, 12))
 def test_stitched_chunks_have_the_boundaries_of_the_whole_text(text, step, overlap):
-    chunks = [bpe.piece_lengths(text[start : start + step + overlap]) for start in range(0, len(text), step)]
-    assert list(bpe.stitch(text, chunks, step)) == list(accumulate(bpe.piece_lengths(text), initial=0))
+    chunks = [piece_lengths(text[start : start + step + overlap]) for start in range(0, len(text), step)]
+    assert list(bpe.stitch(text, chunks, step)) == list(accumulate(piece_lengths(text), initial=0))
 
 
 def test_odd_rows_in_small_chunks_encode_and_come_back(spark, ranks, expected_ids):

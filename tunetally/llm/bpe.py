@@ -9,12 +9,11 @@ import base64
 import os
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import accumulate
+from itertools import accumulate, compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
@@ -22,13 +21,11 @@ from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from tunetally.llm.batches import per_row, text_slices
 from tunetally.llm.expressions import let, or_empty
 from tunetally.llm.merges import LARGEST_VOCABULARY, Merger
+from tunetally.llm.pretokens import begins_piece, piece_end, piece_lengths
 from tunetally.llm.tables import ROW, restore
 
-# The pre-tokens of the rank files: contractions, runs of letters, of digits and of other signs, and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
-_SPLIT = regex.compile(SPLIT_PATTERN)
 # Boundaries this near to the end of a chunk may depend on what follows it, as in a contraction that is cut in two.
 _UNSURE_CHARS = 3
 # The working arrays take many times the bytes of a text, so texts are taken a few at a time.
@@ -89,11 +86,6 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     return encoded.withColumn("decoded", decode_lists("token_ids"))
 
 
-def piece_lengths(chunk: str) -> np.ndarray:
-    """The lengths of the pre-tokens of a chunk."""
-    return np.fromiter(map(len, _SPLIT.findall(chunk)), np.int32)
-
-
 def stitch(text: str, chunks: Iterable[Sequence[int]], chunk_chars: int) -> Iterator[int]:
     """The boundaries of the pre-tokens of a whole text, from the piece lengths of its chunks.
 
@@ -111,7 +103,7 @@ def stitch(text: str, chunks: Iterable[Sequence[int]], chunk_chars: int) -> Iter
                 yield from boundaries[seam + 1 :]
                 position = boundaries[-1]
                 break
-            position = _SPLIT.match(text, position).end()
+            position = piece_end(text, position)
             yield position
 
 
@@ -145,18 +137,22 @@ def _split_in_chunks(texts: DataFrame, chunk_chars: int, overlap: int) -> DataFr
 
 def _token_ids(batch: pa.RecordBatch, merger: Merger, chunk_chars: int) -> pa.Array:
     texts = batch["text"].to_pylist()
-    lengths = [_stitched_lengths(text, chunks, chunk_chars) for text, chunks in zip(texts, batch["chunks"])]
+    starts = np.flatnonzero(_piece_beginnings(texts, batch["chunks"], chunk_chars))
     data = "".join(texts).encode()
-    is_continuation = np.frombuffer(data + b" ", np.uint8) & 0xC0 == 0x80
-    cuts = np.flatnonzero(~is_continuation)[np.cumsum(np.concatenate([[0], *lengths]))]
-    pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+    is_continuation = np.frombuffer(data, np.uint8) & 0xC0 == 0x80
+    cuts = np.append(np.flatnonzero(~is_continuation)[starts], len(data))
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(cuts), pa.py_buffer(data)])
     ids, counts = merger.encode(pieces)
-    offsets = np.append(0, counts.cumsum())[np.cumsum([0, *map(len, lengths)])]
-    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)
-
-
-def _stitched_lengths(text: str, chunks: pa.ListScalar, chunk_chars: int) -> np.ndarray:
-    if not chunks.is_valid:
-        return piece_lengths(text)
-    boundaries = stitch(text, (chunk.values.to_numpy().tolist() for chunk in chunks), chunk_chars)
-    return np.diff(np.fromiter(boundaries, np.int64))
+    first_pieces = np.searchsorted(starts, np.cumsum([0, *map(len, texts)]))
+    return pa.ListArray.from_arrays(pa.array(np.append(0, counts.cumsum())[first_pieces], pa.int32()), ids)
+
+
+def _piece_beginnings(texts: Sequence[str], chunks: pa.ListArray, chunk_chars: int) -> np.ndarray:
+    """A mask over the characters of the texts. Those that came in chunks are stitched, and the others split here."""
+    sizes, is_whole = np.array([len(text) for text in texts]), np.array(chunks.is_null())
+    begins, offsets = np.zeros(sizes.sum(), bool), sizes.cumsum() - sizes
+    begins[np.repeat(is_whole, sizes)] = begins_piece(list(compress(texts, is_whole)))
+    for row in np.flatnonzero(~is_whole):
+        lengths = (chunk.values.to_numpy().tolist() for chunk in chunks[row])
+        begins[offsets[row] + np.fromiter(stitch(texts[row], lengths, chunk_chars), np.int64)[:-1]] = True
+    return begins
