@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from itertools import accumulate, product
+from itertools import accumulate, compress, product
 
 import pytest
 import regex
@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, sample_rows
 from tunetally.llm import bpe
 from tunetally.llm.audits import token_digests
-from tunetally.llm.pretokens import SPLIT_PATTERN, begins_piece, piece_lengths
+from tunetally.llm.pretokens import SPLIT_PATTERN, begins_piece, piece_end, piece_lengths
 
 FRAGMENTS = ["'", "'ll", "'s", "re", "l", " ", "   ", "\n", "\t", "\x1c", "\x85", "word", "é漢", "12", "½", "!?", "😀"]
 
@@ -36,6 +36,19 @@ def test_every_short_text_is_split_as_the_pattern_splits_it():
     assert begins_piece(texts).tolist() == [place == 0 for piece in pieces for place in range(len(piece))]
 
 
+@pytest.mark.parametrize(("member", "pattern"), [("a", r"\p{L}"), ("1", r"\p{N}"), ("\n", r"\s")])
+def test_every_character_is_classed_as_tiktoken_classes_it(member, pattern):
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code <= 0xDFFF]
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("sieve", pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+    expected = list(sieve.decode(sieve.encode_ordinary("".join(characters))))
+    goes_on = ~begins_piece([member + character for character in characters])[1::2]
+    assert list(compress(characters, goes_on)) == expected
+    candidates = regex.findall(pattern, "".join(characters))
+    assert [character for character in candidates if piece_end(member + character, 0) == 2] == expected
+    assert [character for character in candidates if piece_end("!" + character, 0) == 1] == expected
+
+
 @settings(deadline=None, derandomize=True, max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), st.integers(1, 12), st.integers(0, 12))
 def test_stitched_chunks_have_the_boundaries_of_the_whole_text(text, step, overlap):
@@ -46,7 +59,7 @@ def test_stitched_chunks_have_the_boundaries_of_the_whole_text(text, step, overl
 def test_odd_rows_in_small_chunks_encode_and_come_back(spark, ranks, expected_ids):
     draw = random.Random(0)
     mixed = ["".join(draw.choices(FRAGMENTS, k=draw.randrange(200))) for _ in range(100)]
-    texts = [*ODD_TEXTS, *mixed, "<|endoftext|>", " " * 999 + "a", "😀a" * 9000]
+    texts = [*ODD_TEXTS, *mixed, "<|endoftext|>", " " * 999 + "a", "😀a" * 9000, "a\U000323b0's" * 50]
     rows = [(number % 7 or None, text, "old", "mine") for number, text in enumerate(texts)]
     rows += rows[::5]
     docs = frame(spark, "doc_id bigint, text string, token_ids string, row string", rows)

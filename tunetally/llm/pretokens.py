@@ -13,8 +13,18 @@ import regex
 # The pre-tokens of the rank files: contractions, runs of letters, of digits and of other signs, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = ("'s", "'t", "'re", "'ve", "'m", "'ll", "'d")
+# The code points of the letters and numbers that came after Unicode 16. tiktoken takes them for signs.
+_AFTER_UNICODE_16 = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
 
-_SPLIT = regex.compile(SPLIT_PATTERN)
+_NEWER = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _AFTER_UNICODE_16)
+_LETTERS, _NUMBERS = rf"[\p{{L}}--[{_NEWER}]]", rf"[\p{{N}}--[{_NEWER}]]"
+_SPLIT = regex.compile(SPLIT_PATTERN.replace(r"\p{L}", _LETTERS).replace(r"\p{N}", _NUMBERS), regex.VERSION1)
 _SIGN, _LETTER, _NUMBER, _SPACE = range(4)
 
 
@@ -57,6 +67,9 @@ def _kinds() -> np.ndarray:
     for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
         for run in regex.finditer(pattern, characters):
             kinds[run.start() : run.end()] = kind
+    for span in _AFTER_UNICODE_16.split():
+        first, _, last = span.partition("-")
+        kinds[int(first, 16) : int(last or first, 16) + 1] = _SIGN
     return kinds
 
 
