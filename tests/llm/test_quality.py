@@ -1,6 +1,7 @@
 """Rule statistics against their definitions, and verdicts against held-out labels."""
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, frame, sample_rows, words_of
 from tunetally.llm.audits import quality_verdicts
 from tunetally.llm.isolation_forest import IsolationForest
-from tunetally.llm.quality import count_statistics, drop_junk, judge_quality
+from tunetally.llm.quality import count_statistics, drop_junk, judge_quality, training_sample
 from tunetally.llm.tables import read_table
 
 LABELS = "doc_id bigint, quality int"
@@ -51,6 +52,13 @@ def test_forest_finds_nothing_unusual_among_equal_points():
     assert np.allclose(forest.score(np.ones((1, 2))), 0.5)
 
 
+@pytest.mark.parametrize(("rows", "size"), [(0, 5), (30, 50), (50_000, 1), (50_000, 400)])
+def test_training_sample_is_that_of_sorting_every_row(spark, rows, size):
+    labelled = spark.range(rows, numPartitions=7).toDF("doc_id")
+    expected = labelled.orderBy(F.xxhash64(F.lit(3), "doc_id")).limit(size)
+    assert training_sample(labelled, size, seed=3).collect() == expected.collect()
+
+
 def test_sample_corpus_has_the_plain_statistics(spark, sample_store):
     verdicts = by_id(quality_verdicts(spark, sample_store))
     for doc in sample_rows(sample_store):

@@ -30,6 +30,8 @@ REPEAT_WINDOW = 8
 SYMBOLS = "#*$%&|<>"
 
 _SCORE_STEPS = 1000
+# With this margin, the chance that a sample of any size comes out short is below one in 10**20.
+_SPARE_ROWS = 100
 # What the forest splits on. Ratios only, so that a text is not unusual for being long.
 _RATIOS = (
     ("word_chars", "n_words"),
@@ -125,8 +127,7 @@ def fit_quality_model(
     eligible = statistics.select("doc_id", *Statistics._fields).where(~_breaks_fixed_rules(statistics))
     once = eligible.groupBy("doc_id").agg(F.max(F.struct(*Statistics._fields)).alias("counts"))
     labelled = stored(once.join(verdicts, "doc_id").select("doc_id", "is_junk", "counts.*"))
-    sample = labelled.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(training_rows)
-    sample = np.array(sample.select(*Statistics._fields).collect())
+    sample = np.array(training_sample(labelled, training_rows, seed).select(*Statistics._fields).collect())
     if len(sample) < 2:
         log.warning("Too few labelled documents for a forest; only the fixed quality rules apply")
         return QualityModel()
@@ -134,6 +135,17 @@ def fit_quality_model(
     return QualityModel(forest, _calibrate(QualityModel(forest).judge(labelled)))
 
 
+def training_sample(labelled: DataFrame, size: int, seed: int) -> DataFrame:
+    """The ``size`` rows whose distinct ``doc_id`` has the smallest hash, in that order.
+
+    Left to itself, every task would return its own best ``size`` rows. Hashes are uniform, so a bound that about twice
+    as many rows meet is applied first, and all tasks together return that many, however large the table is.
+    """
+    draw = F.xxhash64(F.lit(seed), "doc_id")
+    share = (2 * size + _SPARE_ROWS) / max(labelled.count(), 1)
+    return labelled.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "doc_id").limit(size)
+
+
 def count_statistics(text: str) -> Statistics:
     """The statistics of one text."""
     data = text.encode()
