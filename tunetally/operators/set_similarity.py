@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from tunetally.operators.duplicates import member_pairs, set_fingerprint, with_representative
 from tunetally.operators.joins import lookup, tiled_join
 from tunetally.operators.ordered import Ordered
+from tunetally.operators.skew import SALT, HotKeys
 from tunetally.scratch import materialize, release
+from tunetally.session import shuffle_partitions
 
 _MISS_CHANCE = 1e-4
 # Bands are made so long that a pair just at the threshold agrees on about this share of them.
@@ -43,6 +45,7 @@ def similar_sets(
 
     rare = materialize(_rarest_items(entries, distinct_sets, threshold))
     buckets = rare.withColumn("bucket", F.xxhash64("item")) if exact else _in_bands(rare, entries, threshold)
+    buckets = materialize(buckets)
     candidates = materialize(_candidates(buckets, threshold))
     to_check = tiled_join(candidates, entries.toDF("left", "item"), "left")
     shared = to_check.join(entries.toDF("right", "item"), ["right", "item"], "left_semi")
@@ -53,7 +56,7 @@ def similar_sets(
 
     copied = sets.where(F.col("set") != F.col("first")).select("first", "size").distinct()
     matches = materialize(similar.union(copied.select("first", "first", "size", F.lit(1.0))))
-    release(entries, rare, candidates)
+    release(entries, rare, buckets, candidates)
     return member_pairs(matches, sets.select("first", "set"))
 
 
@@ -72,10 +75,25 @@ def _rarest_items(entries: DataFrame, sets: DataFrame, threshold: Fraction) -> D
 
 
 def _in_bands(rare: DataFrame, entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """Repeat each row for every ``bucket`` in which its set meets others: the item with each band in turn."""
-    sets = lookup(entries, rare.select("set").distinct(), "set", "left_semi").groupBy("set")
-    banded = lookup(rare, materialize(sets.agg(_bands(threshold).alias("bands"))), "set")
-    return banded.withColumn("band", F.explode("bands")).withColumn("bucket", F.xxhash64("item", "band"))
+    """Repeat each row for every ``bucket`` in which its set meets others: the item with each shared band in turn."""
+    hot_sets = HotKeys(entries, "set")
+    members = lookup(entries, rare.select("set").distinct(), "set", "left_semi", skew_of=hot_sets)
+    # Every task that sees a set keeps all of its MinHash values, so a set's entries are brought together first.
+    sets = hot_sets.spread(members, "set").repartition("set", SALT).groupBy("set")
+    signatures = materialize(sets.agg(_bands(threshold).alias("bands")))
+    banded = lookup(rare, materialize(_shared_bands(signatures)), "set", skew_of=hot_sets)
+    release(signatures)
+    # A fixed partition count: adaptive execution would merge these partitions, which are small until repeated.
+    banded = banded.repartition(shuffle_partitions(rare.sparkSession), "set", "item")
+    buckets = banded.withColumn("band", F.explode("bands")).withColumn("bucket", F.xxhash64("item", "band"))
+    return buckets.select("bucket", "set", "size", "remaining", "suits_larger")
+
+
+def _shared_bands(signatures: DataFrame) -> DataFrame:
+    """Each ``set`` with those of its ``bands`` that another has too. In any other band it would meet nobody."""
+    bands = signatures.select("set", F.explode("bands").alias("band"))
+    shared = bands.groupBy("band").count().where(F.col("count") > 1).select("band")
+    return lookup(bands, shared, "band", "left_semi").groupBy("set").agg(F.collect_list("band").alias("bands"))
 
 
 def _bands(threshold: Fraction) -> Column:

@@ -10,6 +10,7 @@ from tunetally.functions.text import null_if_empty
 from tunetally.operators.duplicates import set_fingerprint, with_representative
 from tunetally.operators.random_walk import walk_scores
 from tunetally.operators.set_similarity import similar_sets
+from tunetally.operators.tasks import small_tasks
 from tunetally.reports.measures import playlist_entries, revenue_per_track
 from tunetally.sources.store import Source, Store
 
@@ -76,8 +77,10 @@ def similar_playlists(
     All values are exact. A pair of unequal lists is missed by a chance of at most 1 in 10,000, however large the store.
     With ``exact`` none is, but the work grows with the square of the number of lists that hold nothing but hits.
     """
-    entries = playlist_entries(Store(spark, source))
-    pairs = similar_sets(entries, "playlist_id", "track_id", Fraction(str(min_similarity)), min_tracks, exact)
+    store = Store(spark, source)
+    with small_tasks(spark, store["playlist_tracks"], store["tracks"]):
+        entries = playlist_entries(store)
+        pairs = similar_sets(entries, "playlist_id", "track_id", Fraction(str(min_similarity)), min_tracks, exact)
     return pairs.toDF("playlist_id", "other_playlist_id", "shared_tracks", "similarity")
 
 
