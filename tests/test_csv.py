@@ -193,3 +193,17 @@ def test_the_catalogue_files_are_ordered(spark, sample_store, tmp_path, as_if_la
     export_catalog_csv(spark, sample_store, str(tmp_path))
     keys = [(record[4], record[3], int(record[0])) for record in records_in(tmp_path / "catalog.csv")]
     assert keys == sorted(keys)
+
+
+def test_cleaning_a_folder_shuffles_only_the_rows_that_may_repeat(spark, tmp_path, as_if_large):
+    source, output = tmp_path / "in", tmp_path / "out"
+    source.mkdir()
+    (source / "t.csv").write_text("id,name\n" + "".join(f"{n},a\n" for n in [*range(500), 7, 7]))
+    assert rows_of(clean_csv_directory(spark, str(source), str(output))) == [("t", 502, 500, 0, 0)]
+    assert [int(record[0]) for record in records_in(output / "t.csv")] == [*range(7), *range(8, 500), 7]
+
+
+def test_different_rows_with_one_hash_both_stay(spark):
+    # Spark's hash skips nulls, so the first two rows collide.
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("", "a"), (None, None), ("", None)], ["x.y", "z"])
+    assert Counter(rows_of(clean_table(rows, reread=True))) == Counter([("a", None), (None, "a"), (None, None)])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tunetally.functions.draws import draw_choice
 from tunetally.functions.money import sum_or_zero
 from tunetally.functions.text import UNKNOWN, column, without_empty_text
+from tunetally.operators.duplicates import count_copies
 
 # Invented employers that stand in for a missing company.
 STAND_IN_COMPANIES = (
@@ -47,14 +48,20 @@ STORE_RULES = CleaningRules()
 PASCAL_CASE_RULES = CleaningRules("Company", ("Email", "Country"), ("FirstName", "LastName"), "LastName", "CustomerId")
 
 
-def clean_table(rows: DataFrame, rules: CleaningRules = STORE_RULES, tally: Observation | None = None) -> DataFrame:
+def clean_table(
+    rows: DataFrame, rules: CleaningRules = STORE_RULES, tally: Observation | None = None, *, reread: bool = False
+) -> DataFrame:
     """Collapse repeated rows, fill missing values, normalise the case of names and sort, in that order.
 
     Empty text counts as missing. Rows that differ only in the case of a name both stay. If ``tally`` is given,
     it receives ``rows_read``, ``values_filled`` and ``names_changed`` from the pass that computes the result.
+    With ``reread``, a table that needs no sort is read three times, and only its likely repeats are shuffled.
     """
     names = rows.columns
-    distinct = rows.groupBy(without_empty_text(rows.schema)).agg(F.count("*").alias("_copies"))
+    if reread and rules.order_by not in names:
+        distinct = count_copies(rows.select(without_empty_text(rows.schema)), "_copies")
+    else:
+        distinct = rows.groupBy(without_empty_text(rows.schema)).agg(F.count("*").alias("_copies"))
 
     fills = {name: F.lit(UNKNOWN) for name in rules.unknown_if_missing if name in names}
     if rules.company in names:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tunetally import files
 from tunetally.operators.cleaning import STORE_RULES, CleaningRules, clean_table
 from tunetally.operators.joins import stack
+from tunetally.operators.tasks import small_tasks
 from tunetally.schema import STORE_TABLES
 from tunetally.scratch import output_folder
 from tunetally.session import run_together
-from tunetally.sources.csv_files import csv_path, list_csv_tables, read_csv, write_csv
+from tunetally.sources.csv_files import CSV_TASK_BYTES, csv_path, list_csv_tables, read_csv, write_csv
 from tunetally.sources.csv_types import infer_types
 from tunetally.sources.parquet_files import parquet_path, write_parquet
 from tunetally.sources.store import DISTINCT_MARKER, MissingTable, Source, Store
@@ -46,11 +47,17 @@ def clean_csv_table(
     output: str,
     rules: CleaningRules = STORE_RULES,
     line_breaks: bool = True,
+    compress: bool = False,
 ) -> DataFrame:
-    """Clean ``source/TABLE.csv`` into ``output/TABLE.csv`` and return one row that says what was done."""
+    """Clean ``source/TABLE.csv`` into ``output/TABLE.csv`` and return one row that says what was done.
+
+    With ``compress`` the cleaned parts are gzip files.
+    """
     output = output_folder(spark, output, apart_from=source)
     texts, tally = read_csv(spark, csv_path(source, table), line_breaks), Observation()
-    written = write_csv(clean_table(texts, rules, tally) if texts.columns else texts, csv_path(output, table))
+    cleaned = clean_table(texts, rules, tally, reread=True) if texts.columns else texts
+    with small_tasks(spark, texts, task_bytes=CSV_TASK_BYTES):
+        written = write_csv(cleaned, csv_path(output, table), compress)
     counts = tally.get if texts.columns else dict.fromkeys(["rows_read", "values_filled", "names_changed"], 0)
     counted = {name: F.lit(count).cast("long").alias(name) for name, count in counts.items()}
     return written.agg(F.count("*").alias("rows_written")).select(

@@ -20,8 +20,12 @@ TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # A part whose fields may hold line breaks is read by one task, so parts are kept small.
 RECORDS_PER_PART = 1_000_000
+# The bytes of CSV parts, compressed or not, that one task can group in memory.
+CSV_TASK_BYTES = 32 * 2**20
 
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"'}
+# Much faster than the default level, for parts that are only a little larger.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
 
 
 def list_csv_tables(spark: SparkSession, folder: str) -> list[str]:
@@ -56,10 +60,11 @@ def read_csv_stream(reader: DataStreamReader, path: str, names: Sequence[str]) -
     return reader.schema(_as_text(names)).options(**_DIALECT, multiLine=True, enforceSchema=False).csv(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> DataFrame:
+def write_csv(rows: DataFrame, path: str, compress: bool = False) -> DataFrame:
     """Replace the dataset at ``path`` with ``rows`` and return the stored copy, with every column as text.
 
     Values survive unchanged, except that empty text reads back as null and times lose fractions of a second.
+    With ``compress`` the parts are gzip files, which :func:`read_csv` reads like plain ones.
     """
     names = rows.columns
     if not names:
@@ -71,6 +76,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
         rows = rows.select(F.coalesce(column(names[0]).cast("string"), F.lit("")).alias(names[0]))
     rows.write.mode("overwrite").options(
         **_DIALECT,
+        **(_GZIP if compress else {}),
         emptyValue='""' if lone else "",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
