@@ -47,3 +47,10 @@ def test_a_stage_without_its_input_fails_clearly(spark, odd_store, tmp_path):
         run_stage(spark, odd_store, str(tmp_path), "polish")
     run_stage(spark, odd_store, str(tmp_path), "export/invoices")
     assert run_stage(spark, odd_store, str(tmp_path), "reports/revenue_by_country").count() == 1
+
+
+@pytest.mark.parametrize(("options", "suffix"), [({}, ".gz"), ({"compress": False}, ".csv")])
+def test_the_copies_of_the_store_are_compressed_unless_turned_off(spark, odd_store, tmp_path, options, suffix):
+    for phase in ("export", "clean"):
+        run_stage(spark, odd_store, str(tmp_path), f"{phase}/invoices", **options)
+        assert {part.suffix for part in (tmp_path / phase / "invoices.csv").glob("part-*")} == {suffix}

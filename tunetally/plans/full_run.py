@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tunetally import files
 from tunetally.operators.joins import stack
+from tunetally.operators.tasks import small_tasks
 from tunetally.plans.preparation import clean_csv_table
 from tunetally.plans.publishing import control_totals, results_database
 from tunetally.reports import best_sellers, countries, customers, playlists, segments
@@ -17,7 +18,7 @@ from tunetally.schema import STORE_TABLES
 from tunetally.scratch import output_folder
 from tunetally.session import run_together
 from tunetally.sources.connect import open_database
-from tunetally.sources.csv_files import csv_path, write_csv
+from tunetally.sources.csv_files import CSV_TASK_BYTES, csv_path, write_csv
 from tunetally.sources.database import Database
 from tunetally.sources.literals import text_rows
 from tunetally.sources.parquet_files import parquet_path, write_parquet
@@ -77,11 +78,12 @@ class FullRun:
     while its output is whole and those inputs have not been made again, so redoing a stage redoes all that follow.
     """
 
-    def __init__(self, spark: SparkSession, source: Database, output: str, results: Database):
+    def __init__(self, spark: SparkSession, source: Database, output: str, results: Database, compress: bool = True):
         self.spark = spark
         self.store = Store(spark, source)
         self.output = output
         self.results = results
+        self.compress = compress
         self.stages = self._plan()
 
     def run(self, only: str | None = None) -> list[str]:
@@ -92,7 +94,8 @@ class FullRun:
         for phase in PHASES:
             names = [name for name in self.stages if name.startswith(f"{phase}/")]
             due = [name for name in names if (only in (phase, name) if only else not self.is_finished(name))]
-            run_together(self.spark, self._run_stage, due)
+            with small_tasks(self.spark, task_bytes=CSV_TASK_BYTES):
+                run_together(self.spark, self._run_stage, due)
             ran += due
         return ran
 
@@ -116,7 +119,7 @@ class FullRun:
             return partial(files.is_complete, self.spark, path)
 
         def export(table: str) -> None:
-            write_csv(self.store[table], csv_path(exports, table))
+            write_csv(self.store[table], csv_path(exports, table), self.compress)
 
         def compute(report: Report) -> None:
             write_parquet(report.compute(self.spark, exports), self._report_path(report.name))
@@ -129,7 +132,7 @@ class FullRun:
 
         stages = {}
         for table in STORE_TABLES:
-            clean = partial(clean_csv_table, self.spark, exports, table, cleaned)
+            clean = partial(clean_csv_table, self.spark, exports, table, cleaned, compress=self.compress)
             stages[f"export/{table}"] = Stage(partial(export, table), written(csv_path(exports, table)))
             stages[f"clean/{table}"] = Stage(clean, written(csv_path(cleaned, table)), (f"export/{table}",))
         for report in REPORTS:
@@ -172,31 +175,46 @@ class FullRun:
 
 
 def open_full_run(
-    spark: SparkSession, source: str | Database, output: str, results: str | Database | None = None
+    spark: SparkSession,
+    source: str | Database,
+    output: str,
+    results: str | Database | None = None,
+    compress: bool = True,
 ) -> FullRun:
     """The run that keeps its exports, cleaned tables, reports and receipts in ``output``."""
-    return FullRun(spark, open_database(spark, source, STORE_TABLES), output, results_database(spark, output, results))
+    database = open_database(spark, source, STORE_TABLES)
+    return FullRun(spark, database, output, results_database(spark, output, results), compress)
 
 
 def run_all_reports(
-    spark: SparkSession, source: str | Database, output: str | None = None, results: str | Database | None = None
+    spark: SparkSession,
+    source: str | Database,
+    output: str | None = None,
+    results: str | Database | None = None,
+    compress: bool = True,
 ) -> DataFrame:
     """Export and clean every table, store the nine standing reports and load the results database.
 
     The reports read the uncleaned export. Run again with the same ``output`` to resume after a stop, and with a
-    new one to report on newer data.
+    new one to report on newer data. The run keeps two CSV copies of the store, so their parts are gzip files unless
+    ``compress`` is turned off.
     """
-    run = open_full_run(spark, source, output_folder(spark, output), results)
+    run = open_full_run(spark, source, output_folder(spark, output), results, compress)
     run.run()
     return run.summary()
 
 
 def run_stage(
-    spark: SparkSession, source: str | Database, output: str, stage: str, results: str | Database | None = None
+    spark: SparkSession,
+    source: str | Database,
+    output: str,
+    stage: str,
+    results: str | Database | None = None,
+    compress: bool = True,
 ) -> DataFrame:
     """Redo one phase of a run (export, clean, reports or load) or one stage, such as ``reports/top_genres``.
 
     Fails if a stage that it reads from has not finished. The result lists the stages that ran.
     """
-    ran = open_full_run(spark, source, output, results).run(only=stage)
+    ran = open_full_run(spark, source, output, results, compress).run(only=stage)
     return text_rows(spark, [[name] for name in ran], ["stage"], numbered="position")
