@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import AS_IF_LARGE, assert_matches_sql, rows_of, settings
 from tunetally.expected import expected_sql
 from tunetally.operators import set_similarity, tasks
+from tunetally.reports.baskets import tracks_bought_together
 from tunetally.reports.playlists import similar_playlists
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -67,3 +68,8 @@ def test_playlists_are_not_repeated_for_bands_that_no_other_has(spark, monkeypat
 def test_playlist_matching_takes_more_tasks_for_more_entries(run_divided, skewed_store):
     pairs = run_divided(similar_playlists, skewed_store, "playlist_tracks")
     assert_matches_sql(pairs, expected_sql(similar_playlists), skewed_store)
+
+
+def test_pair_counting_takes_more_tasks_for_more_lines(run_divided, skewed_store):
+    pairs = run_divided(tracks_bought_together, skewed_store, "invoice_lines")
+    assert_matches_sql(pairs, expected_sql(tracks_bought_together), skewed_store)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tunetally.functions.money import ratio, sum_or_zero
 from tunetally.operators.cooccurrence import frequent_pairs
 from tunetally.operators.joins import lookup
+from tunetally.operators.tasks import small_tasks
 from tunetally.reports.measures import genre_buyers
 from tunetally.scratch import materialize
 from tunetally.session import shuffle_partitions
@@ -35,7 +36,9 @@ def whole_album_purchases(spark: SparkSession, source: Source) -> DataFrame:
 
 def tracks_bought_together(spark: SparkSession, source: Source, min_baskets: int = 5) -> DataFrame:
     """Every pair of tracks that shares at least ``min_baskets`` invoices, with its lift, for cross-selling."""
-    pairs = frequent_pairs(_basket_items(Store(spark, source)), "invoice_id", "track_id", min_baskets)
+    store = Store(spark, source)
+    with small_tasks(spark, store["invoice_lines"]):
+        pairs = materialize(frequent_pairs(_basket_items(store), "invoice_id", "track_id", min_baskets))
     return pairs.toDF("track_id", "other_track_id", "basket_count", "lift")
 
 
