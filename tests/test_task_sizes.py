@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import AS_IF_LARGE, assert_matches_sql, rows_of, settings
 from tunetally.expected import expected_sql
 from tunetally.operators import set_similarity, tasks
+from tunetally.plans.sql_views import read_view
 from tunetally.reports.baskets import tracks_bought_together
 from tunetally.reports.playlists import similar_playlists
 
@@ -73,3 +74,7 @@ def test_playlist_matching_takes_more_tasks_for_more_entries(run_divided, skewed
 def test_pair_counting_takes_more_tasks_for_more_lines(run_divided, skewed_store):
     pairs = run_divided(tracks_bought_together, skewed_store, "invoice_lines")
     assert_matches_sql(pairs, expected_sql(tracks_bought_together), skewed_store)
+
+
+def test_a_chain_of_views_takes_more_tasks_for_more_lines(run_divided, skewed_store):
+    assert_matches_sql(run_divided(read_view, skewed_store, "invoice_lines"), expected_sql(read_view), skewed_store)

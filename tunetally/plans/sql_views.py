@@ -11,9 +11,12 @@ from collections.abc import Iterable
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tunetally.operators.tasks import small_tasks
 from tunetally.reports.customers import customers_by_age
 from tunetally.schema import SCHEMAS, STORE_TABLES
+from tunetally.scratch import materialize
 from tunetally.sources.store import Source, Store
 
 # Each report view and the tables and views that it reads.
@@ -76,4 +79,10 @@ def run_sql(spark: SparkSession, source: Source, query: str = NON_BUYERS_BY_COUN
 def read_view(spark: SparkSession, source: Source, view: str = "segment_report_single") -> DataFrame:
     """One report view, in its order, computed through the chain of views below it."""
     register_views(spark, source, [view])
-    return spark.table(view)
+    with small_tasks(spark, *map(spark.table, _tables_below(view))):
+        stored = materialize(spark.table(view).withColumn("_position", F.monotonically_increasing_id()))
+    return stored.orderBy("_position").drop("_position")
+
+
+def _tables_below(name: str) -> set[str]:
+    return {name} if name not in REPORT_VIEWS else set().union(*map(_tables_below, REPORT_VIEWS[name]))
