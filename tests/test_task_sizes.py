@@ -10,6 +10,7 @@ from tests.helpers import AS_IF_LARGE, assert_matches_sql, rows_of, settings
 from tunetally.expected import expected_sql
 from tunetally.operators import set_similarity, tasks
 from tunetally.plans.sql_views import read_view
+from tunetally.quality.invoices import reconcile_invoice_totals
 from tunetally.reports.baskets import tracks_bought_together
 from tunetally.reports.playlists import similar_playlists
 
@@ -78,3 +79,8 @@ def test_pair_counting_takes_more_tasks_for_more_lines(run_divided, skewed_store
 
 def test_a_chain_of_views_takes_more_tasks_for_more_lines(run_divided, skewed_store):
     assert_matches_sql(run_divided(read_view, skewed_store, "invoice_lines"), expected_sql(read_view), skewed_store)
+
+
+def test_reconciling_takes_more_tasks_for_more_lines(run_divided, skewed_store):
+    problems = run_divided(reconcile_invoice_totals, skewed_store, "invoice_lines")
+    assert_matches_sql(problems, expected_sql(reconcile_invoice_totals), skewed_store)

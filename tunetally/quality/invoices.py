@@ -7,6 +7,7 @@ from tunetally.functions.money import line_revenue, or_zero, reported, sum_or_ze
 from tunetally.operators.id_bitmaps import from_bitmap, run_ends, run_starts, to_bitmap
 from tunetally.operators.joins import lookup, stack
 from tunetally.operators.ordered import Ordered
+from tunetally.operators.tasks import small_tasks
 from tunetally.scratch import materialize
 from tunetally.sources.invoice_records import HEADER, parse_records
 from tunetally.sources.store import Source, Store
@@ -18,6 +19,11 @@ def reconcile_invoice_totals(spark: SparkSession, source: Source) -> DataFrame:
     ``problem`` is the first that applies of no_invoice, no_lines, unknown_amount and mismatch.
     """
     store = Store(spark, source)
+    with small_tasks(spark, store["invoices"], store["invoice_lines"]):
+        return materialize(_disagreements(store))
+
+
+def _disagreements(store: Store) -> DataFrame:
     invoices = store.once("invoices").select("invoice_id", F.col("total").alias("invoice_total"))
     lines = store.once("invoice_lines").where(F.col("invoice_id").isNotNull())
     lines = lines.groupBy("invoice_id").agg(
