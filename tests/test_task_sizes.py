@@ -6,8 +6,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import AS_IF_LARGE, assert_matches_sql, rows_of, settings
+from tests.helpers import AS_IF_LARGE, assert_matches_sql, assert_same_rows, rows_of, settings
 from tunetally.expected import expected_sql
+from tunetally.models.recommendations import recommend_tracks, recommendation_hit_rates
 from tunetally.operators import set_similarity, tasks
 from tunetally.plans.sql_views import read_view
 from tunetally.quality.invoices import reconcile_invoice_totals
@@ -84,3 +85,8 @@ def test_a_chain_of_views_takes_more_tasks_for_more_lines(run_divided, skewed_st
 def test_reconciling_takes_more_tasks_for_more_lines(run_divided, skewed_store):
     problems = run_divided(reconcile_invoice_totals, skewed_store, "invoice_lines")
     assert_matches_sql(problems, expected_sql(reconcile_invoice_totals), skewed_store)
+
+
+@pytest.mark.parametrize("job", [recommend_tracks, recommendation_hit_rates])
+def test_offers_take_more_tasks_for_more_lines(spark, run_divided, odd_store, job):
+    assert_same_rows(rows_of(run_divided(job, odd_store, "invoice_lines")), rows_of(job(spark, odd_store)))

@@ -17,6 +17,7 @@ from tunetally.operators.joins import lookup, stack
 from tunetally.operators.ordered import Ordered
 from tunetally.operators.ranking import top_k_per_group
 from tunetally.operators.skew import HotKeys
+from tunetally.operators.tasks import small_tasks
 from tunetally.reports.measures import dated_purchases
 from tunetally.scratch import materialize
 from tunetally.sources.store import Source, Store
@@ -37,7 +38,8 @@ def recommend_tracks(
 ) -> DataFrame:
     """``k`` ranked tracks for each buyer that others bought before the day ``cutoff`` but they did not."""
     store = Store(spark, source)
-    return _offers(_purchases(store, day_of("invoice_date") < cutoff), store, k, weights)
+    with small_tasks(spark, store["invoice_lines"]):
+        return materialize(_offers(_purchases(store, day_of("invoice_date") < cutoff), store, k, weights))
 
 
 def recommendation_hit_rates(
@@ -53,9 +55,7 @@ def recommendation_hit_rates(
     To try out ``weights`` without touching the days that will test them, give an earlier cutoff and stop at ``until``.
     """
     store = Store(spark, source)
-    history = _purchases(store, day_of("invoice_date") < cutoff)
     is_in_time = F.lit(True) if until is None else day_of("invoice_date") < until
-    later = _purchases(store, (day_of("invoice_date") >= cutoff) & is_in_time).withColumn("is_hit", F.lit(True))
 
     def tested(method: str, weights: Mapping[str, float]) -> DataFrame:
         offers = _offers(history, store, k, weights).join(later, ["customer_id", "track_id"], "left")
@@ -66,7 +66,10 @@ def recommendation_hit_rates(
             ratio(F.count("is_hit"), F.count("*")).alias("hit_rate"),
         )
 
-    return stack([tested("personal", weights), tested("best_sellers", BEST_SELLERS_ONLY)])
+    with small_tasks(spark, store["invoice_lines"]):
+        history = _purchases(store, day_of("invoice_date") < cutoff)
+        later = _purchases(store, (day_of("invoice_date") >= cutoff) & is_in_time).withColumn("is_hit", F.lit(True))
+        return stack(map(materialize, [tested("personal", weights), tested("best_sellers", BEST_SELLERS_ONLY)]))
 
 
 def _purchases(store: Store, period: Column) -> DataFrame:
