@@ -17,7 +17,7 @@ _DEFAULTS_LOCK = threading.RLock()
 
 
 def start_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for the command line. The jobs themselves run in any session and leave its settings alone."""
+    """A session for the command line. The jobs themselves run in any session and restore what they change."""
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
