@@ -1,16 +1,22 @@
 """Stages run once, in order, and again only when they have to."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.helpers import assert_matches_sql
 from tunetally.expected import expected_sql
 from tunetally.plans import full_run
-from tunetally.plans.full_run import MissingInput, open_full_run, run_all_reports, run_stage
+from tunetally.plans.full_run import REPORTS, MissingInput, open_full_run, run_all_reports, run_stage
 from tunetally.reports.countries import country_summary
 
 
+def persisted(spark) -> set[int]:
+    return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+
 def test_a_stopped_run_resumes_where_it_stopped(spark, odd_store, tmp_path, monkeypatch):
-    write_parquet = full_run.write_parquet
+    write_parquet, earlier = full_run.write_parquet, persisted(spark)
 
     def stop_in_top_genres(rows, path):
         if "top_genres" in path:
@@ -21,6 +27,7 @@ def test_a_stopped_run_resumes_where_it_stopped(spark, odd_store, tmp_path, monk
     with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
         patched.setattr(full_run, "write_parquet", stop_in_top_genres)
         run_all_reports(spark, odd_store, str(tmp_path))
+    assert persisted(spark) <= earlier
 
     resumed = open_full_run(spark, odd_store, str(tmp_path))
     with pytest.raises(MissingInput, match="reports/top_genres"):
@@ -47,6 +54,27 @@ def test_a_stage_without_its_input_fails_clearly(spark, odd_store, tmp_path):
         run_stage(spark, odd_store, str(tmp_path), "polish")
     run_stage(spark, odd_store, str(tmp_path), "export/invoices")
     assert run_stage(spark, odd_store, str(tmp_path), "reports/revenue_by_country").count() == 1
+    with pytest.raises(MissingInput, match="first run export/store_customers"):
+        run_stage(spark, odd_store, str(tmp_path), "reports")
+
+
+def test_reports_share_their_sums_and_keep_their_rows(spark, any_store, tmp_path, monkeypatch):
+    write_parquet, earlier, scanned = full_run.write_parquet, persisted(spark), {}
+
+    def noted_write(rows, path):
+        scanned[Path(path).stem] = {Path(part).parent.stem for part in rows.inputFiles()}
+        return write_parquet(rows, path)
+
+    monkeypatch.setattr(full_run, "write_parquet", noted_write)
+    run = open_full_run(spark, any_store, str(tmp_path))
+    run.run(only="export")
+    run.run(only="reports")
+    assert {name for name in scanned if "invoice_lines" in scanned[name]} == {"segment_report"}
+    assert {name for name in scanned if "invoices" in scanned[name]} == {"segment_report", "revenue_by_country"}
+    assert persisted(spark) <= earlier
+    for report in REPORTS:
+        stored = spark.read.parquet(str(tmp_path / "reports" / f"{report.name}.parquet"))
+        assert_matches_sql(stored, expected_sql(report.compute), any_store)
 
 
 @pytest.mark.parametrize(("options", "suffix"), [({}, ".gz"), ({"compress": False}, ".csv")])

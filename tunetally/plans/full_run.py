@@ -2,10 +2,13 @@
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from tunetally import files
@@ -14,6 +17,7 @@ from tunetally.operators.tasks import small_tasks
 from tunetally.plans.preparation import clean_csv_table
 from tunetally.plans.publishing import control_totals, results_database
 from tunetally.reports import best_sellers, countries, customers, playlists, segments
+from tunetally.reports.measures import revenue_per_track, spend_per_customer
 from tunetally.schema import STORE_TABLES
 from tunetally.scratch import output_folder
 from tunetally.session import run_together
@@ -22,20 +26,33 @@ from tunetally.sources.csv_files import CSV_TASK_BYTES, csv_path, write_csv
 from tunetally.sources.database import Database
 from tunetally.sources.literals import text_rows
 from tunetally.sources.parquet_files import parquet_path, write_parquet
-from tunetally.sources.store import Store
+from tunetally.sources.store import Source, Store
 
 log = logging.getLogger(__name__)
 
 PHASES = ("export", "clean", "reports", "load")
 
 
+@dataclass(frozen=True)
+class Sums:
+    """An aggregate of a whole table that several reports start from."""
+
+    compute: Callable[[DataFrame], DataFrame]
+    table: str
+
+
+PER_TRACK = Sums(revenue_per_track, "invoice_lines")
+PER_CUSTOMER = Sums(spend_per_customer, "invoices")
+
+
 @dataclass(frozen=True)
 class Report:
-    """A standing report, the column that it is checked by and the tables that it reads."""
+    """A standing report, the column that it is checked by, the tables that it reads and the sums it starts from."""
 
-    compute: Callable[[SparkSession, str], DataFrame]
+    compute: Callable[[SparkSession, Source], DataFrame]
     measure: str
     tables: tuple[str, ...]
+    sums: Sums | None = None
 
     @property
     def name(self) -> str:
@@ -45,13 +62,18 @@ class Report:
 REPORTS = (
     Report(countries.top_countries, "customer_count", ("store_customers",)),
     Report(countries.revenue_by_country, "total_revenue", ("invoices",)),
-    Report(countries.country_summary, "total_revenue", ("store_customers", "invoices")),
-    Report(best_sellers.top_tracks, "total_revenue", ("invoice_lines", "tracks", "albums", "artists")),
-    Report(best_sellers.top_genres, "total_revenue", ("invoice_lines", "tracks", "genres")),
-    Report(customers.top_customers, "total_revenue", ("store_customers", "invoices")),
-    Report(customers.age_group_report, "total_revenue", ("store_customers", "invoices")),
-    Report(segments.segment_report, "avg_purchases", ("invoices", "invoice_lines", "tracks", "genres")),
-    Report(playlists.playlist_report, "track_revenue", ("playlists", "playlist_tracks", "tracks", "invoice_lines")),
+    Report(countries.country_summary, "total_revenue", ("store_customers", "invoices"), PER_CUSTOMER),
+    Report(best_sellers.top_tracks, "total_revenue", ("invoice_lines", "tracks", "albums", "artists"), PER_TRACK),
+    Report(best_sellers.top_genres, "total_revenue", ("invoice_lines", "tracks", "genres"), PER_TRACK),
+    Report(customers.top_customers, "total_revenue", ("store_customers", "invoices"), PER_CUSTOMER),
+    Report(customers.age_group_report, "total_revenue", ("store_customers", "invoices"), PER_CUSTOMER),
+    Report(segments.segment_report, "avg_purchases", ("invoices", "invoice_lines", "tracks", "genres"), PER_CUSTOMER),
+    Report(
+        playlists.playlist_report,
+        "track_revenue",
+        ("playlists", "playlist_tracks", "tracks", "invoice_lines"),
+        PER_TRACK,
+    ),
 )
 
 # The report that each table of the results database is loaded from.
@@ -85,6 +107,7 @@ class FullRun:
         self.results = results
         self.compress = compress
         self.stages = self._plan()
+        self._exported: dict[str, DataFrame] = {}
 
     def run(self, only: str | None = None) -> list[str]:
         """Run the unfinished stages, or redo the phase or the stage ``only``. Returns the names of those that ran."""
@@ -94,7 +117,7 @@ class FullRun:
         for phase in PHASES:
             names = [name for name in self.stages if name.startswith(f"{phase}/")]
             due = [name for name in names if (only in (phase, name) if only else not self.is_finished(name))]
-            with small_tasks(self.spark, task_bytes=CSV_TASK_BYTES):
+            with small_tasks(self.spark, task_bytes=CSV_TASK_BYTES), self._shared_by_reports(due):
                 run_together(self.spark, self._run_stage, due)
             ran += due
         return ran
@@ -122,7 +145,7 @@ class FullRun:
             write_csv(self.store[table], csv_path(exports, table), self.compress)
 
         def compute(report: Report) -> None:
-            write_parquet(report.compute(self.spark, exports), self._report_path(report.name))
+            write_parquet(report.compute(self.spark, self._exported), self._report_path(report.name))
 
         def load(table: str) -> None:
             self.results.replace_table(table, self._stored(LOADS[table]))
@@ -145,6 +168,26 @@ class FullRun:
             stages[f"load/{table}"] = Stage(partial(load, table), partial(is_loaded, table), needs)
         return stages
 
+    @contextmanager
+    def _shared_by_reports(self, due: Sequence[str]) -> Iterator[None]:
+        """Open each table once for the reports among ``due``, and compute once the sums that several of them need.
+
+        Spark puts the persisted sums in place of the same step in each report's plan. They stay on the executors'
+        disks until the block ends, partitioned by the key that the reports join them on.
+        """
+        ready = [name for name in due if all(map(self.is_finished, self.stages[name].needs))]
+        reports = [report for report in REPORTS if f"reports/{report.name}" in ready]
+        export = Store(self.spark, f"{self.output}/export")
+        self._exported = {table: export[table] for report in reports for table in report.tables}
+        uses = Counter(report.sums for report in reports if report.sums)
+        shared = [sums.compute(export[sums.table]) for sums, count in uses.items() if count > 1]
+        try:
+            run_together(self.spark, lambda rows: rows.persist(StorageLevel.DISK_ONLY).count(), shared)
+            yield
+        finally:
+            for rows in shared:
+                rows.unpersist()
+
     def _run_stage(self, name: str) -> None:
         stage = self.stages[name]
         self._require(name, stage.needs)
