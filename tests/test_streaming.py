@@ -108,6 +108,41 @@ def test_faulty_records_reach_the_quarantine_once(spark, tmp_path):
     assert_matches_sql(quarantine, expected_sql(quarantine_invoice_csv), str(source))
 
 
+def test_finding_the_few_lines_that_wait_takes_no_shuffle(spark, tmp_path, monkeypatch, capsys):
+    upsert = VersionedTable.upsert
+
+    def explained_upsert(table, rows, *arguments, **options):
+        rows.explain()
+        upsert(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(VersionedTable, "upsert", explained_upsert)
+    deliver(tmp_path, "invoices", [{"invoice_id": n} for n in range(10_000)])
+    deliver(tmp_path, "invoice_lines", [{"invoice_line_id": n, "invoice_id": n} for n in range(10_001)])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        assert ingestion.stream_match_invoice_lines(spark, str(tmp_path), str(tmp_path / "output")).count() == 10_000
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    waiting = VersionedTable.open(spark, str(tmp_path / "output" / "waiting")).read()
+    assert rows_of(waiting.select("invoice_line_id")) == [(10_000,)]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_only_lines_whose_invoice_is_missing_wait(spark, tmp_path, broadcast_limit):
+    def matched_and_waiting_after(invoices: list, lines: list[tuple]) -> list[list[int]]:
+        deliver(tmp_path, "invoices", [{"invoice_id": invoice_id} for invoice_id in invoices])
+        deliver(tmp_path, "invoice_lines", records("invoice_line_id invoice_id", *lines))
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+            matched = ingestion.stream_match_invoice_lines(spark, str(tmp_path), str(tmp_path / "output"))
+        waiting = VersionedTable.open(spark, str(tmp_path / "output" / "waiting")).read()
+        return [sorted(row.invoice_line_id for row in rows.collect()) for rows in (matched, waiting)]
+
+    # Made up: invoices with nothing but an id, null ids on both sides, and repeats.
+    lines = [(1, 1), (None, 1), (2, None), (3, 2), (3, 2), (4, 3)]
+    assert matched_and_waiting_after([1, 1, None], lines) == [[1], [3, 4]]
+    assert matched_and_waiting_after([2], [(3, 2), (5, 1), (6, 3)]) == [[1, 3, 5], [4, 6]]
+    assert matched_and_waiting_after([1, 3], []) == [[1, 3, 4, 5, 6], []]
+
+
 def test_a_late_invoice_joins_two_visits(spark, tmp_path):
     def visits_after(*invoices: tuple[int, str]) -> list[tuple]:
         rows = [(invoice_id, 1, f"2026-03-08 {clock}", "1.00") for invoice_id, clock in invoices]

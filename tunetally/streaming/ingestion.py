@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 from tunetally import files
 from tunetally.functions.money import line_revenue
 from tunetally.operators.joins import lookup, stack
-from tunetally.scratch import output_folder
+from tunetally.operators.skew import HotKeys
+from tunetally.scratch import materialize, output_folder, release
 from tunetally.sources.invoice_records import (
     INVOICE_COLUMNS,
     newest_records,
@@ -67,9 +68,10 @@ def stream_match_invoice_lines(
     waiting = VersionedTable(spark, f"{output}/waiting", lines.schema, ["invoice_line_id"])
 
     # In update mode this gives, in each batch, every known invoice that just came or that a line just asked for.
+    # An id that was asked for in vain comes with a null invoice.
     mentions = stack([invoices, lines.select("invoice_id")]).groupBy("invoice_id")
     known = mentions.agg(F.first("invoice", ignorenulls=True).alias("invoice"))
-    events = stack([known, first_deliveries(lines, "invoice_line_id")])
+    events = stack([known, first_deliveries(lines, "invoice_line_id").where(F.col("invoice_line_id").isNotNull())])
 
     def as_matches(rows: DataFrame) -> DataFrame:
         return rows.select("invoice_line_id", "invoice_id", "invoice.*", "track_id", "revenue")
@@ -77,9 +79,15 @@ def stream_match_invoice_lines(
     def match(batch: DataFrame, number: int) -> None:
         found = batch.where(F.col("invoice").isNotNull()).select(known.columns)
         new = batch.where(F.col("invoice_line_id").isNotNull()).select(lines.columns)
+        hot = HotKeys(new, "invoice_id")
         released = lookup(waiting.read(before=number), found, "invoice_id")
-        _append(as_matches(stack([lookup(new, found, "invoice_id"), released])), f"{output}/table", number)
-        waiting.upsert(lookup(new, found, "invoice_id", "left_anti"), number, deleted=released)
+        _append(as_matches(stack([lookup(new, found, "invoice_id", skew_of=hot), released])), f"{output}/table", number)
+        # Stored, these ids have a known size. While they fit a broadcast, the lines are not shuffled a second time.
+        missing = materialize(batch.where("invoice IS NULL AND invoice_line_id IS NULL").select("invoice_id"))
+        try:
+            waiting.upsert(lookup(new, missing, "invoice_id", "left_semi", skew_of=hot), number, deleted=released)
+        finally:
+            release(missing)
 
     for_each_batch(events, match, output, pace)
     return _read_appended(spark, f"{output}/table", as_matches(events).schema)
