@@ -203,6 +203,31 @@ def test_cleaning_a_folder_shuffles_only_the_rows_that_may_repeat(spark, tmp_pat
     assert [int(record[0]) for record in records_in(output / "t.csv")] == [*range(7), *range(8, 500), 7]
 
 
+@pytest.mark.parametrize("header", [["only"], ["one", "other"], ["last_name", "email"]])
+def test_cleaning_counts_the_written_records_without_reading_them_back(spark, tmp_path, as_if_large, header):
+    source, output = tmp_path / "in", tmp_path / "out"
+    source.mkdir()
+    rows = [[text] * len(header) for text in [*AWKWARD_TEXTS, "", None] * 2]
+    for table, records in (("t", rows), ("header_only", [])):
+        with (source / f"{table}.csv").open("w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator="\n", quoting=csv.QUOTE_ALL).writerows([header, *records])
+    summary = clean_csv_directory(spark, str(source), str(output))
+    counts = rows_of(summary.select("table_name", "rows_read", "rows_written"))
+    assert_same_rows(counts, [("header_only", 0, 0), ("t", len(rows), len(AWKWARD_TEXTS) + 1)])
+    assert read_csv(spark, str(output / "t.csv")).count() == len(AWKWARD_TEXTS) + 1
+    assert summary.inputFiles() == []
+
+
+# A final plan no longer lists the pass over the digests if that found no repeat.
+@pytest.mark.parametrize(("repeats", "scans"), [([], 1), ([7], 3)])
+def test_likely_repeats_are_only_read_if_there_are_any(spark, tmp_path, capsys, as_if_large, repeats, scans):
+    (tmp_path / "t.csv").write_text("id,name\n" + "".join(f"{n},\n" for n in [*range(500), *repeats]))
+    cleaned = clean_table(read_csv(spark, str(tmp_path / "t.csv")), reread=True)
+    assert_same_rows(rows_of(cleaned), [(str(n), None) for n in range(500)])
+    cleaned.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("FileScan csv") == scans
+
+
 def test_different_rows_with_one_hash_both_stay(spark):
     # Spark's hash skips nulls, so the first two rows collide.
     rows = spark.createDataFrame([("a", None), (None, "a"), ("", "a"), (None, None), ("", None)], ["x.y", "z"])

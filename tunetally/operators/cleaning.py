@@ -53,9 +53,9 @@ def clean_table(
 ) -> DataFrame:
     """Collapse repeated rows, fill missing values, normalise the case of names and sort, in that order.
 
-    Empty text counts as missing. Rows that differ only in the case of a name both stay. If ``tally`` is given,
-    it receives ``rows_read``, ``values_filled`` and ``names_changed`` from the pass that computes the result.
-    With ``reread``, a table that needs no sort is read three times, and only its likely repeats are shuffled.
+    Empty text counts as missing. Rows that differ only in the case of a name both stay. A given ``tally`` receives
+    ``rows_read``, ``rows_written``, ``values_filled`` and ``names_changed`` from the pass that computes the result.
+    With ``reread``, a table that needs no sort is read up to three times, and only its likely repeats are shuffled.
     """
     names = rows.columns
     if reread and rules.order_by not in names:
@@ -82,6 +82,7 @@ def clean_table(
         cleaned = cleaned.observe(
             tally,
             sum_or_zero("_copies").alias("rows_read"),
+            F.count("*").alias("rows_written"),
             sum_or_zero("_filled").alias("values_filled"),
             sum_or_zero("_recased").alias("names_changed"),
         )

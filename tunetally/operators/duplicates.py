@@ -9,7 +9,7 @@ from tunetally.scratch import materialize
 
 # Enough to tell billions of rows nearly all apart, and smaller in a shuffle than a whole hash.
 _DIGEST_BITS = 40
-# The words of 64 bits in the bitmap of repeated digests.
+# The words of 64 bits in the bitmap of repeated digests; a power of two.
 _BITMAP_WORDS = 2**20
 
 
@@ -17,19 +17,22 @@ def count_copies(rows: DataFrame, name: str) -> DataFrame:
     """Each distinct row with the number of its copies, without shuffling the rows that surely have no copy.
 
     Short digests are counted first, and the repeated ones are marked in a bitmap. Only rows that hit a mark are
-    grouped, by all their columns, so a chance hit costs time but never changes the result. ``rows`` is read three
-    times and should be a stored table.
+    grouped, by all their columns, so a chance hit costs time but never changes the result. ``rows`` should be a
+    stored table: it is read three times, or twice if no digest repeats.
     """
     fields = list(map(column, rows.columns))
     digested = rows.withColumn("_digest", F.shiftrightunsigned(F.xxhash64(*fields), 64 - _DIGEST_BITS))
-    word, bit = F.shiftright("_digest", 6) % _BITMAP_WORDS, F.expr("shiftleft(1L, int(_digest % 64))")
+    # Spark takes a remainder to be nullable, and would hash every row again to check such a join key for null.
+    word, bit = F.shiftright("_digest", 6).bitwiseAND(_BITMAP_WORDS - 1), F.expr("shiftleft(1L, int(_digest % 64))")
     repeated = digested.groupBy("_digest").count().where(F.col("count") > 1)
-    bitmap = repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_marks"))
     # At most one row per word, whatever the size of the data.
-    marked = digested.withColumn("_word", word).join(F.broadcast(bitmap), "_word", "left")
+    bitmap = F.broadcast(repeated.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_marks")))
+    placed = digested.withColumn("_word", word)
     may_repeat = F.coalesce("_marks", F.lit(0)).bitwiseAND(bit) != 0
-    single = marked.where(~may_repeat).select(*fields, F.lit(1).cast("long").alias(name))
-    return single.union(marked.where(may_repeat).groupBy(fields).agg(F.count("*").alias(name)))
+    single = placed.join(bitmap, "_word", "left").where(~may_repeat).select(*fields, F.lit(1).cast("long").alias(name))
+    # An inner join, so that adaptive execution drops this pass when the bitmap is empty.
+    likely_repeats = placed.join(bitmap, "_word").where(may_repeat)
+    return single.union(likely_repeats.groupBy(fields).agg(F.count("*").alias(name)))
 
 
 def set_fingerprint(item: str) -> Column:

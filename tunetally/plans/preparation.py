@@ -57,16 +57,11 @@ def clean_csv_table(
     texts, tally = read_csv(spark, csv_path(source, table), line_breaks), Observation()
     cleaned = clean_table(texts, rules, tally, reread=True) if texts.columns else texts
     with small_tasks(spark, texts, task_bytes=CSV_TASK_BYTES):
-        written = write_csv(cleaned, csv_path(output, table), compress)
-    counts = tally.get if texts.columns else dict.fromkeys(["rows_read", "values_filled", "names_changed"], 0)
-    counted = {name: F.lit(count).cast("long").alias(name) for name, count in counts.items()}
-    return written.agg(F.count("*").alias("rows_written")).select(
-        F.lit(table).alias("table_name"),
-        counted["rows_read"],
-        "rows_written",
-        counted["values_filled"],
-        counted["names_changed"],
-    )
+        write_csv(cleaned, csv_path(output, table), compress)
+    names = ["rows_read", "rows_written", "values_filled", "names_changed"]
+    counts = tally.get if texts.columns else dict.fromkeys(names, 0)
+    counted = [F.lit(counts[name]).cast("long").alias(name) for name in names]
+    return spark.range(1, numPartitions=1).select(F.lit(table).alias("table_name"), *counted)
 
 
 def clean_csv_directory(
