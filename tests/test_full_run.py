@@ -2,19 +2,28 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.helpers import assert_matches_sql
+from tests.helpers import assert_matches_sql, assert_same_rows, records, rows_of, write_store
 from tunetally.expected import expected_sql
 from tunetally.plans import full_run
-from tunetally.plans.full_run import REPORTS, MissingInput, open_full_run, run_all_reports, run_stage
+from tunetally.plans.full_run import REPORTS, SHARED_COLUMNS, MissingInput, open_full_run, run_all_reports, run_stage
 from tunetally.reports.countries import country_summary
+from tunetally.reports.customers import age_group_report
 
 
 def persisted(spark) -> set[int]:
     return set(spark.sparkContext._jsc.getPersistentRDDs())
 
 
+def kept_tables_in(rows) -> set[str]:
+    """The shared tables whose kept rows, rather than their sums, a plan starts from."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    inputs = [tuple(leaves.apply(n).schema().fieldNames()) for n in range(leaves.size())]
+    return {table for table, names in SHARED_COLUMNS.items() if names in inputs}
+
+
 def test_a_stopped_run_resumes_where_it_stopped(spark, odd_store, tmp_path, monkeypatch):
     write_parquet, earlier = full_run.write_parquet, persisted(spark)
 
@@ -59,10 +68,12 @@ def test_a_stage_without_its_input_fails_clearly(spark, odd_store, tmp_path):
 
 
 def test_reports_share_their_sums_and_keep_their_rows(spark, any_store, tmp_path, monkeypatch):
-    write_parquet, earlier, scanned = full_run.write_parquet, persisted(spark), {}
+    write_parquet, earlier, scanned, parsed = full_run.write_parquet, persisted(spark), {}, set()
 
     def noted_write(rows, path):
-        scanned[Path(path).stem] = {Path(part).parent.stem for part in rows.inputFiles()}
+        from_files = {Path(part).parent.stem for part in rows.inputFiles()}
+        parsed.update(from_files)
+        scanned[Path(path).stem] = from_files | kept_tables_in(rows)
         return write_parquet(rows, path)
 
     monkeypatch.setattr(full_run, "write_parquet", noted_write)
@@ -71,12 +82,30 @@ def test_reports_share_their_sums_and_keep_their_rows(spark, any_store, tmp_path
     run.run(only="reports")
     assert {name for name in scanned if "invoice_lines" in scanned[name]} == {"segment_report"}
     assert {name for name in scanned if "invoices" in scanned[name]} == {"segment_report", "revenue_by_country"}
+    assert parsed.isdisjoint(["invoice_lines", "invoices", "store_customers", "tracks"])
     assert persisted(spark) <= earlier
     for report in REPORTS:
         stored = spark.read.parquet(str(tmp_path / "reports" / f"{report.name}.parquet"))
         assert_matches_sql(stored, expected_sql(report.compute), any_store)
 
 
+def test_recorded_ages_reach_the_stored_report(spark, tmp_path):
+    # Made up: a repeated customer, one without an age and an invoice without a customer.
+    store = write_store(
+        tmp_path / "store",
+        store_customers=records("customer_id", (1,), (1,), (2,), (3,)),
+        invoices=records("invoice_id customer_id total", (1, 1, "2"), (2, 2, "3"), (3, 3, "5"), (4, None, "7")),
+    )
+    customers = f"{store}/store_customers.parquet"
+    pq.write_table(pq.read_table(customers).append_column("age", [[20, 20, 21, None]]), customers)
+    run = open_full_run(spark, store, str(tmp_path))
+    run.run(only="export")
+    run.run(only="reports")
+    stored = spark.read.parquet(str(tmp_path / "reports" / "age_group_report.parquet"))
+    assert_same_rows(rows_of(stored), rows_of(age_group_report(spark, run.store.source)))
+    assert sorted(rows_of(stored.select("total_revenue"))) == [(5.0,), (7.0,)]
+
+
 @pytest.mark.parametrize(("options", "suffix"), [({}, ".gz"), ({"compress": False}, ".csv")])
 def test_the_copies_of_the_store_are_compressed_unless_turned_off(spark, odd_store, tmp_path, options, suffix):
     for phase in ("export", "clean"):

@@ -76,6 +76,14 @@ REPORTS = (
     ),
 )
 
+# The columns that the reports use of the large tables that they share. Not every store records an age.
+SHARED_COLUMNS = {
+    "invoice_lines": ("invoice_id", "track_id", "unit_price", "quantity"),
+    "invoices": ("invoice_id", "customer_id", "billing_country", "total"),
+    "store_customers": ("customer_id", "first_name", "last_name", "country", "age"),
+    "tracks": ("track_id", "track_name", "album_id", "genre_id", "composer"),
+}
+
 # The report that each table of the results database is loaded from.
 LOADS = {"top10_countries": "country_summary", "playlist_report": "playlist_report"}
 
@@ -170,22 +178,39 @@ class FullRun:
 
     @contextmanager
     def _shared_by_reports(self, due: Sequence[str]) -> Iterator[None]:
-        """Open each table once for the reports among ``due``, and compute once the sums that several of them need.
+        """Parse once the large tables, and compute once the sums, that several of the reports among ``due`` need.
 
-        Spark puts the persisted sums in place of the same step in each report's plan. They stay on the executors'
-        disks until the block ends, partitioned by the key that the reports join them on.
+        Spark puts the persisted sums in place of the same step in each report's plan, partitioned by the key that
+        the reports join them on.
         """
         ready = [name for name in due if all(map(self.is_finished, self.stages[name].needs))]
         reports = [report for report in REPORTS if f"reports/{report.name}" in ready]
         export = Store(self.spark, f"{self.output}/export")
         self._exported = {table: export[table] for report in reports for table in report.tables}
+        readers = Counter(table for report in reports for table in report.tables)
+        parsed = {
+            table: export[table].select([name for name in names if name in export[table].columns])
+            for table, names in SHARED_COLUMNS.items()
+            if readers[table] > 1
+        }
+        self._exported |= parsed
         uses = Counter(report.sums for report in reports if report.sums)
-        shared = [sums.compute(export[sums.table]) for sums, count in uses.items() if count > 1]
+        shared = [sums.compute(self._exported[sums.table]) for sums, count in uses.items() if count > 1]
+        with self._kept_on_disk(*parsed.values()), self._kept_on_disk(*shared):
+            yield
+
+    @contextmanager
+    def _kept_on_disk(self, *tables: DataFrame) -> Iterator[None]:
+        """Compute ``tables`` now and keep them on the executors' disks until the block ends."""
+
+        def keep(rows: DataFrame) -> None:
+            rows.persist(StorageLevel.DISK_ONLY).select().write.mode("overwrite").format("noop").save()
+
         try:
-            run_together(self.spark, lambda rows: rows.persist(StorageLevel.DISK_ONLY).count(), shared)
+            run_together(self.spark, keep, tables)
             yield
         finally:
-            for rows in shared:
+            for rows in tables:
                 rows.unpersist()
 
     def _run_stage(self, name: str) -> None:
